@@ -13,6 +13,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -21,6 +22,7 @@ from postpulse.functions.arrow_text import TextBatch
 from postpulse.functions.text import digest, words
 from postpulse.operators.joins import fetch_if_small, salted_join
 from postpulse.schemas import EMOTION, LABELS, LONG, SENTIMENT, STRING, TOPIC, record
+from postpulse.sources.folders import open_file_system
 
 # The label of a text in which a lexicon model finds no term. Other models say 'none'.
 DEFAULT_LABELS = {SENTIMENT: "NEU", EMOTION: "neutral", TOPIC: "other"}
@@ -85,10 +87,6 @@ class WordModel:
     def load(self) -> BatchFunction:
         return self.labels
 
-    def load_for_lists(self) -> Callable[[list[str]], list[str]]:
-        """This model in the form that `PluginModel` takes."""
-        return lambda texts: self.labels(TextBatch(pa.array(texts, pa.string()))).to_pylist()
-
     def labels(self, batch: TextBatch) -> pa.Array:
         # The default stands first with a score of 0, so it wins exactly when nothing else scores.
         choices = pa.concat_arrays([pa.array([self.default], pa.string()), self._labels])
@@ -148,7 +146,19 @@ def word_models(weights: DataFrame, defaults: Mapping[str, str | None]) -> WordM
 
 def lexicon_models(lexicon: DataFrame, names: Sequence[str] = LABELS) -> WordModels:
     """Models that count the words listed under each label in a table of `model_name, label, term`."""
-    return word_models(lexicon.withColumn("weight", F.lit(1)), {name: DEFAULT_LABELS.get(name, "none") for name in names})
+    return word_models(lexicon.withColumn("weight", F.lit(1)), {name: _default_label(name) for name in names})
+
+
+def load_lexicon(path: str, name: str) -> Callable[[list[str]], list[str]]:
+    """Read one lexicon model from Parquet inside a task: an example of what `PluginModel` loads."""
+    files, location = open_file_system(path)
+    terms = pq.read_table(location, filesystem=files, filters=pc.field("model_name") == name)
+    model = WordModel(terms.append_column("weight", pa.repeat(1, len(terms))), _default_label(name))
+    return lambda texts: model.labels(TextBatch(pa.array(texts, pa.string()))).to_pylist()
+
+
+def _default_label(name: str) -> str:
+    return DEFAULT_LABELS.get(name, "none")
 
 
 def row_wise(classifiers: Classifiers) -> bool:

@@ -15,7 +15,7 @@ import numpy as np
 
 from postpulse.models.classify import PluginModel
 from postpulse.schemas import LABELS
-from postpulse.sources.senders import open_file_system
+from postpulse.sources.folders import open_file_system
 
 # The longest input, in tokens, that models made for short posts accept.
 WINDOW_TOKENS = 128

@@ -91,6 +91,11 @@ class RequestPolicy:
         return self._with_retries(service, texts, lang, attempt + 1)
 
 
+def needs_translation() -> Column:
+    """Whether a post has any text and is not known to be English."""
+    return F.col("text").isNotNull() & F.col("text").rlike(r"\S") & ~F.col("lang").eqNullSafe(ENGLISH)
+
+
 class ServiceTranslator:
     """A translator that asks the service about each distinct text once, ever.
 
@@ -107,7 +112,7 @@ class ServiceTranslator:
         self._answers = warehouse.table("silver.translations", _ANSWER)
 
     def __call__(self, posts: DataFrame) -> DataFrame:
-        foreign = F.col("text").rlike(r"\S") & ~F.col("lang").eqNullSafe(ENGLISH)
+        foreign = needs_translation()
         texts = posts.where(foreign).select("lang", "text").distinct().withColumn("text_key", digest("lang", "text"))
         with Scratch(posts.sparkSession) as scratch:
             texts = scratch.save(texts)

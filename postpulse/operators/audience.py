@@ -9,6 +9,7 @@ from postpulse.operators.graph.network import between_others, mentions_in_text
 from postpulse.operators.messages import with_place
 from postpulse.operators.metrics import sentiment_counts
 from postpulse.operators.posts import labelled
+from postpulse.operators.rows import with_blank_row
 from postpulse.operators.trends import label_counts, leading_label, posts_labelled
 from postpulse.schemas import EMOTION, LABELS, SENTIMENT, SENTIMENTS, TOPIC
 
@@ -18,12 +19,14 @@ def sentiment_breakdown(gold: DataFrame) -> DataFrame:
     per_author = gold.groupBy("lang", "source", "author_id").agg(F.count("*").alias("posts"), *sentiment_counts())
     grain = F.when(F.grouping("lang") == 1, "all").when(F.grouping("source") == 1, "lang").otherwise("source")
     return (
-        per_author.rollup("lang", "source")
+        with_blank_row(per_author)
+        .rollup("lang", "source")
         .agg(
             grain.alias("grain"),
             F.count_distinct("author_id").alias("authors"),
-            *(F.sum(name).alias(name) for name in ("posts", *SENTIMENTS)),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("posts", *SENTIMENTS)),
         )
+        .where((F.col("posts") > 0) | (F.col("grain") == "all"))
         .select("grain", "lang", "source", "posts", "authors", *SENTIMENTS)
     )
 

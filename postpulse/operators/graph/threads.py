@@ -31,13 +31,13 @@ def thread_roots(posts: DataFrame) -> DataFrame:
         while True:
             pointers, (finished, unfinished) = scratch.save_measured(pointers, tally)
             passes.append(pointers)
+            rooted, climbing = scratch.union(passes).where("done"), pointers.where("NOT done")
             if not finished or not unfinished:
                 break
-            # An unfinished post's ancestor is unfinished too or finished in this very pass.
-            above = pointers.select(F.col("id").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("above"))
-            pointers = salted_join(pointers.where(~F.col("done")), above, ["ancestor"]).select(
+            pointer = F.struct("ancestor", "depth", "done").alias("above")
+            above = rooted.union(climbing).select(F.col("id").alias("ancestor"), pointer)
+            pointers = salted_join(climbing, above, ["ancestor"]).select(
                 "id", "above.ancestor", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.done"
             )
-        rooted = scratch.union(passes).where("done").select("id", F.col("ancestor").alias("root_id"), F.col("depth").cast("int"))
-        circular = pointers.where(~F.col("done")).select("id")
-        return saved(rooted.unionByName(circular, allowMissingColumns=True))
+        threads = rooted.select("id", F.col("ancestor").alias("root_id"), F.col("depth").cast("int"))
+        return saved(threads.unionByName(climbing.select("id"), allowMissingColumns=True))

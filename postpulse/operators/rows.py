@@ -36,6 +36,11 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """`rows` and one row of nulls, so that a rollup has a grand total even if there is no data."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """`rows` in a total `order`, numbered from 1, without passing through a single task.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.times import DAY, HOUR, floor_to, millis_between, utc_date
 from postpulse.operators.joins import lookup_join, salted_join
 from postpulse.operators.posts import timed
+from postpulse.operators.rows import with_blank_row
 from postpulse.sources.scratch import saved
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -33,11 +34,18 @@ def active_authors(posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("posts"), id_sketch("author_id").alias("sketch"))
         .withColumn("day", floor_to("hour", DAY))
     )
-    periods = hours.rollup("day", "hour").agg(
-        F.sum("posts").alias("posts"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors")
+    grain = F.when(F.grouping("day") == 1, "all").when(F.grouping("hour") == 1, "day").otherwise("hour")
+    return (
+        with_blank_row(hours)
+        .rollup("day", "hour")
+        .agg(
+            grain.alias("grain"),
+            F.zeroifnull(F.sum("posts")).alias("posts"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"),
+        )
+        .where((F.col("posts") > 0) | (F.col("grain") == "all"))
+        .select("grain", F.coalesce("hour", "day").alias("period_start"), "posts", "authors")
     )
-    grain = F.when(F.col("hour").isNotNull(), "hour").when(F.col("day").isNotNull(), "day").otherwise("all")
-    return periods.select(grain.alias("grain"), F.coalesce("hour", "day").alias("period_start"), "posts", "authors")
 
 
 def lag_quantiles(posts: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:

@@ -42,7 +42,7 @@ def scan_table(spark: SparkSession, data: str, *, table: str = "labeled_posts")
 
 def sort_newest_first(spark: SparkSession, data: str) -> DataFrame:
     """The whole bronze layer, newest post first, with each row's position."""
-    return posts.newest_first(_by_name(spark, data, "bronze_posts"))
+    return posts.newest_first(_by_name(spark, data, "bronze_posts").drop("received_at"))
 
 
 def filter_recent(

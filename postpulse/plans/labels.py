@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.models.classify import PluginModel, add_labels, add_scores, best_label, lexicon_models, score_of
+from postpulse.models.classify import (
+    PluginModel,
+    add_labels,
+    add_scores,
+    best_label,
+    lexicon_models,
+    load_lexicon,
+    score_of,
+)
+from postpulse.models.pretrained import pretrained_models
+from postpulse.models.service import HttpService, RequestPolicy, Service, ServiceTranslator, needs_translation
 from postpulse.operators import audits, metrics
 from postpulse.operators.messages import posts_in
 from postpulse.operators.posts import first_deliveries
 from postpulse.plans.common import default_enricher, default_translator
 from postpulse.schemas import EMOTION, LABELS, SENTIMENT, SENTIMENTS, TOPIC
-from postpulse.sources.landed import read_landed
+from postpulse.sources.folders import Folder
+from postpulse.sources.landed import landed_path, read_landed
+from postpulse.sources.tables import Warehouse
 
 
 def author_sentiment_from_messages(spark: SparkSession, data: str) -> DataFrame:
@@ -100,7 +113,32 @@ def plugin_model_labels(spark: SparkSession, data: str, *, models: Mapping[str,
     topic models are plugged in this way.
     """
     if models is None:
-        lexicons = lexicon_models(read_landed(spark, data, "lexicon"), [EMOTION, TOPIC])
-        models = {column: model.load_for_lists for column, model in lexicons.items()}
+        lexicon = Folder(spark, landed_path(data, "lexicon")).path
+        models = {name: partial(load_lexicon, lexicon, name) for name in (EMOTION, TOPIC)}
     plugged = {column: PluginModel(load) for column, load in models.items()}
     return add_labels(_translated(spark, data), plugged).select("message_id", "id", *plugged)
+
+
+def pretrained_model_labels(spark: SparkSession, data: str, *, models: str) -> DataFrame:
+    """Label every post's English text with the three ONNX models in `<models>/<label column>`."""
+    classifiers = pretrained_models(Folder(spark, models).path)
+    return add_labels(_translated(spark, data), classifiers).select("message_id", "id", "text_en", *classifiers)
+
+
+def service_translation(
+    spark: SparkSession,
+    data: str,
+    *,
+    service: str | Callable[[], Service],
+    output: str | None = None,
+    policy: RequestPolicy = RequestPolicy(),
+) -> DataFrame:
+    """Translate all posts that are not English through a service, given as a URL or a function that connects.
+
+    A post's `status` is 'translated', 'set_aside' if the service rejected it, or 'not_needed'.
+    """
+    connect = partial(HttpService, service) if isinstance(service, str) else service
+    translator = ServiceTranslator(connect, Warehouse.at(spark, output), policy)
+    status = F.when(~needs_translation(), "not_needed").when(F.col("text_en").isNull(), "set_aside").otherwise("translated")
+    translated = translator(read_landed(spark, data, "bronze_posts"))
+    return translated.select("message_id", "id", "lang", "text", "text_en", status.alias("status"))

@@ -13,7 +13,7 @@ from postpulse.models.enrich import Enricher
 from postpulse.models.translate import Translator
 from postpulse.operators import audits
 from postpulse.operators.merge import AUTHOR_AND_TIME, insert_unseen
-from postpulse.operators.posts import with_layer_columns
+from postpulse.operators.posts import latest_versions, with_layer_columns
 from postpulse.plans.common import DEFAULT_NOW, GOLD_COLUMNS, accounts, default_enricher, default_translator, seeded_gold
 from postpulse.schemas import GOLD, LABELS, POST_FIELDS, SENTIMENT, conform
 from postpulse.sources.landed import read_landed, stream_landed
@@ -104,6 +104,11 @@ def gold_gap_audit(spark: SparkSession, data: str) -> DataFrame:
     return audits.gold_gaps(read_landed(spark, data, "bronze_posts"), read_landed(spark, data, "labeled_posts"))
 
 
+def latest_post_versions(spark: SparkSession, data: str) -> DataFrame:
+    """Collapse edited and redelivered posts to their newest version, so that each counts once."""
+    return latest_versions(read_landed(spark, data, "bronze_posts"))
+
+
 def project_conform_gold(spark: SparkSession, data: str) -> DataFrame:
     """Labelled posts from elsewhere, bound to gold's columns by name."""
     conformed = conform(with_layer_columns(read_landed(spark, data, "labeled_posts")), GOLD)

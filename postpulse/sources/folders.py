@@ -6,7 +6,9 @@ import tempfile
 import time
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # The folders that this process created. Nothing outside them is ever removed.
@@ -98,3 +100,8 @@ def fresh_folder(spark: SparkSession) -> Folder:
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """Where a job keeps its tables and progress: `path` to resume, or a fresh folder for a one-off run."""
     return Folder(spark, path) if path else fresh_folder(spark)
+
+
+def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """For code inside tasks, which has no session: the file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a:", "s3:", 1), safe=":/@"))

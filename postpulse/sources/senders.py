@@ -8,16 +8,14 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from postpulse.functions.json_text import array_items, literal_emoji
 from postpulse.schemas import record
-from postpulse.sources.folders import Folder
+from postpulse.sources.folders import Folder, open_file_system
 
 # Called with a feed name, a payload id and the JSON text; raises if the payload was not accepted.
 # A retried task sends its payloads again under the same ids, so a receiver can drop repeats.
@@ -26,11 +24,6 @@ Sender = Callable[[str, str, str], None]
 PAYLOAD = record("feed", "payload_id", "body")
 
 
-def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, for use inside tasks, and the path within it."""
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
-
-
 @dataclass(frozen=True)
 class HttpSender:
     """POSTs each payload to its feed's URL, retrying throttled and failed requests."""

@@ -120,10 +120,13 @@ class Table:
         return conform(rows, self.schema).write.partitionBy(*self.partition_by)
 
     def _batch_location(self) -> str:
-        location = self.location
-        if (location / "_spark_metadata").exists():
+        if self._streamed():
             raise RuntimeError(f"{self.name} is written by a stream; readers would miss a batch change")
-        return location.path
+        return self.location.path
+
+    def _streamed(self) -> bool:
+        """Whether an `appender` writes the table. Readers then go by its log of files, not by the folders."""
+        return (self.location / "_spark_metadata").exists()
 
     def _folder_names(self) -> list[str]:
         return [name for name in self.home.names() if re.fullmatch(r"v\d{8}", name)]
@@ -156,7 +159,7 @@ class Table:
         self._refresh()
 
     def _refresh(self) -> None:
-        if self.partition_by:
+        if self.partition_by and not self._streamed():
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         else:
             self.spark.catalog.refreshTable(self.name)

@@ -73,6 +73,13 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **topic, **self.options}
 
 
+def topic_at(address: str) -> Topic:
+    """The topic at `kafka://<servers>/<name>`, or else in the folder `address`."""
+    if address.startswith("kafka://"):
+        return KafkaTopic(*address.removeprefix("kafka://").split("/", 1))
+    return FolderTopic(address)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages, with ids that are unique and rise within a partition."""
     return records.select(
