@@ -23,7 +23,8 @@ _STRICT = {
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _VALUE_END = r"(?=\s*[,\]}])"
-_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-?\d++[.eE][-+\deE]*+|-0)" + _VALUE_END
+_PRINTED_DOUBLE = r'^(?:-?\d++\.|0\z|"-?Infinity)'
+_LONGEST_DOUBLE = 24
 # U+FDD0 is set aside by Unicode for a program's internal use.
 _NUMBER_MARK = "\ufdd0number:"
 _ESCAPED_PAIR = r"\\uD[89AB]..\\uD[C-F].."
@@ -77,14 +78,20 @@ def embedded(text: Column) -> Column:
     return F.coalesce(nested, text.cast("variant"))
 
 
-def protect_numbers(text: Column) -> Column:
-    """Turn the numbers of a JSON text into marked strings, for `restore_numbers` to turn back.
+def maybe_respelled(value: Column, *, nested: bool) -> Column:
+    """A cheap test for whether `from_json` may have changed a value that it read as text.
 
-    Read as text, 0.0005 would otherwise come out as 5.0E-4 and 1.50 as 1.5.
+    It prints 0.0005 as 5.0E-4 and 1.50 as 1.5, and escapes emoji inside arrays and objects.
     """
-    pattern = f"{_UP_TO_NEXT_NUMBER}({_NUMBER}){_VALUE_END}"
-    marked = F.regexp_replace(text, pattern, f'$1"{_NUMBER_MARK}$2"')
-    return F.when(text.rlike(_RESPELLED_NUMBER), marked).otherwise(text)
+    container = value.startswith("{") | value.startswith("[")
+    if nested:
+        return ~container | value.contains(".") | value.contains("\\uD")
+    return container | ((F.octet_length(value) <= _LONGEST_DOUBLE) & value.rlike(_PRINTED_DOUBLE))
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the numbers of a JSON text into marked strings, for `restore_numbers` to turn back."""
+    return F.regexp_replace(text, f"{_UP_TO_NEXT_NUMBER}({_NUMBER}){_VALUE_END}", f'$1"{_NUMBER_MARK}$2"')
 
 
 def restore_numbers(value: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HANDLE = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
+# In Java patterns \w is an ASCII letter, digit or underscore.
+_HANDLE = r"@(?<!\w@)(\w+)"
 
 
 def words(text: Column | str) -> Column:
@@ -14,9 +15,8 @@ def words(text: Column | str) -> Column:
 
 
 def handles(text: Column) -> Column:
-    """The distinct lower-cased `@handles` in a text, or null. An e-mail address holds none."""
-    found = F.regexp_extract_all(text, F.lit(_HANDLE), 1)
-    return F.when(text.contains("@"), F.array_distinct(F.transform(found, lambda name: F.lower(name))))
+    """The names of the `@handles` in a text, or null if it has no '@'. An e-mail address is no handle."""
+    return F.when(text.contains("@"), F.regexp_extract_all(text, F.lit(_HANDLE), 1))
 
 
 def utf8_text(body: Column) -> Column:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import digest, words
-from postpulse.operators.joins import lookup_join, salted_join
+from postpulse.functions.text import words
+from postpulse.operators.joins import hot_keys, lookup_join, salted_join
 from postpulse.sources.scratch import Scratch, saved
 
-_TERM, _WORD = ["lang", "term"], ["lang", "english"]
+_TERM, _WORD, _CANDIDATE = ["lang", "term"], ["lang", "english"], ["lang", "term", "english"]
 
 
 def learn_entries(gold: DataFrame, glossary: DataFrame, min_support: int = 3, short_words: int = 64) -> DataFrame:
@@ -21,51 +21,65 @@ def learn_entries(gold: DataFrame, glossary: DataFrame, min_support: int = 3, sh
     searched just for the candidates that can still win. The result is exact.
     """
     with Scratch(gold.sparkSession) as scratch:
-        texts = lookup_join(gold.select("lang", "text", "text_en").dropna(), glossary.select("lang").distinct(), ["lang"])
-        pairs = scratch.save(
-            texts.distinct().select(
-                "lang",
-                digest("lang", "text", "text_en").alias("pair"),
-                F.array_distinct(words("text")).alias("terms"),
-                F.array_distinct(words("text_en")).alias("words"),
-            )
-        )
-        is_long = (F.size("words") > short_words).alias("long")
-        every_use = pairs.select("lang", "pair", is_long, "terms").select("lang", "pair", "long", F.explode("terms").alias("term"))
-        uses = scratch.save(lookup_join(every_use, glossary.select(*_TERM), _TERM, "left_anti"))
-        terms = uses.groupBy(*_TERM).agg(F.count("*").alias("support"), F.count_if("long").alias("long_pairs"))
-        terms = terms.where(F.col("support") >= min_support)
-        uses = salted_join(uses, terms.select(*_TERM), _TERM)
-        translations = pairs.select("lang", "pair", F.explode("words").alias("english"))
-        frequencies = translations.groupBy(*_WORD).agg(F.count("*").alias("frequency"))
-
-        def candidates(chosen_uses: DataFrame) -> DataFrame:
-            met = chosen_uses.join(pairs.select("pair", "words"), "pair").select(*_TERM, F.explode("words").alias("english"))
-            counts = met.groupBy(*_TERM, "english").agg(F.count("*").alias("together"))
-            return salted_join(salted_join(counts, frequencies, _WORD), terms, _TERM)
-
-        partial = scratch.save(candidates(uses.where(~F.col("long"))))
-        floors = partial.groupBy(*_TERM, "support", "long_pairs").agg(F.max(_dice(F.col("together"))).alias("floor"))
-        # A term is settled if no word that it met in long pairs alone could reach its floor.
-        unmet_ceiling = 2 * F.col("long_pairs") / (F.col("support") + F.col("long_pairs"))
-        settled = floors.where(F.col("floor") > unmet_ceiling).select(*_TERM, "floor")
-        ceiling = _dice(F.least(F.col("together") + F.col("long_pairs"), "frequency"))
-        contenders = scratch.save(salted_join(partial, settled, _TERM).where(ceiling >= F.col("floor")).drop("floor"))
-
-        probes = salted_join(uses.where("long"), contenders.select(*_TERM, "english"), _TERM)
-        found = probes.join(translations, ["lang", "pair", "english"]).groupBy(*_TERM, "english").count()
-        completed = contenders.join(found, [*_TERM, "english"], "left").withColumn(
-            "together", F.col("together") + F.coalesce("count", F.lit(0))
-        )
-        unsettled = candidates(salted_join(uses, contenders.select(*_TERM).distinct(), _TERM, "left_anti"))
+        pairs = scratch.save(_text_pairs(gold, glossary).withColumn("long", F.size("words") > short_words))
+        every_use = pairs.select("lang", "pair", "long", F.explode("terms").alias("term"))
+        uses = scratch.save(lookup_join(every_use, glossary.select(_TERM), _TERM, "left_anti"))
+        terms = uses.groupBy(_TERM).agg(F.count("*").alias("support"), F.count_if("long").alias("long_pairs"))
+        terms = scratch.save(terms.where(F.col("support") >= min_support))
+        translations = pairs.select("lang", "pair", "long", F.explode("words").alias("english"))
+        frequencies = scratch.save(translations.groupBy(_WORD).agg(F.count("*").alias("frequency")))
+
+        def meetings(chosen_terms: DataFrame, length: str) -> DataFrame:
+            chosen = salted_join(uses.where(length), chosen_terms.select(_TERM), _TERM)
+            met = chosen.join(pairs.where(length).select("pair", "words"), "pair")
+            return _counted(met.withColumn("english", F.explode("words")))
+
+        def with_totals(counts: DataFrame) -> DataFrame:
+            return salted_join(salted_join(counts, terms, _TERM), frequencies, _WORD, hot=hot_keys(counts, _WORD))
+
+        in_short = scratch.save(with_totals(scratch.save(meetings(terms, "NOT long"))))
+        candidates = scratch.save(_still_possible(in_short))
+        settled = candidates.where("settled")
+        probes = salted_join(uses.where("long"), settled.select(_CANDIDATE), _TERM)
+        probed = _counted(probes.join(translations.where("long"), ["pair", *_WORD]))
+        searched = meetings(terms.join(settled.select(_TERM).distinct(), _TERM, "left_anti"), "long")
+        parts = candidates.select(probed.columns).union(probed).union(searched)
+        finished = with_totals(scratch.save(parts.groupBy(_CANDIDATE).agg(F.sum("together").alias("together"))))
         score = _dice(F.col("together"))
-        best = (
-            completed.drop("count")
-            .unionByName(unsettled)
-            .groupBy(*_TERM, "support")
-            .agg(F.min_by("english", F.struct(-score, "english")).alias("english"), F.max(score).alias("score"))
+        best = finished.groupBy(*_TERM, "support").agg(
+            F.min_by("english", F.struct(-score, "english")).alias("english"), F.max(score).alias("score")
         )
-        return saved(best.select(*_TERM, "english", "support", "score"))
+        return saved(best.select(*_CANDIDATE, "support", "score"))
+
+
+def _text_pairs(gold: DataFrame, glossary: DataFrame) -> DataFrame:
+    """The distinct translations in the glossary's languages, as the `terms` and English `words` of each."""
+    languages = glossary.select("lang").distinct()
+    texts = lookup_join(gold.select("lang", "text", "text_en").dropna(), languages, ["lang"]).distinct()
+    return texts.select(
+        "lang",
+        F.monotonically_increasing_id().alias("pair"),
+        F.array_distinct(words("text")).alias("terms"),
+        F.array_distinct(words("text_en")).alias("words"),
+    )
+
+
+def _still_possible(in_short: DataFrame) -> DataFrame:
+    """The candidates that the long pairs could yet make a term's best.
+
+    A term is `settled` if no word that it meets in long pairs alone could catch up with them.
+    """
+    floors = in_short.groupBy(_TERM).agg(F.max(_dice(F.col("together"))).alias("floor"))
+    long_pairs, floor = F.col("long_pairs"), F.col("floor")
+    return (
+        salted_join(in_short, floors, _TERM)
+        .where(_dice(F.least(F.col("together") + long_pairs, "frequency")) >= floor)
+        .withColumn("settled", 2 * long_pairs / (F.col("support") + long_pairs) < floor)
+    )
+
+
+def _counted(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(_CANDIDATE).agg(F.count("*").alias("together"))
 
 
 def _dice(together: Column) -> Column:

@@ -48,7 +48,7 @@ class PluginModel:
     """
 
     load_model: Callable[[], Callable[[list[str]], Sequence[str]]]
-    batch_size: int = 256
+    batch_size: int = 2_000
 
     def load(self) -> BatchFunction:
         predict = self.load_model()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,30 +14,31 @@ from postpulse.sources.scratch import Scratch
 
 # One node in this many rests in each sweep; if all moved at once, neighbours would swap for ever.
 _RESTING_ONE_IN = 4
+# A node stays where it is unless a move gains more than this.
+_INERTIA = 1e-9
 
 
-def communities(mentions: DataFrame, levels: int = 3, sweeps: int = 3, resolution: float = 1.0) -> DataFrame:
+def communities(mentions: DataFrame, levels: int = 3, sweeps: int = 4, resolution: float = 1.0) -> DataFrame:
     """`account_id, community_id, community_size` for every account of the undirected, weighted graph.
 
     Nodes move to the neighbouring community that raises modularity most. After a few sweeps each
-    community becomes one node of a smaller graph and the moving goes on there; a last set of
-    sweeps on the accounts themselves corrects early choices. Modularity discounts the links that
-    popularity alone explains, so a hub does not pull everyone into one community. A higher
-    `resolution` gives smaller communities. The result is deterministic.
+    community becomes one node of a smaller graph, and the moving goes on there. Hubs touch so many
+    circles that they would fuse them, so they join only afterwards; then last sweeps over all
+    accounts correct early choices. A higher `resolution` gives smaller communities. The result
+    does not depend on how the input is partitioned.
     """
     with Scratch(mentions.sparkSession) as scratch:
-        links = both_ways(weighted_edges(mentions), "author_id", "target_id", "weight")
-        accounts_graph, total = scratch.save_measured(_merged(links), F.sum("weight"))
-        groupings = [accounts_on(mentions).select(F.col("id").alias("node"), F.col("id").alias("group"))]
-        if total:
-            penalty, graph, found = resolution / total, accounts_graph, []
-            for level in range(levels):
-                if found:
-                    graph = scratch.save(_merged(renamed(graph, found[-1], "node", "other")))
-                alone = graph.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("group", F.col("node"))
-                found.append(_settle(graph, scratch.save(alone), penalty, range(level * sweeps, (level + 1) * sweeps), scratch))
-            groupings.append(_settle(accounts_graph, flattened(found, scratch), penalty, range(-sweeps, 0), scratch))
-        return named_groups(flattened(groupings, scratch), "community")
+        edges = weighted_edges(mentions).withColumns({end: F.xxhash64(end) for end in ("author_id", "target_id")})
+        graph = _merged(both_ways(edges, "author_id", "target_id", "weight"))
+        graph, (size, total) = scratch.save_measured(graph, F.array(F.count("*"), F.sum("weight")))
+        groupings = []
+        if size:
+            is_hub = (F.count("*") > math.sqrt(size)).alias("hub")
+            accounts = scratch.save(graph.groupBy("node").agg(F.sum("weight").alias("strength"), is_hub))
+            search = _Search(scratch, resolution / total, sweeps)
+            circles = search.coarsen(graph, accounts.where("NOT hub"), levels)
+            groupings.append(search.refine(graph, accounts, circles))
+        return named_groups(accounts_on(mentions).withColumn("node", F.xxhash64("id")), groupings, "community", scratch)
 
 
 def modularity(mentions: DataFrame, membership: DataFrame) -> float:
@@ -49,29 +52,55 @@ def modularity(mentions: DataFrame, membership: DataFrame) -> float:
 
 
 def _merged(links: DataFrame) -> DataFrame:
-    return links.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-
-
-def _settle(graph: DataFrame, nodes: DataFrame, penalty: float, seeds: range, scratch: Scratch) -> DataFrame:
-    """Run one sweep per seed over `node, strength, group`."""
-    links = graph.where(F.col("node") != F.col("other"))
-    hubs = hot_keys(graph, ["other"])
-    for seed in seeds:
-        nodes = scratch.save(_sweep(links, nodes, hubs, penalty, seed))
-    return nodes
-
-
-def _sweep(links: DataFrame, nodes: DataFrame, hubs: list[int], penalty: float, seed: int) -> DataFrame:
-    awake = links.where(F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(_RESTING_ONE_IN)) != 0)
-    neighbours = salted_join(awake, nodes.select(F.col("node").alias("other"), "group"), ["other"], hot=hubs)
-    staying = nodes.select("node", "group", F.lit(0).alias("weight"))
-    pulls = neighbours.select(*staying.columns).union(staying).groupBy("node", "group").agg(F.sum("weight").alias("pull"))
-    masses = nodes.groupBy("group").agg(F.sum("strength").alias("mass"))
-    # Many nodes border on a group if it is large or was founded by a hub.
-    crowded = list({*hubs, *hot_keys(nodes, ["group"])})
-    options = salted_join(pulls, masses, ["group"], hot=crowded)
-    options = salted_join(options, nodes.withColumnRenamed("group", "own"), ["node"], hot=hubs)
-    stays, strength = F.col("group") == F.col("own"), F.col("strength")
-    gain = F.col("pull") - penalty * strength * (F.col("mass") - F.when(stays, strength).otherwise(0))
-    best = F.max_by("group", F.struct(gain, stays, "group"))
-    return options.groupBy("node", "strength").agg(best.alias("group"))
+    return links.where("node != other").groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+
+
+def _alone(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "strength", F.col("node").alias("group"))
+
+
+class _Search:
+    """The sweeps of one run. A grouping is `node, strength, group`; strength is a node's total weight."""
+
+    def __init__(self, scratch: Scratch, penalty: float, sweeps: int):
+        self._scratch, self._penalty, self._sweeps = scratch, penalty, sweeps
+        self._seed = 0
+
+    def coarsen(self, graph: DataFrame, nodes: DataFrame, levels: int) -> list[DataFrame]:
+        """One grouping per level: of `nodes`, then of their groups, and so on."""
+        found = []
+        for _ in range(levels):
+            links, size = self._scratch.save_counted(salted_join(graph, nodes, ["node"]))
+            if not size:
+                break
+            found.append(self._settle(links, _alone(nodes), self._sweeps))
+            graph = self._scratch.save(_merged(renamed(links, found[-1], "node", "other")))
+            nodes = found[-1].groupBy(F.col("group").alias("node")).agg(F.sum("strength").alias("strength"))
+        return found
+
+    def refine(self, graph: DataFrame, accounts: DataFrame, circles: list[DataFrame]) -> DataFrame:
+        """Let the hubs choose among the circles, and then everyone else choose again."""
+        links = self._scratch.save(salted_join(graph, accounts, ["node"]))
+        grouping = self._sweep(links.where("hub"), flattened([_alone(accounts), *circles], self._scratch), [])
+        return self._settle(links.where("NOT hub"), grouping, self._sweeps - 1)
+
+    def _settle(self, links: DataFrame, grouping: DataFrame, sweeps: int) -> DataFrame:
+        popular = hot_keys(links, ["other"])
+        for _ in range(sweeps):
+            self._seed += 1
+            awake = F.pmod(F.xxhash64(F.lit(self._seed), "node"), F.lit(_RESTING_ONE_IN)) != 0
+            grouping = self._sweep(links.where(awake), grouping, popular)
+        return grouping
+
+    def _sweep(self, links: DataFrame, grouping: DataFrame, popular: list[int]) -> DataFrame:
+        """Move every `node` of `links` to the group where its links most exceed what chance would give."""
+        masses = grouping.groupBy("group").agg(F.sum("strength").alias("mass"))
+        placed = salted_join(grouping, masses, ["group"])
+        moves = salted_join(links, placed.selectExpr("node AS other", "group", "mass"), ["other"], hot=popular)
+        # A node's own strength is part of its group's mass, and must not count against staying.
+        by_chance = self._penalty * F.col("strength")
+        stays = placed.withColumn("credit", by_chance * F.col("strength") + _INERTIA)
+        gain = F.zeroifnull(F.sum("weight")) + F.zeroifnull(F.max("credit")) - by_chance * F.col("mass")
+        options = moves.unionByName(stays, allowMissingColumns=True).groupBy(*placed.columns).agg(gain.alias("gain"))
+        best = F.max_by("group", F.struct("gain", "group")).alias("group")
+        return self._scratch.save(options.groupBy("node", "strength").agg(best))

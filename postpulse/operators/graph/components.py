@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.graph.groups import flattened, named_groups, renamed
-from postpulse.operators.graph.network import accounts_on, both_ways
+from postpulse.operators.graph.groups import named_groups, numbered_nodes, renamed
+from postpulse.operators.graph.network import both_ways
 from postpulse.sources.scratch import Scratch
 
 
 def components(mentions: DataFrame) -> DataFrame:
     """`account_id, component_id, component_size`; a component is named after its lowest account id.
 
-    In each step every node merges into the lowest-hashed node near it. The graph shrinks by a
-    constant factor whatever its shape, so even a long chain takes a logarithmic number of steps,
-    and all steps together cost about as much as the first two.
+    In each step every node merges into the lowest-hashed node near it. The nodes shrink by a
+    constant factor whatever the graph's shape, so even a long chain takes a logarithmic number of
+    steps, each on a smaller graph than the one before.
     """
     with Scratch(mentions.sparkSession) as scratch:
-        links, size = scratch.save_counted(_links(mentions, "author_id", "target_id"))
+        nodes, edges = numbered_nodes(mentions.select("id", "author_id", "target_id"), scratch)
+        links, size = scratch.save_counted(_links(edges, "author_id", "target_id"))
         merges: list[DataFrame] = []
         while size:
-            merges.append(scratch.save(_leaders(links, seed=len(merges))))
+            step = scratch.save(_lowest_in_sight(links, seed=len(merges)))
+            merges.append(renamed(step, step, "group"))
             links, size = scratch.save_counted(_links(renamed(links, merges[-1], "low", "high"), "low", "high"))
-        members = accounts_on(mentions).select(F.col("id").alias("node"), F.col("id").alias("group"))
-        return named_groups(flattened([members, *merges], scratch), "component")
+        return named_groups(nodes, merges, "component", scratch)
 
 
 def _links(edges: DataFrame, first: str, second: str) -> DataFrame:
@@ -32,8 +33,8 @@ def _links(edges: DataFrame, first: str, second: str) -> DataFrame:
     return proper.select(F.least(first, second).alias("low"), F.greatest(first, second).alias("high")).distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """`node, group`: where each node gets by stepping twice to the lowest hash in sight."""
-    own, neighbour = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "other"))
-    step = both_ways(links, "low", "high").groupBy("node").agg(F.least(F.min(neighbour), own)["id"].alias("group"))
-    return renamed(step, step, "group")
+def _lowest_in_sight(links: DataFrame, seed: int) -> DataFrame:
+    """`node, group`: the node with the lowest hash among each node and its neighbours."""
+    own, neighbour = (F.xxhash64(F.lit(seed), end) for end in ("node", "other"))
+    lowest = F.when(F.min(neighbour) < own, F.min_by("other", neighbour)).otherwise(F.col("node"))
+    return both_ways(links, "low", "high").groupBy("node").agg(lowest.alias("group"))

@@ -1,4 +1,4 @@
-"""Groupings of nodes, as tables of `node, group`, shared by the jobs that merge nodes step by step."""
+"""What the iterative graph jobs share: numbered nodes, and groupings as tables of `node, group`."""
 
 from __future__ import annotations
 
@@ -7,10 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.graph.network import accounts_on
 from postpulse.operators.joins import hot_keys, salted_join
 from postpulse.sources.scratch import Scratch, saved
 
 
+def numbered_nodes(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """`id, node` for every account on an edge, and the edges with both ends replaced by their nodes.
+
+    Numbers shuffle, hash and aggregate much faster than id texts. They are stored before they are
+    used, so a retried task cannot hand out different ones.
+    """
+    nodes = scratch.save(accounts_on(edges).withColumn("node", F.monotonically_increasing_id()))
+    numbered = edges
+    for end in ("author_id", "target_id"):
+        joined = salted_join(numbered, nodes.withColumnRenamed("id", end), [end], hot=hot_keys(edges, [end]))
+        numbered = joined.withColumn(end, F.col("node")).select(*edges.columns)
+    return nodes, numbered
+
+
 def renamed(rows: DataFrame, grouping: DataFrame, *columns: str) -> DataFrame:
     """`rows` with the nodes in `columns` replaced by their groups. Unlisted nodes stay."""
     result = rows
@@ -22,7 +37,7 @@ def renamed(rows: DataFrame, grouping: DataFrame, *columns: str) -> DataFrame:
 
 
 def flattened(groupings: Sequence[DataFrame], scratch: Scratch) -> DataFrame:
-    """The first grouping's nodes with the groups they end up in after all the later groupings.
+    """The first grouping's rows with the groups they end up in after all the later groupings.
 
     The later ones are ever smaller, so they are resolved first.
     """
@@ -32,8 +47,9 @@ def flattened(groupings: Sequence[DataFrame], scratch: Scratch) -> DataFrame:
     return scratch.save(result)
 
 
-def named_groups(grouping: DataFrame, kind: str) -> DataFrame:
-    """`account_id, <kind>_id, <kind>_size`, each group named after its lowest member."""
-    names = grouping.groupBy("group").agg(F.min("node").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
-    named = salted_join(grouping, names, ["group"])
-    return saved(named.select(F.col("node").alias("account_id"), f"{kind}_id", f"{kind}_size"))
+def named_groups(nodes: DataFrame, groupings: Sequence[DataFrame], kind: str, scratch: Scratch) -> DataFrame:
+    """`account_id, <kind>_id, <kind>_size` after all groupings, each group named after its lowest account."""
+    members = flattened([nodes.select("id", F.col("node").alias("group")), *groupings], scratch)
+    names = members.groupBy("group").agg(F.min("id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
+    named = salted_join(members, names, ["group"])
+    return saved(named.select(F.col("id").alias("account_id"), f"{kind}_id", f"{kind}_size"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.graph.network import accounts_on, weighted_edges
+from postpulse.operators.graph.groups import numbered_nodes
+from postpulse.operators.graph.network import between_others, weighted_edges
 from postpulse.operators.joins import hot_keys, salted_join
 from postpulse.sources.scratch import Scratch, saved
 
@@ -21,26 +22,25 @@ def influence(mentions: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     every score's remaining change, a geometric series, is below `tolerance` of that score.
     """
     with Scratch(mentions.sparkSession) as scratch:
-        edges = scratch.save(weighted_edges(mentions).drop("last_ts"))
-        prolific = hot_keys(edges, ["author_id"])
-        made = edges.groupBy("author_id").agg(F.sum("weight").alias("made"))
+        nodes, numbered = numbered_nodes(between_others(mentions), scratch)
+        edges = scratch.save(weighted_edges(numbered).select(F.col("author_id").alias("node"), "target_id", "weight"))
+        prolific = hot_keys(edges, ["node"])
+        made = edges.groupBy("node").agg(F.sum("weight").alias("made"))
         share = (damping * F.col("weight") / F.col("made")).alias("share")
-        shares = scratch.save(salted_join(edges, made, ["author_id"], hot=prolific).select("author_id", "target_id", share))
-        scores = scratch.save(accounts_on(edges).withColumn("score", F.lit(1.0)))
-        base = scores.withColumn("score", F.lit(1 - damping))
-
-        def step(current: DataFrame) -> DataFrame:
-            senders = salted_join(shares, current.withColumnRenamed("id", "author_id"), ["author_id"], hot=prolific)
-            passed = senders.select(F.col("target_id").alias("id"), (F.col("share") * F.col("score")).alias("score"))
-            return passed.union(base).groupBy("id").agg(F.sum("score").alias("score"))
+        shares = scratch.save(salted_join(edges, made, ["node"], hot=prolific).select("node", "target_id", share))
 
+        base = nodes.select("node", F.lit(1 - damping).alias("score"))
+        passed = [F.col("target_id").alias("node"), (F.col("share") * F.col("score")).alias("score")]
+        received = F.sum("score").alias("score")
+        measures = F.array(F.max(F.abs(1 - F.col("before") / F.col("score"))), F.avg("score"))
         decay = damping**_STEPS_PER_SAVE
-        remaining = float("inf")
+        scores, remaining = nodes.withColumn("score", F.lit(1.0)), float("inf")
         while remaining > tolerance:
-            before, after = scores.select("id", F.col("score").alias("before")), scores.select("id", "score")
+            before = after = scores.select("node", "score")
             for _ in range(_STEPS_PER_SAVE):
-                after = step(after)
-            measures = F.array(F.max(F.abs(1 - F.col("before") / F.col("score"))), F.avg("score"))
-            scores, (change, mean) = scratch.save_measured(after.join(before, "id"), measures)
+                after = salted_join(shares, after, ["node"], hot=prolific).select(passed).union(base).groupBy("node").agg(received)
+            compared = after.join(before.withColumnRenamed("score", "before"), "node")
+            scores, (change, mean) = scratch.save_measured(compared, measures)
             remaining = (change or 0.0) * decay / (1 - decay)
-        return saved(scores.select(F.col("id").alias("account_id"), (F.col("score") / (mean or 1.0)).alias("score")))
+        rescaled = (F.col("score") / (mean or 1.0)).alias("score")
+        return saved(scores.join(nodes, "node").select(F.col("id").alias("account_id"), rescaled))

@@ -16,12 +16,13 @@ AUTHOR_AND_TIME = ("author_id", "created_at")
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], pick: Transform | None = None) -> DataFrame | None:
     """The `rows` whose key `stored` lacks, or None if there were no rows to begin with.
 
-    A key with a null never matches, and new rows that share a key all stay. Of `stored`, only the
-    key columns within the range of `rows` are read, which skips old files since ids and times
-    rise. A small batch is matched by broadcast, so `stored` is then not shuffled either.
+    A key with a null never matches. New rows that share a key all stay, unless `pick` reduces them
+    to one per key. Of `stored`, only the key columns within the range of `rows` are read, which
+    skips old files since ids and times rise. A small batch is matched by broadcast, so `stored` is
+    then not shuffled either.
     """
     ranges = [F.array(F.min(key), F.max(key)) for key in keys]
     count, *bounds = rows.agg(F.count("*"), *ranges).first()
@@ -30,19 +31,27 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     taken = stored.select(*keys)
     for key, (lowest, highest) in zip(keys, bounds):
         taken = taken.where(F.col(key).between(lowest, highest))
-    if count > joins.BROADCAST_ROWS:
+    if count <= joins.BROADCAST_ROWS:
+        taken = F.broadcast(taken.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi").distinct())
+    elif pick:
+        # No key is hot after `pick`, and the join reuses its shuffle.
+        taken = taken.distinct()
+    else:
         return joins.salted_join(rows, taken.distinct(), keys, "left_anti")
-    matched = taken.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi").distinct()
-    return rows.join(F.broadcast(matched), list(keys), "left_anti")
+    return (pick(rows) if pick else rows).join(taken, list(keys), "left_anti")
 
 
 def insert_unseen(
-    table: Table, rows: DataFrame, keys: Sequence[str] = AUTHOR_AND_TIME, prepare: Transform | None = None
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str] = AUTHOR_AND_TIME,
+    prepare: Transform | None = None,
+    pick: Transform | None = None,
 ) -> None:
-    """Append the rows whose key the table lacks; never update. Without rows nothing is written.
+    """Append the `unseen` rows; never update. Without rows nothing is written.
 
     `prepare` runs on the new rows only, which spares models the posts that are already stored.
     """
-    new = unseen(rows, table.snapshot(), keys)
+    new = unseen(rows, table.snapshot(), keys, pick)
     if new is not None:
         table.append(prepare(new) if prepare else new)

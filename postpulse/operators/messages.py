@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,20 +55,33 @@ def posts_in(messages: DataFrame, *fields: str, raw_controls: bool = False) -> D
 def with_envelope(messages: DataFrame) -> DataFrame:
     """Add `is_post`, every declared `data` field, and `rules_beside`, the rule array next to `data`.
 
-    Numbers stay as written and nested values become compact JSON with literal text. A message
-    that is no post gets nulls.
+    Numbers stay as written and nested values become compact JSON with literal text, for which the
+    few messages that need it are read a second time. A message that is no post gets nulls.
     """
-    envelope = json_text.parse_strict(json_text.bind(body_text(), json_text.protect_numbers), ENVELOPE)
-    data, beside = F.col("_envelope.data"), F.col("_envelope.matching_rules")
-    columns = {name: _as_written(data[name], nested=name in _NESTED_FIELDS) for name in POST_DATA.names}
-    columns["rules_beside"] = F.when(data.isNotNull() & beside.startswith("["), _as_written(beside, nested=True))
-    columns["is_post"] = data.isNotNull()
-    return with_computed(messages, "_envelope", envelope).withColumns(columns).drop("_envelope")
 
+    def exact(read: Column) -> Column:
+        doubts = [json_text.maybe_respelled(read["data"][name], nested=name in _NESTED_FIELDS) for name in POST_DATA.names]
+        doubtful = reduce(or_, doubts, json_text.maybe_respelled(read["matching_rules"], nested=True))
+        reread = json_text.parse_strict(json_text.protect_numbers(body_text()), ENVELOPE)
+        return F.when(doubtful, json_text.bind(reread, _as_written)).otherwise(read)
+
+    envelope = json_text.bind(json_text.parse_strict(body_text(), ENVELOPE), exact)
+    is_post, beside = F.col("_envelope.data").isNotNull(), F.col("_envelope.matching_rules")
+    return with_computed(messages, "_envelope", envelope).select(
+        *messages.columns,
+        is_post.alias("is_post"),
+        "_envelope.data.*",
+        F.when(is_post & beside.startswith("["), beside).alias("rules_beside"),
+    )
+
+
+def _as_written(envelope: Column) -> Column:
+    def restored(parent: Column, name: str) -> Column:
+        value = json_text.restore_numbers(parent[name])
+        return (json_text.bind(value, json_text.literal_emoji) if name in _NESTED_FIELDS else value).alias(name)
 
-def _as_written(value: Column, *, nested: bool) -> Column:
-    restored = json_text.restore_numbers(value)
-    return json_text.bind(restored, json_text.literal_emoji) if nested else restored
+    data = F.struct(*(restored(envelope["data"], name) for name in POST_DATA.names))
+    return F.struct(restored(envelope, "matching_rules"), F.when(envelope["data"].isNotNull(), data).alias("data"))
 
 
 def to_bronze(messages: DataFrame) -> DataFrame:

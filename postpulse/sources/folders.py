@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import tempfile
 import time
 import uuid
@@ -20,13 +21,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._to_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        inner = copy.copy(self)
+        inner._path = self._to_path(f"{self.path}/{name}")
+        inner.path = inner._path.toString()
+        return inner
 
     def __repr__(self) -> str:
         return self.path

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.models.enrich import Enricher
 from postpulse.models.translate import Translator
+from postpulse.operators.merge import insert_unseen
 from postpulse.operators.messages import to_bronze
 from postpulse.operators.posts import first_deliveries, with_layer_columns
 from postpulse.sources.layers import Layers
@@ -41,7 +42,11 @@ def gold_writer(posts: DataFrame, gold: Table, enrich: Enricher) -> DataStreamWr
     Gold itself is the record of what was seen, so the stream keeps no state, and each post is
     classified once.
     """
-    return inserter(posts, gold, ["id"], first_deliveries, lambda new: enrich(with_layer_columns(new)))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        insert_unseen(gold, batch, ["id"], lambda new: enrich(with_layer_columns(new)), first_deliveries)
+
+    return posts.dropna(subset="id").writeStream.foreachBatch(merge).option("checkpointLocation", gold.progress())
 
 
 def start_layers(

@@ -119,7 +119,7 @@ def test_encoding_is_repaired_once(spark):
 
 
 def test_handles(spark):
-    expected = {"@Ab_1, @ab_1 @c@d": ["ab_1", "c"], "me@mail.example é@x @@y @": ["x", "y"], "none": None}
+    expected = {"@Ab_1, @ab_1 @c@d": ["Ab_1", "ab_1", "c"], "me@mail.example é@x @@y @": ["x", "y"], "none": None}
     assert applied(spark, handles, expected) == expected
 
 
