@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or keep a live stream running."""
+"""The command line: list the jobs, run one, keep live streams running, or reset the layers."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from types import ModuleType
 from postpulse.plans import crawl, dashboards, ingest, labels, layers, learning, live, network, reports, subscriptions
 from postpulse.session import build_session
 from postpulse.sources.folders import Folder
+from postpulse.sources.layers import Layers
 from postpulse.sources.tables import Warehouse
 
 _JOB_MODULES = (ingest, subscriptions, layers, labels, learning, dashboards, reports, crawl, network)
@@ -46,7 +47,8 @@ def read_parameters(function: Callable, assignments: Sequence[str]) -> dict[str,
     given = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in defaults:
-            raise ValueError(f"{function.__name__} has no parameter {name!r}; it takes: {', '.join(defaults) or 'none'}")
+            known = ", ".join(defaults) or "none"
+            raise ValueError(f"{function.__name__} has no parameter {name!r}; it takes: {known}")
         try:
             given[name] = _READERS.get(type(defaults[name]), str)(text)
         except (KeyError, ValueError):
@@ -69,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     keep.add_argument("name", choices=public_functions(live))
     keep.add_argument("data", help="the folder of input tables")
     keep.add_argument("warehouse", help="the folder for tables and stream progress")
+    reset = commands.add_parser("reset", help="empty bronze, silver and gold and forget their stream progress")
+    reset.add_argument("warehouse", help="the folder for tables and stream progress")
     for command in (run, keep):
         command.add_argument("parameters", nargs="*", metavar="name=value")
     return parser
@@ -83,6 +87,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             for name, function in named.items():
                 print(f"{command:4} {name:31} {function.__doc__.splitlines()[0]}")
         return
+    if arguments.command == "reset":
+        Layers.create(Warehouse(Folder(build_session(), arguments.warehouse))).reset()
+        return
     function = functions[arguments.command][arguments.name]
     try:
         parameters = read_parameters(function, arguments.parameters)

@@ -98,7 +98,8 @@ class WordModel:
         scores = self._scores(batch)
         order = np.argsort(-scores, axis=1, kind="stable")
         ranked = np.take_along_axis(scores, order, axis=1)
-        entries = pa.StructArray.from_arrays([self._labels.take(order[ranked > 0]), ranked[ranked > 0]], ["label", "score"])
+        fields = [self._labels.take(order[ranked > 0]), ranked[ranked > 0]]
+        entries = pa.StructArray.from_arrays(fields, ["label", "score"])
         offsets = np.concatenate([[0], (ranked > 0).sum(axis=1).cumsum()])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries, mask=batch.texts.is_null())
 
@@ -120,7 +121,8 @@ class JoinedWordModel:
     def add_scores(self, posts: DataFrame, text: str, column: str) -> DataFrame:
         texts = posts.select(text).dropna().distinct().withColumn("text_key", digest(text))
         terms = texts.select("text_key", F.explode(F.array_append(words(text), PRIOR_TERM)).alias("term"))
-        scores = salted_join(terms, self.weights, ["term"]).groupBy("text_key", "label").agg(F.sum("weight").alias("score"))
+        matches = salted_join(terms, self.weights, ["term"])
+        scores = matches.groupBy("text_key", "label").agg(F.sum("weight").alias("score"))
         best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), F.struct("label", "score").alias("entry"))))
         ranked = scores.where(F.col("score") > 0).groupBy("text_key").agg(best_first["entry"].alias("_ranked"))
         scored = salted_join(posts.withColumn("text_key", digest(text)), ranked, ["text_key"], "left")
@@ -140,7 +142,8 @@ def word_models(weights: DataFrame, defaults: Mapping[str, str | None]) -> WordM
     wanted = weights.where(F.col("model_name").isin(*defaults)).select("model_name", "label", "term", "weight")
     small = fetch_if_small(wanted)
     if small is None:
-        return {name: JoinedWordModel(wanted.where(F.col("model_name") == name), label) for name, label in defaults.items()}
+        of_model = F.col("model_name")
+        return {name: JoinedWordModel(wanted.where(of_model == name), label) for name, label in defaults.items()}
     return {name: WordModel(small.filter(pc.field("model_name") == name), label) for name, label in defaults.items()}
 
 
@@ -198,7 +201,9 @@ def score_of(scores: Column, label: str) -> Column:
     return F.when(scores.isNotNull(), F.coalesce(F.map_from_entries(scores)[label], F.lit(0)))
 
 
-def _run_in_tasks(posts: DataFrame, text: str, loaders: Mapping[str, Callable[[], BatchFunction]], kind: DataType) -> DataFrame:
+def _run_in_tasks(
+    posts: DataFrame, text: str, loaders: Mapping[str, Callable[[], BatchFunction]], kind: DataType
+) -> DataFrame:
     if not loaders:
         return posts
 

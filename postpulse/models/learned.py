@@ -7,12 +7,14 @@ saved as Parquet, can be inspected with SQL, and runs wherever a lexicon model d
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import words
-from postpulse.models.classify import PRIOR_TERM, WordModels, add_labels, word_models
+from postpulse.models.classify import PRIOR_TERM, JoinedWordModel, WordModel, WordModels, add_labels, word_models
+from postpulse.models.translate import UNKNOWN_LANGUAGE, Translator
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.rows import with_computed
 from postpulse.schemas import LONG, record
@@ -20,7 +22,6 @@ from postpulse.sources.scratch import Scratch
 from postpulse.sources.tables import Table, Warehouse
 
 LANGUAGE = "lang"
-UNKNOWN_LANGUAGE = "und"
 
 # Every word counts as if it had been seen this often with labels in their overall proportions.
 _SMOOTHING = 10.0
@@ -58,7 +59,8 @@ def load(store: Table, labels: Sequence[str]) -> WordModels:
 def _votes(examples: DataFrame, labels: Sequence[str], text: str) -> DataFrame:
     worded = with_computed(examples.dropna(subset=text), "_words", F.array_distinct(words(text)))
     vote = _FULL_VOTE_WORDS / F.greatest(F.size("_words"), F.lit(_FULL_VOTE_WORDS))
-    terms = worded.withColumn("vote", vote).select(*labels, "vote", F.explode(F.array_append("_words", PRIOR_TERM)).alias("term"))
+    term = F.explode(F.array_append("_words", PRIOR_TERM)).alias("term")
+    terms = worded.withColumn("vote", vote).select(*labels, "vote", term)
     return (
         terms.unpivot(["term", "vote"], list(labels), "model_name", "label")
         .dropna(subset="label")
@@ -103,15 +105,37 @@ def language_known() -> Column:
     return F.col(LANGUAGE).isNotNull() & (F.col(LANGUAGE) != UNKNOWN_LANGUAGE)
 
 
-def train_language(posts: DataFrame, store: Table) -> None:
-    """Learn to tell a text's language from the posts whose language is known."""
+def train_language(posts: DataFrame, store: Table) -> WordModel | JoinedWordModel:
+    """Learn to tell a text's language from the posts that state theirs. Returns the model as saved in `store`."""
     train(posts.where(language_known()).withColumn("_clues", _language_clues()), [LANGUAGE], store, "_clues")
+    return load(store, [LANGUAGE])[LANGUAGE]
 
 
-def detect_language(posts: DataFrame, store: Table, column: str = "predicted") -> DataFrame:
-    """Add the language that a model saved by `train_language` reads from each `text`."""
-    detector = {column: load(store, [LANGUAGE])[LANGUAGE]}
-    return add_labels(posts.withColumn("_clues", _language_clues()), detector, "_clues").drop("_clues")
+def detect_language(posts: DataFrame, detector: WordModel | JoinedWordModel) -> DataFrame:
+    """Add `predicted`, the language that a `train_language` model reads from each `text`."""
+    return add_labels(posts.withColumn("_clues", _language_clues()), {"predicted": detector}, "_clues").drop("_clues")
+
+
+@dataclass(frozen=True)
+class DetectingTranslator:
+    """Gives another translator a detected language for the posts that state none.
+
+    The language used is added as `source_lang`; `lang` stays as it was.
+    """
+
+    translator: Translator
+    detector: WordModel | JoinedWordModel
+
+    @property
+    def row_wise(self) -> bool:
+        return self.translator.row_wise and isinstance(self.detector, WordModel)
+
+    def __call__(self, posts: DataFrame) -> DataFrame:
+        clued = posts.withColumn("_clues", F.when(~language_known(), _language_clues()))
+        detected = add_labels(clued, {"source_lang": self.detector}, "_clues")
+        resolved = detected.withColumns({"_stated": F.col(LANGUAGE), LANGUAGE: F.coalesce("source_lang", LANGUAGE)})
+        restored = self.translator(resolved).withColumns({"source_lang": F.col(LANGUAGE), LANGUAGE: F.col("_stated")})
+        return restored.drop("_clues", "_stated")
 
 
 def _language_clues() -> Column:

@@ -28,7 +28,7 @@ class WindowedClassifier:
     A long text is cut into windows, and their logits are averaged, weighted by their lengths.
     """
 
-    def __init__(self, session: Any, tokenizer: Any, labels: Sequence[str], pad_id: int = 0, window: int = WINDOW_TOKENS):
+    def __init__(self, session: Any, tokenizer: Any, labels: Sequence[str], pad_id: int, window: int):
         tokenizer.no_padding()
         tokenizer.enable_truncation(window)
         self._session, self._tokenizer, self._labels, self._pad_id = session, tokenizer, labels, pad_id
@@ -74,6 +74,8 @@ def load_onnx(folder: str, window: int = WINDOW_TOKENS) -> WindowedClassifier:
     )
 
 
-def pretrained_models(folder: str, labels: Sequence[str] = LABELS, window: int = WINDOW_TOKENS) -> dict[str, PluginModel]:
+def pretrained_models(
+    folder: str, labels: Sequence[str] = LABELS, window: int = WINDOW_TOKENS
+) -> dict[str, PluginModel]:
     """One classifier per label column, from the exported model in `<folder>/<column>`."""
     return {label: PluginModel(partial(load_onnx, f"{folder}/{label}", window)) for label in labels}

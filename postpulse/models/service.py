@@ -5,17 +5,19 @@ from __future__ import annotations
 import json
 import re
 import time
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from postpulse.functions.text import digest
-from postpulse.models.translate import ENGLISH, with_translations
+from postpulse.models.translate import ENGLISH, UNKNOWN_LANGUAGE, with_translations
 from postpulse.operators.joins import narrowed
 from postpulse.schemas import extend, record
 from postpulse.sources.scratch import Scratch
@@ -46,7 +48,7 @@ class HttpService:
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return json.load(response)["translatedText"]
-        except urllib.request.HTTPError as error:
+        except urllib.error.HTTPError as error:
             if error.code in (400, 413, 422):
                 raise Rejected(f"HTTP {error.code}: {error.reason}") from error
             raise
@@ -135,7 +137,7 @@ class ServiceTranslator:
             for batch in batches:
                 service = service or connect()
                 for lang, rows in batch.groupby("lang", dropna=False):
-                    source = None if pd.isna(lang) or lang == "und" else lang
+                    source = None if pd.isna(lang) or lang == UNKNOWN_LANGUAGE else lang
                     english, errors = zip(*_translate_whole(service, policy, rows["text"].tolist(), source))
                     yield rows.assign(text_en=english, error=errors)
 
@@ -148,7 +150,7 @@ def _translate_whole(
     """Each text's translation, put together from its segments, or the reason why there is none."""
     split = [policy.segments(text) for text in texts]
     segments = [segment for parts in split for segment in parts]
-    requests = (segments[at : at + policy.texts_per_request] for at in range(0, len(segments), policy.texts_per_request))
+    requests = map(list, batched(segments, policy.texts_per_request))
     answers = (answer for request in requests for answer in policy.translate(service, request, lang))
     for parts in split:
         own = [next(answers) for _ in parts]

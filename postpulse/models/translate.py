@@ -13,7 +13,7 @@ from postpulse.functions.arrow_text import lower
 from postpulse.functions.text import digest
 from postpulse.operators.joins import fetch_if_small, salted_join
 
-ENGLISH = "en"
+ENGLISH, UNKNOWN_LANGUAGE = "en", "und"
 
 
 class Translator(Protocol):
@@ -86,4 +86,5 @@ class JoinedGlossary:
         looked_up = salted_join(pieces.withColumn("term", F.lower("piece")), self._entries, ["lang", "term"], "left")
         in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("english", "piece").alias("piece"))))
         translations = looked_up.groupBy("text_key").agg(F.array_join(in_order["piece"], " ").alias("_english"))
-        return with_translations(posts, translations).withColumn("text_en", F.coalesce("_english", "text")).drop("_english")
+        translated = with_translations(posts, translations)
+        return translated.withColumn("text_en", F.coalesce("_english", "text")).drop("_english")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.graph.network import between_others, mentions_in_text
+from postpulse.operators.graph.network import between_others, handles_in_text, with_holders
 from postpulse.operators.messages import with_place
 from postpulse.operators.metrics import sentiment_counts
 from postpulse.operators.posts import labelled
@@ -43,7 +43,7 @@ def sentiment_toward_accounts(gold: DataFrame, accounts: DataFrame) -> DataFrame
     """For each account, the distinct posts by others that name its handle, by sentiment."""
     judged = gold.where(F.col("id").isNotNull() & F.col(SENTIMENT).isin(*SENTIMENTS.values()))
     return (
-        mentions_in_text(judged.select("id", "author_id", SENTIMENT, "text"), accounts)
+        with_holders(handles_in_text(judged.select("id", "author_id", SENTIMENT, "text")), accounts)
         .where(~F.col("author_id").eqNullSafe(F.col("target_id")))
         .select(F.col("target_id").alias("account_id"), "username", "id", SENTIMENT)
         .distinct()

@@ -40,7 +40,8 @@ def translation_coverage(posts: DataFrame, glossary: DataFrame) -> DataFrame:
     foreign = posts.where(F.col("text").isNotNull() & ~F.col("lang").eqNullSafe("en"))
     split = F.array_remove(F.split(F.lower("text"), " "), "")
     pieces = foreign.select("message_id", "lang", F.posexplode_outer(split).alias("place", "term"))
-    looked_up = lookup_join(pieces, glossary.select("lang", "term", F.lit(True).alias("known")), ["lang", "term"], "left")
+    entries = glossary.select("lang", "term", F.lit(True).alias("known"))
+    looked_up = lookup_join(pieces, entries, ["lang", "term"], "left")
     # One aggregation serves both questions: known pieces group by their post, unknown ones by spelling.
     groups = looked_up.groupBy(
         "lang",

@@ -18,7 +18,7 @@ def components(mentions: DataFrame) -> DataFrame:
     steps, each on a smaller graph than the one before.
     """
     with Scratch(mentions.sparkSession) as scratch:
-        nodes, edges = numbered_nodes(mentions.select("id", "author_id", "target_id"), scratch)
+        nodes, edges = numbered_nodes(mentions.select("author_id", "target_id"), scratch)
         links, size = scratch.save_counted(_links(edges, "author_id", "target_id"))
         merges: list[DataFrame] = []
         while size:

@@ -53,11 +53,9 @@ def crawl(roots: DataFrame, lookup: Lookup, hops: int = 2, distinct_frontier: bo
         if hop < hops:
             edges = saved(edges)
         found.append(edges.select(F.lit(hop).alias("hop"), "author_id", "target_id"))
-        # `origin` tells an author's rows apart, so that the join can share out a very active one.
-        origin = F.xxhash64("id", "target_id").alias("origin")
-        frontier = edges.dropna(subset="author_id").select(origin, F.col("author_id").alias("target_id"))
+        frontier = edges.select(F.col("author_id").alias("target_id")).dropna()
         if distinct_frontier:
-            frontier = frontier.select("target_id").distinct()
+            frontier = frontier.distinct()
     return reduce(DataFrame.unionByName, found)
 
 

@@ -38,7 +38,8 @@ def influence(mentions: DataFrame, damping: float = 0.85, tolerance: float = 0.0
         while remaining > tolerance:
             before = after = scores.select("node", "score")
             for _ in range(_STEPS_PER_SAVE):
-                after = salted_join(shares, after, ["node"], hot=prolific).select(passed).union(base).groupBy("node").agg(received)
+                sent = salted_join(shares, after, ["node"], hot=prolific).select(passed)
+                after = sent.union(base).groupBy("node").agg(received)
             compared = after.join(before.withColumnRenamed("score", "before"), "node")
             scores, (change, mean) = scratch.save_measured(compared, measures)
             remaining = (change or 0.0) * decay / (1 - decay)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import handles
-from postpulse.operators.joins import hot_keys, salted_join
+from postpulse.operators.joins import salted_join
 from postpulse.operators.profiles import with_handle, with_usernames
 from postpulse.sources.scratch import saved
 
@@ -42,16 +42,16 @@ def both_ways(edges: DataFrame, first: str, second: str, *carried: str) -> DataF
     return edges.select(F.inline(F.array(*ends)), *carried)
 
 
-def mentions_in_text(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Replace `text` by the `target_id` and `username` of each account it names; repeats collapse."""
+def handles_in_text(posts: DataFrame) -> DataFrame:
+    """The posts once per `handle` written in their text, which is dropped."""
+    written = posts.withColumn("handle", F.explode(handles(F.col("text")))).drop("text")
+    return written.withColumn("handle", F.lower("handle"))
 
-    def named(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("handle", F.explode(handles(F.col("text")))).withColumn("handle", F.lower("handle"))
 
-    # A glance at the texts shows which handles are hot. It only steers the join, which takes every row.
-    popular = hot_keys(named(posts.sample(0.02, seed=0)), ["handle"])
+def with_holders(named: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Replace each row's `handle` by the `target_id` and `username` of every account that holds it."""
     holders = with_handle(accounts).select("handle", F.col("id").alias("target_id"), "username")
-    return salted_join(named(posts).drop("text").distinct(), holders, ["handle"], hot=popular).drop("handle")
+    return salted_join(named, holders, ["handle"]).drop("handle")
 
 
 def degrees(mentions: DataFrame, accounts: DataFrame) -> DataFrame:

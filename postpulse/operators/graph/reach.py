@@ -19,7 +19,8 @@ def reach(roots: DataFrame, mentions: DataFrame) -> DataFrame:
     accounts are dropped, so the long thin tail of the search reads little.
     """
     with Scratch(mentions.sparkSession) as scratch:
-        edges = scratch.save(between_others(mentions).select(F.col("author_id").alias("account_id"), "target_id").distinct())
+        links = between_others(mentions).select(F.col("author_id").alias("account_id"), "target_id")
+        edges = scratch.save(links.distinct())
         hubs = hot_keys(edges, ["target_id"])
         level = roots.select(F.col("id").alias("account_id"), F.lit(0).alias("hops"), F.col("id").alias("nearest_root"))
         levels: list[DataFrame] = []

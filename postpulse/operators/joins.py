@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # Nothing is broadcast or handed to Python workers beyond these bounds.
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
-# An input below this size fits one task, however its keys fall.
-SKEW_MATTERS_BYTES = 64 << 20
+# An input below this size fits one task, however its keys fall, and is not worth an extra pass.
+LARGE_INPUT_BYTES = 64 << 20
 _STREAM_SALTS = 32
 
 
@@ -39,7 +39,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
     One pass without a shuffle finds them, and there are no more of them than partitions.
     """
-    if input_bytes(rows) < SKEW_MATTERS_BYTES:
+    if input_bytes(rows) < LARGE_INPUT_BYTES:
         return []
     share = max(1e-4, 1 / _shuffle_partitions(rows))
     return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]
@@ -52,8 +52,9 @@ def salted_join(
 
     The rows of each hot key in `many` are dealt over all partitions, and the key's partners in
     `few` are copied to each. Adaptive execution cannot do this when a side comes straight from an
-    aggregation. The salt is a hash of the whole row, so a retried task deals its rows the same
-    way. Pass `hot` to reuse the result of `hot_keys`. In a stream every key counts as hot.
+    aggregation. The salt is the number of the row's input partition: identical copies spread too,
+    and a retried task deals its rows the same way. Pass `hot` to reuse the result of `hot_keys`.
+    In a stream every key counts as hot.
     """
     keys = list(keys)
     if many.isStreaming:
@@ -63,8 +64,7 @@ def salted_join(
         if not hot:
             return many.join(few, keys, how)
         salts = F.when(F.xxhash64(*keys).isin(hot), _shuffle_partitions(many)).otherwise(1)
-    hashable = [name for name, kind in many.dtypes if "map<" not in kind]
-    dealt = many.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
+    dealt = many.withColumn("_salt", F.spark_partition_id() % salts)
     copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -76,12 +76,12 @@ def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose key is not in `wanted`, if that takes no shuffle; else keep all.
+    """Drop from a large table the rows whose key is not in `wanted`, if that takes no shuffle.
 
     This only saves work ahead of a join on the same key, which must still follow.
     """
-    small = broadcast_if_small(wanted)
-    return rows if small is None else rows.join(small, wanted.columns, "left_semi")
+    small = broadcast_if_small(wanted) if input_bytes(rows) >= LARGE_INPUT_BYTES else None
+    return rows if small is None else rows.join(small, wanted.columns, "left_semi").select(rows.columns)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -60,7 +60,8 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     """
 
     def exact(read: Column) -> Column:
-        doubts = [json_text.maybe_respelled(read["data"][name], nested=name in _NESTED_FIELDS) for name in POST_DATA.names]
+        data = read["data"]
+        doubts = [json_text.maybe_respelled(data[name], nested=name in _NESTED_FIELDS) for name in POST_DATA.names]
         doubtful = reduce(or_, doubts, json_text.maybe_respelled(read["matching_rules"], nested=True))
         reread = json_text.parse_strict(json_text.protect_numbers(body_text()), ENVELOPE)
         return F.when(doubtful, json_text.bind(reread, _as_written)).otherwise(read)

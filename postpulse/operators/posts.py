@@ -79,16 +79,27 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
 
 
 def latest_versions(posts: DataFrame) -> DataFrame:
-    """One row per original post: its newest edit, and how many `versions` of it were seen."""
+    """One row per original post: its newest edit, and how many `versions` of it were seen.
+
+    Originals stay where dropping the repeats put them; only the few edits are shuffled again.
+    """
     listed = F.col("edit_history_tweet_ids")
-    parsed = F.when(listed.rlike(_STRING_ARRAY), F.from_json(listed, "array<string>"))
-    edited = listed != F.to_json(F.array("id"))
-    fields = ["id", "author_id", "created_at", "text"]
-    versions = first_deliveries(posts.select("message_id", listed, *fields))
-    newest = F.max_by(F.struct(*fields), F.struct(F.size("history"), "id"))
+    edited = (listed != F.concat(F.lit('["'), "id", F.lit('"]'))) & listed.rlike(_STRING_ARRAY)
+    history = F.coalesce(F.when(edited, F.from_json(listed, "array<string>")), F.array("id"))
+    # Versions compare by their first two fields: the longest history wins, then the greatest id.
+    version = F.struct(F.size("history").alias("length"), "id", "author_id", "created_at", "text")
+    versions = first_deliveries(
+        with_computed(posts, "history", history).select(
+            "id", "message_id", F.col("history")[0].alias("original_id"), version.alias("version")
+        )
+    )
+    originals = versions.where("id = original_id").select(F.col("id").alias("original_id"), "version")
+    edits = versions.where("id != original_id").groupBy("original_id")
+    edits = edits.agg(F.max("version").alias("edit"), F.count("*").alias("edits"))
+    seen = F.zeroifnull("edits") + F.col("version").isNotNull().cast("int")
     return (
-        with_computed(versions, "history", F.coalesce(F.when(edited, parsed), F.array("id")))
-        .groupBy(F.col("history")[0].alias("original_id"))
-        .agg(newest.alias("newest"), F.count("*").alias("versions"))
+        originals.join(edits, "original_id", "full")
+        .select("original_id", F.greatest("version", "edit").alias("newest"), seen.alias("versions"))
         .select("original_id", "newest.*", "versions")
+        .drop("length")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import hot_keys, salted_join
+from postpulse.operators.joins import hot_keys, narrowed, salted_join
 from postpulse.operators.rows import greatest_per_key
 
 
@@ -19,6 +19,15 @@ def with_handle(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("username").isNotNull()).withColumn("handle", F.lower("username"))
 
 
+def possible_holders(profiles: DataFrame, handles: DataFrame) -> DataFrame:
+    """`current_profiles`, at least of the accounts that ever held one of the `handle`s.
+
+    For a short list this scans the profiles twice instead of shuffling them all.
+    """
+    ever_held = narrowed(with_handle(profiles), handles.select("handle").distinct())
+    return current_profiles(narrowed(profiles, ever_held.select("id")))
+
+
 def accounts_named(names: DataFrame, accounts: DataFrame) -> DataFrame:
     """The `accounts` whose username is among `names`, ignoring case; each once, with its `handle`."""
     return salted_join(with_handle(accounts), with_handle(names).select("handle").distinct(), ["handle"])
@@ -27,7 +36,8 @@ def accounts_named(names: DataFrame, accounts: DataFrame) -> DataFrame:
 def resolve_names(names: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct name as `asked` with every account that holds it, or with nulls if none does."""
     found = accounts_named(names, accounts)
-    unknown = with_handle(names).select("handle").distinct().join(found.select("handle").distinct(), "handle", "left_anti")
+    asked = with_handle(names).select("handle").distinct()
+    unknown = asked.join(found.select("handle").distinct(), "handle", "left_anti")
     both = found.unionByName(unknown, allowMissingColumns=True)
     return both.select(F.col("handle").alias("asked"), "id", "name", "username")
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import comma_list
 from postpulse.operators.joins import lookup_join
-from postpulse.operators.profiles import with_handle
+from postpulse.operators.profiles import possible_holders, with_handle
 from postpulse.schemas import LANDED
 
 
-def add_rule(rules: DataFrame, rule_id: str, usernames: Iterable[str], at: datetime, tag: str | None = None) -> DataFrame:
+def add_rule(
+    rules: DataFrame, rule_id: str, usernames: Iterable[str], at: datetime, tag: str | None = None
+) -> DataFrame:
     """The rule table with a new rule that follows the given accounts from `at` on."""
     terms = [(rule_id, tag, username, at, None) for username in usernames]
     return rules.unionByName(rules.sparkSession.createDataFrame(terms, LANDED["stream_rules"]))
@@ -30,26 +32,27 @@ def in_force(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("deleted_at").isNull())
 
 
-def subscriptions(rules: DataFrame, accounts: DataFrame) -> DataFrame:
-    """`author_id, rules`: every account that some term names, with those terms."""
+def subscriptions(rules: DataFrame, profiles: DataFrame) -> DataFrame:
+    """`author_id, rules`: every account whose current username some term names, with those terms."""
     term = F.struct("rule_id", "tag", "added_at", "deleted_at")
     terms = with_handle(rules).groupBy("handle").agg(F.sort_array(F.collect_set(term)).alias("rules"))
-    return lookup_join(with_handle(accounts), terms, ["handle"]).select(F.col("id").alias("author_id"), "rules")
+    holders = with_handle(possible_holders(profiles, terms))
+    return lookup_join(holders, terms, ["handle"]).select(F.col("id").alias("author_id"), "rules")
 
 
-def subscribed(posts: DataFrame, rules: DataFrame, accounts: DataFrame) -> DataFrame:
+def subscribed(posts: DataFrame, rules: DataFrame, profiles: DataFrame) -> DataFrame:
     """The posts whose author a rule in force names, each once, with the matching `rules`."""
-    return lookup_join(posts, subscriptions(in_force(rules), accounts), ["author_id"])
+    return lookup_join(posts, subscriptions(in_force(rules), profiles), ["author_id"])
 
 
-def subscribed_on_arrival(posts: DataFrame, rules: DataFrame, accounts: DataFrame) -> DataFrame:
+def subscribed_on_arrival(posts: DataFrame, rules: DataFrame, profiles: DataFrame) -> DataFrame:
     """Like `subscribed`, by the rules that were in force when each post was received."""
     arrival = F.col("received_at")
 
     def applied(rule: Column) -> Column:
         return (rule["added_at"] <= arrival) & (rule["deleted_at"].isNull() | (rule["deleted_at"] > arrival))
 
-    candidates = lookup_join(posts, subscriptions(rules, accounts), ["author_id"])
+    candidates = lookup_join(posts, subscriptions(rules, profiles), ["author_id"])
     return candidates.withColumn("rules", F.filter("rules", applied)).where(F.size("rules") > 0)
 
 
@@ -60,14 +63,14 @@ def with_rule_lists(posts: DataFrame) -> DataFrame:
     )
 
 
-def rule_volumes(rules: DataFrame, accounts: DataFrame, posts: DataFrame) -> DataFrame:
+def rule_volumes(rules: DataFrame, profiles: DataFrame, posts: DataFrame) -> DataFrame:
     """Each rule in force as text, with the number of accounts and of distinct posts it brings in."""
     terms = F.sort_array(F.collect_set(F.concat(F.lit("from:"), F.lower("username"))))
     texts = in_force(rules).groupBy("rule_id").agg(F.array_join(terms, " OR ").alias("rule_text"))
-    followed = subscriptions(in_force(rules), accounts).select(
+    followed = subscriptions(in_force(rules), profiles).select(
         "author_id", F.explode(F.array_distinct("rules.rule_id")).alias("rule_id")
     )
     reach = followed.groupBy("rule_id").agg(F.count("*").alias("accounts"))
-    matched = lookup_join(posts.select("message_id", "id", "author_id"), followed, ["author_id"])
+    matched = lookup_join(posts.select("id", "author_id"), followed, ["author_id"])
     volume = matched.groupBy("rule_id").agg(F.count_distinct("id").alias("posts"))
     return texts.join(reach, "rule_id", "left").join(volume, "rule_id", "left").fillna(0, ["accounts", "posts"])

@@ -56,7 +56,8 @@ def lag_quantiles(posts: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) ->
         timed(posts)
         .groupBy(floor_to("received_at", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("posts"), quantiles.alias("lags"))
-        .select("hour_start", "posts", *(F.col("lags")[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)))
+        .withColumns({f"p{percent}_ms": F.col("lags")[place] for place, percent in enumerate(percents)})
+        .drop("lags")
     )
 
 
@@ -99,7 +100,7 @@ def two_hop_audience(roots: DataFrame, mentions: DataFrame) -> DataFrame:
     links = mentions.dropna(subset="author_id").select("author_id", "target_id")
     sketches = links.groupBy(F.col("target_id").alias("via")).agg(id_sketch("author_id").alias("sketch"))
     root_ids = saved(roots.select(F.col("id").alias("target_id")))
-    first_hop = saved(lookup_join(links.distinct(), root_ids, ["target_id"], "left_semi"))
+    first_hop = saved(lookup_join(links, root_ids, ["target_id"], "left_semi").distinct())
     sources = first_hop.select("target_id", F.col("author_id").alias("via")).unionByName(
         root_ids.withColumn("via", F.col("target_id"))
     )

@@ -11,7 +11,7 @@ from postpulse.models.classify import lexicon_models
 from postpulse.models.enrich import Enricher
 from postpulse.models.translate import Translator, glossary_translator
 from postpulse.operators.posts import with_layer_columns
-from postpulse.operators.profiles import accounts_named, current_profiles
+from postpulse.operators.profiles import accounts_named, current_profiles, possible_holders, with_handle
 from postpulse.schemas import LABELS
 from postpulse.sources.landed import read_landed
 from postpulse.sources.layers import gold_table
@@ -32,7 +32,8 @@ def accounts(spark: SparkSession, data: str) -> DataFrame:
 
 def watched_accounts(spark: SparkSession, data: str) -> DataFrame:
     """The accounts whose current username is on the watchlist."""
-    return accounts_named(read_landed(spark, data, "watchlist"), accounts(spark, data))
+    watchlist, profiles = read_landed(spark, data, "watchlist"), read_landed(spark, data, "user_profiles")
+    return accounts_named(watchlist, possible_holders(profiles, with_handle(watchlist)))
 
 
 def default_translator(spark: SparkSession, data: str) -> Translator:

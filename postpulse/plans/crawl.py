@@ -30,7 +30,8 @@ def crawl_from_responses(spark: SparkSession, data: str, *, output: str | None =
 
 
 def _crawled(spark: SparkSession, data: str, **options: int) -> DataFrame:
-    return crawl.crawl(watched_accounts(spark, data), crawl.log_lookup(read_landed(spark, data, "mention_log")), **options)
+    lookup = crawl.log_lookup(read_landed(spark, data, "mention_log"))
+    return crawl.crawl(watched_accounts(spark, data), lookup, **options)
 
 
 def graph_two_hop_mentions(
@@ -71,12 +72,14 @@ def source_mention_responses(spark: SparkSession, data: str) -> DataFrame:
 
 def source_api_records(spark: SparkSession, data: str) -> DataFrame:
     """Every record of every profile answer."""
-    return responses.records(read_landed(spark, data, "api_responses", spread=True), "users", USER_RECORD).drop("user_id")
+    answers = read_landed(spark, data, "api_responses", spread=True)
+    return responses.records(answers, "users", USER_RECORD).drop("user_id")
 
 
 def project_mention_edge(spark: SparkSession, data: str) -> DataFrame:
     """The edges in each account's newest mention answer."""
-    return responses.newest_mentions(read_landed(spark, data, "api_responses", spread=True)).select("author_id", "target_id")
+    answers = read_landed(spark, data, "api_responses", spread=True)
+    return responses.newest_mentions(answers).select("author_id", "target_id")
 
 
 def lookup_users_by_name(spark: SparkSession, data: str) -> DataFrame:

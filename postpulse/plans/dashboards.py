@@ -8,7 +8,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.functions.json_text import json_object
 from postpulse.operators import metrics, posts
@@ -58,13 +57,17 @@ def filter_recent_gold(spark: SparkSession, data: str, *, now: datetime = DEFAUL
     return posts.recent(posts.labelled(read_landed(spark, data, "labeled_posts")), now).drop("created_ts")
 
 
-def filter_author_label(spark: SparkSession, data: str, *, author_id: str = DEFAULT_AUTHOR, sentiment: str = "NEG") -> DataFrame:
+def filter_author_label(
+    spark: SparkSession, data: str, *, author_id: str = DEFAULT_AUTHOR, sentiment: str = "NEG"
+) -> DataFrame:
     """The posts behind a dashboard count: one author's, with one sentiment."""
     rows = posts.by_author(read_landed(spark, data, "labeled_posts"), author_id, sentiment)
     return rows.select(*GOLD_COLUMNS).drop("lang", "source")
 
 
-def agg_sentiment_count(spark: SparkSession, data: str, *, author_id: str = DEFAULT_AUTHOR, sentiment: str = "POS") -> DataFrame:
+def agg_sentiment_count(
+    spark: SparkSession, data: str, *, author_id: str = DEFAULT_AUTHOR, sentiment: str = "POS"
+) -> DataFrame:
     """How many of one author's posts have one sentiment."""
     return metrics.sentiment_count(read_landed(spark, data, "labeled_posts"), author_id, sentiment)
 
@@ -99,28 +102,37 @@ def json_rows_payload(spark: SparkSession, data: str) -> DataFrame:
     return agg_emotion_volume(spark, data).select("author_id", json_object("value", EMOTION).alias("json_row"))
 
 
-def latest_minute_feed(spark: SparkSession, data: str, *, output: str | None = None, now: datetime = DEFAULT_NOW) -> DataFrame:
+def latest_minute_feed(
+    spark: SparkSession, data: str, *, output: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """One timed volume refresh: push the newest minute's count, or nothing if no post is recent."""
     sender, push_id = _receiver(Warehouse.at(spark, output)), f"{now.timestamp():.0f}"
     push(latest_minute_volume(spark, data, now=now), sender, "latest_minute", push_id)
     return payload_rows(sender.payloads(spark, "latest_minute", push_id=push_id), _VOLUME).drop("payload_id")
 
 
-def recent_gold_feed(spark: SparkSession, data: str, *, output: str | None = None, now: datetime = DEFAULT_NOW) -> DataFrame:
+def recent_gold_feed(
+    spark: SparkSession, data: str, *, output: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """Push the last 60 seconds of labelled posts to a detail dashboard."""
     sender, push_id = _receiver(Warehouse.at(spark, output)), f"{now.timestamp():.0f}"
     push(filter_recent_gold(spark, data, now=now), sender, "recent_posts", push_id)
-    return payload_rows(sender.payloads(spark, "recent_posts", push_id=push_id), record(*GOLD_COLUMNS)).drop("payload_id")
+    received = sender.payloads(spark, "recent_posts", push_id=push_id)
+    return payload_rows(received, record(*GOLD_COLUMNS)).drop("payload_id")
 
 
-def sink_dashboard_push(spark: SparkSession, data: str, *, output: str | None = None, push_id: str = "all") -> DataFrame:
+def sink_dashboard_push(
+    spark: SparkSession, data: str, *, output: str | None = None, push_id: str = "all"
+) -> DataFrame:
     """Push all authors' label counts in JSON arrays of at most 1,000 objects."""
     sender = _receiver(Warehouse.at(spark, output))
     push(metrics.label_volume(read_landed(spark, data, "labeled_posts")), sender, "label_counts", push_id)
     return payload_objects(sender.payloads(spark, "label_counts", push_id=push_id)).select("json_row", "payload_id")
 
 
-def stream_author_feed(spark: SparkSession, data: str, *, output: str | None = None, author_id: str = DEFAULT_AUTHOR) -> DataFrame:
+def stream_author_feed(
+    spark: SparkSession, data: str, *, output: str | None = None, author_id: str = DEFAULT_AUTHOR
+) -> DataFrame:
     """Stream gold and keep pushing one author's sentiment, emotion and topic counts; return the last push."""
     warehouse = Warehouse.at(spark, output)
     sender, progress = _receiver(warehouse), warehouse.progress(feeds.author_feed_name(author_id))
@@ -133,7 +145,8 @@ def stream_volume_feed(spark: SparkSession, data: str, *, output: str | None = N
     """Stream the posts and keep pushing the count of each minute that changed; return the last count of each."""
     warehouse = Warehouse.at(spark, output)
     sender = _receiver(warehouse)
-    catch_up(feeds.volume_feed_writer(stream_landed(spark, data, "bronze_posts"), sender, warehouse.progress("volume_feed")))
+    arriving = stream_landed(spark, data, "bronze_posts")
+    catch_up(feeds.volume_feed_writer(arriving, sender, warehouse.progress("volume_feed")))
     pushed = payload_rows(sender.payloads(spark, feeds.VOLUME_FEED), _VOLUME)
     return greatest_per_key(pushed, ["created_at"], "payload_id").drop("payload_id")
 
@@ -153,7 +166,9 @@ def stream_live_sentiment(spark: SparkSession, data: str, *, output: str | None
     if enricher.row_wise:
         labelled = enricher(arriving)
     else:
-        staged = warehouse.table("silver.post_sentiment", record("tag", SENTIMENT, message_id=LONG, created_ts=TIMESTAMP))
+        # Models that need joins cannot run ahead of a streaming aggregation, so their labels are stored first.
+        columns = record("tag", SENTIMENT, message_id=LONG, created_ts=TIMESTAMP)
+        staged = warehouse.table("silver.post_sentiment", columns)
         catch_up(enriched_writer(arriving, staged, enricher))
         labelled = staged.stream()
     counts = metrics.sentiment_per_minute(labelled, "tag")

@@ -10,7 +10,6 @@ from postpulse.functions.text import comma_list, repair_encoding
 from postpulse.functions.times import minute_text
 from postpulse.operators import messages
 from postpulse.operators.posts import with_event_time
-from postpulse.plans.common import accounts
 from postpulse.schemas import ARCHIVED_MESSAGE, MESSAGE, POST_DATA, POST_FIELDS, extend, record
 from postpulse.sources.landed import landed_path, read_landed, stream_landed
 from postpulse.sources.layers import bronze_table
@@ -32,7 +31,7 @@ def publish_subscribed_posts(spark: SparkSession, data: str, *, output: str | No
     rules, progress = read_landed(spark, data, "stream_rules"), warehouse.progress("producer")
     catch_up(
         ingest.unreadable_writer(frames, ingest.raw_table(warehouse, "unreadable")),
-        ingest.producer_writer(frames, rules, accounts(spark, data), topic, progress),
+        ingest.producer_writer(frames, rules, read_landed(spark, data, "user_profiles"), topic, progress),
     )
     rule_ids = comma_list(parse_items(array_items(F.col("matching_rules")), record("id"))["id"])
     return messages.to_bronze(topic.read(spark)).select(
@@ -124,7 +123,8 @@ def json_parse_envelope(spark: SparkSession, data: str) -> DataFrame:
 
 def project_flatten_payload(spark: SparkSession, data: str) -> DataFrame:
     """The nine flat post columns of each message, as one batch query that stores nothing."""
-    return messages.to_bronze(read_landed(spark, data, "broker_messages", spread=True)).select("message_id", *POST_FIELDS)
+    flat = messages.to_bronze(read_landed(spark, data, "broker_messages", spread=True))
+    return flat.select("message_id", *POST_FIELDS)
 
 
 def text_repair_encoding(spark: SparkSession, data: str) -> DataFrame:

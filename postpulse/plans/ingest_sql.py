@@ -12,7 +12,8 @@ from postpulse.plans.common_sql import (
     with_time,
 )
 
-_LATIN1_BYTES = "unhex(array_to_string(list_transform(string_split(text, ''), lambda c: printf('%02x', unicode(c))), ''))"
+_LATIN1_CODES = "list_transform(string_split(text, ''), lambda c: printf('%02x', unicode(c)))"
+_LATIN1_BYTES = f"unhex(array_to_string({_LATIN1_CODES}, ''))"
 _REPAIRED_TEXT = rf"""coalesce(
     CASE WHEN regexp_full_match(text, '[\x00-\xFF]+') THEN try(decode({_LATIN1_BYTES})) END, text)"""
 _FINGERPRINT = "octet_length(body) AS n_bytes, sha256(body) AS body_sha256"

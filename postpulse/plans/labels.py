@@ -52,7 +52,8 @@ def text_translate(spark: SparkSession, data: str) -> DataFrame:
 
 def translation_coverage(spark: SparkSession, data: str) -> DataFrame:
     """Per language, how much of the text the glossary handles and what it misses most."""
-    return audits.translation_coverage(read_landed(spark, data, "bronze_posts", spread=True), read_landed(spark, data, "glossary"))
+    posts = read_landed(spark, data, "bronze_posts", spread=True)
+    return audits.translation_coverage(posts, read_landed(spark, data, "glossary"))
 
 
 def text_sentiment(spark: SparkSession, data: str) -> DataFrame:
@@ -139,6 +140,7 @@ def service_translation(
     """
     connect = partial(HttpService, service) if isinstance(service, str) else service
     translator = ServiceTranslator(connect, Warehouse.at(spark, output), policy)
-    status = F.when(~needs_translation(), "not_needed").when(F.col("text_en").isNull(), "set_aside").otherwise("translated")
+    outcome = F.when(F.col("text_en").isNull(), "set_aside").otherwise("translated")
+    status = F.when(needs_translation(), outcome).otherwise("not_needed")
     translated = translator(read_landed(spark, data, "bronze_posts"))
     return translated.select("message_id", "id", "lang", "text", "text_en", status.alias("status"))

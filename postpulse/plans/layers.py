@@ -14,7 +14,14 @@ from postpulse.models.translate import Translator
 from postpulse.operators import audits
 from postpulse.operators.merge import AUTHOR_AND_TIME, insert_unseen
 from postpulse.operators.posts import latest_versions, with_layer_columns
-from postpulse.plans.common import DEFAULT_NOW, GOLD_COLUMNS, accounts, default_enricher, default_translator, seeded_gold
+from postpulse.plans.common import (
+    DEFAULT_NOW,
+    GOLD_COLUMNS,
+    accounts,
+    default_enricher,
+    default_translator,
+    seeded_gold,
+)
 from postpulse.schemas import GOLD, LABELS, POST_FIELDS, SENTIMENT, conform
 from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.layers import Layers, bronze_table, dim_users_table, gold_table, silver_table
@@ -30,7 +37,8 @@ def stream_all_layers(
 ) -> DataFrame:
     """Carry the raw messages through bronze, silver and gold as three running streams, and return gold."""
     messages = stream_landed(spark, data, "broker_messages", spread=True)
-    layers, streams = start_layers(messages, Warehouse.at(spark, output), enricher or default_enricher(spark, data), every(0))
+    enricher = enricher or default_enricher(spark, data)
+    layers, streams = start_layers(messages, Warehouse.at(spark, output), enricher, every(0))
     with streams:
         streams.drain()
     return layers.gold.read().select(*GOLD_COLUMNS)
@@ -169,7 +177,8 @@ def stream_late_split(spark: SparkSession, data: str, *, output: str | None = No
 def stream_dedup_bounded(spark: SparkSession, data: str, *, output: str | None = None, batches: int = 3) -> DataFrame:
     """Replay the posts in order of arrival and drop redeliveries, remembering only the last 60 seconds."""
     warehouse = Warehouse.at(spark, output)
-    posts = read_landed(spark, data, "bronze_posts").select("message_id", "received_at", "id", "created_at", "author_id", "text")
+    needed = ("message_id", "received_at", "id", "created_at", "author_id", "text")
+    posts = read_landed(spark, data, "bronze_posts").select(*needed)
     arriving = replay(posts, "received_at", warehouse.root / "replay", batches)
     unique = filters.without_redeliveries(arriving).select("id", "created_ts", "message_id", "author_id", "text")
     table = warehouse.table("silver.unique_posts", unique.schema)

@@ -41,13 +41,22 @@ def learn_language(spark: SparkSession, data: str, *, output: str | None = None)
     store = learned.model_table(Warehouse.at(spark, output), "language")
     posts = read_landed(spark, data, "bronze_posts", spread=True).dropna(subset="text")
     teaches = learned.language_known() & F.col("id").isNotNull() & ~learned.held_out()
-    learned.train_language(posts.where(teaches), store)
-    return learned.detect_language(posts.where(~teaches), store).select("message_id", "lang", "predicted")
+    detector = learned.train_language(posts.where(teaches), store)
+    return learned.detect_language(posts.where(~teaches), detector).select("message_id", "lang", "predicted")
+
+
+def translate_detected_language(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
+    """Translate every post, those of unknown language too, by first learning to detect the language."""
+    posts = read_landed(spark, data, "bronze_posts", spread=True)
+    detector = learned.train_language(posts, learned.model_table(Warehouse.at(spark, output), "language"))
+    translate = learned.DetectingTranslator(default_translator(spark, data), detector)
+    return translate(posts).select("message_id", "lang", "source_lang", "text", "text_en")
 
 
 def learn_glossary_entries(spark: SparkSession, data: str, *, min_support: int = 3) -> DataFrame:
     """Propose translations for the words that the glossary lacks, from the English texts stored in gold."""
-    return alignment.learn_entries(read_landed(spark, data, "labeled_posts"), read_landed(spark, data, "glossary"), min_support)
+    gold, glossary = read_landed(spark, data, "labeled_posts"), read_landed(spark, data, "glossary")
+    return alignment.learn_entries(gold, glossary, min_support)
 
 
 def stream_learned_labels(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
@@ -59,7 +68,8 @@ def stream_learned_labels(spark: SparkSession, data: str, *, output: str | None
     store = learned.model_table(warehouse, "post_labels")
     if store.read().isEmpty():
         streamed_ids = read_landed(spark, data, "bronze_posts").select("id").distinct()
-        examples = salted_join(read_landed(spark, data, "labeled_posts", spread=True), streamed_ids, ["id"], "left_anti")
+        gold = read_landed(spark, data, "labeled_posts", spread=True)
+        examples = salted_join(gold, streamed_ids, ["id"], "left_anti")
         learned.train(examples, LABELS, store)
     enricher = Enricher(default_translator(spark, data), learned.load(store, LABELS))
     table = warehouse.table("gold.predicted_posts", GOLD, ["created_date"])

@@ -6,7 +6,7 @@ the producer fills the post topic, the archive and the layers read it, and the f
 
 from __future__ import annotations
 
-from postpulse.plans.common import DEFAULT_AUTHOR, accounts, default_enricher
+from postpulse.plans.common import DEFAULT_AUTHOR, default_enricher
 from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.layers import gold_table, silver_table
 from postpulse.sources.senders import FolderSender, HttpSender, Sender
@@ -20,9 +20,9 @@ from postpulse.streaming.layers import start_layers
 def producer(warehouse: Warehouse, data: str, *, topic: str | None = None) -> Streams:
     """Publish the subscribed authors' posts from the landing frames to the post topic."""
     frames = stream_landed(warehouse.spark, data, "broker_messages")
-    rules, users = read_landed(warehouse.spark, data, "stream_rules"), accounts(warehouse.spark, data)
+    rules, profiles = (read_landed(warehouse.spark, data, name) for name in ("stream_rules", "user_profiles"))
     return Streams(
-        ingest.producer_writer(frames, rules, users, _topic(warehouse, topic), warehouse.progress("producer")),
+        ingest.producer_writer(frames, rules, profiles, _topic(warehouse, topic), warehouse.progress("producer")),
         ingest.unreadable_writer(frames, ingest.raw_table(warehouse, "unreadable")),
         trigger=every(1),
     )

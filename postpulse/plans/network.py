@@ -11,7 +11,7 @@ from postpulse.operators.posts import first_deliveries
 from postpulse.plans.common import accounts, watched_accounts
 from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.tables import Warehouse
-from postpulse.streaming.control import catch_up
+from postpulse.streaming.control import catch_up, state_on_disk
 from postpulse.streaming.conversations import MentionGraph, ReplyCounts
 
 
@@ -71,6 +71,8 @@ def stream_reply_counts(spark: SparkSession, data: str, *, output: str | None =
 def stream_mention_edges(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Keep a weighted mention graph up to date from the post stream, without a crawl."""
     graph = MentionGraph(Warehouse.at(spark, output))
-    catch_up(graph.mention_writer(stream_landed(spark, data, "bronze_posts"), accounts(spark, data)))
-    catch_up(graph.edge_writer())
+    posts, profiles = stream_landed(spark, data, "bronze_posts"), read_landed(spark, data, "user_profiles")
+    catch_up(graph.mention_writer(posts, profiles))
+    with state_on_disk(spark):
+        catch_up(graph.edge_writer())
     return graph.edges.read()

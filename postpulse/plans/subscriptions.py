@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import rules
-from postpulse.plans.common import accounts
 from postpulse.schemas import LANDED, extend
 from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.tables import Warehouse
@@ -18,19 +17,20 @@ from postpulse.streaming.filters import rule_match_writer
 def filter_stream_rules(spark: SparkSession, data: str) -> DataFrame:
     """The posts whose author a rule in force names, with the ids and tags of the matching rules."""
     posts, terms = read_landed(spark, data, "bronze_posts"), read_landed(spark, data, "stream_rules")
-    matched = rules.with_rule_lists(rules.subscribed(posts, terms, accounts(spark, data)))
+    matched = rules.with_rule_lists(rules.subscribed(posts, terms, read_landed(spark, data, "user_profiles")))
     return matched.select("message_id", "id", "author_id", "rule_ids", "tags")
 
 
 def list_rules_with_volume(spark: SparkSession, data: str) -> DataFrame:
     """The rules in force, spelled out, with the accounts and posts that each brings in."""
     posts, terms = read_landed(spark, data, "bronze_posts"), read_landed(spark, data, "stream_rules")
-    return rules.rule_volumes(terms, accounts(spark, data), posts)
+    return rules.rule_volumes(terms, read_landed(spark, data, "user_profiles"), posts)
 
 
 def stream_changing_rules(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Filter the post stream by the rules that were in force as each post arrived."""
     matches = Warehouse.at(spark, output).table("silver.subscribed_posts", extend(LANDED["bronze_posts"], "rule_ids"))
     load_rules = partial(read_landed, spark, data, "stream_rules")
-    catch_up(rule_match_writer(stream_landed(spark, data, "bronze_posts"), load_rules, accounts(spark, data), matches))
+    posts, profiles = stream_landed(spark, data, "bronze_posts"), read_landed(spark, data, "user_profiles")
+    catch_up(rule_match_writer(posts, load_rules, profiles, matches))
     return matches.read().select("message_id", "id", "author_id", "rule_ids")

@@ -49,17 +49,19 @@ class HttpSender:
 
 @dataclass(frozen=True)
 class FolderSender:
-    """Writes each payload to `<path>/<feed>/<payload id>.json`; a resent one replaces itself."""
+    """Writes each payload to `<path>/<feed>/<payload id>.json`; a resent one is ignored."""
 
     path: str
 
     def __call__(self, feed: str, payload_id: str, body: str) -> None:
         files, root = open_file_system(self.path)
+        final, hidden = f"{root}/{feed}/{payload_id}.json", f"{root}/{feed}/.{uuid.uuid4().hex}"
+        if files.get_file_info(final).is_file:
+            return
         files.create_dir(f"{root}/{feed}")
-        hidden = f"{root}/{feed}/.{uuid.uuid4().hex}"
         with files.open_output_stream(hidden) as stream:
             stream.write(body.encode())
-        files.move(hidden, f"{root}/{feed}/{payload_id}.json")
+        files.move(hidden, final)
 
     def payloads(self, spark: SparkSession, *feeds: str, push_id: str = "*") -> DataFrame:
         """What the feeds received, from all pushes or from one: `feed, payload_id, body`."""

@@ -149,12 +149,16 @@ class Table:
                 log.warning("%s no longer uses %s, which an earlier run wrote; it is left in place", self.name, folder)
 
     def _register(self) -> None:
-        # The table is external, so dropping it touches the catalog only.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        location = self.location.path
+        if self.spark.catalog.tableExists(self.name):
+            if self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('folder')").first().value == location:
+                return self._refresh()
+            # The table is external, so dropping it touches the catalog only.
+            self.spark.sql(f"DROP TABLE {self.name}")
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(self.location.path)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {_quoted(location)} TBLPROPERTIES ('folder' = {_quoted(location)})"
         )
         self._refresh()
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 Trigger = Mapping[str, object]
@@ -11,12 +13,25 @@ Trigger = Mapping[str, object]
 # Work through what has arrived, then end. Running again continues from there.
 CATCH_UP: Trigger = {"availableNow": True}
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def every(seconds: float) -> Trigger:
     """Keep running, with a batch at most this often; 0 starts one as soon as there is input."""
     return {"processingTime": f"{int(seconds * 1000)} milliseconds"}
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams first started in this block keep their state in RocksDB, so it may outgrow the heap."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 class Streams:
     """Running streams, listed upstream first. Leaving a `with` block stops them."""
 

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.functions.times import floor_to, micros, shifted, utc_date
-from postpulse.operators.graph.network import mentions_in_text
+from postpulse.operators.graph.network import handles_in_text, with_holders
 from postpulse.operators.joins import narrowed, salted_join
+from postpulse.operators.merge import insert_unseen
 from postpulse.operators.messages import reply_links
 from postpulse.operators.posts import timed
+from postpulse.operators.profiles import possible_holders
 from postpulse.schemas import DATE, LONG, TIMESTAMP, record
+from postpulse.sources.scratch import Scratch
 from postpulse.sources.tables import Warehouse
-from postpulse.streaming.sinks import each_batch, inserter, upserter
+from postpulse.streaming.sinks import each_batch, upserter
 
 QUICK_REPLY = timedelta(seconds=600)
 
@@ -33,14 +36,23 @@ class MentionGraph:
         ends = ["author_id", "target_id"]
         self.edges = warehouse.keyed_table("gold.mention_edges", record(*ends, weight=LONG), ends)
 
-    def mention_writer(self, posts: DataFrame, accounts: DataFrame) -> DataStreamWriter:
+    def mention_writer(self, posts: DataFrame, profiles: DataFrame) -> DataStreamWriter:
         """Store each post's mention of each account once."""
-        complete = posts.select("id", "author_id", "text").dropna()
         keys = self.mentions.schema.names
-        return inserter(complete, self.mentions, keys, lambda batch: mentions_in_text(batch, accounts).select(*keys))
+
+        def store(named: DataFrame, _: int) -> None:
+            with Scratch(named.sparkSession) as scratch:
+                mentions = with_holders(named, possible_holders(profiles, named)).select(keys).distinct()
+                insert_unseen(self.mentions, scratch.save(mentions), keys)
+
+        named = handles_in_text(posts.select("id", "author_id", "text").dropna())
+        return each_batch(named, self.mentions.progress(), store)
 
     def edge_writer(self) -> DataStreamWriter:
-        """Count the stored mentions per author and target, and upsert the weights that changed."""
+        """Count the stored mentions per author and target, and upsert the weights that changed.
+
+        The state has one entry per edge, so start this writer within `state_on_disk`.
+        """
         weights = self.mentions.stream().groupBy("author_id", "target_id").agg(F.count("*").alias("weight"))
         return upserter(weights, self.edges)
 
@@ -53,11 +65,11 @@ def quick_replies(parents: DataFrame, replies: DataFrame, within: timedelta = QU
     """
     slots = F.array(floor_to("created_ts", within), floor_to(shifted("created_ts", within), within))
     posted = parents.select("id", "created_ts").distinct().withColumn("slot", F.explode(slots))
-    answers = (
-        replies.where(F.col("parent_id") != F.col("id"))
-        .select(F.col("id").alias("reply_id"), F.col("created_ts").alias("reply_ts"), F.col("parent_id").alias("id"))
-        .distinct()
-        .withColumn("slot", floor_to("reply_ts", within))
+    answers = replies.where(F.col("parent_id") != F.col("id")).select(
+        F.col("parent_id").alias("id"),
+        floor_to("created_ts", within).alias("slot"),
+        F.col("id").alias("reply_id"),
+        F.col("created_ts").alias("reply_ts"),
     )
     return (
         salted_join(answers, posted, ["id", "slot"])

@@ -41,7 +41,8 @@ def author_payloads(counts: DataFrame, author_id: str, push_id: str) -> DataFram
         F.coalesce(posts_labelled(SENTIMENT, label), F.lit(0)).cast("string").alias(name.capitalize())
         for name, label in SENTIMENTS.items()
     ]
-    bodies = {"sentiment": F.concat(F.lit("["), json_object(F.lit(str(author_id)).alias("author_id"), *sentiment), F.lit("]"))}
+    summary = json_object(F.lit(str(author_id)).alias("author_id"), *sentiment)
+    bodies = {"sentiment": F.format_string("[%s]", summary)}
     for feed, model_name in (("emotion", EMOTION), ("topic", TOPIC)):
         entry = json_object(F.col("posts").alias("value"), F.col("label").alias(model_name))
         bodies[feed] = json_array(F.when(F.col("model_name") == model_name, entry))

@@ -19,12 +19,12 @@ _DEDUP_SALTS = 64
 
 
 def rule_match_writer(
-    posts: DataFrame, load_rules: Callable[[], DataFrame], accounts: DataFrame, table: Table
+    posts: DataFrame, load_rules: Callable[[], DataFrame], profiles: DataFrame, table: Table
 ) -> DataStreamWriter:
     """Append the posts that matched a rule on arrival. Rules are read anew for each batch, so edits need no restart."""
 
     def matching(batch: DataFrame) -> DataFrame:
-        return with_rule_lists(subscribed_on_arrival(batch, load_rules(), accounts))
+        return with_rule_lists(subscribed_on_arrival(batch, load_rules(), profiles))
 
     return inserter(posts, table, ["message_id"], matching)
 

@@ -32,9 +32,11 @@ def rebuild_bronze(archive: Table, bronze: Table, days: Sequence[date | str] | N
     bronze.replace_partitions(message_ops.to_bronze(messages))
 
 
-def producer_writer(frames: DataFrame, rules: DataFrame, accounts: DataFrame, topic: Topic, progress: str) -> DataStreamWriter:
+def producer_writer(
+    frames: DataFrame, rules: DataFrame, profiles: DataFrame, topic: Topic, progress: str
+) -> DataStreamWriter:
     """Publish the subscribed authors' posts as strict JSON, with repaired text and their matched rules."""
-    posts = subscribed(message_ops.frames_to_posts(frames), rules, accounts)
+    posts = subscribed(message_ops.frames_to_posts(frames), rules, profiles)
     return topic.publisher(message_ops.subscribed_to_messages(posts)).option("checkpointLocation", progress)
 
 

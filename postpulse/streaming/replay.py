@@ -23,8 +23,10 @@ def replay(rows: DataFrame, arrival: str, folder: Folder, batches: int) -> DataF
     staged = next((folder / name for name in folder.names() if (folder / name / "_DATED").exists()), None)
     if staged is None:
         staged = (folder / str(len(folder.names()))).make()
-        rows.repartitionByRange(batches * files_per_batch, arrival, "message_id").write.mode("append").parquet(staged.path)
-        parts = sorted((name for name in staged.names() if name.startswith("part-")), key=lambda name: int(name.split("-")[1]))
+        ranges = rows.repartitionByRange(batches * files_per_batch, arrival, "message_id")
+        ranges.write.mode("append").option("maxRecordsPerFile", 0).parquet(staged.path)
+        parts = [name for name in staged.names() if name.startswith("part-")]
+        parts.sort(key=lambda name: int(name.split("-")[1]))
         staged.date_in_order(parts)
         staged.mark("_DATED")
-    return stream_files(rows.sparkSession, staged.path, rows.schema, maxFilesPerTrigger=files_per_batch, maxFileAge="3650d")
+    return stream_files(rows.sparkSession, staged.path, rows.schema, maxFilesPerTrigger=files_per_batch)

@@ -30,7 +30,11 @@ def each_batch(
 
 
 def inserter(
-    rows: DataFrame, table: Table, keys: Sequence[str], select: Transform | None = None, prepare: Transform | None = None
+    rows: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    select: Transform | None = None,
+    prepare: Transform | None = None,
 ) -> DataStreamWriter:
     """Insert the rows that `select` makes of each batch unless the table has their key; `prepare` them first."""
     return each_batch(rows, table.progress(), lambda batch, _: insert_unseen(table, batch, keys, prepare), select)
@@ -38,4 +42,5 @@ def inserter(
 
 def upserter(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep a table up to date with a streaming aggregation, writing only the groups that changed."""
-    return totals.writeStream.outputMode("update").foreachBatch(table.upsert).option("checkpointLocation", table.progress)
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return writer.option("checkpointLocation", table.progress)

@@ -127,7 +127,9 @@ class _Maker(random.Random):
             "id": self.maybe(post_id),
             "author_id": self.maybe(self.account()),
             "created_at": self.created_at(arrival),
-            "edit_history_tweet_ids": self.choice([[post_id], [post_id], [*earlier, post_id], [], [901, 5], ["902", None], None]),
+            "edit_history_tweet_ids": self.choice(
+                [[post_id], [post_id], [*earlier, post_id], [], [901, 5], ["902", None], None]
+            ),
             "geo": self.choice(PLACES),
             "lang": self.choice(["en", "en", "es", "es", "es", "fr", "ru", "ES", "und", None]),
             "source": self.choice(["Web", "web", "Web ", "Móvil", "", None]),
@@ -147,10 +149,13 @@ class _Maker(random.Random):
         kinds = self.choice([[], ["replied_to"], ["replied_to"], ["quoted", "replied_to", "replied_to"], ["retweeted"]])
         data["referenced_tweets"] = [{"type": kind, "id": self.maybe(self.post_id())} for kind in kinds]
         if self.random() < 0.15:
-            data["referenced_tweets"] = self.choice([[None, 3, *data["referenced_tweets"]], {"type": "replied_to", "id": "901"}])
+            odd_links = [[None, 3, *data["referenced_tweets"]], {"type": "replied_to", "id": "901"}]
+            data["referenced_tweets"] = self.choice(odd_links)
             data.update(author_id=int(self.account()), in_reply_to_user_id=True, unknown={"deep": [1, 2.5]})
-        rules = self.choice([None, [], [{"id": "r2"}], [{"id": "r2", "tag": "outer 😀"}, {"id": "r3"}], {"tag": "no array"}])
-        text = json.dumps({"data": data, "matching_rules": rules}, ensure_ascii=self.random() < 0.3, indent=self.maybe(1, 0.1))
+        two_rules = [{"id": "r2", "tag": "outer 😀"}, {"id": "r3"}]
+        rules = self.choice([None, [], [{"id": "r2"}], two_rules, {"tag": "no array"}])
+        message = {"data": data, "matching_rules": rules}
+        text = json.dumps(message, ensure_ascii=self.random() < 0.3, indent=self.maybe(1, 0.1))
         return (text.replace("good\\n", "good\n") if self.random() < 0.3 else text).encode()
 
     def response(self, number: int) -> dict:
@@ -159,11 +164,16 @@ class _Maker(random.Random):
             data = [{"id": self.post_id(), "author_id": self.maybe(self.account())} for _ in range(self.randrange(6))]
         else:
             data = [
-                {"id": self.maybe(self.choice([*ACCOUNTS, "77", 78])), "name": self.choice(["A", None]), "username": self.choice(USERNAMES)}
+                {
+                    "id": self.maybe(self.choice([*ACCOUNTS, "77", 78])),
+                    "name": self.choice(["A", None]),
+                    "username": self.choice(USERNAMES),
+                }
                 for _ in range(self.randrange(4))
             ]
         sound = [{"data": data}] * 6 + [{"data": data, "errors": []}, {"data": [None, 5, *data]}]
-        body = json.dumps(self.choice([*sound, {"errors": [1]}, {"meta": {}}, {"data": {"id": "5"}}, {"data": 1, "errors": 1}, data]))
+        unsound = [{"errors": [1]}, {"meta": {}}, {"data": {"id": "5"}}, {"data": 1, "errors": 1}, data]
+        body = json.dumps(self.choice(sound + unsound))
         return {
             "response_id": number,
             "endpoint": endpoint,
@@ -201,11 +211,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         row["emotion_analysis"] = make.choice(["joy", "anger", 'say "ñ" 😀', None])
         row["topic_detector"] = make.choice(["sports", "music", "food", "Zoo", "film_&_stage", None])
     mentions = [
-        {"id": make.post_id(), "author_id": make.maybe(make.choice(ACCOUNTS)), "target_id": make.account(), "created_ts": make.maybe(time)}
+        {
+            "id": make.post_id(),
+            "author_id": make.maybe(make.choice(ACCOUNTS)),
+            "target_id": make.account(),
+            "created_ts": make.maybe(time),
+        }
         for time in make.arrivals(120)
     ]
     profiles = [
-        {"id": account, "name": make.choice(["A", "", None]), "username": make.choice(USERNAMES), "fetched_at": DEFAULT_NOW - timedelta(days=age)}
+        {
+            "id": account,
+            "name": make.choice(["A", "", None]),
+            "username": make.choice(USERNAMES),
+            "fetched_at": DEFAULT_NOW - timedelta(days=age),
+        }
         for account in ACCOUNTS[1:-3]
         for age in make.sample(range(6), make.choice([1, 1, 3]))
     ]
@@ -230,7 +250,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "mention_log": make.repeated(mentions),
         "user_profiles": make.repeated(profiles),
         "api_responses": [make.response(number) for number in range(200)],
-        "watchlist": [{"username": name} for name in ["bo", "BO", "ana_1", "@cy", "émile", "user3", "user4 ", "", None, "gone"]],
+        "watchlist": [
+            {"username": name} for name in ["bo", "BO", "ana_1", "@cy", "émile", "user3", "user4 ", "", None, "gone"]
+        ],
         "stream_rules": make.repeated(rules),
         "glossary": [{"lang": lang, "term": term, "english": english} for lang, term, english in GLOSSARY],
         "lexicon": [

@@ -41,10 +41,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch):
+def inputs_are_large(monkeypatch):
+    """Make small tables worth narrowing and checking for hot keys."""
+    monkeypatch.setattr(joins, "LARGE_INPUT_BYTES", 0)
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch, inputs_are_large):
     """Make small tables take the paths meant for large ones: no broadcasts, and salted joins."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "SKEW_MATTERS_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

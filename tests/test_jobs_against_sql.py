@@ -133,3 +133,17 @@ def test_job_returns_what_its_statement_does(spark, data, job):
 @every_job
 def test_job_copes_with_empty_tables(spark, empty_data, job):
     assert_same_rows(job(spark, empty_data), run_sql(empty_data, STATEMENTS[job]))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        subscriptions.filter_stream_rules,
+        crawl.graph_two_hop_mentions,
+        network.stream_mention_edges,
+        network.stream_reply_counts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_narrowing_large_tables_by_a_short_list_changes_nothing(spark, awkward_data, inputs_are_large, job):
+    assert_same_rows(job(spark, awkward_data), run_sql(awkward_data, STATEMENTS[job]))

@@ -7,7 +7,7 @@ from postpulse.models.classify import add_labels
 from postpulse.plans import labels_sql, learning, learning_sql
 from postpulse.schemas import EMOTION, LABELS, SENTIMENT, TOPIC
 from postpulse.sources.landed import read_landed
-from tests.helpers import assert_same_rows, frame, landed_rows, records, run_sql, tuples
+from tests.helpers import assert_same_rows, frame, land, landed_rows, records, run_sql, tuples
 
 
 def agreement(pairs):
@@ -17,7 +17,11 @@ def agreement(pairs):
 
 @pytest.mark.parametrize(
     ("job", "column", "least_accuracy"),
-    [(learning.learn_sentiment, SENTIMENT, 0.78), (learning.learn_emotion, EMOTION, 0.6), (learning.learn_topic, TOPIC, 0.6)],
+    [
+        (learning.learn_sentiment, SENTIMENT, 0.78),
+        (learning.learn_emotion, EMOTION, 0.6),
+        (learning.learn_topic, TOPIC, 0.6),
+    ],
 )
 def test_classifiers_predict_held_out_labels(spark, sample_data, job, column, least_accuracy):
     examples = {(row["id"], row["text_en"], row[column]) for row in landed_rows(sample_data, "labeled_posts")}
@@ -70,6 +74,19 @@ def test_language_detection_is_accurate(spark, sample_data):
     assert agreement(row[1:] for row in found if row[1] not in (None, "und")) >= 0.92
 
 
+def test_posts_that_lost_their_language_are_still_translated(spark, sample_data, tmp_path):
+    posts = landed_rows(sample_data, "bronze_posts")
+    hidden = {row["message_id"] for row in posts[::7] if row["lang"] not in (None, "und")}
+    land(tmp_path, "bronze_posts", [{**row, "lang": "und"} if row["message_id"] in hidden else row for row in posts])
+    land(tmp_path, "glossary", landed_rows(sample_data, "glossary"))
+    expected = {row["message_id"]: row for row in run_sql(sample_data, labels_sql.TRANSLATIONS).to_pylist()}
+    found = {row["message_id"]: row for row in records(learning.translate_detected_language(spark, str(tmp_path)))}
+    stated = [key for key, row in found.items() if row["lang"] not in (None, "und")]
+    assert found.keys() == expected.keys() and not hidden & set(stated)
+    assert all(found[key] == {**expected[key], "source_lang": expected[key]["lang"]} for key in stated)
+    assert agreement((found[key]["text_en"], expected[key]["text_en"]) for key in hidden) >= 0.92
+
+
 def test_learned_labels_on_the_stream_agree_with_gold(spark, sample_data):
     result = learning.stream_learned_labels(spark, sample_data)
     english = run_sql(sample_data, f"SELECT message_id, text_en FROM ({labels_sql.TRANSLATIONS})")

@@ -81,7 +81,7 @@ def test_normalizing_keeps_values_and_quarantines_the_rest(spark, data, tmp_path
         post = original["data"] if isinstance((original or {}).get("data"), dict) else {}
         assert (row["id"], row["text"]) == (post.get("id"), post.get("text"))
     rejected = raw_table(Warehouse.at(spark, str(tmp_path)), "rejected").read().select("message_id", "body")
-    assert dict(tuples(rejected)) == {row["message_id"]: bodies[row["message_id"]] for row in rows if not row["accepted"]}
+    assert dict(tuples(rejected)) == {number: body for number, body in bodies.items() if read_leniently(body) is None}
 
 
 def test_normalizing_twice_changes_nothing(spark, awkward_data, tmp_path):
@@ -137,7 +137,8 @@ def test_minutes_and_dates_are_in_utc_on_both_sides_of_the_epoch(spark):
 
 def test_lags_are_floored(spark):
     expected = {"2023-12-31T23:59:59.9985Z": 1, "2024-01-01T00:00:00.0005Z": -1}
-    assert applied(spark, lambda text: millis_between(parse_instant(text), F.lit(at("2024-01-01"))), expected) == expected
+    midnight = F.lit(at("2024-01-01"))
+    assert applied(spark, lambda text: millis_between(parse_instant(text), midnight), expected) == expected
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
@@ -146,4 +147,4 @@ def test_kafka_records_map_to_messages_and_back(spark):
     sent = records(to_kafka_records(from_kafka_records(spark.createDataFrame(rows, columns))))
     assert [record["value"] for record in sent] == [b"a", b"\xff", None]
     assert len({record["key"] for record in sent}) == 3
-    assert topic_at("kafka://a.example:9092,b.example:9092/posts") == KafkaTopic("a.example:9092,b.example:9092", "posts")
+    assert topic_at("kafka://a.example:1,b.example:2/posts") == KafkaTopic("a.example:1,b.example:2", "posts")

@@ -99,7 +99,7 @@ def test_a_plugin_is_loaded_per_task_and_gets_whole_texts_in_batches(spark, jour
     texts = [None, "y" * 100_000, *("x" * (n % 40) for n in range(200))]
     posts = spark.createDataFrame([(text,) for text in texts], "text_en string").repartition(2)
     found = tuples(add_labels(posts, {"length": PluginModel(load, batch_size=16)}))
-    assert sorted(found, key=repr) == sorted(((text, None if text is None else str(len(text))) for text in texts), key=repr)
+    assert found == sorted(((text, None if text is None else str(len(text))) for text in texts), key=repr)
     assert journal.read().count("loaded") == 2
     assert max(entry for entry in journal.read() if entry != "loaded") == 16
 
@@ -160,7 +160,8 @@ def test_the_silver_stream_takes_a_service_as_its_translator(spark, awkward_data
     translator = ServiceTranslator(lambda: lambda texts, lang: [f"<{text}>" for text in texts], warehouse)
     silver = records(layers.stream_silver(spark, awkward_data, translator=translator))
     assert len(silver) == len(landed_rows(awkward_data, "bronze_posts"))
-    assert all(row["text_en"] == f"<{row['text']}>" for row in silver if row["lang"] == "es" and "gol" in (row["text"] or ""))
+    spanish = [row for row in silver if row["lang"] == "es" and "gol" in (row["text"] or "")]
+    assert spanish and all(row["text_en"] == f"<{row['text']}>" for row in spanish)
 
 
 def test_the_http_service_tells_rejections_from_outages(monkeypatch):

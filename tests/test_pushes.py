@@ -48,7 +48,7 @@ def test_a_resend_gives_the_same_payloads_and_ids_however_rows_are_partitioned(s
     payloads = received(tmp_path / "first")
     assert received(tmp_path / "again") == payloads
     assert {len(objects) for objects in payloads.values()} <= {1, 2, 3, 4, 5}
-    assert Counter(row.get("n") for objects in payloads.values() for row in objects) == Counter(n for (n,) in tuples(rows))
+    assert Counter((row.get("n"),) for objects in payloads.values() for row in objects) == Counter(tuples(rows))
     assert len({name.split("-")[1] for name, objects in payloads.items() if {} in objects}) > 5
 
 

@@ -18,15 +18,16 @@ def test_deleting_a_rule_twice_keeps_the_first_time(spark):
 
 def test_a_running_stream_follows_rule_edits(spark, warehouse, tmp_path):
     def arrive(day):
-        posts = [{"message_id": day * 10 + n, "received_at": at(f"2024-01-0{day}"), "author_id": str(n)} for n in (1, 2)]
+        arrival = at(f"2024-01-0{day}")
+        posts = [{"message_id": day * 10 + n, "received_at": arrival, "author_id": str(n)} for n in (1, 2)]
         land(tmp_path, "bronze_posts", posts)
 
-    accounts = frame(spark, "user_profiles", [{"id": "1", "username": "Ana"}, {"id": "2", "username": "Bo"}])
+    profiles = frame(spark, "user_profiles", [{"id": "1", "username": "Ana"}, {"id": "2", "username": "Bo"}])
     rules = warehouse.table("config.rules", LANDED["stream_rules"])
     matches = warehouse.table("silver.matches", extend(LANDED["bronze_posts"], "rule_ids"))
     rules.replace(add_rule(rules.read(), "r1", ["ana"], at("2024-01-01")))
     arrive(1)
-    writer = rule_match_writer(stream_landed(spark, str(tmp_path), "bronze_posts"), rules.read, accounts, matches)
+    writer = rule_match_writer(stream_landed(spark, str(tmp_path), "bronze_posts"), rules.read, profiles, matches)
     with Streams(writer, trigger=every(0)) as streams:
         streams.drain()
         rules.replace(add_rule(delete_rules(rules.read(), ["r1"], at("2024-01-02")), "r2", ["BO"], at("2024-01-02")))

@@ -84,7 +84,8 @@ def test_running_figures_do_not_pass_through_one_task(spark, awkward_data, job):
 
 
 def test_the_newest_mentions_are_limited_before_the_shuffle(spark, awkward_data):
-    assert re.search(r"WindowGroupLimit .*10, Partial", physical_plan(crawl.topk_mentions_per_user(spark, awkward_data)))
+    plan = physical_plan(crawl.topk_mentions_per_user(spark, awkward_data))
+    assert re.search(r"WindowGroupLimit .*10, Partial", plan)
 
 
 def test_author_and_time_filters_reach_the_scan(spark, awkward_data):

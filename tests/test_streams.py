@@ -20,7 +20,7 @@ from postpulse.streaming.filters import without_redeliveries
 from postpulse.streaming.ingest import raw_table, unreadable_writer
 from postpulse.streaming.replay import replay
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, at, land, records, run_sql, tuples
+from tests.helpers import assert_same_rows, at, land, run_sql, tuples
 from tests.test_jobs_against_sql import STATEMENTS
 
 STREAMED_TABLE = {
@@ -91,7 +91,8 @@ def test_every_message_gives_one_bronze_and_one_silver_row_also_after_a_reset(sp
     gold = layers.stream_all_layers(spark, awkward_data, output=output)
     assert_same_rows(gold, run_sql(awkward_data, layers_sql.GOLD_FROM_MESSAGES))
     for table in (tables.bronze, tables.silver):
-        assert_same_rows(table.read().select("message_id"), run_sql(awkward_data, "SELECT message_id FROM broker_messages"))
+        expected = run_sql(awkward_data, "SELECT message_id FROM broker_messages")
+        assert_same_rows(table.read().select("message_id"), expected)
 
 
 def test_a_failing_layer_is_raised_and_the_next_run_recovers(spark, awkward_data, folders):
@@ -122,7 +123,8 @@ def test_the_live_deployment_hands_posts_from_the_producer_to_the_dashboards(spa
 
 def test_unreadable_frames_are_set_aside_unchanged_and_counted(spark, awkward_data, warehouse):
     table = raw_table(warehouse, "unreadable")
-    with Streams(unreadable_writer(stream_landed(spark, awkward_data, "broker_messages"), table), trigger=CATCH_UP) as run:
+    frames = stream_landed(spark, awkward_data, "broker_messages")
+    with Streams(unreadable_writer(frames, table), trigger=CATCH_UP) as run:
         run.wait()
     expected = run_sql(awkward_data, f"SELECT message_id, body FROM {common_sql.messages(True)} WHERE frame IS NULL")
     assert_same_rows(table.read().select("message_id", "body"), expected)
@@ -143,7 +145,7 @@ def test_the_volume_feed_pushes_changed_minutes_only(spark, folders):
         land(data, "bronze_posts", [{"created_at": time} for time in times])
         dashboards.stream_volume_feed(spark, data, output=output)
     assert [json.loads(file.read_text()) for file in sorted(Path(output, "dashboard").rglob("*.json"))] == [
-        [{"value": 1, "created_at": "2024-01-01T00:01:00.000Z"}, {"value": 1, "created_at": "2024-01-01T09:00:00.000Z"}],
+        [{"value": 1, "created_at": f"2024-01-01T{minute}:00.000Z"} for minute in ("00:01", "09:00")],
         [{"value": 2, "created_at": "2024-01-01T00:01:00.000Z"}],
     ]
 
@@ -184,7 +186,8 @@ def test_bounded_deduplication_keeps_every_timely_post_once(spark, data, folders
 
 def test_bounded_deduplication_forgets_old_posts(spark, sample_data, tmp_path):
     posts = read_landed(spark, sample_data, "bronze_posts")
-    unique = without_redeliveries(replay(posts, "received_at", Folder(spark, tmp_path / "replay"), 4), timedelta(seconds=60))
+    arriving = replay(posts, "received_at", Folder(spark, tmp_path / "replay"), batches=4)
+    unique = without_redeliveries(arriving, timedelta(seconds=60))
     writer = unique.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "progress"))
     with Streams(writer, trigger=CATCH_UP) as run:
         run.wait()

@@ -13,7 +13,7 @@ from postpulse.operators import joins
 from postpulse.operators.merge import insert_unseen
 from postpulse.plans import crawl, layers
 from postpulse.plans.common import default_enricher, seeded_gold
-from postpulse.schemas import DATE, GOLD, LONG, conform, record
+from postpulse.schemas import DATE, GOLD, conform, record
 from postpulse.sources import folders
 from postpulse.sources.folders import Folder, fresh_folder, shared_folder
 from postpulse.sources.landed import read_landed
