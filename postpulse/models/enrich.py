@@ -41,7 +41,8 @@ def refresh_recent(
     gold: Table, posts: DataFrame, enrich: Enricher, now: datetime | None = None, lookback: timedelta = GOLD_LOOKBACK
 ) -> None:
     """Label the recent posts whose author and creation time gold lacks, and insert them."""
-    insert_unseen(gold, with_layer_columns(recent(posts, now, lookback)), AUTHOR_AND_TIME, enrich)
+    fresh = with_layer_columns(recent(posts, now, lookback))
+    insert_unseen(gold, fresh, AUTHOR_AND_TIME, enrich, implied=["created_date"])
 
 
 def relabel(gold: Table, classifiers: Classifiers) -> None:

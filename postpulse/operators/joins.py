@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 # An input below this size fits one task, however its keys fall, and is not worth an extra pass.
-LARGE_INPUT_BYTES = 64 << 20
+LARGE_INPUT_BYTES = 16 << 20
 _STREAM_SALTS = 32
 
 
@@ -63,7 +63,8 @@ def salted_join(
         hot = hot_keys(many, keys) if hot is None else hot
         if not hot:
             return many.join(few, keys, how)
-        salts = F.when(F.xxhash64(*keys).isin(hot), _shuffle_partitions(many)).otherwise(1)
+        is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
+        salts = F.when(is_hot, _shuffle_partitions(many)).otherwise(1)
     dealt = many.withColumn("_salt", F.spark_partition_id() % salts)
     copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -16,42 +16,38 @@ AUTHOR_AND_TIME = ("author_id", "created_at")
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], pick: Transform | None = None) -> DataFrame | None:
-    """The `rows` whose key `stored` lacks, or None if there were no rows to begin with.
-
-    A key with a null never matches. New rows that share a key all stay, unless `pick` reduces them
-    to one per key. Of `stored`, only the key columns within the range of `rows` are read, which
-    skips old files since ids and times rise. A small batch is matched by broadcast, so `stored` is
-    then not shuffled either.
-    """
-    ranges = [F.array(F.min(key), F.max(key)) for key in keys]
-    count, *bounds = rows.agg(F.count("*"), *ranges).first()
-    if count == 0:
-        return None
-    taken = stored.select(*keys)
-    for key, (lowest, highest) in zip(keys, bounds):
-        taken = taken.where(F.col(key).between(lowest, highest))
-    if count <= joins.BROADCAST_ROWS:
-        taken = F.broadcast(taken.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi").distinct())
-    elif pick:
-        # No key is hot after `pick`, and the join reuses its shuffle.
-        taken = taken.distinct()
-    else:
-        return joins.salted_join(rows, taken.distinct(), keys, "left_anti")
-    return (pick(rows) if pick else rows).join(taken, list(keys), "left_anti")
-
-
 def insert_unseen(
     table: Table,
     rows: DataFrame,
     keys: Sequence[str] = AUTHOR_AND_TIME,
     prepare: Transform | None = None,
     pick: Transform | None = None,
+    implied: Sequence[str] = (),
 ) -> None:
-    """Append the `unseen` rows; never update. Without rows nothing is written.
+    """Append the rows whose key the table lacks; never update. Without rows nothing is written.
+
+    A key with a null never matches. New rows that share a key are all inserted, unless `pick`
+    reduces them to one per key. `prepare` runs on the new rows only, which spares models the posts
+    that are already stored.
 
-    `prepare` runs on the new rows only, which spares models the posts that are already stored.
+    Of the table, only the key columns within the range of `rows` are read, which skips old files
+    since ids and times rise. `implied` names columns that are equal whenever the keys are; naming
+    the partition column skips whole partitions. A small batch is matched by broadcast, so the
+    table is then not shuffled either.
     """
-    new = unseen(rows, table.snapshot(), keys, pick)
-    if new is not None:
-        table.append(prepare(new) if prepare else new)
+    keys, bounded = list(keys), [*keys, *implied]
+    count, *bounds = rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in bounded)).first()
+    if count == 0:
+        return
+    stored = table.snapshot()
+    for name, (lowest, highest) in zip(bounded, bounds):
+        within = F.col(name).between(lowest, highest)
+        stored = stored.where(within if name in keys else within | F.col(name).isNull())
+    taken, offered = stored.select(keys), pick(rows) if pick else rows
+    if count <= joins.BROADCAST_ROWS:
+        matched = taken.join(F.broadcast(rows.select(keys)), keys, "left_semi").distinct()
+        new = offered.join(F.broadcast(matched), keys, "left_anti")
+    else:
+        # No key is hot after `pick`, and the unsalted join reuses its shuffle.
+        new = joins.salted_join(offered, taken.distinct(), keys, "left_anti", hot=[] if pick else None)
+    table.append(prepare(new) if prepare else new)

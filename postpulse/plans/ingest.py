@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from postpulse.sources.topics import FolderTopic
 from postpulse.streaming import ingest
 from postpulse.streaming.control import catch_up
 
+log = logging.getLogger(__name__)
+
 
 def publish_subscribed_posts(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """The producer: publish the subscribed authors' posts from the raw frames, with their text repaired.
@@ -29,10 +33,12 @@ def publish_subscribed_posts(spark: SparkSession, data: str, *, output: str | No
     topic = FolderTopic((warehouse.root / "topics/posts").path)
     frames = stream_landed(spark, data, "broker_messages", spread=True)
     rules, progress = read_landed(spark, data, "stream_rules"), warehouse.progress("producer")
+    unreadable = ingest.raw_table(warehouse, "unreadable")
     catch_up(
-        ingest.unreadable_writer(frames, ingest.raw_table(warehouse, "unreadable")),
+        ingest.unreadable_writer(frames, unreadable),
         ingest.producer_writer(frames, rules, read_landed(spark, data, "user_profiles"), topic, progress),
     )
+    log.info("%d frames did not parse and are set aside in %s", unreadable.read().count(), unreadable.name)
     rule_ids = comma_list(parse_items(array_items(F.col("matching_rules")), record("id"))["id"])
     return messages.to_bronze(topic.read(spark)).select(
         "message_id", "id", "author_id", "created_at", "lang", "source", "text", rule_ids.alias("rule_ids")

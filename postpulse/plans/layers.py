@@ -124,7 +124,10 @@ def project_conform_gold(spark: SparkSession, data: str) -> DataFrame:
 
 
 def reset_layer_tables(spark: SparkSession, data: str) -> DataFrame:
-    """Create and load the three layers, create them again, then reset them, counting rows after each."""
+    """Rehearse a reset in a fresh folder: create and load the layers, create them again, then reset them.
+
+    Returns each layer's post columns and its rows after the second creation and after the reset.
+    """
     warehouse = Warehouse.at(spark)
     for table, source in zip(Layers.create(warehouse), ("bronze_posts", "labeled_posts", "labeled_posts")):
         table.append(with_layer_columns(read_landed(spark, data, source, spread=True)))
@@ -153,7 +156,10 @@ def sink_table_overwrite(spark: SparkSession, data: str, *, output: str | None =
 
 
 def source_table_stream(spark: SparkSession, data: str, *, purge_before: date = date(2023, 12, 31)) -> DataFrame:
-    """Copy bronze onward as a stream, across a stop during which its old days are purged, and return the copy."""
+    """Rehearse a purge in a fresh folder: a stream copies bronze, old days are deleted, and it resumes.
+
+    Returns the copy, which the purge neither shortens nor repeats.
+    """
     warehouse = Warehouse.at(spark)
     bronze = bronze_table(warehouse)
     copy = warehouse.table("bronze.posts_copy", bronze.schema, bronze.partition_by)

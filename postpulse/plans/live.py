@@ -34,10 +34,11 @@ def archive(warehouse: Warehouse, data: str, *, topic: str | None = None) -> Str
     return Streams(ingest.archive_writer(messages, ingest.raw_table(warehouse, "messages")), trigger=every(60))
 
 
-def layers(warehouse: Warehouse, data: str, *, topic: str | None = None) -> Streams:
+def layers(warehouse: Warehouse, data: str, *, topic: str | None = None, stable_times: bool = False) -> Streams:
     """Carry the post topic through bronze, silver and gold."""
     messages = _topic(warehouse, topic).stream(warehouse.spark)
-    return start_layers(messages, warehouse, default_enricher(warehouse.spark, data))[1]
+    _, streams = start_layers(messages, warehouse, default_enricher(warehouse.spark, data), stable_times=stable_times)
+    return streams
 
 
 def author_feed(

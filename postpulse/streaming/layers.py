@@ -36,27 +36,33 @@ def silver_writer(bronze_rows: DataFrame, silver: Table, translator: Translator)
     return enriched_writer(bronze_rows, silver, Enricher(translator))
 
 
-def gold_writer(posts: DataFrame, gold: Table, enrich: Enricher) -> DataStreamWriter:
+def gold_writer(posts: DataFrame, gold: Table, enrich: Enricher, stable_times: bool = False) -> DataStreamWriter:
     """Label and insert the first delivery of each post that gold lacks, however late it comes.
 
     Gold itself is the record of what was seen, so the stream keeps no state, and each post is
-    classified once.
+    classified once. If every delivery of a post has the same `created_at`, set `stable_times`:
+    a batch is then checked against its own days of gold only.
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        insert_unseen(gold, batch, ["id"], lambda new: enrich(with_layer_columns(new)), first_deliveries)
+        rows, implied = (with_layer_columns(batch), ["created_date"]) if stable_times else (batch, [])
+        insert_unseen(gold, rows, ["id"], lambda new: enrich(with_layer_columns(new)), first_deliveries, implied)
 
     return posts.dropna(subset="id").writeStream.foreachBatch(merge).option("checkpointLocation", gold.progress())
 
 
 def start_layers(
-    messages: DataFrame, warehouse: Warehouse, enrich: Enricher, trigger: Trigger = LAYER_TRIGGER
+    messages: DataFrame,
+    warehouse: Warehouse,
+    enrich: Enricher,
+    trigger: Trigger = LAYER_TRIGGER,
+    stable_times: bool = False,
 ) -> tuple[Layers, Streams]:
     """Create the missing layer tables and start all three streams, each reading what the one before stored."""
     layers = Layers.create(warehouse, enrich.classifiers)
     return layers, Streams(
         bronze_writer(messages, layers.bronze),
         silver_writer(layers.bronze.stream(), layers.silver, enrich.translator),
-        gold_writer(layers.silver.stream(), layers.gold, enrich),
+        gold_writer(layers.silver.stream(), layers.gold, enrich, stable_times),
         trigger=trigger,
     )

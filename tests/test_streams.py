@@ -15,9 +15,10 @@ from postpulse.sources.folders import Folder
 from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.layers import Layers
 from postpulse.sources.tables import Warehouse
-from postpulse.streaming.control import CATCH_UP, Streams
+from postpulse.streaming.control import CATCH_UP, Streams, catch_up
 from postpulse.streaming.filters import without_redeliveries
 from postpulse.streaming.ingest import raw_table, unreadable_writer
+from postpulse.streaming.layers import gold_writer
 from postpulse.streaming.replay import replay
 from tests.awkward import awkward_tables
 from tests.helpers import assert_same_rows, at, land, run_sql, tuples
@@ -95,6 +96,17 @@ def test_every_message_gives_one_bronze_and_one_silver_row_also_after_a_reset(sp
         assert_same_rows(table.read().select("message_id"), expected)
 
 
+def test_gold_with_stable_times_drops_redeliveries_of_dated_and_undated_posts(spark, warehouse, folders):
+    data, _ = folders
+    times = {"1": "2023-12-30T23:00:00Z", "2": "n/a", "3": "2024-01-01T00:00:00Z"}
+    gold = Layers.create(warehouse).gold
+    untranslated = Enricher(lambda posts: posts.withColumn("text_en", posts["text"]))
+    for batch, ids in enumerate(["12", "2", "231"]):
+        land(data, "bronze_posts", [{"message_id": batch * 10 + int(n), "id": n, "created_at": times[n]} for n in ids])
+        catch_up(gold_writer(stream_landed(spark, data, "bronze_posts"), gold, untranslated, stable_times=True))
+    assert tuples(gold.read().select("id", "message_id")) == [("1", 1), ("2", 2), ("3", 23)]
+
+
 def test_a_failing_layer_is_raised_and_the_next_run_recovers(spark, awkward_data, folders):
     def load_broken_model():
         raise OSError("no weights")
