@@ -13,6 +13,9 @@ BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 # An input below this size fits one task, however its keys fall, and is not worth an extra pass.
 LARGE_INPUT_BYTES = 16 << 20
+_GLANCE_BYTES = 32 << 20
+# What Spark reports as the size of a source that it cannot measure.
+_UNKNOWN_BYTES = (1 << 63) - 1
 _STREAM_SALTS = 32
 
 
@@ -35,14 +38,19 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of all keys with more rows than an even shuffle partition, and maybe of some others.
+    """Hashes of the keys that would each fill over half of an even shuffle partition.
 
-    One pass without a shuffle finds them, and there are no more of them than partitions.
+    Shares that large show in a sample of fixed size. It only steers joins, which take every row.
     """
-    if input_bytes(rows) < LARGE_INPUT_BYTES:
+    size = input_bytes(rows)
+    if size < LARGE_INPUT_BYTES:
         return []
-    share = max(1e-4, 1 / _shuffle_partitions(rows))
-    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]
+    most = 2 * _shuffle_partitions(rows)
+    fraction = 1.0 if size >= _UNKNOWN_BYTES else _GLANCE_BYTES / max(size, _GLANCE_BYTES)
+    glance = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    counts = dict(glance.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+    total = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count * most > total]
 
 
 def salted_join(

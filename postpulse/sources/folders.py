@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 # The folders that this process created. Nothing outside them is ever removed.
 _made_here: set[str] = set()
@@ -110,3 +110,12 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
     """For code inside tasks, which has no session: the file system of a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a:", "s3:", 1), safe=":/@"))
+
+
+def isolated(writer: DataFrameWriter) -> DataFrameWriter:
+    """Give a write into an existing folder a staging area of its own.
+
+    By default all jobs on a folder share one, so a job would also publish the finished tasks of
+    one that was killed before it, and repeat their rows.
+    """
+    return writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % (1 << 31))

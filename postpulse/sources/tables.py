@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from postpulse.schemas import LONG, conform, extend
-from postpulse.sources.folders import Folder, output_folder
+from postpulse.sources.folders import Folder, isolated, output_folder
 from postpulse.sources.landed import stream_files
 
 log = logging.getLogger(__name__)
@@ -117,7 +117,7 @@ class Table:
         self._register()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return conform(rows, self.schema).write.partitionBy(*self.partition_by)
+        return isolated(conform(rows, self.schema).write).partitionBy(*self.partition_by)
 
     def _batch_location(self) -> str:
         if self._streamed():

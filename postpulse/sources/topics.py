@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.schemas import MESSAGE, conform
+from postpulse.sources.folders import isolated
 from postpulse.sources.landed import stream_files
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
@@ -42,7 +43,7 @@ class FolderTopic:
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        conform(messages, MESSAGE).write.mode("append").parquet(self.path)
+        isolated(conform(messages, MESSAGE).write).mode("append").parquet(self.path)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return conform(messages, MESSAGE).writeStream.format("parquet").option("path", self.path)

@@ -23,7 +23,7 @@ def partitions_as_planned(spark):
 def skewed(spark):
     """A third of the rows have one key, and another third have none."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 5_000)
-    return spark.range(30_000).withColumn("key", key)
+    return spark.range(30_000, numPartitions=8).withColumn("key", key)
 
 
 def partners(spark):
@@ -42,6 +42,16 @@ def test_a_salted_join_shares_out_hot_and_null_keys(spark, nothing_is_small, par
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_identical_copies_are_shared_out_too(spark, nothing_is_small, partitions_as_planned):
+    joined = joins.salted_join(skewed(spark).select("key"), partners(spark), ["key"]).where("value = 0")
+    assert joined.select(F.spark_partition_id()).distinct().count() >= 4
+
+
+def test_only_keys_with_a_large_share_are_hot(spark, inputs_are_large):
+    assert len(joins.hot_keys(skewed(spark), ["key"])) == 2
+    assert joins.hot_keys(skewed(spark), ["id"]) == []
+
+
 def test_nothing_beyond_the_bounds_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)

@@ -45,6 +45,14 @@ def test_creating_a_table_again_keeps_its_rows(spark, warehouse):
     assert tuples(spark.table(warehouse.table("db.notes", NOTES).name)) == [("a", "1")]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse):
+    table = warehouse.table("db.notes", NOTES)
+    # Where a finished task's files wait for their job to commit.
+    notes(spark, ("a", "never committed")).write.parquet(f"{table.location.path}/_temporary/0/task_0_0_m_0")
+    table.append(notes(spark, ("a", "replayed")))
+    assert tuples(table.read()) == [("a", "replayed")]
+
+
 def test_a_table_can_be_replaced_from_itself_and_old_copies_do_not_pile_up(spark, warehouse):
     table = warehouse.table("db.notes", NOTES)
     table.append(notes(spark, ("a", "")))
