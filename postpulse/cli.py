@@ -29,6 +29,7 @@ _READERS: dict[type, Callable[[str], object]] = {
 
 
 def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
@@ -38,6 +39,7 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable]:
 
 
 def jobs() -> dict[str, Callable]:
+    """Every runnable job, by name."""
     return public_functions(*_JOB_MODULES)
 
 
@@ -79,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     functions = {"run": jobs(), "live": public_functions(live)}

@@ -35,6 +35,8 @@ BatchFunction = Callable[[TextBatch], pa.Array]
 
 
 class TaskModel(Protocol):
+    """A classifier that runs inside each task."""
+
     def load(self) -> BatchFunction:
         """Called once per task. The result gives a label for each text, and null for a null text."""
 

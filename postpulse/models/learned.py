@@ -102,6 +102,7 @@ def evaluate(gold: DataFrame, label: str, store: Table) -> DataFrame:
 
 
 def language_known() -> Column:
+    """Whether a post states its language."""
     return F.col(LANGUAGE).isNotNull() & (F.col(LANGUAGE) != UNKNOWN_LANGUAGE)
 
 

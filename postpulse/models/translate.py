@@ -17,6 +17,8 @@ ENGLISH, UNKNOWN_LANGUAGE = "en", "und"
 
 
 class Translator(Protocol):
+    """Anything that gives posts their English text."""
+
     # Whether it works row by row, and so can be applied to a streaming DataFrame directly.
     row_wise: bool
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -58,7 +59,7 @@ def translation_coverage(posts: DataFrame, glossary: DataFrame) -> DataFrame:
     )
 
 
-def label_moves(gold: DataFrame) -> DataFrame:
+def label_moves(gold: DataFrame, labels: Iterable[str] = LABELS) -> DataFrame:
     """How many rows went from each old label to each new one in the last relabel, per model."""
     cells = [
         F.struct(
@@ -66,7 +67,7 @@ def label_moves(gold: DataFrame) -> DataFrame:
             F.col("previous_labels")[name].alias("old_label"),
             F.col(name).alias("new_label"),
         )
-        for name in LABELS
+        for name in labels
     ]
     moves = gold.where(F.col("previous_labels").isNotNull()).select(F.inline(F.array(*cells)))
     return moves.groupBy(*moves.columns).agg(F.count("*").alias("posts"))

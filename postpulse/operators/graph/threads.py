@@ -1,13 +1,18 @@
-"""Reply threads, by pointer doubling."""
+"""Replies: the thread that each post belongs to, and the quick reactions that it draws."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.times import micros
 from postpulse.operators.joins import salted_join
 from postpulse.sources.scratch import Scratch, saved
 
+QUICK_REPLY = timedelta(seconds=600)
+
 
 def thread_roots(posts: DataFrame) -> DataFrame:
     """`id, root_id, depth` for posts given once each as `id, parent_id`; nulls if the chain is a circle.
@@ -41,3 +46,41 @@ def thread_roots(posts: DataFrame) -> DataFrame:
             )
         threads = rooted.select("id", F.col("ancestor").alias("root_id"), F.col("depth").cast("int"))
         return saved(threads.unionByName(climbing.select("id"), allowMissingColumns=True))
+
+
+def quick_replies(parents: DataFrame, replies: DataFrame, within: timedelta = QUICK_REPLY) -> DataFrame:
+    """For each `id, created_ts` of `parents` that drew a reply within the span: how many did, and when first.
+
+    Posts are not paired with replies, which would be quadratic for an id seen under many times.
+    Going back in time, a reply starts to count at its own time and stops one span earlier, or where
+    an earlier copy of it takes over. A running sum of these changes is read off at each post. It
+    runs per id and time slot, over one row per instant.
+    """
+    span, at = micros(within), F.col("at")
+    instant, slot = F.unix_micros("created_ts").alias("at"), F.floor(at / span)
+    answers = replies.where("parent_id != id").select(F.col("id").alias("reply_id"), "parent_id", instant).distinct()
+    earlier_copy = F.lag(at).over(Window.partitionBy("parent_id", "slot", "reply_id").orderBy(at))
+    changes = (
+        answers.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .withColumn("until", F.greatest(at - span - 1, earlier_copy))
+        .selectExpr("parent_id AS id", "slot", "stack(2, at, 1, until, -1) AS (at, change)")
+    )
+    posted = parents.select("id", instant, F.lit(0).alias("change")).withColumn("slot", slot)
+    timeline = (
+        changes.unionByName(posted)
+        .groupBy("id", "slot", "at")
+        .agg(
+            F.sum("change").alias("change"),
+            F.bool_or(F.col("change") == 1).alias("replied"),
+            F.bool_or(F.col("change") == 0).alias("posted"),
+        )
+    )
+    from_then_on = Window.partitionBy("id", "slot").orderBy(at.desc())
+    counted = timeline.select(
+        "id",
+        F.timestamp_micros(at).alias("created_ts"),
+        F.sum("change").over(from_then_on).alias("replies"),
+        F.timestamp_micros(F.min(F.when(F.col("replied"), at)).over(from_then_on)).alias("first_reply_ts"),
+        "posted",
+    )
+    return counted.where("posted AND replies > 0").drop("posted")

@@ -36,6 +36,7 @@ def body_text() -> Column:
 
 
 def with_ingest_date(messages: DataFrame) -> DataFrame:
+    """Add the day of arrival, by which raw messages are stored."""
     return messages.withColumn("ingest_date", utc_date("enqueued_at"))
 
 

@@ -29,6 +29,7 @@ def delete_rules(rules: DataFrame, rule_ids: Iterable[str], at: datetime) -> Dat
 
 
 def in_force(rules: DataFrame) -> DataFrame:
+    """The terms that have not been deleted."""
     return rules.where(F.col("deleted_at").isNull())
 
 

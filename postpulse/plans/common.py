@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,7 @@ def watched_accounts(spark: SparkSession, data: str) -> DataFrame:
 
 
 def default_translator(spark: SparkSession, data: str) -> Translator:
+    """The glossary as translator."""
     return glossary_translator(read_landed(spark, data, "glossary"))
 
 
@@ -45,9 +46,9 @@ def default_enricher(spark: SparkSession, data: str, labels: Sequence[str] = LAB
     return Enricher(default_translator(spark, data), lexicon_models(read_landed(spark, data, "lexicon"), labels))
 
 
-def seeded_gold(spark: SparkSession, data: str, output: str | None) -> Table:
+def seeded_gold(spark: SparkSession, data: str, output: str | None, labels: Iterable[str] = ()) -> Table:
     """The gold table in `output`. If it is empty, it is first filled with the landed labelled posts."""
-    gold = gold_table(Warehouse.at(spark, output))
+    gold = gold_table(Warehouse.at(spark, output), labels)
     if not gold.partitions():
         gold.replace(with_layer_columns(read_landed(spark, data, "labeled_posts", spread=True)))
     return gold

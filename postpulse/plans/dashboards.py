@@ -1,6 +1,7 @@
 """The dashboards' queries, and the jobs that push them.
 
-Jobs that push deliver to `<output>/dashboard` and return what arrived there.
+A job that pushes takes a `sender`: a function, or its feeds' URLs separated by commas. With or
+without one, it keeps each delivered payload in `<output>/dashboard` and returns what is there.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from postpulse.operators.rows import greatest_per_key
 from postpulse.plans.common import DEFAULT_AUTHOR, DEFAULT_NOW, GOLD_COLUMNS, default_enricher
 from postpulse.schemas import EMOTION, LANDED, LONG, SENTIMENT, TIMESTAMP, TOPIC, record
 from postpulse.sources.landed import landed_path, read_landed, stream_landed
-from postpulse.sources.senders import FolderSender, payload_objects, payload_rows
+from postpulse.sources.senders import FolderSender, HttpSender, Sender, payload_objects, payload_rows
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming import feeds
 from postpulse.streaming.control import catch_up
@@ -26,8 +27,17 @@ from postpulse.streaming.sinks import upserter
 _VOLUME = record("created_at", value=LONG)
 
 
-def _receiver(warehouse: Warehouse) -> FolderSender:
-    return FolderSender((warehouse.root / "dashboard").path)
+def _recording(warehouse: Warehouse, sender: Sender | str | None, *feed_names: str) -> FolderSender:
+    if isinstance(sender, str):
+        sender = HttpSender(dict(zip(feed_names, sender.split(","), strict=True)))
+    return FolderSender((warehouse.root / "dashboard").path, sender)
+
+
+def _pushed(rows: DataFrame, output: str | None, sender: Sender | str | None, feed: str, push_id: str) -> DataFrame:
+    """Push `rows` once and return the payloads of that push."""
+    recorder = _recording(Warehouse.at(rows.sparkSession, output), sender, feed)
+    push(rows, recorder, feed, push_id)
+    return recorder.payloads(rows.sparkSession, feed, push_id=push_id)
 
 
 def _by_name(spark: SparkSession, data: str, table: str) -> DataFrame:
@@ -103,51 +113,70 @@ def json_rows_payload(spark: SparkSession, data: str) -> DataFrame:
 
 
 def latest_minute_feed(
-    spark: SparkSession, data: str, *, output: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    sender: Sender | str | None = None,
+    now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """One timed volume refresh: push the newest minute's count, or nothing if no post is recent."""
-    sender, push_id = _receiver(Warehouse.at(spark, output)), f"{now.timestamp():.0f}"
-    push(latest_minute_volume(spark, data, now=now), sender, "latest_minute", push_id)
-    return payload_rows(sender.payloads(spark, "latest_minute", push_id=push_id), _VOLUME).drop("payload_id")
+    latest = latest_minute_volume(spark, data, now=now)
+    payloads = _pushed(latest, output, sender, "latest_minute", f"{now.timestamp():.0f}")
+    return payload_rows(payloads, _VOLUME).drop("payload_id")
 
 
 def recent_gold_feed(
-    spark: SparkSession, data: str, *, output: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    sender: Sender | str | None = None,
+    now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Push the last 60 seconds of labelled posts to a detail dashboard."""
-    sender, push_id = _receiver(Warehouse.at(spark, output)), f"{now.timestamp():.0f}"
-    push(filter_recent_gold(spark, data, now=now), sender, "recent_posts", push_id)
-    received = sender.payloads(spark, "recent_posts", push_id=push_id)
-    return payload_rows(received, record(*GOLD_COLUMNS)).drop("payload_id")
+    recent = filter_recent_gold(spark, data, now=now)
+    payloads = _pushed(recent, output, sender, "recent_posts", f"{now.timestamp():.0f}")
+    return payload_rows(payloads, record(*GOLD_COLUMNS)).drop("payload_id")
 
 
 def sink_dashboard_push(
-    spark: SparkSession, data: str, *, output: str | None = None, push_id: str = "all"
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    sender: Sender | str | None = None,
+    push_id: str = "all",
 ) -> DataFrame:
     """Push all authors' label counts in JSON arrays of at most 1,000 objects."""
-    sender = _receiver(Warehouse.at(spark, output))
-    push(metrics.label_volume(read_landed(spark, data, "labeled_posts")), sender, "label_counts", push_id)
-    return payload_objects(sender.payloads(spark, "label_counts", push_id=push_id)).select("json_row", "payload_id")
+    counts = metrics.label_volume(read_landed(spark, data, "labeled_posts"))
+    return payload_objects(_pushed(counts, output, sender, "label_counts", push_id)).select("json_row", "payload_id")
 
 
 def stream_author_feed(
-    spark: SparkSession, data: str, *, output: str | None = None, author_id: str = DEFAULT_AUTHOR
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    sender: Sender | str | None = None,
+    author_id: str = DEFAULT_AUTHOR,
 ) -> DataFrame:
     """Stream gold and keep pushing one author's sentiment, emotion and topic counts; return the last push."""
-    warehouse = Warehouse.at(spark, output)
-    sender, progress = _receiver(warehouse), warehouse.progress(feeds.author_feed_name(author_id))
-    catch_up(feeds.author_feed_writer(stream_landed(spark, data, "labeled_posts"), author_id, sender, progress))
-    last = greatest_per_key(sender.payloads(spark, *feeds.AUTHOR_FEEDS), ["feed"], "payload_id")
-    return payload_objects(last).select("feed", "json_row")
+    warehouse, gold = Warehouse.at(spark, output), stream_landed(spark, data, "labeled_posts")
+    recorder = _recording(warehouse, sender, *feeds.AUTHOR_FEEDS)
+    catch_up(feeds.author_feed_writer(gold, author_id, recorder, warehouse.progress(feeds.author_feed_name(author_id))))
+    payloads = recorder.payloads(spark, *feeds.AUTHOR_FEEDS, push_id=feeds.author_feed_name(author_id))
+    return payload_objects(greatest_per_key(payloads, ["feed"], "payload_id")).select("feed", "json_row")
 
 
-def stream_volume_feed(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
+def stream_volume_feed(
+    spark: SparkSession, data: str, *, output: str | None = None, sender: Sender | str | None = None
+) -> DataFrame:
     """Stream the posts and keep pushing the count of each minute that changed; return the last count of each."""
-    warehouse = Warehouse.at(spark, output)
-    sender = _receiver(warehouse)
-    arriving = stream_landed(spark, data, "bronze_posts")
-    catch_up(feeds.volume_feed_writer(arriving, sender, warehouse.progress("volume_feed")))
-    pushed = payload_rows(sender.payloads(spark, feeds.VOLUME_FEED), _VOLUME)
+    warehouse, arriving = Warehouse.at(spark, output), stream_landed(spark, data, "bronze_posts")
+    recorder = _recording(warehouse, sender, feeds.VOLUME_FEED)
+    catch_up(feeds.volume_feed_writer(arriving, recorder, warehouse.progress("volume_feed")))
+    pushed = payload_rows(recorder.payloads(spark, feeds.VOLUME_FEED), _VOLUME)
     return greatest_per_key(pushed, ["created_at"], "payload_id").drop("payload_id")
 
 

@@ -65,8 +65,9 @@ def stream_gold(
     spark: SparkSession, data: str, *, output: str | None = None, enricher: Enricher | None = None
 ) -> DataFrame:
     """Label the arriving posts that an existing gold table lacks, insert them, and return the inserted rows."""
-    gold = seeded_gold(spark, data, output)
-    catch_up(gold_writer(stream_landed(spark, data, "bronze_posts"), gold, enricher or default_enricher(spark, data)))
+    enricher = enricher or default_enricher(spark, data)
+    gold = seeded_gold(spark, data, output, enricher.classifiers)
+    catch_up(gold_writer(stream_landed(spark, data, "bronze_posts"), gold, enricher))
     return gold.read().dropna(subset="message_id").select(*GOLD_COLUMNS)
 
 
@@ -83,8 +84,9 @@ def backfill_gold(
     spark: SparkSession, data: str, *, output: str | None = None, enricher: Enricher | None = None
 ) -> DataFrame:
     """Translate and label the whole post history in one batch, replace gold with it, and return gold."""
-    gold = gold_table(Warehouse.at(spark, output))
-    enrich.backfill(gold, read_landed(spark, data, "bronze_posts"), enricher or default_enricher(spark, data))
+    enricher = enricher or default_enricher(spark, data)
+    gold = gold_table(Warehouse.at(spark, output), enricher.classifiers)
+    enrich.backfill(gold, read_landed(spark, data, "bronze_posts"), enricher)
     return gold.read().select(*POST_FIELDS, "text_en", *LABELS, "id")
 
 
@@ -102,9 +104,10 @@ def relabel_gold(
     spark: SparkSession, data: str, *, output: str | None = None, classifiers: Classifiers | None = None
 ) -> DataFrame:
     """After a model change, relabel all of gold from its stored English text and count how the labels moved."""
-    gold = seeded_gold(spark, data, output)
-    enrich.relabel(gold, classifiers or lexicon_models(read_landed(spark, data, "lexicon")))
-    return audits.label_moves(gold.read())
+    classifiers = classifiers or lexicon_models(read_landed(spark, data, "lexicon"))
+    gold = seeded_gold(spark, data, output, classifiers)
+    enrich.relabel(gold, classifiers)
+    return audits.label_moves(gold.read(), classifiers)
 
 
 def gold_gap_audit(spark: SparkSession, data: str) -> DataFrame:

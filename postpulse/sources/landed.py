@@ -15,6 +15,7 @@ _ROW_GROUP_BYTES = 128 * _MEGABYTE
 
 
 def landed_path(folder: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{folder}/{name}.parquet"
 
 

@@ -20,8 +20,15 @@ def silver_table(warehouse: Warehouse) -> Table:
 
 
 def gold_table(warehouse: Warehouse, labels: Iterable[str] = ()) -> Table:
-    """Labelled posts, by day of posting. `labels` may name label columns beyond the standard three."""
-    return warehouse.table("gold.posts", schemas.gold_schema(*labels), ["created_date"])
+    """Labelled posts, by day of posting.
+
+    `labels` may name label columns beyond the standard three. The warehouse remembers them, so
+    that a later job which does not know of them cannot drop them in a rewrite.
+    """
+    remembered = warehouse.root / "gold/_labels"
+    for label in set(labels) - {*schemas.LABELS, *remembered.names()}:
+        remembered.mark(label)
+    return warehouse.table("gold.posts", schemas.gold_schema(*remembered.names()), ["created_date"])
 
 
 def user_mentions_table(warehouse: Warehouse) -> Table:
@@ -35,6 +42,8 @@ def dim_users_table(warehouse: Warehouse) -> Table:
 
 
 class Layers(NamedTuple):
+    """The three post tables of one warehouse."""
+
     bronze: Table
     silver: Table
     gold: Table

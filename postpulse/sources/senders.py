@@ -49,15 +49,21 @@ class HttpSender:
 
 @dataclass(frozen=True)
 class FolderSender:
-    """Writes each payload to `<path>/<feed>/<payload id>.json`; a resent one is ignored."""
+    """Writes each payload to `<path>/<feed>/<payload id>.json`; a resent one is ignored.
+
+    With `forward`, a payload is written only after that sender has delivered it.
+    """
 
     path: str
+    forward: Sender | None = None
 
     def __call__(self, feed: str, payload_id: str, body: str) -> None:
         files, root = open_file_system(self.path)
         final, hidden = f"{root}/{feed}/{payload_id}.json", f"{root}/{feed}/.{uuid.uuid4().hex}"
         if files.get_file_info(final).is_file:
             return
+        if self.forward:
+            self.forward(feed, payload_id, body)
         files.create_dir(f"{root}/{feed}")
         with files.open_output_stream(hidden) as stream:
             stream.write(body.encode())

@@ -110,7 +110,7 @@ class Table:
 
     def reset(self) -> None:
         """Drop the table with its files and stream progress, and create it again, empty."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._unregister()
         folder = self._next_folder()
         folder.mark(_COMPLETE)
         self._retire(keep=[folder])
@@ -149,19 +149,22 @@ class Table:
                 log.warning("%s no longer uses %s, which an earlier run wrote; it is left in place", self.name, folder)
 
     def _register(self) -> None:
-        location = self.location.path
-        if self.spark.catalog.tableExists(self.name):
-            if self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('folder')").first().value == location:
-                return self._refresh()
-            # The table is external, so dropping it touches the catalog only.
-            self.spark.sql(f"DROP TABLE {self.name}")
+        """Make the catalog show the current folder and columns, leaving an entry alone that does."""
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(location)} TBLPROPERTIES ('folder' = {_quoted(location)})"
-        )
+        definition = f"({self.schema.toDDL()}) USING parquet {partitioning} LOCATION {_quoted(self.location.path)}"
+        stamp = _short_digest(definition)
+        known = self.spark.catalog.tableExists(self.name)
+        if known and self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('stamp')").first().value != stamp:
+            self._unregister()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition} TBLPROPERTIES ('stamp' = '{stamp}')")
         self._refresh()
 
+    def _unregister(self) -> None:
+        # Dropping an external table touches the catalog only; dropping a managed one would delete its files.
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise RuntimeError(f"The catalog has another table named {self.name}; give the warehouse a prefix")
+        self.spark.sql(f"DROP TABLE {self.name}")
+
     def _refresh(self) -> None:
         if self.partition_by and not self._streamed():
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
@@ -194,6 +197,7 @@ class KeyedTable:
             self._changes.replace(self.read().withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
+        """Each key's newest row."""
         return self._changes.spark.table(self.name)
 
 
@@ -212,7 +216,7 @@ class Warehouse:
     def at(cls, spark: SparkSession, path: str | None = None) -> Warehouse:
         """The warehouse in `path`, or in a fresh folder, with database names that no other has."""
         root = output_folder(spark, path)
-        return cls(root, f"w{hashlib.sha256(root.path.encode()).hexdigest()[:12]}_")
+        return cls(root, f"w{_short_digest(root.path)}_")
 
     def table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
         """Open `database.table`, creating what is missing."""
@@ -242,5 +246,9 @@ class Warehouse:
         return self.prefix + name, folder / table
 
 
+def _short_digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -18,6 +18,8 @@ _MAX_KAFKA_PARTITIONS = 1 << 16
 
 
 class Topic(Protocol):
+    """Somewhere to publish messages and to read them from."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as an endless table."""
 

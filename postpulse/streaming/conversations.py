@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postpulse.functions.times import floor_to, micros, shifted, utc_date
+from postpulse.functions.times import micros, utc_date
 from postpulse.operators.graph.network import handles_in_text, with_holders
-from postpulse.operators.joins import narrowed, salted_join
+from postpulse.operators.graph.threads import QUICK_REPLY, quick_replies
+from postpulse.operators.joins import narrowed
 from postpulse.operators.merge import insert_unseen
 from postpulse.operators.messages import reply_links
 from postpulse.operators.posts import timed
@@ -25,8 +26,6 @@ from postpulse.sources.scratch import Scratch
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming.sinks import each_batch, upserter
 
-QUICK_REPLY = timedelta(seconds=600)
-
 
 class MentionGraph:
     """A weighted mention graph, built from the handles in arriving posts."""
@@ -57,28 +56,6 @@ class MentionGraph:
         return upserter(weights, self.edges)
 
 
-def quick_replies(parents: DataFrame, replies: DataFrame, within: timedelta = QUICK_REPLY) -> DataFrame:
-    """For each `id, created_ts` of `parents` that drew a reply within the span: how many did, and when first.
-
-    The join is on the parent and a time slot as long as the span, so an id that was posted under
-    many times meets only the replies near each.
-    """
-    slots = F.array(floor_to("created_ts", within), floor_to(shifted("created_ts", within), within))
-    posted = parents.select("id", "created_ts").distinct().withColumn("slot", F.explode(slots))
-    answers = replies.where(F.col("parent_id") != F.col("id")).select(
-        F.col("parent_id").alias("id"),
-        floor_to("created_ts", within).alias("slot"),
-        F.col("id").alias("reply_id"),
-        F.col("created_ts").alias("reply_ts"),
-    )
-    return (
-        salted_join(answers, posted, ["id", "slot"])
-        .where(F.col("reply_ts").between(F.col("created_ts"), shifted("created_ts", within)))
-        .groupBy("id", "created_ts")
-        .agg(F.count_distinct("reply_id").alias("replies"), F.min("reply_ts").alias("first_reply_ts"))
-    )
-
-
 class ReplyCounts:
     """The quick replies to every post, whichever of the two arrives first and however late."""
 
@@ -90,6 +67,7 @@ class ReplyCounts:
         self.counts = warehouse.keyed_table("gold.quick_replies", counts, ["id", "created_ts"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """Store every post's link to its parent, and upsert the counts that each batch changes."""
         links = timed(reply_links(messages)).select("id", "parent_id", "created_ts")
         return each_batch(links, self.counts.progress, self._absorb)
 

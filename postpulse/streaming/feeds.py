@@ -22,13 +22,13 @@ VOLUME_FEED = "volume"
 
 
 def author_feed_name(author_id: str) -> str:
-    """A name for the progress of one author's feed; counts saved for another author are of no use."""
-    return f"author_feed_{str(author_id).encode().hex()}"
+    """The name under which one author's feed keeps its progress and numbers its pushes."""
+    return f"author_{str(author_id).encode().hex()}"
 
 
-def batch_push_id(batch_id: int) -> str:
-    """A push id that sorts in batch order, so that a receiver can tell the latest payload."""
-    return f"{batch_id:012d}"
+def _push_id(name: str, batch_id: int) -> str:
+    """Ids sort in batch order, so that a receiver can tell the latest payload."""
+    return f"{name}-{batch_id:012d}"
 
 
 def author_payloads(counts: DataFrame, author_id: str, push_id: str) -> DataFrame:
@@ -54,7 +54,7 @@ def author_feed_writer(gold_rows: DataFrame, author_id: str, sender: Sender, pro
     """After each batch, push one author's all-time sentiment, emotion and topic counts."""
 
     def refresh(counts: DataFrame, batch_id: int) -> None:
-        send(author_payloads(counts, author_id, batch_push_id(batch_id)), sender)
+        send(author_payloads(counts, author_id, _push_id(author_feed_name(author_id), batch_id)), sender)
 
     counts = label_counts(by_author(gold_rows, author_id), "author_id", LABELS)
     return counts.writeStream.outputMode("complete").foreachBatch(refresh).option("checkpointLocation", progress)
@@ -67,7 +67,7 @@ def volume_feed_writer(posts: DataFrame, sender: Sender, progress: str) -> DataS
     """
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        push(changed, sender, VOLUME_FEED, batch_push_id(batch_id))
+        push(changed, sender, VOLUME_FEED, _push_id(VOLUME_FEED, batch_id))
 
     writer = minute_volume(posts).writeStream.outputMode("update")
     return writer.foreachBatch(refresh).option("checkpointLocation", progress)

@@ -7,12 +7,14 @@ from postpulse.operators import joins
 from postpulse.session import build_session
 from postpulse.sources.tables import Warehouse
 from tests.awkward import write_awkward_tables
+from tests.helpers import large_data_paths
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone far from UTC, with daylight saving, shows any result that depends on the session's.
@@ -47,12 +49,9 @@ def inputs_are_large(monkeypatch):
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch, inputs_are_large):
-    """Make small tables take the paths meant for large ones: no broadcasts, and salted joins."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def nothing_is_small(spark):
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward", "awkward-as-large"])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from postpulse.operators import joins
 from postpulse.schemas import LANDED
 
 
@@ -71,6 +74,17 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert got == wanted, f"unexpected: {list(got - wanted)[:3]}; missing: {list(wanted - got)[:3]}"
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths meant for large ones: no broadcasts, and salted joins."""
+    with patch.multiple(joins, BROADCAST_ROWS=0, LARGE_INPUT_BYTES=0):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

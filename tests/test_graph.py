@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -12,9 +13,9 @@ from postpulse.operators.graph.components import components
 from postpulse.operators.graph.crawl import crawl, endpoint_profiles, log_lookup
 from postpulse.operators.graph.influence import influence
 from postpulse.operators.graph.reach import reach
-from postpulse.operators.graph.threads import thread_roots
+from postpulse.operators.graph.threads import quick_replies, thread_roots
 from postpulse.plans import common_sql, network
-from tests.helpers import frame, landed_rows, run_sql, tuples
+from tests.helpers import at, frame, landed_rows, run_sql, tuples
 
 
 def mention_rows(pairs):
@@ -121,6 +122,19 @@ def test_threads_handle_depth_circles_and_missing_parents(spark):
     assert tuples(thread_roots(posts)) == expected_threads(parents)
 
 
+def test_quick_replies_match_all_pairs_when_ids_come_with_many_times(spark):
+    chance, start = random.Random(5), at("1969-12-31 23:30:00")
+    times = [start + timedelta(seconds=100 * n, microseconds=extra) for n in range(40) for extra in (-1, 0, 1)]
+    posts = [(chance.choice("abcdefg"), chance.choice(["a", "b", "x", None]), chance.choice(times)) for _ in range(300)]
+    expected = []
+    for post, time in {(post, time) for post, _, time in posts}:
+        quick = [r for r in posts if r[1] == post != r[0] and time <= r[2] <= time + timedelta(seconds=600)]
+        if quick:
+            expected.append((post, time, len({reply[0] for reply in quick}), min(reply[2] for reply in quick)))
+    links = spark.createDataFrame(posts, "id string, parent_id string, created_ts timestamp")
+    assert sorted(tuples(quick_replies(links, links))) == sorted(expected)
+
+
 def test_communities_recover_circles_that_all_mention_one_hub(spark):
     chance = random.Random(3)
     circles = [[f"{circle}-{member}" for member in range(9)] for circle in range(12)]

@@ -1,5 +1,8 @@
 """Every job with an exact result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from postpulse.plans import (
@@ -23,7 +26,7 @@ from postpulse.plans import (
     subscriptions_sql,
 )
 from postpulse.schemas import LANDED
-from tests.helpers import assert_same_rows, land, run_sql
+from tests.helpers import assert_same_rows, land, large_data_paths, run_sql
 
 STATEMENTS = {
     ingest.publish_subscribed_posts: ingest_sql.PUBLISHED_POSTS,
@@ -114,8 +117,6 @@ STATEMENTS = {
     network.stream_mention_edges: network_sql.EDGES_FROM_HANDLES,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
 
 @pytest.fixture(scope="module")
 def empty_data(tmp_path_factory):
@@ -125,14 +126,25 @@ def empty_data(tmp_path_factory):
     return str(folder)
 
 
-@every_job
-def test_job_returns_what_its_statement_does(spark, data, job):
-    assert_same_rows(job(spark, data), run_sql(data, STATEMENTS[job]))
+@pytest.fixture(scope="module", params=["sample", "awkward", "awkward-as-large", "empty"])
+def comparisons(request, spark):
+    """The outcome of each selected job's comparison on one set of tables."""
+    tables, _, as_large = request.param.partition("-")
+    data = request.getfixturevalue(f"{tables}_data")
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(job):
+        assert_same_rows(job(spark, data), run_sql(data, STATEMENTS[job]))
+
+    # One small job leaves most cores idle, so they run side by side.
+    with large_data_paths(spark) if as_large else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
 
 
-@every_job
-def test_job_copes_with_empty_tables(spark, empty_data, job):
-    assert_same_rows(job(spark, empty_data), run_sql(empty_data, STATEMENTS[job]))
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_returns_what_its_statement_does(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.mark.parametrize(

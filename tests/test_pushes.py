@@ -60,6 +60,13 @@ def test_a_failed_push_is_raised(spark):
         push(spark.range(3), refuse, "feed", "p")
 
 
+def test_a_job_delivers_through_the_given_sender(spark, awkward_data, tmp_path):
+    remote = FolderSender(str(tmp_path / "remote"))
+    dashboards.recent_gold_feed(spark, awkward_data, output=str(tmp_path / "own"), sender=remote)
+    assert received(tmp_path / "remote") == received(tmp_path / "own") != {}
+    assert all(None not in row.values() for rows in received(tmp_path / "remote").values() for row in rows)
+
+
 def test_nothing_is_sent_when_no_post_is_recent(spark, awkward_data, tmp_path):
     assert tuples(dashboards.latest_minute_feed(spark, awkward_data, output=str(tmp_path), now=at("2030-01-01"))) == []
     assert received(tmp_path) == {}

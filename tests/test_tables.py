@@ -78,6 +78,23 @@ def test_a_relabel_changes_nothing_but_the_labels(spark, awkward_data, tmp_path)
     assert tuples(gold.read().select("topic_detector").distinct()) == [("new",), (None,)]
 
 
+def test_a_further_label_column_survives_a_relabel_that_does_not_know_it(spark, awkward_data, tmp_path):
+    constant = PluginModel(lambda: lambda texts: ["calm"] * len(texts))
+    moves = layers.relabel_gold(spark, awkward_data, output=str(tmp_path), classifiers={"tone": constant})
+    assert {row[:3] for row in tuples(moves)} == {("tone", None, "calm"), ("tone", None, None)}
+    layers.relabel_gold(spark, awkward_data, output=str(tmp_path))
+    gold = seeded_gold(spark, awkward_data, str(tmp_path))
+    assert tuples(gold.read().select("tone").distinct()) == [("calm",), (None,)]
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
+    warehouse.table("db.notes", NOTES)
+    notes(spark, ("a", "1")).write.saveAsTable(f"{warehouse.prefix}db.theirs")
+    with pytest.raises(RuntimeError, match="another table"):
+        warehouse.table("db.theirs", NOTES)
+    assert tuples(spark.table(f"{warehouse.prefix}db.theirs")) == [("a", "1")]
+
+
 def test_replacing_a_partition_leaves_the_others(spark, warehouse):
     table = warehouse.table("db.days", record("note", day=DATE), ["day"])
     first, second = date(2024, 1, 1), date(2024, 1, 2)
