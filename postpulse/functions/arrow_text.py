@@ -6,17 +6,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The two capitals that Arrow lower-cases differently from Spark and Python.
+_SPECIAL_CAPITALS = "İΣ"
+_ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
+_TO_SPACES = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
+
 
 def lower(texts: pa.Array) -> pa.Array:
-    """Lower-case as Spark does. Arrow alone differs on two capitals, which Python handles."""
-    lowered = pc.utf8_lower(texts)
-    special = pc.fill_null(pc.match_substring_regex(texts, "[İΣ]"), False)
-    if not special.true_count:
+    """Lower-case as Spark does."""
+    lowered, content = pc.utf8_lower(texts), _content(texts)
+    if not any(capital.encode() in content for capital in _SPECIAL_CAPITALS):
         return lowered
+    special = pc.fill_null(pc.match_substring_regex(texts, f"[{_SPECIAL_CAPITALS}]"), False)
     exact = pa.array([text.lower() for text in texts.filter(special).to_pylist()], texts.type)
     return pc.replace_with_mask(lowered, special, exact)
 
 
+def _content(texts: pa.Array) -> bytes:
+    """The UTF-8 bytes of all texts, end to end."""
+    return bytes(texts.buffers()[2] or b"")
+
+
 class TextBatch:
     """Texts handed to several models in a row; they are split into words at most once."""
 
@@ -32,12 +42,17 @@ class TextBatch:
         if self._words is None:
             self._words = self._split()
         rows, words = self._words
-        places = pc.fill_null(pc.index_in(words.dictionary, terms), -1).to_numpy()[words.indices.to_numpy()]
+        # Splitting leaves empty pieces, which are no words.
+        known = pc.if_else(pc.equal(words.dictionary, ""), None, pc.index_in(words.dictionary, terms))
+        places = pc.fill_null(known, -1).to_numpy()[words.indices.to_numpy()]
         return rows[places >= 0], places[places >= 0]
 
     def _split(self) -> tuple[np.ndarray, pa.DictionaryArray]:
-        # Most pieces between spaces are plain words, so only the rest pays for the pattern.
-        spaced = pc.split_pattern(lower(self.texts), " ")
+        # With ASCII punctuation blanked nearly every piece is a word, and only the rest needs the pattern.
+        lowered = lower(self.texts)
+        buffers = [*lowered.buffers()[:2], pa.py_buffer(_content(lowered).translate(_TO_SPACES))]
+        blanked = pa.Array.from_buffers(lowered.type, len(lowered), buffers, offset=lowered.offset)
+        spaced = pc.ascii_split_whitespace(blanked)
         pieces, rows = spaced.flatten(), spaced.value_parent_indices().to_numpy()
         plain = pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
         parts = pc.split_pattern_regex(pieces.filter(~plain), r"\PL+")

@@ -65,7 +65,8 @@ def test_language_detection_covers_every_row_that_did_not_teach(spark, data):
 
     rows = [row for row in landed_rows(data, "bronze_posts") if row["text"] is not None]
     found = tuples(learning.learn_language(spark, data))
-    assert sorted(row[:2] for row in found) == [(row["message_id"], row["lang"]) for row in rows if not teaches(row)]
+    others = [(row["message_id"], row["lang"]) for row in rows if not teaches(row)]
+    assert sorted(row[:2] for row in found) == sorted(others)
     assert {row[2] for row in found} <= {row["lang"] for row in rows if teaches(row)}
 
 
