@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType
 
 from postpulse.functions.text import digest
 from postpulse.models.translate import ENGLISH, UNKNOWN_LANGUAGE, with_translations
-from postpulse.operators.joins import narrowed
+from postpulse.operators.joins import narrowed, shuffle_partitions
 from postpulse.schemas import extend, record
 from postpulse.sources.scratch import Scratch
 from postpulse.sources.tables import Warehouse
@@ -56,9 +56,9 @@ class HttpService:
 
 @dataclass(frozen=True)
 class RequestPolicy:
-    """How the service is asked: `concurrency` tasks, each with one request under way."""
+    """How the service is asked. Each task has one request under way; `concurrency` limits the tasks."""
 
-    concurrency: int = 8
+    concurrency: int | None = None
     texts_per_request: int = 100
     max_characters: int = 5_000
     attempts: int = 5
@@ -141,7 +141,8 @@ class ServiceTranslator:
                     english, errors = zip(*_translate_whole(service, policy, rows["text"].tolist(), source))
                     yield rows.assign(text_en=english, error=errors)
 
-        return texts.repartition(policy.concurrency, "text_key").sortWithinPartitions("lang").mapInPandas(ask, _ANSWER)
+        tasks = policy.concurrency or shuffle_partitions(texts)
+        return texts.repartition(tasks, "text_key").sortWithinPartitions("lang").mapInPandas(ask, _ANSWER)
 
 
 def _translate_whole(

@@ -17,7 +17,7 @@ from postpulse.sources.landed import landed_path, read_landed, stream_landed
 from postpulse.sources.layers import bronze_table
 from postpulse.sources.scratch import Scratch
 from postpulse.sources.tables import Warehouse
-from postpulse.sources.topics import FolderTopic
+from postpulse.sources.topics import FolderTopic, topic_at
 from postpulse.streaming import ingest
 from postpulse.streaming.control import catch_up
 
@@ -45,10 +45,15 @@ def publish_subscribed_posts(spark: SparkSession, data: str, *, output: str | No
     )
 
 
-def sink_message_publish(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
-    """Publish every bronze row as a JSON message, then stream the messages back and return their fields."""
+def sink_message_publish(
+    spark: SparkSession, data: str, *, output: str | None = None, destination: str | None = None
+) -> DataFrame:
+    """Publish every bronze row as a JSON message, then stream the messages back and return their fields.
+
+    `destination` is a topic's address; by default it is a folder in `output`.
+    """
     warehouse = Warehouse.at(spark, output)
-    topic = FolderTopic((warehouse.root / "topics/republished").path)
+    topic = topic_at(destination or (warehouse.root / "topics/republished").path)
     topic.publish(messages.bronze_to_messages(read_landed(spark, data, "bronze_posts", spread=True)))
     posts = messages.posts_in(topic.stream(spark), "id", *POST_FIELDS).drop("enqueued_at")
     received = warehouse.table("bronze.republished", posts.schema)

@@ -36,7 +36,7 @@ def stream_all_layers(
     spark: SparkSession, data: str, *, output: str | None = None, enricher: Enricher | None = None
 ) -> DataFrame:
     """Carry the raw messages through bronze, silver and gold as three running streams, and return gold."""
-    messages = stream_landed(spark, data, "broker_messages", spread=True)
+    messages = stream_landed(spark, data, "broker_messages", spread=True, split_backlog=False)
     enricher = enricher or default_enricher(spark, data)
     layers, streams = start_layers(messages, Warehouse.at(spark, output), enricher, every(0))
     with streams:
@@ -67,7 +67,7 @@ def stream_gold(
     """Label the arriving posts that an existing gold table lacks, insert them, and return the inserted rows."""
     enricher = enricher or default_enricher(spark, data)
     gold = seeded_gold(spark, data, output, enricher.classifiers)
-    catch_up(gold_writer(stream_landed(spark, data, "bronze_posts"), gold, enricher))
+    catch_up(gold_writer(stream_landed(spark, data, "bronze_posts", split_backlog=False), gold, enricher))
     return gold.read().dropna(subset="message_id").select(*GOLD_COLUMNS)
 
 

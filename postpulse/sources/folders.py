@@ -61,6 +61,12 @@ class Folder:
         """Leave an empty marker file inside."""
         self._fs.create((self / name)._path).close()
 
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder to `target`, which must be new."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def date_in_order(self, names: Sequence[str]) -> None:
         """Give the named files modification times that rise by a second each and end now."""
         first = int(time.time()) - len(names)

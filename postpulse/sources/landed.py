@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from postpulse.schemas import LANDED
 from postpulse.sources.folders import Folder
 
-_MEGABYTE = 1 << 20
-_ROW_GROUP_BYTES = 128 * _MEGABYTE
+_ROW_GROUP_BYTES = 128 << 20
+_BYTES_WORTH_A_TASK = 2 << 20
+_BATCH_BYTES = 1 << 40
 
 
 def landed_path(folder: str, name: str) -> str:
@@ -26,10 +27,17 @@ def read_landed(spark: SparkSession, folder: str, name: str, *, spread: bool = F
     return _spread(rows, path) if spread else rows
 
 
-def stream_landed(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
-    """An input table as a stream that picks up files as they land."""
+def stream_landed(
+    spark: SparkSession, folder: str, name: str, *, spread: bool = False, split_backlog: bool = True
+) -> DataFrame:
+    """An input table as a stream that picks up files as they land.
+
+    A large backlog comes in several batches, so that a stop loses little work. Turn that off if
+    the files may be in any order and the job must see the rows in the order of their delivery.
+    """
     path = landed_path(folder, name)
-    rows = stream_files(spark, path, LANDED[name])
+    limits = {"maxBytesPerTrigger": _BATCH_BYTES} if split_backlog else {}
+    rows = stream_files(spark, path, LANDED[name], **limits)
     return _spread(rows, path) if spread else rows
 
 
@@ -47,5 +55,5 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
     size = Folder(spark, path).file_size()
     if size is None or size > _ROW_GROUP_BYTES:
         return rows
-    tasks = min(spark.sparkContext.defaultParallelism, 2 * size // _MEGABYTE)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 else rows

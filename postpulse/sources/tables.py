@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -70,7 +71,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, binding columns by name."""
-        self._writer(rows).mode("append").parquet(self._batch_location())
+        self._writer(rows).mode("append").parquet(self._batch_location().path)
         self._refresh()
 
     def appender(self, rows: DataFrame) -> DataStreamWriter:
@@ -91,9 +92,22 @@ class Table:
         self._retire(keep=[previous, folder])
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that `rows` fall into and leave the others."""
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._batch_location())
+        """Replace the partitions that `rows` fall into and leave the others.
+
+        Unlike Spark's dynamic overwrite, this deletes nothing that an earlier run wrote: such a
+        partition is kept under `_replaced`, where readers do not look.
+        """
+        location, change = self._batch_location(), uuid.uuid4().hex
+        staged = (location / f"_staged/{change}").make()
+        self._writer(rows).mode("append").parquet(staged.path)
+        for name in (name for name in staged.names() if "=" in name):
+            partition = location / name
+            if partition.made_here:
+                partition.remove()
+            elif partition.exists():
+                partition.move_to(location / f"_replaced/{change}/{name}")
+            (staged / name).move_to(partition)
+        staged.remove()
         self._refresh()
 
     def partitions(self) -> list[str]:
@@ -103,7 +117,7 @@ class Table:
 
     def drop_partitions(self, values: Iterable[str]) -> None:
         """Delete partitions of a table that this run created."""
-        location = Folder(self.spark, self._batch_location())
+        location = self._batch_location()
         for value in values:
             (location / f"{self.partition_by[0]}={value}").remove()
         self._refresh()
@@ -119,10 +133,10 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return isolated(conform(rows, self.schema).write).partitionBy(*self.partition_by)
 
-    def _batch_location(self) -> str:
+    def _batch_location(self) -> Folder:
         if self._streamed():
             raise RuntimeError(f"{self.name} is written by a stream; readers would miss a batch change")
-        return self.location.path
+        return self.location
 
     def _streamed(self) -> bool:
         """Whether an `appender` writes the table. Readers then go by its log of files, not by the folders."""

@@ -63,8 +63,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self._options(subscribe=self.name))
-        return from_kafka_records(reader.load())
+        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._options(topic=self.name)).save()
@@ -72,8 +72,8 @@ class KafkaTopic:
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka_records(messages).writeStream.format("kafka").options(**self._options(topic=self.name))
 
-    def _options(self, **topic: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **topic, **self.options}
+    def _options(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
 def topic_at(address: str) -> Topic:

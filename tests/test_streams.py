@@ -11,6 +11,7 @@ from postpulse.models.classify import PluginModel
 from postpulse.models.enrich import Enricher
 from postpulse.plans import common_sql, dashboards, ingest, layers, layers_sql, live, network, subscriptions
 from postpulse.plans.common import DEFAULT_AUTHOR, default_translator
+from postpulse.sources import landed
 from postpulse.sources.folders import Folder
 from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.layers import Layers
@@ -84,6 +85,20 @@ def test_a_restart_with_a_replayed_batch_loses_and_repeats_nothing(spark, folder
     assert_same_rows(job(spark, data, output=output), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [layers.stream_all_layers, layers.stream_gold, dashboards.stream_volume_feed, network.stream_reply_counts],
+    ids=lambda job: job.__name__,
+)
+def test_a_large_backlog_of_files_in_the_wrong_order_gives_the_same_result(spark, folders, monkeypatch, job):
+    monkeypatch.setattr(landed, "_BATCH_BYTES", 1)
+    data, _ = folders
+    rows = land_all_but(data, STREAMED_TABLE[job])
+    for part in (rows[250:], rows[100:250], rows[:100]):
+        land(data, STREAMED_TABLE[job], part)
+    assert_same_rows(job(spark, data), run_sql(data, STATEMENTS[job]))
+
+
 def test_every_message_gives_one_bronze_and_one_silver_row_also_after_a_reset(spark, awkward_data, folders):
     _, output = folders
     layers.stream_all_layers(spark, awkward_data, output=output)

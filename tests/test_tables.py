@@ -106,6 +106,16 @@ def test_replacing_a_partition_leaves_the_others(spark, warehouse):
     assert table.partitions() == [str(second)]
 
 
+def test_replacing_a_partition_of_an_older_table_keeps_its_files_out_of_sight(spark, warehouse, monkeypatch):
+    table = warehouse.table("db.notes", NOTES, ["note"])
+    table.append(notes(spark, ("old", "x"), ("old", "y")))
+    written = [file.read_bytes() for file in files_in(table.home)]
+    monkeypatch.setattr(folders, "_made_here", set())
+    table.replace_partitions(notes(spark, ("new", "y"), ("new", "z")))
+    assert tuples(table.read()) == tuples(table.snapshot()) == [("new", "y"), ("new", "z"), ("old", "x")]
+    assert sum(file.read_bytes() in written for file in files_in(table.home)) == len(written)
+
+
 def test_a_reset_removes_the_files_and_progress_that_this_run_wrote(spark, warehouse):
     source, copy = warehouse.table("db.source", NOTES), warehouse.table("db.copy", NOTES)
     source.append(notes(spark, ("a", "1")))
