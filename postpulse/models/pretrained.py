@@ -12,10 +12,11 @@ from functools import partial
 from typing import Any
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from postpulse.models.classify import PluginModel
 from postpulse.schemas import LABELS
-from postpulse.sources.folders import open_file_system
+from postpulse.sources.folders import Folder, open_file_system
 
 # The longest input, in tokens, that models made for short posts accept.
 WINDOW_TOKENS = 128
@@ -75,7 +76,8 @@ def load_onnx(folder: str, window: int = WINDOW_TOKENS) -> WindowedClassifier:
 
 
 def pretrained_models(
-    folder: str, labels: Sequence[str] = LABELS, window: int = WINDOW_TOKENS
+    spark: SparkSession, folder: str, labels: Sequence[str] = LABELS, window: int = WINDOW_TOKENS
 ) -> dict[str, PluginModel]:
     """One classifier per label column, from the exported model in `<folder>/<column>`."""
-    return {label: PluginModel(partial(load_onnx, f"{folder}/{label}", window)) for label in labels}
+    root = Folder(spark, folder)
+    return {label: PluginModel(partial(load_onnx, (root / label).path, window)) for label in labels}

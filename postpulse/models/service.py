@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-import re
+import textwrap
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,9 @@ _ANSWER = extend(record(text_key=BinaryType()), "lang", "text", "text_en", "erro
 class Rejected(Exception):
     """The service refuses some text of a request, and would do so again."""
 
+    # Tasks go by this mark, since the class that travels with them is a copy of the one a service imports.
+    permanent = True
+
 
 @dataclass(frozen=True)
 class HttpService:
@@ -68,29 +71,30 @@ class RequestPolicy:
         """The whole text in parts that the service accepts, cut at white space where there is any."""
         if len(text) <= self.max_characters:
             return [text]
-        return re.findall(rf"(?s)\s*(.{{1,{self.max_characters}}}(?=\s|$)|.{{1,{self.max_characters}}})", text)
-
-    def translate(self, service: Service, texts: list[str], lang: str | None) -> list[str | Rejected]:
-        """An answer per text. A rejected request is halved until the offending texts stand alone."""
-        try:
-            return list(self._with_retries(service, texts, lang))
-        except Rejected as rejection:
-            if len(texts) == 1:
-                return [rejection]
+        return textwrap.wrap(
+            text, self.max_characters, expand_tabs=False, replace_whitespace=False, break_on_hyphens=False
+        )
+
+    def translate(self, service: Service, texts: list[str], lang: str | None) -> list[str | Exception]:
+        """Each text's translation or rejection. A rejected request is halved until the offenders stand alone."""
+        answer = self._request(service, texts, lang)
+        if not isinstance(answer, Exception):
+            return answer
+        if len(texts) == 1:
+            return [answer]
         middle = len(texts) // 2
         return self.translate(service, texts[:middle], lang) + self.translate(service, texts[middle:], lang)
 
-    def _with_retries(self, service: Service, texts: list[str], lang: str | None, attempt: int = 1) -> Sequence[str]:
-        try:
-            answers = service(texts, lang)
-            if len(answers) != len(texts):
-                raise ValueError(f"The service returned {len(answers)} translations for {len(texts)} texts")
-            return answers
-        except Exception as error:
-            if isinstance(error, Rejected) or attempt >= self.attempts:
-                raise
-        time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-        return self._with_retries(service, texts, lang, attempt + 1)
+    def _request(self, service: Service, texts: list[str], lang: str | None) -> list[str] | Exception:
+        for attempt in count(1):
+            try:
+                return [english for english, _ in zip(service(texts, lang), texts, strict=True)]
+            except Exception as error:
+                if getattr(error, "permanent", False):
+                    return error
+                if attempt >= self.attempts:
+                    raise
+            time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
 
 
 def needs_translation() -> Column:
@@ -155,5 +159,5 @@ def _translate_whole(
     answers = (answer for request in requests for answer in policy.translate(service, request, lang))
     for parts in split:
         own = [next(answers) for _ in parts]
-        rejection = next((answer for answer in own if isinstance(answer, Rejected)), None)
+        rejection = next((answer for answer in own if isinstance(answer, Exception)), None)
         yield (None, repr(rejection)) if rejection else (" ".join(own), None)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,17 @@ def newest_mentions(mentions: DataFrame, k: int = MENTIONS_PER_LOOKUP) -> DataFr
 
 
 def log_lookup(mentions: DataFrame, k: int = MENTIONS_PER_LOOKUP) -> Lookup:
-    """A lookup that answers from a landed mention log. A short list of accounts skips the rest of it."""
-    return lambda asked: newest_mentions(narrowed(mentions, asked), k)
+    """A lookup that answers from a landed mention log.
+
+    A short list of accounts is ranked on its own. For longer ones the whole log is ranked, once.
+    """
+    whole_log = cache(lambda: saved(newest_mentions(mentions, k)))
+
+    def lookup(asked: DataFrame) -> DataFrame:
+        theirs = narrowed(mentions, asked)
+        return whole_log() if theirs is mentions else newest_mentions(theirs, k)
+
+    return lookup
 
 
 def mentions_of(frontier: DataFrame, lookup: Lookup) -> DataFrame:

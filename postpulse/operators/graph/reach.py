@@ -1,4 +1,4 @@
-"""Distance from the watched accounts, by breadth-first search."""
+"""Distance from the watched accounts."""
 
 from __future__ import annotations
 
@@ -10,34 +10,79 @@ from postpulse.operators.joins import hot_keys, salted_join
 from postpulse.sources.scratch import Scratch, saved
 
 _LEVELS_PER_PRUNING = 4
+# A social graph is covered within a few levels. A search that gets this deep is following chains.
+_SHALLOW_LEVELS = 3 * _LEVELS_PER_PRUNING
 
 
 def reach(roots: DataFrame, mentions: DataFrame) -> DataFrame:
     """`account_id, hops, nearest_root` of everyone from whom a chain of mentions leads to a root `id`.
 
-    Each level joins only the newly reached accounts. Every few levels the edges out of reached
-    accounts are dropped, so the long thin tail of the search reads little.
+    This is a breadth-first search: each level joins only the newly reached accounts, and every few
+    levels the edges out of reached accounts are dropped. What lies very deep is left to `_descend`.
     """
     with Scratch(mentions.sparkSession) as scratch:
         links = between_others(mentions).select(F.col("author_id").alias("account_id"), "target_id")
         edges = scratch.save(links.distinct())
         hubs = hot_keys(edges, ["target_id"])
-        level = roots.select(F.col("id").alias("account_id"), F.lit(0).alias("hops"), F.col("id").alias("nearest_root"))
+        level = roots.selectExpr("id AS account_id", "0 AS hops", "id AS nearest_root")
         levels: list[DataFrame] = []
-        unpruned: list[DataFrame] = []
         while True:
             level, size = scratch.save_counted(level)
             levels.append(level)
             if size == 0:
                 return saved(scratch.union(levels))
-            unpruned.append(level)
-            reached = scratch.union(unpruned).select("account_id")
-            if len(unpruned) == _LEVELS_PER_PRUNING:
-                edges, unpruned = scratch.save(salted_join(edges, reached, ["account_id"], "left_anti")), []
-            frontier = level.select(F.col("account_id").alias("target_id"), "nearest_root")
+            lately_reached = scratch.union(levels[-_LEVELS_PER_PRUNING:]).select("account_id")
+            if len(levels) % _LEVELS_PER_PRUNING == 0:
+                edges = scratch.save(salted_join(edges, lately_reached, ["account_id"], "left_anti"))
+            if len(levels) == _SHALLOW_LEVELS:
+                return saved(scratch.union(levels[:-1]).union(_descend(level, edges, scratch)))
+            frontier = level.selectExpr("account_id AS target_id", "nearest_root")
             level = (
                 salted_join(edges, frontier, ["target_id"], hot=hubs)
                 .groupBy("account_id")
                 .agg(F.lit(len(levels)).alias("hops"), F.min("nearest_root").alias("nearest_root"))
-                .join(reached, "account_id", "left_anti")
+                .join(lately_reached, "account_id", "left_anti")
             )
+
+
+def _descend(level: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """`level` and all accounts behind it, given the `edges` out of the accounts not yet reached.
+
+    Distances are improved until none changes, over the edges and over shortcuts whose length
+    doubles for as long as that helps, so a chain of n accounts takes about log2(n) passes. A
+    shortcut is a real path, so it can only speed up the answer, not alter it.
+    """
+    steps = edges.withColumn("length", F.lit(1))
+    in_chains = edges.groupBy("account_id").count().where("count <= 2").drop("count")
+    shortest = salted_join(steps, in_chains, ["account_id"]).selectExpr("*", "target_id AS via", "account_id AS last")
+    shortcuts, stride = shortest, 1
+    known = level.selectExpr("account_id", "struct(hops, nearest_root) AS best")
+    while True:
+        paths = steps.union(shortcuts.select(steps.columns))
+        offers = salted_join(paths, known.selectExpr("account_id AS target_id", "best"), ["target_id"]).selectExpr(
+            "account_id", "length", "struct(best.hops + length AS hops, best.nearest_root) AS offer"
+        )
+        merged = known.select("account_id", "best").unionByName(offers, allowMissingColumns=True).groupBy("account_id")
+        best = F.least(F.min("best"), F.min("offer"))
+        preference = F.when(F.col("offer").isNotNull(), F.struct("offer", -F.col("length")))
+        improving_length = F.when(~best.eqNullSafe(F.min("best")), F.min_by("length", preference))
+        updated = merged.agg(best.alias("best"), improving_length.alias("length"))
+        known, longest_of_use = scratch.save_measured(updated, F.max("length"))
+        if longest_of_use is None:
+            return known.select("account_id", "best.*")
+        if longest_of_use == stride:
+            shortcuts, stride = scratch.save(_doubled(shortcuts)), 2 * stride
+        else:
+            shortcuts, stride = shortest, 1
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut extended by one that does not turn back. It starts `via` one account and ends from `last`."""
+    onward = shortcuts.selectExpr("account_id AS target_id", "struct(via, last, target_id, length) AS onward")
+    return (
+        salted_join(shortcuts, onward, ["target_id"])
+        .where("onward.via != last")
+        .groupBy("account_id", "via", "length")
+        .agg(F.min("onward").alias("onward"))
+        .selectExpr("account_id", "via", "onward.last", "onward.target_id", "length + onward.length AS length")
+    )

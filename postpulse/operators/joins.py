@@ -87,7 +87,7 @@ def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop from a large table the rows whose key is not in `wanted`, if that takes no shuffle.
 
-    This only saves work ahead of a join on the same key, which must still follow.
+    Otherwise `rows` itself is returned. So this only saves work ahead of a join on the same key.
     """
     small = broadcast_if_small(wanted) if input_bytes(rows) >= LARGE_INPUT_BYTES else None
     return rows if small is None else rows.join(small, wanted.columns, "left_semi").select(rows.columns)

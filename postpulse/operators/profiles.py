@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.joins import hot_keys, narrowed, salted_join
 from postpulse.operators.rows import greatest_per_key
+from postpulse.sources.scratch import saved
 
 
 def current_profiles(profiles: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def accounts_named(names: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def resolve_names(names: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct name as `asked` with every account that holds it, or with nulls if none does."""
-    found = accounts_named(names, accounts)
+    found = saved(accounts_named(names, accounts))
     asked = with_handle(names).select("handle").distinct()
     unknown = asked.join(found.select("handle").distinct(), "handle", "left_anti")
     both = found.unionByName(unknown, allowMissingColumns=True)

@@ -84,7 +84,9 @@ def project_mention_edge(spark: SparkSession, data: str) -> DataFrame:
 
 def lookup_users_by_name(spark: SparkSession, data: str) -> DataFrame:
     """The watchlist's names resolved to accounts; an unknown name comes with nulls."""
-    return profiles.resolve_names(read_landed(spark, data, "watchlist"), accounts(spark, data))
+    names = read_landed(spark, data, "watchlist")
+    holders = profiles.possible_holders(read_landed(spark, data, "user_profiles"), profiles.with_handle(names))
+    return profiles.resolve_names(names, holders)
 
 
 def lookup_users_by_id(spark: SparkSession, data: str) -> DataFrame:

@@ -122,7 +122,7 @@ def plugin_model_labels(spark: SparkSession, data: str, *, models: Mapping[str,
 
 def pretrained_model_labels(spark: SparkSession, data: str, *, models: str) -> DataFrame:
     """Label every post's English text with the three ONNX models in `<models>/<label column>`."""
-    classifiers = pretrained_models(Folder(spark, models).path)
+    classifiers = pretrained_models(spark, models)
     return add_labels(_translated(spark, data), classifiers).select("message_id", "id", "text_en", *classifiers)
 
 

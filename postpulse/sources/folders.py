@@ -7,7 +7,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -115,7 +115,9 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 
 def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
     """For code inside tasks, which has no session: the file system of a path or URI, and the path in it."""
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a:", "s3:", 1), safe=":/@"))
+    if not urlsplit(path).scheme:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:", 1), safe=":/@"))
 
 
 def isolated(writer: DataFrameWriter) -> DataFrameWriter:

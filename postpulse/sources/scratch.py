@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from postpulse.sources.folders import fresh_folder
 
+# These tables are mostly keys and live briefly. Dictionaries would slow the write, and make a file
+# look smaller than its rows are when its size decides on a broadcast.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 class Scratch:
     """The intermediate tables of one job. Used in a `with` block, it removes them at the end."""
@@ -30,7 +34,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return the stored copy."""
         path = f"{self._folder.path}/{len(self._tables)}"
-        rows.write.parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
         self._tables.append(rows.sparkSession.read.schema(rows.schema).parquet(path))
         return self._tables[-1]
 

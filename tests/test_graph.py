@@ -15,6 +15,7 @@ from postpulse.operators.graph.influence import influence
 from postpulse.operators.graph.reach import reach
 from postpulse.operators.graph.threads import quick_replies, thread_roots
 from postpulse.plans import common_sql, network
+from postpulse.sources.scratch import Scratch
 from tests.helpers import at, frame, landed_rows, run_sql, tuples
 
 
@@ -98,6 +99,27 @@ def test_reach_follows_deep_chains_with_back_edges_and_ties(spark):
     assert tuples(reach(ids(spark, *roots), mention_log(spark, pairs))) == expected_reach(mention_rows(pairs), roots)
 
 
+def test_reach_crosses_long_chains_in_few_passes(spark, monkeypatch):
+    one_way, two_way = chain("c", 300), chain("t", 300)
+    pairs = [*one_way, *two_way, *((b, a) for a, b in two_way), ("c299", "10"), ("t299", "9")]
+    pairs += [("tie", "c0"), ("tie", "t0"), ("fork", "c5"), ("fork", "t3"), ("fork", "c9"), ("beyond", "fork")]
+    pairs += [*chain("ring", 5), ("ring4", "ring0"), ("c100", "ring0"), ("c20", "c60")]
+    saves, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda scratch, rows: saves.append(rows) or save(scratch, rows))
+    found = tuples(reach(ids(spark, "9", "10"), mention_log(spark, pairs)))
+    assert found == expected_reach(mention_rows(pairs), ["9", "10"])
+    assert len(saves) < 70
+
+
+def test_reach_is_exact_in_a_deep_tangle(spark, nothing_is_small):
+    chance = random.Random(2)
+    pairs = [(str(n), str(n + chance.randint(-3, 2))) for n in range(90) for _ in range(chance.choice([0, 0, 1, 2]))]
+    pairs += [(str(n), str(n - 2)) for n in range(2, 90)]
+    found = tuples(reach(ids(spark, "0", "1"), mention_log(spark, pairs)))
+    assert found == expected_reach(mention_rows(pairs), ["0", "1"])
+    assert max(hops for _, hops, _ in found) > 30
+
+
 def test_influence_is_within_one_percent_of_the_exact_solution(spark, data):
     scores = dict(tuples(network.graph_influence_rank(spark, data)))
     assert scores == pytest.approx(exact_influence(landed_rows(data, "mention_log")), rel=0.01)
