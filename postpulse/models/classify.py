@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -89,6 +90,9 @@ class WordModel:
     def load(self) -> BatchFunction:
         return self.labels
 
+    def load_scorer(self) -> BatchFunction:
+        return self.ranked_scores
+
     def labels(self, batch: TextBatch) -> pa.Array:
         # The default stands first with a score of 0, so it wins exactly when nothing else scores.
         choices = pa.concat_arrays([pa.array([self.default], pa.string()), self._labels])
@@ -120,20 +124,6 @@ class JoinedWordModel:
     weights: DataFrame
     default: str | None
 
-    def add_scores(self, posts: DataFrame, text: str, column: str) -> DataFrame:
-        texts = posts.select(text).dropna().distinct().withColumn("text_key", digest(text))
-        terms = texts.select("text_key", F.explode(F.array_append(words(text), PRIOR_TERM)).alias("term"))
-        matches = salted_join(terms, self.weights, ["term"])
-        scores = matches.groupBy("text_key", "label").agg(F.sum("weight").alias("score"))
-        best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), F.struct("label", "score").alias("entry"))))
-        ranked = scores.where(F.col("score") > 0).groupBy("text_key").agg(best_first["entry"].alias("_ranked"))
-        scored = salted_join(posts.withColumn("text_key", digest(text)), ranked, ["text_key"], "left")
-        or_empty = F.when(F.col(text).isNotNull(), F.coalesce("_ranked", F.array()))
-        return scored.withColumn(column, or_empty).drop("text_key", "_ranked")
-
-    def add_label(self, posts: DataFrame, text: str, column: str) -> DataFrame:
-        return self.add_scores(posts, text, column).withColumn(column, best_label(F.col(column), self.default))
-
 
 Classifiers = Mapping[str, TaskModel | JoinedWordModel]
 WordModels = dict[str, WordModel | JoinedWordModel]
@@ -168,29 +158,22 @@ def _default_label(name: str) -> str:
 
 def row_wise(classifiers: Classifiers) -> bool:
     """Whether the classifiers can be applied to a streaming DataFrame directly."""
-    return not any(isinstance(model, JoinedWordModel) for model in classifiers.values())
+    return not _joined_among(classifiers)
 
 
 def add_labels(posts: DataFrame, classifiers: Classifiers, text: str = "text_en") -> DataFrame:
     """Add one column per classifier, named by its key, with its label for each row's `text`."""
-    loaders = {}
-    for column, model in classifiers.items():
-        if isinstance(model, JoinedWordModel):
-            posts = model.add_label(posts, text, column)
-        else:
-            loaders[column] = model.load
-    return _run_in_tasks(posts, text, loaders, STRING)
+    joined = _joined_among(classifiers)
+    leaders = {column: best_label(F.col(column), model.default) for column, model in joined.items()}
+    loaders = {column: model.load for column, model in classifiers.items() if column not in joined}
+    return _run_in_tasks(_score_by_join(posts, text, joined).withColumns(leaders), text, loaders, STRING)
 
 
 def add_scores(posts: DataFrame, models: WordModels, text: str = "text_en") -> DataFrame:
     """Add one column per word model: an array of `label, score` for the labels that score, best first."""
-    loaders = {}
-    for column, model in models.items():
-        if isinstance(model, JoinedWordModel):
-            posts = model.add_scores(posts, text, column)
-        else:
-            loaders[column] = lambda model=model: model.ranked_scores
-    return _run_in_tasks(posts, text, loaders, _SCORES)
+    joined = _joined_among(models)
+    loaders = {column: model.load_scorer for column, model in models.items() if column not in joined}
+    return _run_in_tasks(_score_by_join(posts, text, joined), text, loaders, _SCORES)
 
 
 def best_label(scores: Column, default: str | None) -> Column:
@@ -203,6 +186,31 @@ def score_of(scores: Column, label: str) -> Column:
     return F.when(scores.isNotNull(), F.coalesce(F.map_from_entries(scores)[label], F.lit(0)))
 
 
+def _joined_among(classifiers: Classifiers) -> dict[str, JoinedWordModel]:
+    return {column: model for column, model in classifiers.items() if isinstance(model, JoinedWordModel)}
+
+
+def _score_by_join(posts: DataFrame, text: str, models: Mapping[str, JoinedWordModel]) -> DataFrame:
+    """Add the ranked scores of all `models`, from one join of the distinct texts' words."""
+    if not models:
+        return posts
+    weights = reduce(DataFrame.union, (m.weights.withColumn("output", F.lit(column)) for column, m in models.items()))
+    texts = posts.select(text).dropna().distinct().withColumn("text_key", digest(text))
+    terms = texts.select("text_key", F.explode(F.array_append(words(text), PRIOR_TERM)).alias("term"))
+    matches = salted_join(terms, weights, ["term"])
+    scores = matches.groupBy("text_key", "output", "label").agg(F.sum("weight").alias("score")).where("score > 0")
+
+    def best_first(column: str) -> Column:
+        sortable = F.struct(-F.col("score"), F.struct("label", "score").alias("entry"))
+        return F.sort_array(F.collect_list(F.when(F.col("output") == column, sortable)))["entry"].alias(column)
+
+    ranked = scores.groupBy("text_key").agg(F.struct(*map(best_first, models)).alias("_ranked"))
+    scored = salted_join(posts.withColumn("text_key", digest(text)), ranked, ["text_key"], "left")
+    has_text = F.col(text).isNotNull()
+    outputs = {column: F.when(has_text, F.coalesce(F.col("_ranked")[column], F.array())) for column in models}
+    return scored.withColumns(outputs).drop("text_key", "_ranked")
+
+
 def _run_in_tasks(
     posts: DataFrame, text: str, loaders: Mapping[str, Callable[[], BatchFunction]], kind: DataType
 ) -> DataFrame:

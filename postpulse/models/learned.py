@@ -27,6 +27,8 @@ LANGUAGE = "lang"
 _SMOOTHING = 10.0
 # A text with more distinct words than this gives each a smaller vote, so a long one cannot dominate.
 _FULL_VOTE_WORDS = 30
+# A word with a smaller share of all words is no feature, so a model does not grow with the corpus.
+_LEAST_WORD_SHARE = 1e-5
 # Log-odds are stored as whole thousandths, so that sums do not depend on the order of adding.
 _WEIGHT_SCALE = 1_000
 
@@ -46,6 +48,7 @@ def train(examples: DataFrame, labels: Sequence[str], store: Table, text: str =
     with Scratch(examples.sparkSession) as scratch:
         counts = scratch.save(_votes(examples, labels, text))
         is_prior, votes = F.col("term") == PRIOR_TERM, F.col("votes")
+        # Adding 1 to every prior changes no choice, and gives each text a positive score and so a label.
         priors = counts.where(is_prior).withColumn("log_odds", 1 + F.log(votes))
         weights = _word_log_odds(counts.where(~is_prior)).select(*priors.columns).union(priors)
         store.replace(weights.withColumn("weight", F.rint(F.col("log_odds") * _WEIGHT_SCALE)))
@@ -76,13 +79,16 @@ def _word_log_odds(counts: DataFrame) -> DataFrame:
     shares = (
         counts.groupBy("model_name", "label")
         .agg(F.sum(votes).alias("votes"))
-        .withColumns({"share": votes / F.sum(votes).over(per_model), "freedom": F.count("*").over(per_model) - 1})
+        .withColumns({"all_votes": F.sum(votes).over(per_model), "freedom": F.count("*").over(per_model) - 1})
+        .withColumn("share", votes / F.col("all_votes"))
         .drop("votes")
     )
+    word_votes = F.col("word_votes")
     return (
         lookup_join(counts, shares, ["model_name", "label"])
-        .withColumn("expected", F.sum(votes).over(per_word) * share)
-        .withColumn("g", 2 * F.sum(votes * F.log(votes / F.col("expected"))).over(per_word))
+        .withColumn("word_votes", F.sum(votes).over(per_word))
+        .withColumn("g", 2 * F.sum(votes * F.log(votes / (word_votes * share))).over(per_word))
+        .where(word_votes >= _LEAST_WORD_SHARE * F.col("all_votes"))
         .where(F.col("g") > freedom + 2 * F.sqrt(2 * freedom))
         .withColumn("log_odds", F.log1p(votes / (_SMOOTHING * share)))
     )

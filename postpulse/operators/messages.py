@@ -7,6 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postpulse.functions import json_text
 from postpulse.functions.text import repair_encoding, utf8_text
@@ -42,7 +43,7 @@ def with_ingest_date(messages: DataFrame) -> DataFrame:
 
 def with_data(messages: DataFrame, *fields: str, raw_controls: bool = False) -> DataFrame:
     """Add `data`, a struct of the named envelope fields as text; null where the body is no post."""
-    wanted = record(data=record(**{name: POST_DATA[name].dataType for name in fields}))
+    wanted = record(data=StructType([POST_DATA[name] for name in fields]))
     envelope = json_text.parse_strict(body_text(), wanted, raw_controls=raw_controls)
     return with_computed(messages, "data", envelope["data"])
 
