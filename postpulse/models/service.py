@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType
 
 from postpulse.functions.text import digest
 from postpulse.models.translate import ENGLISH, UNKNOWN_LANGUAGE, with_translations
-from postpulse.operators.joins import narrowed, shuffle_partitions
+from postpulse.operators.joins import narrowed, partitions_for
 from postpulse.schemas import extend, record
 from postpulse.sources.scratch import Scratch
 from postpulse.sources.tables import Warehouse
@@ -145,7 +145,7 @@ class ServiceTranslator:
                     english, errors = zip(*_translate_whole(service, policy, rows["text"].tolist(), source))
                     yield rows.assign(text_en=english, error=errors)
 
-        tasks = policy.concurrency or shuffle_partitions(texts)
+        tasks = policy.concurrency or partitions_for(texts)
         return texts.repartition(tasks, "text_key").sortWithinPartitions("lang").mapInPandas(ask, _ANSWER)
 
 

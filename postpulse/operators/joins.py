@@ -45,7 +45,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     size = input_bytes(rows)
     if size < LARGE_INPUT_BYTES:
         return []
-    most = 2 * shuffle_partitions(rows)
+    most = 2 * _shuffle_partitions(rows)
     fraction = 1.0 if size >= _UNKNOWN_BYTES else _GLANCE_BYTES / max(size, _GLANCE_BYTES)
     glance = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = dict(glance.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
@@ -72,7 +72,7 @@ def salted_join(
         if not hot:
             return many.join(few, keys, how)
         is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
-        salts = F.when(is_hot, shuffle_partitions(many)).otherwise(1)
+        salts = F.when(is_hot, _shuffle_partitions(many)).otherwise(1)
     dealt = many.withColumn("_salt", F.spark_partition_id() % salts)
     copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -93,6 +93,11 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows if small is None else rows.join(small, wanted.columns, "left_semi").select(rows.columns)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many parts the session shuffles."""
+def partitions_for(rows: DataFrame) -> int:
+    """For a shuffle that adaptive execution cannot shrink: the session's partitions, or fewer for a small input."""
+    most, cores = _shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return min(most, max(cores, input_bytes(rows) // LARGE_INPUT_BYTES))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

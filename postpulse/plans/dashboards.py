@@ -20,7 +20,7 @@ from postpulse.sources.landed import landed_path, read_landed, stream_landed
 from postpulse.sources.senders import FolderSender, HttpSender, Sender, payload_objects, payload_rows
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming import feeds
-from postpulse.streaming.control import catch_up
+from postpulse.streaming.control import SMALL_STATE, catch_up
 from postpulse.streaming.layers import enriched_writer
 from postpulse.streaming.sinks import upserter
 
@@ -163,9 +163,9 @@ def stream_author_feed(
 ) -> DataFrame:
     """Stream gold and keep pushing one author's sentiment, emotion and topic counts; return the last push."""
     warehouse, gold = Warehouse.at(spark, output), stream_landed(spark, data, "labeled_posts")
-    recorder = _recording(warehouse, sender, *feeds.AUTHOR_FEEDS)
-    catch_up(feeds.author_feed_writer(gold, author_id, recorder, warehouse.progress(feeds.author_feed_name(author_id))))
-    payloads = recorder.payloads(spark, *feeds.AUTHOR_FEEDS, push_id=feeds.author_feed_name(author_id))
+    recorder, name = _recording(warehouse, sender, *feeds.AUTHOR_FEEDS), feeds.author_feed_name(author_id)
+    catch_up(feeds.author_feed_writer(gold, author_id, recorder, warehouse.progress(name)), state=SMALL_STATE)
+    payloads = recorder.payloads(spark, *feeds.AUTHOR_FEEDS, push_id=name)
     return payload_objects(greatest_per_key(payloads, ["feed"], "payload_id")).select("feed", "json_row")
 
 
@@ -175,7 +175,7 @@ def stream_volume_feed(
     """Stream the posts and keep pushing the count of each minute that changed; return the last count of each."""
     warehouse, arriving = Warehouse.at(spark, output), stream_landed(spark, data, "bronze_posts")
     recorder = _recording(warehouse, sender, feeds.VOLUME_FEED)
-    catch_up(feeds.volume_feed_writer(arriving, recorder, warehouse.progress("volume_feed")))
+    catch_up(feeds.volume_feed_writer(arriving, recorder, warehouse.progress("volume_feed")), state=SMALL_STATE)
     pushed = payload_rows(recorder.payloads(spark, feeds.VOLUME_FEED), _VOLUME)
     return greatest_per_key(pushed, ["created_at"], "payload_id").drop("payload_id")
 
@@ -184,7 +184,7 @@ def stream_sliding_volume(spark: SparkSession, data: str, *, output: str | None
     """Keep a table of the posts in every 30-second window, one starting each 20 seconds, and return it."""
     counts = metrics.sliding_volume(stream_landed(spark, data, "bronze_posts"))
     table = Warehouse.at(spark, output).keyed_table("gold.sliding_volume", counts.schema, ["window_start"])
-    catch_up(upserter(counts, table))
+    catch_up(upserter(counts, table), state=SMALL_STATE)
     return table.read()
 
 
@@ -202,5 +202,5 @@ def stream_live_sentiment(spark: SparkSession, data: str, *, output: str | None
         labelled = staged.stream()
     counts = metrics.sentiment_per_minute(labelled, "tag")
     table = warehouse.keyed_table("gold.live_sentiment", counts.schema, ["tag", "minute_start"])
-    catch_up(upserter(counts, table))
+    catch_up(upserter(counts, table), state=SMALL_STATE)
     return table.read()

@@ -12,6 +12,7 @@ from postpulse.models.classify import Classifiers, lexicon_models
 from postpulse.models.enrich import Enricher
 from postpulse.models.translate import Translator
 from postpulse.operators import audits
+from postpulse.operators.joins import partitions_for
 from postpulse.operators.merge import AUTHOR_AND_TIME, insert_unseen
 from postpulse.operators.posts import latest_versions, with_layer_columns
 from postpulse.plans.common import (
@@ -27,7 +28,7 @@ from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.layers import Layers, bronze_table, dim_users_table, gold_table, silver_table
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming import filters
-from postpulse.streaming.control import catch_up, every
+from postpulse.streaming.control import catch_up, every, state_in
 from postpulse.streaming.layers import bronze_writer, gold_writer, silver_writer, start_layers
 from postpulse.streaming.replay import replay
 
@@ -191,5 +192,5 @@ def stream_dedup_bounded(spark: SparkSession, data: str, *, output: str | None =
     arriving = replay(posts, "received_at", warehouse.root / "replay", batches)
     unique = filters.without_redeliveries(arriving).select("id", "created_ts", "message_id", "author_id", "text")
     table = warehouse.table("silver.unique_posts", unique.schema)
-    catch_up(table.appender(unique))
+    catch_up(table.appender(unique), state=state_in(partitions_for(posts)))
     return table.read()

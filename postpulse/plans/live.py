@@ -13,7 +13,7 @@ from postpulse.sources.senders import FolderSender, HttpSender, Sender
 from postpulse.sources.tables import Warehouse
 from postpulse.sources.topics import FolderTopic, Topic, topic_at
 from postpulse.streaming import feeds, ingest
-from postpulse.streaming.control import Streams, every
+from postpulse.streaming.control import SMALL_STATE, Streams, every
 from postpulse.streaming.layers import start_layers
 
 
@@ -48,7 +48,7 @@ def author_feed(
     gold = gold_table(warehouse)
     sender, progress = _sender(warehouse, feeds.AUTHOR_FEEDS, urls), gold.progress(feeds.author_feed_name(author_id))
     writer = feeds.author_feed_writer(gold.stream(), author_id, sender, progress)
-    return Streams(writer, trigger=feeds.AUTHOR_FEED_TRIGGER)
+    return Streams(writer, trigger=feeds.AUTHOR_FEED_TRIGGER, state=SMALL_STATE)
 
 
 def volume_feed(warehouse: Warehouse, data: str, *, urls: tuple[str, ...] = ()) -> Streams:
@@ -56,7 +56,7 @@ def volume_feed(warehouse: Warehouse, data: str, *, urls: tuple[str, ...] = ())
     silver = silver_table(warehouse)
     sender = _sender(warehouse, (feeds.VOLUME_FEED,), urls)
     writer = feeds.volume_feed_writer(silver.stream(), sender, silver.progress("volume_feed"))
-    return Streams(writer, trigger=feeds.VOLUME_FEED_TRIGGER)
+    return Streams(writer, trigger=feeds.VOLUME_FEED_TRIGGER, state=SMALL_STATE)
 
 
 def _topic(warehouse: Warehouse, address: str | None) -> Topic:

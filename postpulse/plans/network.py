@@ -11,7 +11,7 @@ from postpulse.operators.posts import first_deliveries
 from postpulse.plans.common import accounts, watched_accounts
 from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.tables import Warehouse
-from postpulse.streaming.control import catch_up, state_on_disk
+from postpulse.streaming.control import LARGE_STATE, catch_up
 from postpulse.streaming.conversations import MentionGraph, ReplyCounts
 
 
@@ -73,6 +73,5 @@ def stream_mention_edges(spark: SparkSession, data: str, *, output: str | None =
     graph = MentionGraph(Warehouse.at(spark, output))
     posts, profiles = stream_landed(spark, data, "bronze_posts"), read_landed(spark, data, "user_profiles")
     catch_up(graph.mention_writer(posts, profiles))
-    with state_on_disk(spark):
-        catch_up(graph.edge_writer())
+    catch_up(graph.edge_writer(), state=LARGE_STATE)
     return graph.edges.read()

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 Trigger = Mapping[str, object]
+Settings = Mapping[str, str]
 
 # Work through what has arrived, then end. Running again continues from there.
 CATCH_UP: Trigger = {"availableNow": True}
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# How a stream keeps its state is fixed when it first starts. Every batch commits every state
+# partition, so counts per label or minute should not inherit thousands of them from the session.
+SMALL_STATE: Settings = {_STATE_PARTITIONS: "8"}
+# State that grows with the data belongs on disk.
+LARGE_STATE: Settings = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
+_changing_settings = threading.Lock()
 
 
 def every(seconds: float) -> Trigger:
@@ -21,25 +33,19 @@ def every(seconds: float) -> Trigger:
     return {"processingTime": f"{int(seconds * 1000)} milliseconds"}
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams first started in this block keep their state in RocksDB, so it may outgrow the heap."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, before)
+def state_in(partitions: int) -> Settings:
+    """Keep a stream's state in this many partitions."""
+    return {_STATE_PARTITIONS: str(partitions)}
 
 
 class Streams:
     """Running streams, listed upstream first. Leaving a `with` block stops them."""
 
-    def __init__(self, *writers: DataStreamWriter, trigger: Trigger):
+    def __init__(self, *writers: DataStreamWriter, trigger: Trigger, state: Settings | None = None):
         self.queries: list[StreamingQuery] = []
         try:
             for writer in writers:
-                self.queries.append(writer.trigger(**trigger).start())
+                self.queries.append(_start(writer.trigger(**trigger), state or {}))
         except BaseException:
             self.stop()
             raise
@@ -65,7 +71,21 @@ class Streams:
             query.stop()
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
+def catch_up(*writers: DataStreamWriter, state: Settings | None = None) -> None:
     """Run independent streams side by side over what has arrived, and end."""
-    with Streams(*writers, trigger=CATCH_UP) as streams:
+    with Streams(*writers, trigger=CATCH_UP, state=state) as streams:
         streams.wait()
+
+
+def _start(writer: DataStreamWriter, settings: Settings) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so they are changed for that moment only."""
+    conf = writer._spark.conf
+    with _changing_settings:
+        before = {name: conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                conf.set(name, value)
+            return writer.start()
+        finally:
+            for name, value in before.items():
+                conf.set(name, value)

@@ -50,7 +50,7 @@ class MentionGraph:
     def edge_writer(self) -> DataStreamWriter:
         """Count the stored mentions per author and target, and upsert the weights that changed.
 
-        The state has one entry per edge, so start this writer within `state_on_disk`.
+        The state has one entry per edge, so start this writer with `LARGE_STATE`.
         """
         weights = self.mentions.stream().groupBy("author_id", "target_id").agg(F.count("*").alias("weight"))
         return upserter(weights, self.edges)

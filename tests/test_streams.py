@@ -166,6 +166,15 @@ def test_the_author_feed_pushes_zeros_and_empty_arrays_for_an_unknown_author(spa
     assert pushed == {"sentiment": [zeros], "emotion": [], "topic": []}
 
 
+def test_a_feed_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, awkward_data, folders):
+    _, output = folders
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "500")
+    dashboards.stream_author_feed(wide, awkward_data, output=output)
+    assert len(list(Path(output).glob("_progress/*/state/0/[0-9]*"))) == 8
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_the_volume_feed_pushes_changed_minutes_only(spark, folders):
     data, output = folders
     for times in (["2024-01-01T00:01:05Z", "2024-01-01T09:00:00Z"], ["n/a"], ["2024-01-01T02:01:59+02:00"]):
