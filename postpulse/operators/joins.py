@@ -14,6 +14,7 @@ BROADCAST_BYTES = 64 << 20
 # An input below this size fits one task, however its keys fall, and is not worth an extra pass.
 LARGE_INPUT_BYTES = 16 << 20
 _GLANCE_BYTES = 32 << 20
+_PARTITION_BYTES = 16 << 20
 # What Spark reports as the size of a source that it cannot measure.
 _UNKNOWN_BYTES = (1 << 63) - 1
 _STREAM_SALTS = 32
@@ -96,7 +97,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def partitions_for(rows: DataFrame) -> int:
     """For a shuffle that adaptive execution cannot shrink: the session's partitions, or fewer for a small input."""
     most, cores = _shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
-    return min(most, max(cores, input_bytes(rows) // LARGE_INPUT_BYTES))
+    return min(most, max(cores, input_bytes(rows) // _PARTITION_BYTES))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
