@@ -11,21 +11,26 @@ from postpulse.sources.scratch import Scratch
 
 
 def components(mentions: DataFrame) -> DataFrame:
-    """`account_id, component_id, component_size`; a component is named after its lowest account id.
+    """`account_id, component_id, component_size`; a component is named after its lowest account id."""
+    with Scratch(mentions.sparkSession) as scratch:
+        nodes, edges = numbered_nodes(mentions.select("author_id", "target_id"), scratch)
+        return named_groups(nodes, contractions(edges, scratch), "component", scratch)
+
+
+def contractions(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Groupings that, applied in turn, take each component to one node. `edges` has two columns of numbers.
 
     In each step every node merges into the lowest-hashed node near it. The nodes shrink by a
     constant factor whatever the graph's shape, so even a long chain takes a logarithmic number of
     steps, each on a smaller graph than the one before.
     """
-    with Scratch(mentions.sparkSession) as scratch:
-        nodes, edges = numbered_nodes(mentions.select("author_id", "target_id"), scratch)
-        links, size = scratch.save_counted(_links(edges, "author_id", "target_id"))
-        merges: list[DataFrame] = []
-        while size:
-            step = scratch.save(_lowest_in_sight(links, seed=len(merges)))
-            merges.append(renamed(step, step, "group"))
-            links, size = scratch.save_counted(_links(renamed(links, merges[-1], "low", "high"), "low", "high"))
-        return named_groups(nodes, merges, "component", scratch)
+    links, size = scratch.save_counted(_links(edges, *edges.columns))
+    merges: list[DataFrame] = []
+    while size:
+        step = scratch.save(_lowest_in_sight(links, seed=len(merges)))
+        merges.append(renamed(step, step, "group"))
+        links, size = scratch.save_counted(_links(renamed(links, merges[-1], "low", "high"), "low", "high"))
+    return merges
 
 
 def _links(edges: DataFrame, first: str, second: str) -> DataFrame:

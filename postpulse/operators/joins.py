@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from postpulse.operators.rows import spare_name
 
 # Nothing is broadcast or handed to Python workers beyond these bounds.
 BROADCAST_ROWS = 500_000
@@ -20,10 +23,30 @@ _UNKNOWN_BYTES = (1 << 63) - 1
 _STREAM_SALTS = 32
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes a row of `rows` takes in memory."""
+    total = F.lit(8 * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            total += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            total += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return total
+
+
+def within_bounds(rows: DataFrame) -> Column:
+    """An aggregate over `rows`: whether they may be broadcast."""
+    return (F.count(F.lit(1)) <= BROADCAST_ROWS) & (F.zeroifnull(F.sum(row_bytes(rows))) <= BROADCAST_BYTES)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` may be broadcast. They are measured where they lie; each task sends two numbers."""
+    return rows.agg(within_bounds(rows)).collect()[0][0]
+
+
 def fetch_if_small(rows: DataFrame) -> pa.Table | None:
     """All of `rows` if they are within the broadcast bounds, else None."""
-    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    return head if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES else None
+    return rows.toArrow() if is_small(rows) else None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
@@ -46,7 +69,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     size = input_bytes(rows)
     if size < LARGE_INPUT_BYTES:
         return []
-    most = 2 * _shuffle_partitions(rows)
+    most = 2 * shuffle_partitions(rows)
     fraction = 1.0 if size >= _UNKNOWN_BYTES else _GLANCE_BYTES / max(size, _GLANCE_BYTES)
     glance = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = dict(glance.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
@@ -73,10 +96,11 @@ def salted_join(
         if not hot:
             return many.join(few, keys, how)
         is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
-        salts = F.when(is_hot, _shuffle_partitions(many)).otherwise(1)
-    dealt = many.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+        salts = F.when(is_hot, shuffle_partitions(many)).otherwise(1)
+    salt = spare_name(many, "salt")
+    dealt = many.withColumn(salt, F.spark_partition_id() % salts)
+    copied = few.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -96,9 +120,10 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def partitions_for(rows: DataFrame) -> int:
     """For a shuffle that adaptive execution cannot shrink: the session's partitions, or fewer for a small input."""
-    most, cores = _shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
+    most, cores = shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
     return min(most, max(cores, input_bytes(rows) // _PARTITION_BYTES))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,6 +14,15 @@ from postpulse.sources.folders import shared_folder
 _PLACE_BITS = 33
 
 
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that no column of `rows` has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a costly value: later filters read the column instead of computing it again."""
     return rows.withColumn(name, F.explode(F.array(value)))
@@ -48,9 +57,9 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     its place in its partition plus the sizes of the partitions before.
     """
     shared_folder(rows.sparkSession)
-    ordered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
-    partition = F.shiftright("_id", _PLACE_BITS).cast("int")
+    ordered = rows.orderBy(*order).select(F.monotonically_increasing_id().alias(name), "*").checkpoint()
+    partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[partition]
-    return ordered.select((start + F.col("_id") % (1 << _PLACE_BITS)).alias(name), *rows.columns)
+    return ordered.withColumn(name, start + F.col(name) % (1 << _PLACE_BITS))

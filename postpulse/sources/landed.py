@@ -24,7 +24,7 @@ def read_landed(spark: SparkSession, folder: str, name: str, *, spread: bool = F
     """An input table with its declared schema. Ask for `spread` ahead of costly per-row work."""
     path = landed_path(folder, name)
     rows = spark.read.schema(LANDED[name]).parquet(path)
-    return _spread(rows, path) if spread else rows
+    return spread_out(rows, path) if spread else rows
 
 
 def stream_landed(
@@ -38,7 +38,7 @@ def stream_landed(
     path = landed_path(folder, name)
     limits = {"maxBytesPerTrigger": _BATCH_BYTES} if split_backlog else {}
     rows = stream_files(spark, path, LANDED[name], **limits)
-    return _spread(rows, path) if spread else rows
+    return spread_out(rows, path) if spread else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, **options:
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
     """Share out a lone file too small to have several row groups. Large tables are never shuffled."""
     spark = rows.sparkSession
     size = Folder(spark, path).file_size()

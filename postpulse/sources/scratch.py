@@ -48,6 +48,10 @@ class Scratch:
         """Like `save`, and count the rows in the same pass."""
         return self.save_measured(rows, F.count(F.lit(1)))
 
+    def release(self, table: DataFrame) -> None:
+        """Remove a stored copy that nothing will read again."""
+        (self._folder / str([id(stored) for stored in self._tables].index(id(table)))).remove()
+
     def union(self, tables: Sequence[DataFrame]) -> DataFrame:
         """Stored copies of one schema as a single scan, which keeps the plan small however many they are."""
         wanted = {id(table) for table in tables}
