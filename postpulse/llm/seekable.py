@@ -12,9 +12,9 @@ import pyarrow as pa
 import zstandard
 
 # The layouts and magic numbers of the format.
-_SKIPPABLE_HEADER = struct.Struct("<II")
-_ENTRY = struct.Struct("<II")
-_FOOTER = struct.Struct("<IBI")
+_SKIPPABLE_HEADER = "<II"
+_ENTRY = "<II"
+_FOOTER = "<IBI"
 _SKIPPABLE_MAGIC = 0x184D2A5E
 _SEEKABLE_MAGIC = 0x8F92EAB1
 
@@ -37,14 +37,14 @@ class SeekableWriter:
     def finish(self) -> None:
         """Write the last frame and the seek table."""
         self._end_frame()
-        table = b"".join(self._entries) + _FOOTER.pack(len(self._entries), 0, _SEEKABLE_MAGIC)
-        self._stream.write(_SKIPPABLE_HEADER.pack(_SKIPPABLE_MAGIC, len(table)) + table)
+        table = b"".join(self._entries) + struct.pack(_FOOTER, len(self._entries), 0, _SEEKABLE_MAGIC)
+        self._stream.write(struct.pack(_SKIPPABLE_HEADER, _SKIPPABLE_MAGIC, len(table)) + table)
 
     def _end_frame(self) -> None:
         if self._frame:
             compressed = self._compressor.compress(self._frame)
             self._stream.write(compressed)
-            self._entries.append(_ENTRY.pack(len(compressed), len(self._frame)))
+            self._entries.append(struct.pack(_ENTRY, len(compressed), len(self._frame)))
             self._frame.clear()
 
 
@@ -52,12 +52,14 @@ class SeekableReader:
     """Reads single frames of a file, guided by the table at its end."""
 
     def __init__(self, file: pa.NativeFile):
-        footer_at = file.size() - _FOOTER.size
-        frames, flags, magic = _FOOTER.unpack(file.read_at(_FOOTER.size, footer_at)) if footer_at > 0 else (0, 0, 0)
+        footer_bytes = struct.calcsize(_FOOTER)
+        footer_at = max(0, file.size() - footer_bytes)
+        frames, flags, magic = struct.unpack(_FOOTER, file.read_at(footer_bytes, footer_at).ljust(footer_bytes))
         if magic != _SEEKABLE_MAGIC or flags:
             raise ValueError("The file does not end in a plain Zstandard seek table")
-        table = file.read_at(frames * _ENTRY.size, footer_at - frames * _ENTRY.size)
-        self._offsets = list(accumulate((compressed for compressed, _ in _ENTRY.iter_unpack(table)), initial=0))
+        table_bytes = frames * struct.calcsize(_ENTRY)
+        entries = struct.iter_unpack(_ENTRY, file.read_at(table_bytes, footer_at - table_bytes))
+        self._offsets = list(accumulate((compressed for compressed, _ in entries), initial=0))
         self._file, self._decompressor = file, zstandard.ZstdDecompressor()
 
     def frame(self, number: int) -> bytes:

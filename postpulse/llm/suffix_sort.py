@@ -32,7 +32,7 @@ def suffix_array(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix in `order`, how many bytes it shares with the one before, up to `depth`."""
-    prefixes = sliding_window_view(np.concatenate([data, np.zeros(depth, np.uint8)]), depth + 1)
+    prefixes = sliding_window_view(np.concatenate([data, np.zeros(depth + 1, np.uint8)]), depth + 1)
     shared = np.zeros(len(order), np.int64)
     for begin in range(1, len(order), _ROWS_COMPARED_AT_ONCE):
         rows = prefixes[order[begin - 1 : begin + _ROWS_COMPARED_AT_ONCE]]

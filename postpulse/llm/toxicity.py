@@ -34,6 +34,7 @@ _LONGEST_TERM = 40
 # Standard deviations by which a term's share of toxic uses is discounted.
 _CAUTION = 2.0
 _EXAMPLES_PER_TASK = 10_000
+_BOOSTING = {"stepSize": 0.2, "minInstancesPerNode": 3, "maxBins": 64, "seed": 0}
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class ToxicityModel:
         *,
         max_examples: int = 30_000,
         max_terms: int = 50_000,
-        trees: int = 20,
+        trees: int = 12,
         depth: int = 3,
     ) -> ToxicityModel:
         """Learn from at most `max_examples` of the `labels`, picked by the hash of their `key`.
@@ -78,9 +79,9 @@ class ToxicityModel:
                 return cls(pa.table({}), None, None, toxic_share)
             examples = examples.repartition(partitions_for(examples))
             lexicon = _mined_lexicon(examples, max_terms, scratch)
-            described = examples.select("label", "fold", _features(docs, lexicon, "text", F.col("fold")).alias("features"))
-            described = scratch.save(described).coalesce(1 + count // _EXAMPLES_PER_TASK)
-            booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=2, maxBins=64, seed=0)
+            vector = _features(docs, lexicon, "text", F.col("fold")).alias("features")
+            described = scratch.save(examples.select("label", "fold", vector)).coalesce(1 + count // _EXAMPLES_PER_TASK)
+            booster = GBTClassifier(maxIter=trees, maxDepth=depth, **_BOOSTING)
             boosted = booster.fit(described.where(F.col("fold") != _CALIBRATION_FOLD))
             calibration = _calibration(boosted, described.where(F.col("fold") == _CALIBRATION_FOLD))
             return cls(lexicon, boosted, calibration, toxic_share)
