@@ -27,8 +27,6 @@ LANGUAGE = "lang"
 _SMOOTHING = 10.0
 # A text with more distinct words than this gives each a smaller vote, so a long one cannot dominate.
 _FULL_VOTE_WORDS = 30
-# A word with a smaller share of all words is no feature, so a model does not grow with the corpus.
-_LEAST_WORD_SHARE = 1e-5
 # Log-odds are stored as whole thousandths, so that sums do not depend on the order of adding.
 _WEIGHT_SCALE = 1_000
 
@@ -88,7 +86,6 @@ def _word_log_odds(counts: DataFrame) -> DataFrame:
         lookup_join(counts, shares, ["model_name", "label"])
         .withColumn("word_votes", F.sum(votes).over(per_word))
         .withColumn("g", 2 * F.sum(votes * F.log(votes / (word_votes * share))).over(per_word))
-        .where(word_votes >= _LEAST_WORD_SHARE * F.col("all_votes"))
         .where(F.col("g") > freedom + 2 * F.sqrt(2 * freedom))
         .withColumn("log_odds", F.log1p(votes / (_SMOOTHING * share)))
     )

@@ -106,3 +106,13 @@ def test_glossary_learning_is_exact_wherever_long_texts_begin(spark, sample_data
     gold, glossary = read_landed(spark, sample_data, "labeled_posts"), read_landed(spark, sample_data, "glossary")
     entries = alignment.learn_entries(gold, glossary, short_words=short_words)
     assert_same_rows(entries, run_sql(sample_data, learning_sql.GLOSSARY_ENTRIES))
+
+
+def test_a_rare_language_is_detected_however_many_other_posts_there_are(spark, warehouse):
+    common = "the quick brown fox jumps over a lazy dog while many other common words fill this very long post"
+    rare, lang = "zorblat quimbo", "CASE WHEN id < 50 THEN 'xx' ELSE 'en' END AS lang"
+    posts = spark.range(400_050).selectExpr(lang, f"CASE WHEN id < 50 THEN '{rare}' ELSE '{common}' END AS text")
+    detector = learned.train_language(posts, learned.model_table(warehouse, "language"))
+    unseen = frame(spark, "bronze_posts", [{"text": rare}, {"text": common}])
+    detected = learned.detect_language(unseen, detector)
+    assert tuples(detected.select("text", "predicted")) == [(common, "en"), (rare, "xx")]
