@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.graph.groups import flattened, named_groups, renamed
+from postpulse.operators.graph.groups import flattened, named_groups, renamed, with_nodes
 from postpulse.operators.graph.network import accounts_on, both_ways, weighted_edges
 from postpulse.operators.joins import hot_keys, salted_join
+from postpulse.operators.rows import numbered
 from postpulse.sources.scratch import Scratch
 
 # One node in this many rests in each sweep; if all moved at once, neighbours would swap for ever.
@@ -18,27 +19,23 @@ _RESTING_ONE_IN = 4
 _INERTIA = 1e-9
 
 
-def communities(mentions: DataFrame, levels: int = 3, sweeps: int = 4, resolution: float = 1.0) -> DataFrame:
+def communities(mentions: DataFrame, resolution: float = 1.0, tolerance: float = 0.005) -> DataFrame:
     """`account_id, community_id, community_size` for every account of the undirected, weighted graph.
 
-    Nodes move to the neighbouring community that raises modularity most. After a few sweeps each
-    community becomes one node of a smaller graph, and the moving goes on there. Hubs touch so many
-    circles that they would fuse them, so they join only afterwards; then last sweeps over all
-    accounts correct early choices. A higher `resolution` gives smaller communities. The result
-    does not depend on how the input is partitioned.
+    Nodes move to the neighbouring community that raises modularity most, until a sweep gains less
+    than `tolerance`. Then each community becomes one node of a smaller graph and the moving goes on
+    there, until a whole level gains less. Last sweeps over all accounts correct early choices. A
+    higher `resolution` gives smaller communities. Nodes are numbered in the order of their ids, so
+    the result does not depend on how the input is partitioned.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     with Scratch(mentions.sparkSession) as scratch:
-        edges = weighted_edges(mentions).withColumns({end: F.xxhash64(end) for end in ("author_id", "target_id")})
-        graph = _merged(both_ways(edges, "author_id", "target_id", "weight"))
-        graph, (size, total) = scratch.save_measured(graph, F.array(F.count("*"), F.sum("weight")))
-        groupings = []
-        if size:
-            is_hub = (F.count("*") > math.sqrt(size)).alias("hub")
-            accounts = scratch.save(graph.groupBy("node").agg(F.sum("weight").alias("strength"), is_hub))
-            search = _Search(scratch, resolution / total, sweeps)
-            circles = search.coarsen(graph, accounts.where("NOT hub"), levels)
-            groupings.append(search.refine(graph, accounts, circles))
-        return named_groups(accounts_on(mentions).withColumn("node", F.xxhash64("id")), groupings, "community", scratch)
+        nodes = scratch.save(numbered(accounts_on(mentions), [F.col("id")], "node"))
+        graph = _merged(both_ways(with_nodes(weighted_edges(mentions), nodes), "author_id", "target_id", "weight"))
+        graph, total = scratch.save_measured(graph, F.sum("weight"))
+        groupings = [_Search(scratch, total, resolution, tolerance).run(graph)] if total else []
+        return named_groups(nodes, groupings, "community", scratch)
 
 
 def modularity(mentions: DataFrame, membership: DataFrame) -> float:
@@ -62,45 +59,55 @@ def _alone(nodes: DataFrame) -> DataFrame:
 class _Search:
     """The sweeps of one run. A grouping is `node, strength, group`; strength is a node's total weight."""
 
-    def __init__(self, scratch: Scratch, penalty: float, sweeps: int):
-        self._scratch, self._penalty, self._sweeps = scratch, penalty, sweeps
+    def __init__(self, scratch: Scratch, total: float, resolution: float, tolerance: float):
+        self._scratch, self._total, self._resolution, self._tolerance = scratch, total, resolution, tolerance
         self._seed = 0
 
-    def coarsen(self, graph: DataFrame, nodes: DataFrame, levels: int) -> list[DataFrame]:
-        """One grouping per level: of `nodes`, then of their groups, and so on."""
-        found = []
-        for _ in range(levels):
-            links, size = self._scratch.save_counted(salted_join(graph, nodes, ["node"]))
-            if not size:
-                break
-            found.append(self._settle(links, _alone(nodes), self._sweeps))
-            graph = self._scratch.save(_merged(renamed(links, found[-1], "node", "other")))
-            nodes = found[-1].groupBy(F.col("group").alias("node")).agg(F.sum("strength").alias("strength"))
-        return found
-
-    def refine(self, graph: DataFrame, accounts: DataFrame, circles: list[DataFrame]) -> DataFrame:
-        """Let the hubs choose among the circles, and then everyone else choose again."""
-        links = self._scratch.save(salted_join(graph, accounts, ["node"]))
-        grouping = self._sweep(links.where("hub"), flattened([_alone(accounts), *circles], self._scratch), [])
-        return self._settle(links.where("NOT hub"), grouping, self._sweeps - 1)
-
-    def _settle(self, links: DataFrame, grouping: DataFrame, sweeps: int) -> DataFrame:
+    def run(self, graph: DataFrame) -> DataFrame:
+        """The final grouping of the nodes of `graph`."""
+        nodes = graph.groupBy("node").agg(F.sum("weight").alias("strength"))
+        all_links = links = self._scratch.save(salted_join(graph, nodes, ["node"]))
+        levels, gain, size = [], math.inf, 1
+        while size and gain >= self._tolerance:
+            grouping, gain = self._settle(links, _alone(nodes))
+            levels.append(grouping)
+            nodes = grouping.groupBy(F.col("group").alias("node")).agg(F.sum("strength").alias("strength"))
+            graph, size = self._scratch.save_counted(_merged(renamed(links, grouping, "node", "other")))
+            links = self._scratch.save(salted_join(graph, nodes, ["node"]))
+        return self._settle(all_links, flattened(levels, self._scratch))[0]
+
+    def _settle(self, links: DataFrame, grouping: DataFrame) -> tuple[DataFrame, float]:
+        """Sweep until that stops paying. Returns the best grouping and the modularity that it gained."""
         popular = hot_keys(links, ["other"])
-        for _ in range(sweeps):
-            self._seed += 1
-            awake = F.pmod(F.xxhash64(F.lit(self._seed), "node"), F.lit(_RESTING_ONE_IN)) != 0
-            grouping = self._sweep(links.where(awake), grouping, popular)
-        return grouping
-
-    def _sweep(self, links: DataFrame, grouping: DataFrame, popular: list[int]) -> DataFrame:
-        """Move every `node` of `links` to the group where its links most exceed what chance would give."""
+        proposal, first = self._sweep(links, grouping, popular)
+        best, gain, setbacks = first, math.inf, 0
+        # Nodes that move at once can undo each other's gain, so one setback is not yet the end.
+        while gain >= self._tolerance or (gain < 0 and setbacks == 1):
+            following, reached = self._sweep(links, proposal, popular)
+            gain = reached - best
+            setbacks += gain < 0
+            if gain > 0:
+                grouping, best = proposal, reached
+            proposal = following
+        return grouping, best - first
+
+    def _sweep(self, links: DataFrame, grouping: DataFrame, popular: list[int]) -> tuple[DataFrame, float]:
+        """Move nodes to the group where their links most exceed chance. Also returns the modularity before."""
+        self._seed += 1
         masses = grouping.groupBy("group").agg(F.sum("strength").alias("mass"))
         placed = salted_join(grouping, masses, ["group"])
         moves = salted_join(links, placed.selectExpr("node AS other", "group", "mass"), ["other"], hot=popular)
+        options = moves.unionByName(placed.withColumn("own", F.lit(True)), allowMissingColumns=True)
+        options = options.groupBy(*placed.columns).agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
+        own, by_chance = F.col("own"), F.col("strength") * (self._resolution / self._total)
+        surplus = F.zeroifnull("weight") - by_chance * F.col("mass")
         # A node's own strength is part of its group's mass, and must not count against staying.
-        by_chance = self._penalty * F.col("strength")
-        stays = placed.withColumn("credit", by_chance * F.col("strength") + _INERTIA)
-        gain = F.zeroifnull(F.sum("weight")) + F.zeroifnull(F.max("credit")) - by_chance * F.col("mass")
-        options = moves.unionByName(stays, allowMissingColumns=True).groupBy(*placed.columns).agg(gain.alias("gain"))
-        best = F.max_by("group", F.struct("gain", "group")).alias("group")
-        return self._scratch.save(options.groupBy("node", "strength").agg(best))
+        gain = surplus + F.when(own, by_chance * F.col("strength") + _INERTIA).otherwise(0)
+        awake = F.pmod(F.xxhash64(F.lit(self._seed), "node"), F.lit(_RESTING_ONE_IN)) != 0
+        chosen = options.where(own | awake).groupBy("node", "strength").agg(
+            F.max_by("group", F.struct(gain, F.xxhash64("group"))).alias("group"),
+            F.max(F.when(own, surplus)).alias("surplus"),
+        )
+        chosen, before = self._scratch.save_measured(chosen, F.sum("surplus"))
+        # Rounding hides the order in which the sum was taken.
+        return chosen.drop("surplus"), round(before / self._total, 9)

@@ -19,11 +19,16 @@ def numbered_nodes(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataF
     used, so a retried task cannot hand out different ones.
     """
     nodes = scratch.save(accounts_on(edges).withColumn("node", F.monotonically_increasing_id()))
+    return nodes, with_nodes(edges, nodes)
+
+
+def with_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`edges` with both ends replaced by their numbers in `nodes`, a stored table of `id, node`."""
     numbered = edges
     for end in ("author_id", "target_id"):
         joined = salted_join(numbered, nodes.withColumnRenamed("id", end), [end], hot=hot_keys(edges, [end]))
         numbered = joined.withColumn(end, F.col("node")).select(*edges.columns)
-    return nodes, numbered
+    return numbered
 
 
 def renamed(rows: DataFrame, grouping: DataFrame, *columns: str) -> DataFrame:

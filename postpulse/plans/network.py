@@ -40,9 +40,11 @@ def graph_components(spark: SparkSession, data: str) -> DataFrame:
     return components.components(read_landed(spark, data, "mention_log"))
 
 
-def graph_communities(spark: SparkSession, data: str, *, resolution: float = 1.0) -> DataFrame:
+def graph_communities(
+    spark: SparkSession, data: str, *, resolution: float = 1.0, tolerance: float = 0.005
+) -> DataFrame:
     """Circles of accounts that mostly mention each other, for colouring the network view."""
-    return communities.communities(read_landed(spark, data, "mention_log"), resolution=resolution)
+    return communities.communities(read_landed(spark, data, "mention_log"), resolution, tolerance)
 
 
 def approx_most_mentioned(spark: SparkSession, data: str) -> DataFrame:
