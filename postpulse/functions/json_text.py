@@ -6,19 +6,22 @@ and respells nested values. The expressions here close those gaps without leavin
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from postpulse.schemas import STRING, record
+from postpulse.schemas import STRING, extend, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_fault",
 }
+# No text can know this name, so none can imitate the frame that it is read in.
+_SEAL = f"_{uuid.uuid4().hex}"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -35,19 +38,22 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def parse_strict(text: Column, schema: DataType, *, raw_controls: bool = False) -> Column:
+def parse_strict(text: Column, schema: StructType | StringType, *, raw_controls: bool = False) -> Column:
     """The value of `text` if it is exactly one JSON value that fits `schema`, else null.
 
-    The text is read inside a frame whose closing field is only reached if nothing trails the
-    value. `raw_controls` admits unescaped control characters in strings.
+    The text is read as the first element of an array. A seal must arrive as the second and last, which
+    it does only if nothing trails the value. `raw_controls` admits unescaped control characters in strings.
     """
-    frame = record("_fault", _values=ArrayType(schema), _closed=BooleanType())
-    framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
+    is_struct = isinstance(schema, StructType)
+    seal = f'{{"{_SEAL}":"{_SEAL}"}}' if is_struct else f'"{_SEAL}"'
+    frame = record("_fault", **{_SEAL: ArrayType(extend(schema, _SEAL) if is_struct else schema)})
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
     options = {**_STRICT, "allowUnquotedControlChars": str(raw_controls).lower()}
 
     def only_value(read: Column) -> Column:
-        whole = read["_fault"].isNull() & read["_closed"] & (F.size(read["_values"]) == 1)
-        return F.when(whole, F.get(read["_values"], 0))
+        value, last = F.get(read[_SEAL], 0), F.get(read[_SEAL], 1)
+        sealed = (last[_SEAL] if is_struct else last) == _SEAL
+        return F.when(read["_fault"].isNull() & sealed, value.dropFields(_SEAL) if is_struct else value)
 
     return bind(F.from_json(framed, frame, options), only_value)
 
@@ -111,6 +117,16 @@ def literal_emoji(json: Column) -> Column:
     return F.when(json.contains("\\uD"), F.array_join(F.transform(tokens, unescape), "")).otherwise(json)
 
 
+def text_at(json: Column, path: str) -> Column:
+    """The value at `path` as text, with its numbers as they were written."""
+
+    def as_written(value: Column) -> Column:
+        reread = bind(F.get_json_object(protect_numbers(json), path), restore_numbers)
+        return F.when(maybe_respelled(value, nested=False), bind(reread, literal_emoji)).otherwise(value)
+
+    return bind(F.get_json_object(json, path), as_written)
+
+
 def normalized_object(text: Column) -> Column:
     """A JSON object rewritten on one line: controls escaped, other text literal. Null if it is none."""
     compact = parse_strict(protect_numbers(text), STRING, raw_controls=True)

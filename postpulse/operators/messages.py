@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions import json_text
-from postpulse.functions.text import repair_encoding, utf8_text
+from postpulse.functions.text import comma_list, repair_encoding, utf8_text
 from postpulse.functions.times import parse_instant, utc_date
 from postpulse.operators.posts import with_event_time, with_layer_columns
 from postpulse.operators.rows import with_computed
@@ -44,8 +44,7 @@ def with_ingest_date(messages: DataFrame) -> DataFrame:
 def with_data(messages: DataFrame, *fields: str, raw_controls: bool = False) -> DataFrame:
     """Add `data`, a struct of the named envelope fields as text; null where the body is no post."""
     wanted = record(data=StructType([POST_DATA[name] for name in fields]))
-    envelope = json_text.parse_strict(body_text(), wanted, raw_controls=raw_controls)
-    return with_computed(messages, "data", envelope["data"])
+    return with_computed(messages, "data", _envelope(wanted, raw_controls)["data"])
 
 
 def posts_in(messages: DataFrame, *fields: str, raw_controls: bool = False) -> DataFrame:
@@ -57,20 +56,10 @@ def posts_in(messages: DataFrame, *fields: str, raw_controls: bool = False) -> D
 def with_envelope(messages: DataFrame) -> DataFrame:
     """Add `is_post`, every declared `data` field, and `rules_beside`, the rule array next to `data`.
 
-    Numbers stay as written and nested values become compact JSON with literal text, for which the
-    few messages that need it are read a second time. A message that is no post gets nulls.
+    A message that is no post gets nulls.
     """
-
-    def exact(read: Column) -> Column:
-        data = read["data"]
-        doubts = [json_text.maybe_respelled(data[name], nested=name in _NESTED_FIELDS) for name in POST_DATA.names]
-        doubtful = reduce(or_, doubts, json_text.maybe_respelled(read["matching_rules"], nested=True))
-        reread = json_text.parse_strict(json_text.protect_numbers(body_text()), ENVELOPE)
-        return F.when(doubtful, json_text.bind(reread, _as_written)).otherwise(read)
-
-    envelope = json_text.bind(json_text.parse_strict(body_text(), ENVELOPE), exact)
     is_post, beside = F.col("_envelope.data").isNotNull(), F.col("_envelope.matching_rules")
-    return with_computed(messages, "_envelope", envelope).select(
+    return with_computed(messages, "_envelope", _envelope(ENVELOPE)).select(
         *messages.columns,
         is_post.alias("is_post"),
         "_envelope.data.*",
@@ -78,13 +67,34 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
-def _as_written(envelope: Column) -> Column:
-    def restored(parent: Column, name: str) -> Column:
-        value = json_text.restore_numbers(parent[name])
-        return (json_text.bind(value, json_text.literal_emoji) if name in _NESTED_FIELDS else value).alias(name)
+def _envelope(schema: StructType, raw_controls: bool = False) -> Column:
+    """The one reader of message bodies: the text fields of `schema`, beside `data` and inside it.
+
+    Numbers stay as written and nested values become compact JSON with literal text, for which the
+    few messages that need it are read a second time.
+    """
+    beside, inside = [name for name in schema.names if name != "data"], schema["data"].dataType.names
+    names = [*beside, *inside]
+
+    def values(read: Column) -> list[Column]:
+        return [*(read[name] for name in beside), *(read["data"][name] for name in inside)]
+
+    def restored(value: Column, name: Column) -> Column:
+        is_nested = F.regexp_like(body_text(), F.concat(F.lit('"'), name, F.lit(r'"\s*:\s*[\[{]')))
+        plain = json_text.restore_numbers(value)
+        return json_text.bind(plain, lambda text: F.when(is_nested, json_text.literal_emoji(text)).otherwise(text))
 
-    data = F.struct(*(restored(envelope["data"], name) for name in POST_DATA.names))
-    return F.struct(restored(envelope, "matching_rules"), F.when(envelope["data"].isNotNull(), data).alias("data"))
+    def rebuilt(texts: Column) -> Column:
+        fields = [texts[place].alias(name) for place, name in enumerate(names)]
+        return F.struct(*fields[: len(beside)], F.struct(*fields[len(beside) :]).alias("data"))
+
+    def exact(read: Column) -> Column:
+        doubts = (json_text.maybe_respelled(v, nested=name in _NESTED_FIELDS) for v, name in zip(values(read), names))
+        reread = json_text.parse_strict(json_text.protect_numbers(body_text()), schema, raw_controls=raw_controls)
+        texts = json_text.bind(reread, lambda again: F.zip_with(F.array(*values(again)), F.lit(names), restored))
+        return F.when(read["data"].isNotNull() & reduce(or_, doubts), json_text.bind(texts, rebuilt)).otherwise(read)
+
+    return json_text.bind(json_text.parse_strict(body_text(), schema, raw_controls=raw_controls), exact)
 
 
 def to_bronze(messages: DataFrame) -> DataFrame:
@@ -92,7 +102,7 @@ def to_bronze(messages: DataFrame) -> DataFrame:
     posts = with_envelope(messages).withColumns(
         {
             "matching_rules": F.coalesce("matching_rules", "rules_beside"),
-            "tag": F.coalesce("tag", F.get_json_object("rules_beside", "$[0].tag")),
+            "tag": F.coalesce("tag", json_text.text_at(F.col("rules_beside"), "$[0].tag")),
             "received_at": F.col("enqueued_at"),
         }
     )
@@ -168,6 +178,12 @@ def subscribed_to_messages(posts: DataFrame) -> DataFrame:
     return repaired.select("message_id", "enqueued_at", body.cast("binary").alias("body"))
 
 
+def published_posts(messages: DataFrame) -> DataFrame:
+    """The producer's messages as bronze reads them, with the ids of their rules in `rule_ids`."""
+    rules = json_text.parse_items(json_text.array_items(F.col("matching_rules")), record("id"))
+    return to_bronze(messages).withColumn("rule_ids", comma_list(rules["id"]))
+
+
 def bronze_to_messages(bronze: DataFrame) -> DataFrame:
     """One message per stored row. Every field travels as a string, so it is read back unchanged."""
     body = json_text.json_object(F.struct("id", *POST_FIELDS).alias("data"))

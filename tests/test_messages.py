@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import handles, repair_encoding
 from postpulse.functions.times import millis_between, minute_text, parse_instant, utc_date
-from postpulse.operators.messages import to_bronze
+from postpulse.operators.messages import frames_to_posts, to_bronze
 from postpulse.plans import ingest
 from postpulse.sources.tables import Warehouse
 from postpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records, topic_at
@@ -148,3 +148,18 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert [record["value"] for record in sent] == [b"a", b"\xff", None]
     assert len({record["key"] for record in sent}) == 3
     assert topic_at("kafka://a.example:1,b.example:2/posts") == KafkaTopic("a.example:1,b.example:2", "posts")
+
+
+def test_every_reader_refuses_a_body_that_closes_its_frame_and_keeps_numbers_as_written(spark, tmp_path):
+    sound = '{"data":{"id":"1","author_id":1e3,"text":"a","source":{"a":"😀"}},"matching_rules":[{"tag":1.50}]}'
+    bodies = [sound, sound + '],"x":[1', sound + '],"_closed":true} junk', f"{sound},{sound}", sound + "]}"]
+    arrival = at("2024-01-01")
+    rows = [{"message_id": n, "enqueued_at": arrival, "body": body.encode()} for n, body in enumerate(bodies)]
+    land(tmp_path, "broker_messages", rows)
+    data, fields, expected = str(tmp_path), ("message_id", "author_id", "source"), (0, "1e3", '{"a":"😀"}')
+    flat = ingest.project_flatten_payload(spark, data).dropna(thresh=2)
+    assert tuples(flat.select(*fields, "tag")) == [(*expected, "1.50")]
+    assert tuples(ingest.project_post_fields(spark, data).select(*fields)) == [expected]
+    assert tuples(frames_to_posts(frame(spark, "broker_messages", rows)).select(*fields)) == [expected]
+    assert tuples(ingest.json_normalize(spark, data).where("accepted").select("normalized")) == [(sound,)]
+    assert tuples(ingest.validate_messages(spark, data).drop("ingest_date")) == [("bad_time", 1), ("malformed", 4)]
