@@ -61,13 +61,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], however_small: bool = False) -> list[int]:
     """Hashes of the keys that would each fill over half of an even shuffle partition.
 
     Shares that large show in a sample of fixed size. It only steers joins, which take every row.
+    A small input is not sampled unless asked for, as one of very narrow rows should be.
     """
     size = input_bytes(rows)
-    if size < LARGE_INPUT_BYTES:
+    if size < LARGE_INPUT_BYTES and not however_small:
         return []
     most = 2 * shuffle_partitions(rows)
     fraction = 1.0 if size >= _UNKNOWN_BYTES else _GLANCE_BYTES / max(size, _GLANCE_BYTES)

@@ -94,16 +94,17 @@ def most_mentioned(mentions: DataFrame, share: float = 0.005, error: float = 0.0
 def two_hop_audience(roots: DataFrame, mentions: DataFrame) -> DataFrame:
     """For each root `id`, the estimated number of accounts within two mentions of it.
 
-    Every account gets one sketch of who mentions it, and a root merges the sketches of those who
-    mention the root. The two-hop paths, which are quadratic around a hub, are never listed.
+    Each root, and each account that mentions one, gets a sketch of who mentions it; a root then merges
+    its sketches. The two-hop paths, which are quadratic around a hub, are never listed.
     """
     links = mentions.dropna(subset="author_id").select("author_id", "target_id")
-    sketches = links.groupBy(F.col("target_id").alias("via")).agg(id_sketch("author_id").alias("sketch"))
     root_ids = saved(roots.select(F.col("id").alias("target_id")))
     first_hop = saved(lookup_join(links, root_ids, ["target_id"], "left_semi").distinct())
     sources = first_hop.select("target_id", F.col("author_id").alias("via")).unionByName(
         root_ids.withColumn("via", F.col("target_id"))
     )
+    needed = lookup_join(links.toDF("author_id", "via"), sources.select("via").distinct(), ["via"], "left_semi")
+    sketches = needed.groupBy("via").agg(id_sketch("author_id").alias("sketch"))
     return (
         salted_join(sources, sketches, ["via"], "left")
         .groupBy(F.col("target_id").alias("account_id"))

@@ -20,6 +20,7 @@ from postpulse.models.classify import (
 from postpulse.models.pretrained import pretrained_models
 from postpulse.models.service import HttpService, RequestPolicy, Service, ServiceTranslator, needs_translation
 from postpulse.operators import audits, metrics
+from postpulse.operators.joins import is_small
 from postpulse.operators.messages import posts_in
 from postpulse.operators.posts import first_deliveries
 from postpulse.plans.common import default_enricher, default_translator
@@ -111,12 +112,15 @@ def plugin_model_labels(spark: SparkSession, data: str, *, models: Mapping[str,
     """Run your own models over all posts. `models` maps each output column to a function that loads one.
 
     A loaded model maps a list of texts to one label each. By default the lexicon's emotion and
-    topic models are plugged in this way.
+    topic models are plugged in this way, unless the lexicon is too large for a task and is joined.
     """
-    if models is None:
-        lexicon = Folder(spark, landed_path(data, "lexicon")).path
-        models = {name: partial(load_lexicon, lexicon, name) for name in (EMOTION, TOPIC)}
-    plugged = {column: PluginModel(load) for column, load in models.items()}
+    if models is not None:
+        plugged = {column: PluginModel(load) for column, load in models.items()}
+    elif is_small(lexicon := read_landed(spark, data, "lexicon")):
+        path = Folder(spark, landed_path(data, "lexicon")).path
+        plugged = {name: PluginModel(partial(load_lexicon, path, name)) for name in (EMOTION, TOPIC)}
+    else:
+        plugged = lexicon_models(lexicon, (EMOTION, TOPIC))
     return add_labels(_translated(spark, data), plugged).select("message_id", "id", *plugged)
 
 
