@@ -47,9 +47,9 @@ def document_shards(spark: SparkSession, data: str, shards: int = 16) -> DataFra
     """Each document's shard and slot, and the shard that it would have if there were one more."""
     size = F.octet_length(utf8("text")).cast("long") + 1
     digests = _texts(spark, data).select("doc_id", size.alias("size"), F.crc32(utf8("text")).alias("text_crc32"))
-    return assign_shards(digests, "doc_id", shards).select(
-        *digests.columns, F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", shards + 1).alias("grown_shard")
-    )
+    grown = shard_of("doc_id", shards + 1).alias("grown_shard")
+    placed = assign_shards(digests, "doc_id", shards)
+    return placed.select(*digests.columns, F.lit("key").alias("law"), "shard", "slot", grown)
 
 
 def repeated_passages(spark: SparkSession, data: str, length: int = 200) -> DataFrame:

@@ -56,7 +56,8 @@ def with_repeats(
         kept = [b"".join(_between(*both)) for both in zip(texts.to_pylist(), spans)]
         return pa.array(list(zip(spans, kept)), pa.struct([("spans", pa.list_(_SPAN)), ("kept", pa.binary())]))
 
-    return with_fields(found, per_text(cut, "spans array<struct<start:int,end:int>>, kept binary", text, runs)).drop(runs)
+    outcome = per_text(cut, "spans array<struct<start:int,end:int>>, kept binary", text, runs)
+    return with_fields(found, outcome).drop(runs)
 
 
 def remove_repeats(
@@ -91,8 +92,8 @@ def _with_runs(docs: DataFrame, text: str, key: str, length: int, block_windows:
     with Scratch(docs.sparkSession) as scratch:
         found = _Search(length, max(1, length // 6), block_windows).repeated_runs(texts, hot, scratch)
         per_text_runs = saved(found.groupBy(*_TEXT).agg(F.collect_set(F.array("first", "size")).alias("runs")))
-    joined = salted_join(keyed, _built_in_memory(per_text_runs.toDF(owner, content, runs)), [owner, content], "left", hot)
-    return joined.drop(owner, content), runs
+    positions = _built_in_memory(per_text_runs.toDF(owner, content, runs))
+    return salted_join(keyed, positions, [owner, content], "left", hot).drop(owner, content), runs
 
 
 def _built_in_memory(positions: DataFrame) -> DataFrame:
@@ -156,10 +157,10 @@ class _Search:
     def _segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["bytes"])
-            stretches = range(0, len(data) - self.length + 1, _STRETCH_BYTES)
-            if not stretches:
+            cuts = [self._cut(data, offsets, at) for at in range(0, len(data) - self.length + 1, _STRETCH_BYTES)]
+            if not cuts:
                 continue
-            rows, begins, windows, anchors = map(np.concatenate, zip(*(self._cut(data, offsets, at) for at in stretches)))
+            rows, begins, windows, anchors = map(np.concatenate, zip(*cuts))
             view, ends = data.data, begins + windows + (self.length - 1)
             digests = (xxhash.xxh3_64_intdigest(view[begin:end]) for begin, end in zip(begins.tolist(), ends.tolist()))
             yield pa.record_batch(

@@ -133,7 +133,8 @@ def _mined_lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> pa.
     """The words and stems used mostly in toxic texts. A weight runs from 0, as any word, to 1, only there."""
     cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
     uses = examples.mapInArrow(_word_uses, "word string, cell long, texts long").groupBy("word")
-    uses = uses.agg(*(F.sum(F.when(F.col("cell") == n, F.col("texts")).otherwise(0)).alias(c) for n, c in enumerate(cells)))
+    in_cell = (F.when(F.col("cell") == number, F.col("texts")).otherwise(0) for number in range(len(cells)))
+    uses = uses.agg(*map(F.sum, in_cell)).toDF("word", *cells)
     toxic, both = (sum(map(F.col, chosen)) for chosen in (cells[1::2], cells))
     uses, usual = scratch.save_measured(uses, F.sum(toxic) / (F.sum(both) + 1))
     usual = usual or 0.0

@@ -56,7 +56,8 @@ class Transducer:
         model = model_format.ModelProto.FromString(model_file)
         _check_supported(model)
         kinds, spec = model_format.ModelProto.SentencePiece, model.normalizer_spec
-        pieces = {n: piece.piece.replace(_MARK, " ") for n, piece in enumerate(model.pieces) if piece.type == kinds.NORMAL}
+        normal = ((n, piece.piece) for n, piece in enumerate(model.pieces) if piece.type == kinds.NORMAL)
+        pieces = {number: piece.replace(_MARK, " ") for number, piece in normal}
         costs = np.array([-piece.score for piece in model.pieces])
         surfaces, fallback = [pieces.get(n, "").encode() for n in range(len(costs))], np.zeros(256, np.int32)
         for number, piece in enumerate(model.pieces):
@@ -151,7 +152,9 @@ class Transducer:
             nodes = nodes[arrivals[nodes] >= 0]
         return lists(offsets_of(on_path)[first_nodes], arrivals[on_path].astype(np.int32))
 
-    def _relaxed(self, sources: np.ndarray, pieces: np.ndarray, depths: np.ndarray, first_nodes: np.ndarray) -> np.ndarray:
+    def _relaxed(
+        self, sources: np.ndarray, pieces: np.ndarray, depths: np.ndarray, first_nodes: np.ndarray
+    ) -> np.ndarray:
         """The last piece of the cheapest path to each node, from arcs sorted by their depth in their word.
 
         One arrival per node is enough: the grammar has either no memory or one path per prefix. All
@@ -167,7 +170,8 @@ class Transducer:
             better = cost < best[target]
             best[target[better]], arrivals[target[better]] = cost[better], piece[better]
         best_at, arrival_at = best.data, arrivals.data
-        for source, target, piece, cost in zip(*(arcs[depths[wide] :].data for arcs in (sources, targets, pieces, costs))):
+        tails = (arcs[depths[wide] :].data for arcs in (sources, targets, pieces, costs))
+        for source, target, piece, cost in zip(*tails):
             cost += best_at[source] + grammar[arrival_at[source] * grammar.size + piece]
             if cost < best_at[target]:
                 best_at[target], arrival_at[target] = cost, piece
@@ -184,7 +188,8 @@ class Transducer:
     @cached_property
     def _grammar(self) -> _Grammar:
         of_bytes = set(self.fallback.tolist())
-        return _Grammar(["" if n in of_bytes else surface.decode() for n, surface in enumerate(self.surfaces)], self.merges)
+        pieces = ["" if n in of_bytes else surface.decode() for n, surface in enumerate(self.surfaces)]
+        return _Grammar(pieces, self.merges)
 
 
 class _Grammar(dict[int, float]):

@@ -112,7 +112,8 @@ class Archive:
         """
         places = self.index() if wanted is None else self.index().join(wanted, wanted.columns, "left_semi")
         places = places.select("bundle", "frame", "offset", "length")
-        dealt = places.repartition(shuffle_partitions(places), "bundle", F.floor(F.col("frame") / _FRAMES_READ_TOGETHER))
+        stretch = F.floor(F.col("frame") / _FRAMES_READ_TOGETHER)
+        dealt = places.repartition(shuffle_partitions(places), "bundle", stretch)
         read = partial(_read_records, (self.folder / "bundles").path)
         return dealt.sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
@@ -186,7 +187,8 @@ def _parsed(record: bytes) -> dict:
     digest, is_response = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "response"
     if is_response and _digest(payload) != digest:
         raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("X-Page-ID", "X-Refers-To-Page-ID"))
+    ids = (fields.get(name) for name in ("X-Page-ID", "X-Refers-To-Page-ID"))
+    page_id, refers_to = (None if text is None else int(text) for text in ids)
     return {
         "record_id": fields["WARC-Record-ID"],
         "record_type": fields["WARC-Type"],

@@ -59,7 +59,8 @@ def test_exactly_the_items_within_their_budget_are_found(spark, error_rate, bloc
 def test_only_contaminated_rows_are_dropped_and_none_without_items(spark):
     rows = [*odd_rows(), (1, f"Q: {ITEMS[1]}?")]
     docs = documents(spark, rows)
-    assert columns_of(decontaminate(docs, benchmark(spark, [(None, ITEMS[1])])), "doc_id", "text") == in_order(odd_rows())
+    clean = decontaminate(docs, benchmark(spark, [(None, ITEMS[1])]))
+    assert columns_of(clean, "doc_id", "text") == in_order(odd_rows())
     assert columns_of(decontaminate(docs, benchmark(spark, [])), "doc_id", "text") == in_order(rows)
 
 

@@ -23,7 +23,8 @@ def empty_data(spark, tmp_path_factory):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     passage, question = prose("passage", 60), prose("question", 20)
-    spark.createDataFrame([(1, question)], TABLES["benchmark"]).coalesce(1).write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = spark.createDataFrame([(1, question)], TABLES["benchmark"])
+    items.coalesce(1).write.parquet(f"{tmp_path}/benchmark.parquet")
     texts = {
         1: prose(1, 100),
         2: prose(2, 4_000),

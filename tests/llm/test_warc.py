@@ -36,7 +36,8 @@ def test_a_bundle_reads_frame_by_frame_and_as_a_plain_stream():
 
 @pytest.mark.parametrize("revisit_from_bytes", [0, 5])
 def test_pages_come_back_and_copies_revisit_the_highest_id(spark, tmp_path, nothing_is_small, revisit_from_bytes):
-    rows = odd_rows() + [(1, "tiny"), (2, "tiny"), (3, "a\r\n\r\nWARC/1.1\r\n\r\n"), *((n, "common") for n in range(4, 40))]
+    rows = odd_rows() + [(1, "tiny"), (2, "tiny"), (3, "a\r\n\r\nWARC/1.1\r\n\r\n")]
+    rows += [(n, "common") for n in range(4, 40)]
     archive = Archive.at(spark, str(tmp_path))
     archive.write(pages(spark, rows), revisit_from_bytes=revisit_from_bytes, frame_bytes=2_000, bundle_bytes=1_500)
     expected = []
