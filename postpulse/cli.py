@@ -1,30 +1,44 @@
-"""The command line: list the jobs, run one, keep live streams running, or reset the layers."""
+"""The command line: list the jobs, run one, keep live streams running, edit rules, or reset the layers."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from types import ModuleType
 
-from postpulse.plans import crawl, dashboards, ingest, labels, layers, learning, live, network, reports, subscriptions
+from postpulse.plans import (
+    crawl,
+    dashboards,
+    deployment,
+    ingest,
+    labels,
+    layers,
+    learning,
+    live,
+    network,
+    reports,
+    subscriptions,
+)
+from postpulse.plans.common import standing_rules
 from postpulse.session import build_session
-from postpulse.sources.folders import Folder
 from postpulse.sources.layers import Layers
 from postpulse.sources.tables import Warehouse
+from postpulse.streaming.subscriptions import RuleSet
 
-_JOB_MODULES = (ingest, subscriptions, layers, labels, learning, dashboards, reports, crawl, network)
-
-# How a parameter is read from text, by the type of its default. Any other is taken as text.
-_READERS: dict[type, Callable[[str], object]] = {
-    bool: lambda text: {"true": True, "false": False}[text.lower()],
-    int: int,
-    float: float,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
-    tuple: lambda text: tuple(text.split(",")),
+_JOB_MODULES = (ingest, subscriptions, layers, labels, learning, dashboards, reports, crawl, network, deployment)
+
+# How a parameter is read from text, by the first type in its annotation. Any other is taken as text.
+_READERS: dict[str, Callable[[str], object]] = {
+    "bool": lambda text: {"true": True, "false": False}[text.lower()],
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+    "timedelta": lambda seconds: timedelta(seconds=float(seconds)),
+    "tuple": lambda text: tuple(text.split(",")),
 }
 
 
@@ -51,10 +65,11 @@ def read_parameters(function: Callable, assignments: Sequence[str]) -> dict[str,
         if name not in defaults:
             known = ", ".join(defaults) or "none"
             raise ValueError(f"{function.__name__} has no parameter {name!r}; it takes: {known}")
+        kind = re.match(r"\w+", function.__annotations__[name])[0]
         try:
-            given[name] = _READERS.get(type(defaults[name]), str)(text)
+            given[name] = _READERS.get(kind, str)(text)
         except (KeyError, ValueError):
-            raise ValueError(f"{text!r} is no valid {type(defaults[name]).__name__} for {name}") from None
+            raise ValueError(f"{text!r} is no valid {kind} for {name}") from None
     missing = [name for name, default in defaults.items() if default is inspect.Parameter.empty and name not in given]
     if missing:
         raise ValueError(f"{function.__name__} needs {', '.join(f'{name}=...' for name in missing)}")
@@ -75,11 +90,28 @@ def _parser() -> argparse.ArgumentParser:
     keep.add_argument("warehouse", help="the folder for tables and stream progress")
     reset = commands.add_parser("reset", help="empty bronze, silver and gold and forget their stream progress")
     reset.add_argument("warehouse", help="the folder for tables and stream progress")
+    rules = commands.add_parser("rules", help="add or delete a rule of the running producer, and list those in force")
+    rules.add_argument("data", help="the folder of input tables")
+    rules.add_argument("warehouse", help="the folder for tables and stream progress")
+    rules.add_argument("--add", nargs=2, metavar=("RULE_ID", "NAME,NAME"))
+    rules.add_argument("--delete", metavar="RULE_ID")
     for command in (run, keep):
         command.add_argument("parameters", nargs="*", metavar="name=value")
     return parser
 
 
+def _edit_rules(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    rule_set = RuleSet(Warehouse.at(spark, arguments.warehouse))
+    if arguments.add:
+        rule_set.add(arguments.add[0], arguments.add[1].split(","))
+    if arguments.delete:
+        rule_set.delete(arguments.delete)
+    in_force = rule_set.in_force(standing_rules(spark, arguments.data))
+    for rule_id, usernames in in_force.sort("rule_id").toLocalIterator():
+        print(rule_id, ",".join(usernames))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
@@ -91,7 +123,11 @@ def main(argv: Sequence[str] | None = None) -> None:
                 print(f"{command:4} {name:31} {function.__doc__.splitlines()[0]}")
         return
     if arguments.command == "reset":
-        Layers.create(Warehouse(Folder(build_session(), arguments.warehouse))).reset()
+        for folder in Layers.create(Warehouse.at(build_session(), arguments.warehouse)).reset():
+            print(f"No longer used, and safe to remove: {folder}")
+        return
+    if arguments.command == "rules":
+        _edit_rules(arguments)
         return
     function = functions[arguments.command][arguments.name]
     try:
@@ -100,7 +136,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     spark = build_session()
     if arguments.command == "live":
-        with function(Warehouse(Folder(spark, arguments.warehouse)), arguments.data, **parameters) as streams:
+        with function(Warehouse.at(spark, arguments.warehouse), arguments.data, **parameters) as streams:
             streams.wait()
     elif arguments.save:
         function(spark, arguments.data, **parameters).write.parquet(arguments.save)

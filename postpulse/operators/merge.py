@@ -23,6 +23,7 @@ def insert_unseen(
     prepare: Transform | None = None,
     pick: Transform | None = None,
     implied: Sequence[str] = (),
+    among: DataFrame | None = None,
 ) -> None:
     """Append the rows whose key the table lacks; never update. Without rows nothing is written.
 
@@ -32,22 +33,55 @@ def insert_unseen(
 
     Of the table, only the key columns within the range of `rows` are read, which skips old files
     since ids and times rise. `implied` names columns that are equal whenever the keys are; naming
-    the partition column skips whole partitions. A small batch is matched by broadcast, so the
-    table is then not shuffled either.
+    the partition column skips whole partitions. `among` is a part of the table outside which none
+    of the keys can be. A small batch is matched by broadcast, so the table is then not shuffled either.
     """
     keys, bounded = list(keys), [*keys, *implied]
-    count, *bounds = rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in bounded)).first()
+    ranges = (F.array(F.min(name), F.max(name)) for name in bounded)
+    count, small, *bounds = rows.agg(F.count("*"), joins.within_bounds(rows.select(keys)), *ranges).first()
     if count == 0:
         return
-    stored = table.snapshot()
+    stored = table.snapshot() if among is None else among
     for name, (lowest, highest) in zip(bounded, bounds):
         within = F.col(name).between(lowest, highest)
         stored = stored.where(within if name in keys else within | F.col(name).isNull())
     taken, offered = stored.select(keys), pick(rows) if pick else rows
-    if count <= joins.BROADCAST_ROWS:
+    if small:
         matched = taken.join(F.broadcast(rows.select(keys)), keys, "left_semi").distinct()
         new = offered.join(F.broadcast(matched), keys, "left_anti")
     else:
         # No key is hot after `pick`, and the unsalted join reuses its shuffle.
         new = joins.salted_join(offered, taken.distinct(), keys, "left_anti", hot=[] if pick else None)
     table.append(prepare(new) if prepare else new)
+
+
+class KeyRanges:
+    """The lowest and highest `key` on each day of a table, as its one writer keeps track of them.
+
+    They are read from the table once and widened with every batch. Ids rise with time, so a batch,
+    late posts included, meets the ranges of few days, and the files of the others are never listed.
+    """
+
+    def __init__(self, table: Table, key: str):
+        self._table, self._key = table, key
+        self._location: str | None = None
+        self._ranges: dict[str | None, tuple[str, str]] = {}
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """Note that `rows` may be appended, and return the stored days that can hold one of their keys."""
+        if self._location != self._table.location.path:
+            self._ranges, self._location = self._per_day(self._table.snapshot()), self._table.location.path
+        arriving = self._per_day(rows)
+        met = [
+            day
+            for day, (lowest, highest) in self._ranges.items()
+            if any(first <= highest and lowest <= last for first, last in arriving.values())
+        ]
+        for day, ends in arriving.items():
+            ends += self._ranges.get(day, ())
+            self._ranges[day] = min(ends), max(ends)
+        return self._table.days(met)
+
+    def _per_day(self, rows: DataFrame) -> dict[str | None, tuple[str, str]]:
+        days = rows.dropna(subset=self._key).groupBy(F.col(self._table.partition_by[0]).cast("string"))
+        return {day: (first, last) for day, first, last in days.agg(F.min(self._key), F.max(self._key)).collect()}

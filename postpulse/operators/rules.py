@@ -2,30 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import comma_list
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.profiles import possible_holders, with_handle
-from postpulse.schemas import LANDED
-
-
-def add_rule(
-    rules: DataFrame, rule_id: str, usernames: Iterable[str], at: datetime, tag: str | None = None
-) -> DataFrame:
-    """The rule table with a new rule that follows the given accounts from `at` on."""
-    terms = [(rule_id, tag, username, at, None) for username in usernames]
-    return rules.unionByName(rules.sparkSession.createDataFrame(terms, LANDED["stream_rules"]))
-
-
-def delete_rules(rules: DataFrame, rule_ids: Iterable[str], at: datetime) -> DataFrame:
-    """The rule table with the given rules ended at `at`. Their rows stay, as they matched earlier posts."""
-    ended = F.when(F.col("rule_id").isin(list(rule_ids)), F.lit(at))
-    return rules.withColumn("deleted_at", F.coalesce("deleted_at", ended))
 
 
 def in_force(rules: DataFrame) -> DataFrame:
@@ -46,14 +28,14 @@ def subscribed(posts: DataFrame, rules: DataFrame, profiles: DataFrame) -> DataF
     return lookup_join(posts, subscriptions(in_force(rules), profiles), ["author_id"])
 
 
-def subscribed_on_arrival(posts: DataFrame, rules: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Like `subscribed`, by the rules that were in force when each post was received."""
-    arrival = F.col("received_at")
+def matched_on_arrival(posts: DataFrame, followed: DataFrame, arrival: str) -> DataFrame:
+    """The posts whose author is among the `subscriptions` in `followed`, with the `rules` in force at `arrival`."""
+    moment = F.col(arrival)
 
     def applied(rule: Column) -> Column:
-        return (rule["added_at"] <= arrival) & (rule["deleted_at"].isNull() | (rule["deleted_at"] > arrival))
+        return (rule["added_at"] <= moment) & (rule["deleted_at"].isNull() | (rule["deleted_at"] > moment))
 
-    candidates = lookup_join(posts, subscriptions(rules, profiles), ["author_id"])
+    candidates = lookup_join(posts, followed, ["author_id"])
     return candidates.withColumn("rules", F.filter("rules", applied)).where(F.size("rules") > 0)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +13,19 @@ from postpulse.models.enrich import Enricher
 from postpulse.models.translate import Translator, glossary_translator
 from postpulse.operators.posts import with_layer_columns
 from postpulse.operators.profiles import accounts_named, current_profiles, possible_holders, with_handle
+from postpulse.operators.rules import in_force
 from postpulse.schemas import LABELS
 from postpulse.sources.landed import read_landed
 from postpulse.sources.layers import gold_table
+from postpulse.sources.senders import FolderSender, HttpSender, Sender
 from postpulse.sources.tables import Table, Warehouse
+from postpulse.sources.topics import FolderTopic, topic_in
+from postpulse.streaming.subscriptions import Followed, RuleSet
 
-# The moment that the timed jobs take for now, and the author on the dashboard, unless told otherwise.
+# Input tables are an export, so a look-back on them starts from the moment of the export unless told
+# otherwise. On a warehouse's tables it starts from the clock.
 DEFAULT_NOW = datetime(2024, 1, 1, 0, 30, 15, tzinfo=UTC)
+# The author on the dashboard, unless told otherwise.
 DEFAULT_AUTHOR = "40117"
 
 # What the jobs show of a gold row.
@@ -36,6 +43,30 @@ def watched_accounts(spark: SparkSession, data: str) -> DataFrame:
     return accounts_named(watchlist, possible_holders(profiles, with_handle(watchlist)))
 
 
+def standing_rules(spark: SparkSession, data: str) -> DataFrame:
+    """The undeleted terms of the landed rules."""
+    return in_force(read_landed(spark, data, "stream_rules"))
+
+
+def followed_accounts(warehouse: Warehouse, data: str) -> Followed:
+    """Whom the producer follows: the landed rules, as edited since through the warehouse's `RuleSet`."""
+    spark, edits = warehouse.spark, RuleSet(warehouse)
+    load_profiles = partial(read_landed, spark, data, "user_profiles")
+    return Followed(lambda: edits.history(standing_rules(spark, data)), load_profiles)
+
+
+def post_topic(warehouse: Warehouse) -> FolderTopic:
+    """The warehouse's own topic for the producer's messages."""
+    return topic_in(warehouse.root / "topics/posts")
+
+
+def recording_sender(warehouse: Warehouse, sender: Sender | str | None, *feed_names: str) -> FolderSender:
+    """Deliver through `sender`, a function or the feeds' URLs, and keep what was delivered in `dashboard`."""
+    if isinstance(sender, str):
+        sender = HttpSender(dict(zip(feed_names, sender.split(","), strict=True)))
+    return FolderSender((warehouse.root / "dashboard").path, sender)
+
+
 def default_translator(spark: SparkSession, data: str) -> Translator:
     """The glossary as translator."""
     return glossary_translator(read_landed(spark, data, "glossary"))

@@ -1,7 +1,10 @@
 """The dashboards' queries, and the jobs that push them.
 
+A query reads the input tables, or, given the folder of a `warehouse`, the layers that the jobs stored
+there. A look-back on stored layers starts from the clock unless `now` is given.
+
 A job that pushes takes a `sender`: a function, or its feeds' URLs separated by commas. With or
-without one, it keeps each delivered payload in `<output>/dashboard` and returns what is there.
+without one, it keeps each delivered payload in `<output>/dashboard` and returns those of its push.
 """
 
 from __future__ import annotations
@@ -9,15 +12,18 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.functions.json_text import json_object
 from postpulse.operators import metrics, posts
 from postpulse.operators.payloads import push
 from postpulse.operators.rows import greatest_per_key
-from postpulse.plans.common import DEFAULT_AUTHOR, DEFAULT_NOW, GOLD_COLUMNS, default_enricher
+from postpulse.plans.common import DEFAULT_AUTHOR, DEFAULT_NOW, GOLD_COLUMNS, default_enricher, recording_sender
 from postpulse.schemas import EMOTION, LANDED, LONG, SENTIMENT, TIMESTAMP, TOPIC, record
 from postpulse.sources.landed import landed_path, read_landed, stream_landed
-from postpulse.sources.senders import FolderSender, HttpSender, Sender, payload_objects, payload_rows
+from postpulse.sources.layers import read_stored
+from postpulse.sources.scratch import Scratch
+from postpulse.sources.senders import Sender, payload_objects, payload_rows
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming import feeds
 from postpulse.streaming.control import SMALL_STATE, catch_up
@@ -25,91 +31,137 @@ from postpulse.streaming.layers import enriched_writer
 from postpulse.streaming.sinks import upserter
 
 _VOLUME = record("created_at", value=LONG)
+# The input table that stands for each layer where there is no warehouse.
+_EXPORTS = {"bronze.posts": "bronze_posts", "silver.posts": "bronze_posts", "gold.posts": "labeled_posts"}
 
 
-def _recording(warehouse: Warehouse, sender: Sender | str | None, *feed_names: str) -> FolderSender:
-    if isinstance(sender, str):
-        sender = HttpSender(dict(zip(feed_names, sender.split(","), strict=True)))
-    return FolderSender((warehouse.root / "dashboard").path, sender)
+def _layer(spark: SparkSession, data: str, warehouse: str | None, table: str = "gold.posts") -> DataFrame:
+    if warehouse:
+        return read_stored(Warehouse.at(spark, warehouse), table)
+    return read_landed(spark, data, _EXPORTS[table])
 
 
-def _pushed(rows: DataFrame, output: str | None, sender: Sender | str | None, feed: str, push_id: str) -> DataFrame:
-    """Push `rows` once and return the payloads of that push."""
-    recorder = _recording(Warehouse.at(rows.sparkSession, output), sender, feed)
-    push(rows, recorder, feed, push_id)
-    return recorder.payloads(rows.sparkSession, feed, push_id=push_id)
+def _by_name(spark: SparkSession, data: str, warehouse: str | None, table: str) -> DataFrame:
+    if warehouse:
+        return _layer(spark, data, warehouse, table)
+    name = _EXPORTS.get(table, table)
+    if name not in LANDED:
+        raise ValueError(f"There is no input table {table!r}; pass a warehouse to read a stored one")
+    return spark.table(Warehouse.at(spark).attach(f"landed.{name}", landed_path(data, name), LANDED[name]))
+
 
+def _moment(now: datetime | None, warehouse: str | None) -> datetime | None:
+    """Where a look-back starts; None is the clock."""
+    return now or (None if warehouse else DEFAULT_NOW)
 
-def _by_name(spark: SparkSession, data: str, table: str) -> DataFrame:
-    return spark.table(Warehouse.at(spark).attach(f"landed.{table}", landed_path(data, table), LANDED[table]))
+
+def _pushed(rows: DataFrame, output: str | None, sender: Sender | str | None, feed: str) -> DataFrame:
+    """Push `rows` once and return the payloads of that push.
+
+    Its id is the number of pushes completed before and a digest of the rows. So a retry after a
+    failure sends the same ids, and every other push sends new ones.
+    """
+    warehouse = Warehouse.at(rows.sparkSession, output)
+    recorder, completed = recording_sender(warehouse, sender, feed), warehouse.root / f"_pushes/{feed}"
+    with Scratch(rows.sparkSession) as scratch:
+        stored, digest = scratch.save_measured(rows, F.bit_xor(F.xxhash64(json_object(*rows.columns))))
+        push_id = f"{len(completed.names()):012d}.{(digest or 0) % 2**64:016x}"
+        push(stored, recorder, feed, push_id)
+    completed.mark(push_id)
+    return recorder.payloads(rows.sparkSession, feed, push_id=push_id)
 
 
-def scan_table(spark: SparkSession, data: str, *, table: str = "labeled_posts") -> DataFrame:
+def scan_table(spark: SparkSession, data: str, *, table: str = "gold.posts", warehouse: str | None = None) -> DataFrame:
     """A whole table, registered in the catalog and read by name."""
-    return _by_name(spark, data, table)
+    return _by_name(spark, data, warehouse, table)
 
 
-def sort_newest_first(spark: SparkSession, data: str) -> DataFrame:
-    """The whole bronze layer, newest post first, with each row's position."""
-    return posts.newest_first(_by_name(spark, data, "bronze_posts").drop("received_at"))
+def sort_newest_first(
+    spark: SparkSession, data: str, *, table: str = "bronze.posts", warehouse: str | None = None
+) -> DataFrame:
+    """A whole layer, newest post first, with each row's position."""
+    return posts.newest_first(_by_name(spark, data, warehouse, table).drop("received_at"))
 
 
 def filter_recent(
-    spark: SparkSession, data: str, *, now: datetime = DEFAULT_NOW, lookback: timedelta = posts.GOLD_LOOKBACK
+    spark: SparkSession,
+    data: str,
+    *,
+    now: datetime | None = None,
+    lookback: timedelta = posts.GOLD_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The posts of the last 60 seconds."""
-    rows = posts.recent(read_landed(spark, data, "bronze_posts"), now, lookback)
+    rows = posts.recent(_layer(spark, data, warehouse, "silver.posts"), _moment(now, warehouse), lookback)
     return rows.select("message_id", "id", "author_id", "created_at", "created_ts", "lang", "source", "text")
 
 
-def filter_recent_gold(spark: SparkSession, data: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
+def filter_recent_gold(
+    spark: SparkSession, data: str, *, now: datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The whole gold rows of the last 60 seconds that have an author and a sentiment."""
-    return posts.recent(posts.labelled(read_landed(spark, data, "labeled_posts")), now).drop("created_ts")
+    return posts.recent(posts.labelled(_layer(spark, data, warehouse)), _moment(now, warehouse)).drop("created_ts")
 
 
 def filter_author_label(
-    spark: SparkSession, data: str, *, author_id: str = DEFAULT_AUTHOR, sentiment: str = "NEG"
+    spark: SparkSession,
+    data: str,
+    *,
+    author_id: str = DEFAULT_AUTHOR,
+    sentiment: str = "NEG",
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The posts behind a dashboard count: one author's, with one sentiment."""
-    rows = posts.by_author(read_landed(spark, data, "labeled_posts"), author_id, sentiment)
+    rows = posts.by_author(_layer(spark, data, warehouse), author_id, sentiment)
     return rows.select(*GOLD_COLUMNS).drop("lang", "source")
 
 
 def agg_sentiment_count(
-    spark: SparkSession, data: str, *, author_id: str = DEFAULT_AUTHOR, sentiment: str = "POS"
+    spark: SparkSession,
+    data: str,
+    *,
+    author_id: str = DEFAULT_AUTHOR,
+    sentiment: str = "POS",
+    warehouse: str | None = None,
 ) -> DataFrame:
     """How many of one author's posts have one sentiment."""
-    return metrics.sentiment_count(read_landed(spark, data, "labeled_posts"), author_id, sentiment)
+    return metrics.sentiment_count(_layer(spark, data, warehouse), author_id, sentiment)
 
 
-def agg_sentiment_summary(spark: SparkSession, data: str) -> DataFrame:
+def agg_sentiment_summary(spark: SparkSession, data: str, *, warehouse: str | None = None) -> DataFrame:
     """Every author's positive, negative and neutral posts in gold."""
-    return metrics.sentiment_summary(read_landed(spark, data, "labeled_posts"))
+    return metrics.sentiment_summary(_layer(spark, data, warehouse))
 
 
-def agg_emotion_volume(spark: SparkSession, data: str) -> DataFrame:
+def agg_emotion_volume(spark: SparkSession, data: str, *, warehouse: str | None = None) -> DataFrame:
     """Every author's gold posts by emotion."""
-    return metrics.label_volume(read_landed(spark, data, "labeled_posts"), EMOTION)
+    return metrics.label_volume(_layer(spark, data, warehouse), EMOTION)
 
 
-def agg_topic_volume(spark: SparkSession, data: str) -> DataFrame:
+def agg_topic_volume(spark: SparkSession, data: str, *, warehouse: str | None = None) -> DataFrame:
     """Every author's gold posts by topic."""
-    return metrics.label_volume(read_landed(spark, data, "labeled_posts"), TOPIC)
+    return metrics.label_volume(_layer(spark, data, warehouse), TOPIC)
 
 
-def agg_minute_volume(spark: SparkSession, data: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
+def agg_minute_volume(
+    spark: SparkSession, data: str, *, now: datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The posts of the last 30 seconds, counted per minute."""
-    return metrics.minute_volume(posts.recent(read_landed(spark, data, "bronze_posts"), now, posts.VOLUME_LOOKBACK))
+    silver = _layer(spark, data, warehouse, "silver.posts")
+    return metrics.minute_volume(posts.recent(silver, _moment(now, warehouse), posts.VOLUME_LOOKBACK))
 
 
-def latest_minute_volume(spark: SparkSession, data: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
+def latest_minute_volume(
+    spark: SparkSession, data: str, *, now: datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The newest minute's posts within the last 30 seconds."""
-    return metrics.latest_minute(read_landed(spark, data, "bronze_posts"), now)
+    return metrics.latest_minute(_layer(spark, data, warehouse, "silver.posts"), _moment(now, warehouse))
 
 
-def json_rows_payload(spark: SparkSession, data: str) -> DataFrame:
+def json_rows_payload(spark: SparkSession, data: str, *, warehouse: str | None = None) -> DataFrame:
     """Every author's emotion counts as the JSON objects that the emotion feed takes."""
-    return agg_emotion_volume(spark, data).select("author_id", json_object("value", EMOTION).alias("json_row"))
+    counts = agg_emotion_volume(spark, data, warehouse=warehouse)
+    return counts.select("author_id", json_object("value", EMOTION).alias("json_row"))
 
 
 def latest_minute_feed(
@@ -118,12 +170,12 @@ def latest_minute_feed(
     *,
     output: str | None = None,
     sender: Sender | str | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """One timed volume refresh: push the newest minute's count, or nothing if no post is recent."""
-    latest = latest_minute_volume(spark, data, now=now)
-    payloads = _pushed(latest, output, sender, "latest_minute", f"{now.timestamp():.0f}")
-    return payload_rows(payloads, _VOLUME).drop("payload_id")
+    latest = latest_minute_volume(spark, data, now=now, warehouse=warehouse)
+    return payload_rows(_pushed(latest, output, sender, "latest_minute"), _VOLUME).drop("payload_id")
 
 
 def recent_gold_feed(
@@ -132,12 +184,12 @@ def recent_gold_feed(
     *,
     output: str | None = None,
     sender: Sender | str | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Push the last 60 seconds of labelled posts to a detail dashboard."""
-    recent = filter_recent_gold(spark, data, now=now)
-    payloads = _pushed(recent, output, sender, "recent_posts", f"{now.timestamp():.0f}")
-    return payload_rows(payloads, record(*GOLD_COLUMNS)).drop("payload_id")
+    recent = filter_recent_gold(spark, data, now=now, warehouse=warehouse)
+    return payload_rows(_pushed(recent, output, sender, "recent_posts"), record(*GOLD_COLUMNS)).drop("payload_id")
 
 
 def sink_dashboard_push(
@@ -146,11 +198,11 @@ def sink_dashboard_push(
     *,
     output: str | None = None,
     sender: Sender | str | None = None,
-    push_id: str = "all",
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Push all authors' label counts in JSON arrays of at most 1,000 objects."""
-    counts = metrics.label_volume(read_landed(spark, data, "labeled_posts"))
-    return payload_objects(_pushed(counts, output, sender, "label_counts", push_id)).select("json_row", "payload_id")
+    counts = metrics.label_volume(_layer(spark, data, warehouse))
+    return payload_objects(_pushed(counts, output, sender, "label_counts")).select("json_row", "payload_id")
 
 
 def stream_author_feed(
@@ -163,7 +215,7 @@ def stream_author_feed(
 ) -> DataFrame:
     """Stream gold and keep pushing one author's sentiment, emotion and topic counts; return the last push."""
     warehouse, gold = Warehouse.at(spark, output), stream_landed(spark, data, "labeled_posts")
-    recorder, name = _recording(warehouse, sender, *feeds.AUTHOR_FEEDS), feeds.author_feed_name(author_id)
+    recorder, name = recording_sender(warehouse, sender, *feeds.AUTHOR_FEEDS), feeds.author_feed_name(author_id)
     catch_up(feeds.author_feed_writer(gold, author_id, recorder, warehouse.progress(name)), state=SMALL_STATE)
     payloads = recorder.payloads(spark, *feeds.AUTHOR_FEEDS, push_id=name)
     return payload_objects(greatest_per_key(payloads, ["feed"], "payload_id")).select("feed", "json_row")
@@ -174,7 +226,7 @@ def stream_volume_feed(
 ) -> DataFrame:
     """Stream the posts and keep pushing the count of each minute that changed; return the last count of each."""
     warehouse, arriving = Warehouse.at(spark, output), stream_landed(spark, data, "bronze_posts")
-    recorder = _recording(warehouse, sender, feeds.VOLUME_FEED)
+    recorder = recording_sender(warehouse, sender, feeds.VOLUME_FEED)
     catch_up(feeds.volume_feed_writer(arriving, recorder, warehouse.progress("volume_feed")), state=SMALL_STATE)
     pushed = payload_rows(recorder.payloads(spark, feeds.VOLUME_FEED), _VOLUME)
     return greatest_per_key(pushed, ["created_at"], "payload_id").drop("payload_id")

@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.json_text import array_items, parse_items
-from postpulse.functions.text import comma_list, repair_encoding
+from postpulse.functions.text import repair_encoding
 from postpulse.functions.times import minute_text
 from postpulse.operators import messages
 from postpulse.operators.posts import with_event_time
-from postpulse.schemas import ARCHIVED_MESSAGE, MESSAGE, POST_DATA, POST_FIELDS, extend, record
+from postpulse.plans.common import followed_accounts, post_topic
+from postpulse.schemas import ARCHIVED_MESSAGE, MESSAGE, POST_DATA, POST_FIELDS, extend
 from postpulse.sources.landed import landed_path, read_landed, stream_landed
 from postpulse.sources.layers import bronze_table
 from postpulse.sources.scratch import Scratch
@@ -30,19 +30,12 @@ def publish_subscribed_posts(spark: SparkSession, data: str, *, output: str | No
     Frames that do not parse go to `raw.unreadable`. Returns the published messages as bronze reads them.
     """
     warehouse = Warehouse.at(spark, output)
-    topic = FolderTopic((warehouse.root / "topics/posts").path)
-    frames = stream_landed(spark, data, "broker_messages", spread=True)
-    rules, progress = read_landed(spark, data, "stream_rules"), warehouse.progress("producer")
+    topic, frames = post_topic(warehouse), stream_landed(spark, data, "broker_messages", spread=True)
+    catch_up(*ingest.producer_writers(frames, followed_accounts(warehouse, data), topic, warehouse))
     unreadable = ingest.raw_table(warehouse, "unreadable")
-    catch_up(
-        ingest.unreadable_writer(frames, unreadable),
-        ingest.producer_writer(frames, rules, read_landed(spark, data, "user_profiles"), topic, progress),
-    )
     log.info("%d frames did not parse and are set aside in %s", unreadable.read().count(), unreadable.name)
-    rule_ids = comma_list(parse_items(array_items(F.col("matching_rules")), record("id"))["id"])
-    return messages.to_bronze(topic.read(spark)).select(
-        "message_id", "id", "author_id", "created_at", "lang", "source", "text", rule_ids.alias("rule_ids")
-    )
+    published = messages.published_posts(topic.read(spark))
+    return published.select("message_id", "id", "author_id", "created_at", "lang", "source", "text", "rule_ids")
 
 
 def sink_message_publish(

@@ -14,7 +14,7 @@ from postpulse.plans.common_sql import (
 
 _LATIN1_CODES = "list_transform(string_split(text, ''), lambda c: printf('%02x', unicode(c)))"
 _LATIN1_BYTES = f"unhex(array_to_string({_LATIN1_CODES}, ''))"
-_REPAIRED_TEXT = rf"""coalesce(
+REPAIRED_TEXT = rf"""coalesce(
     CASE WHEN regexp_full_match(text, '[\x00-\xFF]+') THEN try(decode({_LATIN1_BYTES})) END, text)"""
 _FINGERPRINT = "octet_length(body) AS n_bytes, sha256(body) AS body_sha256"
 
@@ -30,7 +30,7 @@ BRONZE_ROWS = with_time(f"""(
         FROM {messages()}))""")
 
 PUBLISHED_POSTS = f"""
-SELECT message_id, p.id, author_id, created_at, lang, source, {_REPAIRED_TEXT} AS text, rule_ids
+SELECT message_id, p.id, author_id, created_at, lang, source, {REPAIRED_TEXT} AS text, rule_ids
 FROM (
     SELECT message_id, {data_fields("id", "author_id", "created_at", "lang", "source", "text")}
     FROM {messages(raw_controls=True)}) p
@@ -93,7 +93,7 @@ FLAT_POSTS = f"SELECT message_id, {POST_FIELDS} FROM {BRONZE_ROWS}"
 
 REPAIRED_TEXTS = f"""
 SELECT message_id, text_fixed, text_fixed IS DISTINCT FROM text AS changed
-FROM (SELECT *, {_REPAIRED_TEXT} AS text_fixed FROM bronze_posts)"""
+FROM (SELECT *, {REPAIRED_TEXT} AS text_fixed FROM bronze_posts)"""
 
 POST_TIMES = f"SELECT message_id, created_at, created_ts FROM {with_time('bronze_posts')}"
 

@@ -28,20 +28,20 @@ from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.layers import Layers, bronze_table, dim_users_table, gold_table, silver_table
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming import filters
-from postpulse.streaming.control import catch_up, every, state_in
+from postpulse.streaming.control import LARGE_STATE, Streams, catch_up, every, state_in
 from postpulse.streaming.layers import bronze_writer, gold_writer, silver_writer, start_layers
-from postpulse.streaming.replay import replay
+from postpulse.streaming.replay import Replay
 
 
 def stream_all_layers(
     spark: SparkSession, data: str, *, output: str | None = None, enricher: Enricher | None = None
 ) -> DataFrame:
-    """Carry the raw messages through bronze, silver and gold as three running streams, and return gold."""
-    messages = stream_landed(spark, data, "broker_messages", spread=True, split_backlog=False)
-    enricher = enricher or default_enricher(spark, data)
-    layers, streams = start_layers(messages, Warehouse.at(spark, output), enricher, every(0))
+    """Carry the raw messages, in order of delivery, through bronze, silver and gold as three running streams."""
+    warehouse, enricher = Warehouse.at(spark, output), enricher or default_enricher(spark, data)
+    messages = Replay(data, "broker_messages", ["message_id"], warehouse.root / "replay/layers")
+    layers, streams = start_layers(messages.stream(spread=True), warehouse, enricher, every(0))
     with streams:
-        streams.drain()
+        messages.play(streams.drain)
     return layers.gold.read().select(*GOLD_COLUMNS)
 
 
@@ -68,17 +68,29 @@ def stream_gold(
     """Label the arriving posts that an existing gold table lacks, insert them, and return the inserted rows."""
     enricher = enricher or default_enricher(spark, data)
     gold = seeded_gold(spark, data, output, enricher.classifiers)
-    catch_up(gold_writer(stream_landed(spark, data, "bronze_posts", split_backlog=False), gold, enricher))
+    posts = Replay(data, "bronze_posts", ["message_id"], gold.home / "_replay")
+    writer = gold_writer(posts.stream(), gold, enricher)
+    posts.play(lambda: catch_up(writer))
     return gold.read().dropna(subset="message_id").select(*GOLD_COLUMNS)
 
 
 def gold_lookback_refresh(
-    spark: SparkSession, data: str, *, output: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    enricher: Enricher | None = None,
 ) -> DataFrame:
-    """One timed refresh: label the last minute's posts and insert those whose author and time gold lacks."""
-    gold = seeded_gold(spark, data, output)
-    enrich.refresh_recent(gold, read_landed(spark, data, "bronze_posts"), default_enricher(spark, data), now)
-    return gold.read().dropna(subset="message_id").select(*GOLD_COLUMNS).drop("text")
+    """One timed refresh: label the last minute's posts and insert those whose author and time gold lacks.
+
+    Returns the rows that this refresh inserted.
+    """
+    enricher = enricher or default_enricher(spark, data)
+    gold = seeded_gold(spark, data, output, enricher.classifiers)
+    before = gold.snapshot()
+    enrich.refresh_recent(gold, read_landed(spark, data, "bronze_posts"), enricher, now)
+    return gold.added_since(before).select(*GOLD_COLUMNS).drop("text")
 
 
 def backfill_gold(
@@ -96,9 +108,11 @@ def merge_insert_only(
 ) -> DataFrame:
     """Merge all of bronze into gold on the key columns, inserting only, and return gold with the new rows marked."""
     gold = seeded_gold(spark, data, output)
-    insert_unseen(gold, read_landed(spark, data, "bronze_posts"), keys, with_layer_columns)
-    inserted = F.col("message_id").isNotNull().alias("inserted")
-    return gold.read().select("id", "author_id", "created_at", "lang", "source", "text", SENTIMENT, inserted)
+    before = gold.snapshot()
+    insert_unseen(gold, read_landed(spark, data, "bronze_posts"), keys, with_layer_columns, among=before)
+    shown = ("id", "author_id", "created_at", "lang", "source", "text", SENTIMENT)
+    inserted = gold.added_since(before).select(*shown, F.lit(True).alias("inserted"))
+    return inserted.union(before.select(*shown, F.lit(False)))
 
 
 def relabel_gold(
@@ -184,13 +198,18 @@ def stream_late_split(spark: SparkSession, data: str, *, output: str | None = No
     return filters.route_summary(routed.read())
 
 
-def stream_dedup_bounded(spark: SparkSession, data: str, *, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Replay the posts in order of arrival and drop redeliveries, remembering only the last 60 seconds."""
+def stream_dedup_bounded(
+    spark: SparkSession, data: str, *, output: str | None = None, least_batches: int = 3
+) -> DataFrame:
+    """Replay the posts in order of arrival and drop redeliveries, remembering only the last 60 seconds.
+
+    The state, which is kept on disk, holds those and one batch. Batches are bounded, so a larger input has more.
+    """
     warehouse = Warehouse.at(spark, output)
-    needed = ("message_id", "received_at", "id", "created_at", "author_id", "text")
-    posts = read_landed(spark, data, "bronze_posts").select(*needed)
-    arriving = replay(posts, "received_at", warehouse.root / "replay", batches)
-    unique = filters.without_redeliveries(arriving).select("id", "created_ts", "message_id", "author_id", "text")
+    posts = Replay(data, "bronze_posts", ["received_at", "message_id"], warehouse.root / "replay/unique_posts")
+    unique = filters.without_redeliveries(posts.stream()).select("id", "created_ts", "message_id", "author_id", "text")
     table = warehouse.table("silver.unique_posts", unique.schema)
-    catch_up(table.appender(unique), state=state_in(partitions_for(posts)))
+    state = {**LARGE_STATE, **state_in(partitions_for(read_landed(spark, data, "bronze_posts")))}
+    with Streams(table.appender(unique), state=state) as stream:
+        posts.play(stream.drain, least_batches=least_batches)
     return table.read()

@@ -6,26 +6,22 @@ the producer fills the post topic, the archive and the layers read it, and the f
 
 from __future__ import annotations
 
-from postpulse.plans.common import DEFAULT_AUTHOR, default_enricher
-from postpulse.sources.landed import read_landed, stream_landed
+from postpulse.models.enrich import Enricher
+from postpulse.plans.common import DEFAULT_AUTHOR, default_enricher, followed_accounts, post_topic
+from postpulse.sources.landed import stream_landed
 from postpulse.sources.layers import gold_table, silver_table
 from postpulse.sources.senders import FolderSender, HttpSender, Sender
 from postpulse.sources.tables import Warehouse
-from postpulse.sources.topics import FolderTopic, Topic, topic_at
+from postpulse.sources.topics import Topic, topic_at
 from postpulse.streaming import feeds, ingest
 from postpulse.streaming.control import SMALL_STATE, Streams, every
 from postpulse.streaming.layers import start_layers
 
 
 def producer(warehouse: Warehouse, data: str, *, topic: str | None = None) -> Streams:
-    """Publish the subscribed authors' posts from the landing frames to the post topic."""
-    frames = stream_landed(warehouse.spark, data, "broker_messages")
-    rules, profiles = (read_landed(warehouse.spark, data, name) for name in ("stream_rules", "user_profiles"))
-    return Streams(
-        ingest.producer_writer(frames, rules, profiles, _topic(warehouse, topic), warehouse.progress("producer")),
-        ingest.unreadable_writer(frames, ingest.raw_table(warehouse, "unreadable")),
-        trigger=every(1),
-    )
+    """Publish the subscribed authors' posts from the landing frames to the post topic, following rule edits."""
+    frames, followed = stream_landed(warehouse.spark, data, "broker_messages"), followed_accounts(warehouse, data)
+    return Streams(*ingest.producer_writers(frames, followed, _topic(warehouse, topic), warehouse), trigger=every(1))
 
 
 def archive(warehouse: Warehouse, data: str, *, topic: str | None = None) -> Streams:
@@ -34,36 +30,36 @@ def archive(warehouse: Warehouse, data: str, *, topic: str | None = None) -> Str
     return Streams(ingest.archive_writer(messages, ingest.raw_table(warehouse, "messages")), trigger=every(60))
 
 
-def layers(warehouse: Warehouse, data: str, *, topic: str | None = None, stable_times: bool = False) -> Streams:
+def layers(
+    warehouse: Warehouse,
+    data: str,
+    *,
+    topic: str | None = None,
+    stable_times: bool = False,
+    enricher: Enricher | None = None,
+) -> Streams:
     """Carry the post topic through bronze, silver and gold."""
     messages = _topic(warehouse, topic).stream(warehouse.spark)
-    _, streams = start_layers(messages, warehouse, default_enricher(warehouse.spark, data), stable_times=stable_times)
-    return streams
+    enricher = enricher or default_enricher(warehouse.spark, data)
+    return start_layers(messages, warehouse, enricher, stable_times=stable_times)[1]
 
 
 def author_feed(
     warehouse: Warehouse, data: str, *, author_id: str = DEFAULT_AUTHOR, urls: tuple[str, ...] = ()
 ) -> Streams:
     """Push one author's counts from gold to the sentiment, emotion and topic `urls`, every 5 seconds."""
-    gold = gold_table(warehouse)
-    sender, progress = _sender(warehouse, feeds.AUTHOR_FEEDS, urls), gold.progress(feeds.author_feed_name(author_id))
-    writer = feeds.author_feed_writer(gold.stream(), author_id, sender, progress)
+    writer = feeds.author_feed_of(gold_table(warehouse), author_id, _sender(warehouse, feeds.AUTHOR_FEEDS, urls))
     return Streams(writer, trigger=feeds.AUTHOR_FEED_TRIGGER, state=SMALL_STATE)
 
 
 def volume_feed(warehouse: Warehouse, data: str, *, urls: tuple[str, ...] = ()) -> Streams:
     """Push the posts per minute from silver to the one URL in `urls`, every 20 seconds."""
-    silver = silver_table(warehouse)
-    sender = _sender(warehouse, (feeds.VOLUME_FEED,), urls)
-    writer = feeds.volume_feed_writer(silver.stream(), sender, silver.progress("volume_feed"))
+    writer = feeds.volume_feed_of(silver_table(warehouse), _sender(warehouse, (feeds.VOLUME_FEED,), urls))
     return Streams(writer, trigger=feeds.VOLUME_FEED_TRIGGER, state=SMALL_STATE)
 
 
 def _topic(warehouse: Warehouse, address: str | None) -> Topic:
-    if address:
-        return topic_at(address)
-    folder = warehouse.root / "topics/posts"
-    return FolderTopic((folder if folder.exists() else folder.make()).path)
+    return topic_at(address) if address else post_topic(warehouse)
 
 
 def _sender(warehouse: Warehouse, names: tuple[str, ...], urls: tuple[str, ...]) -> Sender:

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators import rules
+from postpulse.operators.messages import published_posts
+from postpulse.plans.common import post_topic
 from postpulse.schemas import LANDED, extend
 from postpulse.sources.landed import read_landed, stream_landed
 from postpulse.sources.tables import Warehouse
-from postpulse.streaming.control import catch_up
+from postpulse.streaming.control import Streams, catch_up
 from postpulse.streaming.filters import rule_match_writer
+from postpulse.streaming.ingest import producer_writers
+from postpulse.streaming.replay import Replay
+from postpulse.streaming.subscriptions import Followed, RuleSet
+
+# Edits are made one call at a time, so a longer history is refused. `stream_changing_rules` takes any.
+_MOST_EDITED_TERMS = 100_000
 
 
 def filter_stream_rules(spark: SparkSession, data: str) -> DataFrame:
@@ -30,7 +43,44 @@ def list_rules_with_volume(spark: SparkSession, data: str) -> DataFrame:
 def stream_changing_rules(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Filter the post stream by the rules that were in force as each post arrived."""
     matches = Warehouse.at(spark, output).table("silver.subscribed_posts", extend(LANDED["bronze_posts"], "rule_ids"))
-    load_rules = partial(read_landed, spark, data, "stream_rules")
-    posts, profiles = stream_landed(spark, data, "bronze_posts"), read_landed(spark, data, "user_profiles")
-    catch_up(rule_match_writer(posts, load_rules, profiles, matches))
+    followed = Followed(*(partial(read_landed, spark, data, name) for name in ("stream_rules", "user_profiles")))
+    catch_up(rule_match_writer(stream_landed(spark, data, "bronze_posts"), followed, matches))
     return matches.read().select("message_id", "id", "author_id", "rule_ids")
+
+
+def publish_under_rule_edits(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
+    """Run one producer over the frames, adding and deleting each rule when the stream reaches its time.
+
+    The stored rule set starts empty. Returns what was published, with the rules that matched it.
+    """
+    warehouse = Warehouse.at(spark, output)
+    rule_set, topic = RuleSet(warehouse), post_topic(warehouse)
+    edits = _edits(read_landed(spark, data, "stream_rules"), rule_set)
+    moments = F.array(*(F.lit(moment) for moment, _ in edits)).cast("array<timestamp>")
+    pending = deque(edit for _, edit in edits)
+
+    def make_edits(due: int) -> None:
+        while len(edits) - len(pending) < due:
+            pending.popleft()()
+
+    frames = Replay(data, "broker_messages", ["enqueued_at", "message_id"], warehouse.root / "replay/producer")
+    followed = Followed(rule_set.history, partial(read_landed, spark, data, "user_profiles"))
+    with Streams(*producer_writers(frames.stream(spread=True), followed, topic, warehouse)) as producer:
+        edits_due = F.size(F.filter(moments, lambda moment: moment <= F.col("enqueued_at")))
+        frames.play(producer.drain, leg=edits_due, enter=make_edits)
+    return published_posts(topic.read(spark)).select("message_id", "id", "author_id", "text", "rule_ids")
+
+
+def _edits(terms: DataFrame, rule_set: RuleSet) -> list[tuple[datetime, Callable[[], None]]]:
+    """The calls that a table of terms stands for, by time. A rule begins and ends with the first of its terms."""
+    if terms.count() > _MOST_EDITED_TERMS:
+        raise ValueError(f"More than {_MOST_EDITED_TERMS:,} terms are too many to edit one by one")
+    firsts = (F.min(name).alias(name) for name in ("tag", "added_at", "deleted_at"))
+    spans = terms.groupBy("rule_id").agg(F.collect_set("username").alias("usernames"), *firsts)
+    edits = []
+    for rule in spans.toArrow().to_pylist():
+        added, deleted = rule["added_at"], rule["deleted_at"]
+        edits.append((added, partial(rule_set.add, rule["rule_id"], rule["usernames"], rule["tag"], added)))
+        if deleted:
+            edits.append((deleted, partial(rule_set.delete, rule["rule_id"], deleted)))
+    return sorted(edits, key=itemgetter(0))

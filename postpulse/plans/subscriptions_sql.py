@@ -1,6 +1,7 @@
 """The results of the subscription jobs, stated in DuckDB SQL."""
 
-from postpulse.plans.common_sql import ACCOUNTS
+from postpulse.plans.common_sql import ACCOUNTS, data_fields, messages
+from postpulse.plans.ingest_sql import REPAIRED_TEXT
 
 _MATCHES = f"""
     bronze_posts p
@@ -28,3 +29,15 @@ FROM (SELECT *, 'from:' || lower(username) AS term FROM stream_rules WHERE delet
 LEFT JOIN {ACCOUNTS} a ON lower(a.username) = lower(r.username)
 LEFT JOIN bronze_posts p ON p.author_id = a.id
 GROUP BY rule_id"""
+
+PUBLISHED_UNDER_EDITS = f"""
+SELECT message_id, p.id, author_id, {REPAIRED_TEXT} AS text, rule_ids
+FROM (
+    SELECT message_id, p.id, author_id, text, string_agg(DISTINCT rule_id, ',' ORDER BY rule_id) AS rule_ids
+    FROM (SELECT message_id, enqueued_at, {data_fields("id", "author_id", "text")} FROM {messages(True)}) p
+    JOIN {ACCOUNTS} a ON a.id = p.author_id
+    JOIN (
+        SELECT rule_id, username, min(added_at) OVER rule AS added_at, min(deleted_at) OVER rule AS deleted_at
+        FROM stream_rules WINDOW rule AS (PARTITION BY rule_id)) r ON lower(r.username) = lower(a.username)
+    WHERE added_at <= enqueued_at AND (deleted_at IS NULL OR deleted_at > enqueued_at)
+    GROUP BY ALL) p"""

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import copy
 import tempfile
-import time
 import uuid
-from collections.abc import Sequence
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
@@ -36,6 +34,10 @@ class Folder:
     def __repr__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -49,6 +51,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def parts(self) -> list[Folder]:
+        """The files that one Spark write left directly inside, in the order of its partitions."""
+        names = (name for name in self.names() if name.startswith("part-"))
+        return [self / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+
+    def ensure(self) -> Folder:
+        """Create the folder unless it exists."""
+        return self if self.exists() else self.make()
+
     def make(self) -> Folder:
         """Create the folder, which must be new."""
         if self.exists():
@@ -67,12 +78,6 @@ class Folder:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def date_in_order(self, names: Sequence[str]) -> None:
-        """Give the named files modification times that rise by a second each and end now."""
-        first = int(time.time()) - len(names)
-        for place, name in enumerate(names):
-            self._fs.setTimes((self / name)._path, (first + place) * 1000, -1)
-
     @property
     def made_here(self) -> bool:
         """Whether this process created the folder, or one that holds it."""

@@ -12,7 +12,7 @@ from postpulse.sources.folders import Folder
 
 _ROW_GROUP_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 2 << 20
-_BATCH_BYTES = 1 << 40
+_BATCH_BYTES = 64 << 30
 
 
 def landed_path(folder: str, name: str) -> str:
@@ -27,17 +27,14 @@ def read_landed(spark: SparkSession, folder: str, name: str, *, spread: bool = F
     return spread_out(rows, path) if spread else rows
 
 
-def stream_landed(
-    spark: SparkSession, folder: str, name: str, *, spread: bool = False, split_backlog: bool = True
-) -> DataFrame:
+def stream_landed(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """An input table as a stream that picks up files as they land.
 
-    A large backlog comes in several batches, so that a stop loses little work. Turn that off if
-    the files may be in any order and the job must see the rows in the order of their delivery.
+    A large backlog comes in several batches, so that a stop loses little work. A job that must see
+    the rows in the order of their delivery reads them through `streaming.replay` instead.
     """
     path = landed_path(folder, name)
-    limits = {"maxBytesPerTrigger": _BATCH_BYTES} if split_backlog else {}
-    rows = stream_files(spark, path, LANDED[name], **limits)
+    rows = stream_files(spark, path, LANDED[name], maxBytesPerTrigger=_BATCH_BYTES)
     return spread_out(rows, path) if spread else rows
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from postpulse import schemas
 from postpulse.sources.tables import Table, Warehouse
 
@@ -28,7 +30,7 @@ def gold_table(warehouse: Warehouse, labels: Iterable[str] = ()) -> Table:
     remembered = warehouse.root / "gold/_labels"
     for label in set(labels) - {*schemas.LABELS, *remembered.names()}:
         remembered.mark(label)
-    return warehouse.table("gold.posts", schemas.gold_schema(*remembered.names()), ["created_date"])
+    return warehouse.table("gold.posts", schemas.gold_schema(*remembered.names()), ["created_date"], sort_by=["id"])
 
 
 def user_mentions_table(warehouse: Warehouse) -> Table:
@@ -41,6 +43,24 @@ def dim_users_table(warehouse: Warehouse) -> Table:
     return warehouse.table("silver.dim_users", schemas.USER_RECORD)
 
 
+STANDARD_TABLES = {
+    "bronze.posts": bronze_table,
+    "silver.posts": silver_table,
+    "gold.posts": gold_table,
+    "silver.user_mentions": user_mentions_table,
+    "silver.dim_users": dim_users_table,
+}
+
+
+def read_stored(warehouse: Warehouse, name: str) -> DataFrame:
+    """A standard table as it stands now, by name, whichever session built it."""
+    if name not in STANDARD_TABLES:
+        raise ValueError(f"There is no table {name!r}; a warehouse has: {', '.join(STANDARD_TABLES)}")
+    if not (warehouse.root / name.replace(".", "/")).exists():
+        raise FileNotFoundError(f"No job has built {name} in {warehouse.root}")
+    return STANDARD_TABLES[name](warehouse).read()
+
+
 class Layers(NamedTuple):
     """The three post tables of one warehouse."""
 
@@ -53,7 +73,9 @@ class Layers(NamedTuple):
         """Create whichever databases and tables are missing. Stored rows are kept."""
         return cls(bronze_table(warehouse), silver_table(warehouse), gold_table(warehouse, labels))
 
-    def reset(self) -> None:
-        """Empty all three layers and forget their stream progress. Stop their streams first."""
-        for table in reversed(self):
-            table.reset()
+    def reset(self) -> list[str]:
+        """Empty all three layers and forget their stream progress. Stop their streams first.
+
+        Returns the folders of earlier runs that no table uses any more.
+        """
+        return [folder for table in reversed(self) for folder in table.reset()]

@@ -51,7 +51,8 @@ class HttpSender:
 class FolderSender:
     """Writes each payload to `<path>/<feed>/<payload id>.json`; a resent one is ignored.
 
-    With `forward`, a payload is written only after that sender has delivered it.
+    With `forward`, every payload, resent or not, first goes to that sender, whose receiver drops
+    repeats. On a cluster, `path` must be a URI: a bare path is each executor's own disk.
     """
 
     path: str
@@ -60,10 +61,10 @@ class FolderSender:
     def __call__(self, feed: str, payload_id: str, body: str) -> None:
         files, root = open_file_system(self.path)
         final, hidden = f"{root}/{feed}/{payload_id}.json", f"{root}/{feed}/.{uuid.uuid4().hex}"
-        if files.get_file_info(final).is_file:
-            return
         if self.forward:
             self.forward(feed, payload_id, body)
+        if files.get_file_info(final).is_file:
+            return
         files.create_dir(f"{root}/{feed}")
         with files.open_output_stream(hidden) as stream:
             stream.write(body.encode())

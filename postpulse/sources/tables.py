@@ -7,6 +7,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from postpulse.sources.landed import stream_files
 log = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
@@ -27,15 +29,19 @@ class Table:
 
     Replacing the contents fills the next folder and only then points the table at it. Readers
     never see half a table, a stop midway loses nothing, and a table can be rewritten from itself.
-    A table has one writer at a time.
+    A table has one writer at a time. With `sort_by`, a batch write leaves few files per partition,
+    each sorted by those columns.
     """
 
-    def __init__(self, name: str, home: Folder, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, name: str, home: Folder, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ):
         self.spark = home.spark
         self.name = name
         self.home = home
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
 
     @property
     def location(self) -> Folder:
@@ -61,6 +67,16 @@ class Table:
         """The rows stored right now; later appends do not show in it."""
         return self.spark.read.schema(self.schema).parquet(self.location.path)
 
+    def days(self, days: Iterable[str | None]) -> DataFrame:
+        """A `snapshot` of some partitions of a table stored by day. No other partition's files are listed."""
+        location = self.location
+        folders = (location / f"{self.partition_by[0]}={day or _NULL_PARTITION}" for day in days)
+        return self._rows_in([folder.path for folder in folders if folder.exists()])
+
+    def added_since(self, snapshot: DataFrame) -> DataFrame:
+        """The rows appended after `snapshot` was taken, as they are stored."""
+        return self._rows_in(sorted(map(unquote, set(self.snapshot().inputFiles()) - set(snapshot.inputFiles()))))
+
     def stream(self, **options: object) -> DataFrame:
         """The rows as they are appended. Purged files neither fail the stream nor retract rows."""
         return stream_files(self.spark, self.location.path, self.schema, ignoreMissingFiles=True, **options)
@@ -69,10 +85,16 @@ class Table:
         """The checkpoint folder of a stream that only makes sense with the current contents."""
         return f"{self.location.path}/_progress/{stream_name}"
 
+    def lasting_progress(self) -> str:
+        """The checkpoint folder of a stream that merges into the table. It outlives a replace, but not a reset."""
+        return self._epoch().ensure().path
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, binding columns by name."""
-        self._writer(rows).mode("append").parquet(self._batch_location().path)
-        self._refresh()
+        location = self._batch_location()
+        before = set(location.names())
+        self._writer(rows).mode("append").parquet(location.path)
+        self._refresh(new_partitions=any("=" in name for name in set(location.names()) - before))
 
     def appender(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once, across restarts too."""
@@ -122,16 +144,34 @@ class Table:
             (location / f"{self.partition_by[0]}={value}").remove()
         self._refresh()
 
-    def reset(self) -> None:
-        """Drop the table with its files and stream progress, and create it again, empty."""
+    def reset(self) -> list[str]:
+        """Drop the table with its files and stream progress, and create it again, empty.
+
+        Folders that an earlier run wrote are detached rather than deleted. They are returned, for you to remove.
+        """
         self._unregister()
-        folder = self._next_folder()
+        progress, folder = self._epoch(), self._next_folder()
+        (self.home / f"_merging/{folder.name}").make()
         folder.mark(_COMPLETE)
-        self._retire(keep=[folder])
+        left = self._retire(keep=[folder]) + self._discard([progress] if progress.exists() else [])
         self._register()
+        return left
+
+    def _epoch(self) -> Folder:
+        """A folder named after the last reset."""
+        epochs = self.home / "_merging"
+        return epochs / max(epochs.names(), default="v")
+
+    def _rows_in(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return conform(self.spark.range(0), self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.location.path).parquet(*paths)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return isolated(conform(rows, self.schema).write).partitionBy(*self.partition_by)
+        rows = conform(rows, self.schema)
+        if self.sort_by:
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return isolated(rows.write).partitionBy(*self.partition_by)
 
     def _batch_location(self) -> Folder:
         if self._streamed():
@@ -153,14 +193,19 @@ class Table:
         last = max((int(name[1:]) for name in self._folder_names()), default=0)
         return (self.home / f"v{last + 1:08d}").make()
 
-    def _retire(self, keep: Sequence[Folder]) -> None:
-        for folder in (self.home / name for name in self._folder_names()):
-            if folder.path in {kept.path for kept in keep}:
-                continue
-            if folder.made_here:
-                folder.remove()
-            else:
+    def _retire(self, keep: Sequence[Folder]) -> list[str]:
+        kept = {folder.name for folder in keep}
+        return self._discard([self.home / name for name in self._folder_names() if name not in kept])
+
+    def _discard(self, folders: Sequence[Folder]) -> list[str]:
+        """Remove the folders that this run made, and return the others."""
+        left = [folder.path for folder in folders if not folder.made_here]
+        for folder in folders:
+            if folder.path in left:
                 log.warning("%s no longer uses %s, which an earlier run wrote; it is left in place", self.name, folder)
+            else:
+                folder.remove()
+        return left
 
     def _register(self) -> None:
         """Make the catalog show the current folder and columns, leaving an entry alone that does."""
@@ -179,8 +224,8 @@ class Table:
             raise RuntimeError(f"The catalog has another table named {self.name}; give the warehouse a prefix")
         self.spark.sql(f"DROP TABLE {self.name}")
 
-    def _refresh(self) -> None:
-        if self.partition_by and not self._streamed():
+    def _refresh(self, new_partitions: bool = True) -> None:
+        if new_partitions and self.partition_by and not self._streamed():
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         else:
             self.spark.catalog.refreshTable(self.name)
@@ -232,9 +277,11 @@ class Warehouse:
         root = output_folder(spark, path)
         return cls(root, f"w{_short_digest(root.path)}_")
 
-    def table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> Table:
         """Open `database.table`, creating what is missing."""
-        return Table(*self._place(name), schema, partition_by).create()
+        return Table(*self._place(name), schema, partition_by, sort_by).create()
 
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str], **options: int) -> KeyedTable:
         """Open `database.table` as a target for streaming upserts, creating what is missing."""

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.schemas import MESSAGE, conform
-from postpulse.sources.folders import isolated
+from postpulse.sources.folders import Folder
 from postpulse.sources.landed import stream_files
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
+# A backlog is read in batches of this size at most.
+_BATCH_BYTES, _BATCH_MESSAGES = 64 << 30, 100_000_000
 
 
 class Topic(Protocol):
@@ -24,31 +26,36 @@ class Topic(Protocol):
         """The messages as an endless table."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send a finite set of messages."""
-
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of messages."""
+        """Send a finite set of messages. After a failure, send them all again."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files in a folder, with one publisher. A stream publishes exactly once."""
+    """Messages as Parquet files in a folder, with one publisher. Each message id is published once."""
 
     path: str
     read_options: Mapping[str, object] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, MESSAGE, **self.read_options)
+        return stream_files(spark, self.path, MESSAGE, **{"maxBytesPerTrigger": _BATCH_BYTES, **self.read_options})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        isolated(conform(messages, MESSAGE).write).mode("append").parquet(self.path)
-
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return conform(messages, MESSAGE).writeStream.format("parquet").option("path", self.path)
+        """Add the messages that the topic lacks. Their files appear in the order of their ids."""
+        folder = Folder(messages.sparkSession, self.path).ensure()
+        if (folder / "_spark_metadata").exists():
+            raise RuntimeError(f"{folder} was written by a file sink; its readers would miss these messages")
+        lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
+        published = self.read(messages.sparkSession).where(F.col("message_id").between(lowest, highest))
+        new = conform(messages, MESSAGE).join(published.select("message_id"), "message_id", "left_anti")
+        staged = (folder / f"_staged-{uuid.uuid4().hex}").make()
+        new.repartitionByRange("message_id").write.mode("append").option("maxRecordsPerFile", 0).parquet(staged.path)
+        for file in staged.parts():
+            file.move_to(folder / file.name)
+        staged.remove()
 
 
 @dataclass(frozen=True)
@@ -63,16 +70,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        options = self._options(subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=_BATCH_MESSAGES)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._options(topic=self.name)).save()
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self._options(topic=self.name))
-
-    def _options(self, **defaults: str) -> dict[str, str]:
+    def _options(self, **defaults: object) -> dict[str, object]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
@@ -83,6 +87,11 @@ def topic_at(address: str) -> Topic:
     return FolderTopic(address)
 
 
+def topic_in(folder: Folder) -> FolderTopic:
+    """The topic in a folder, which is created if need be."""
+    return FolderTopic(folder.ensure().path)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages, with ids that are unique and rise within a partition."""
     return records.select(

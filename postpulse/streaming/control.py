@@ -39,13 +39,20 @@ def state_in(partitions: int) -> Settings:
 
 
 class Streams:
-    """Running streams, listed upstream first. Leaving a `with` block stops them."""
+    """Running streams, listed upstream first. Leaving a `with` block stops them.
 
-    def __init__(self, *writers: DataStreamWriter, trigger: Trigger, state: Settings | None = None):
+    Without `trigger`, each writer keeps its own.
+    """
+
+    def __init__(self, *writers: DataStreamWriter, trigger: Trigger | None = None, state: Settings | None = None):
         self.queries: list[StreamingQuery] = []
+        self.add(*writers, trigger=trigger, state=state)
+
+    def add(self, *writers: DataStreamWriter, trigger: Trigger | None = None, state: Settings | None = None) -> None:
+        """Start further streams, downstream of the others. If one cannot start, all are stopped."""
         try:
             for writer in writers:
-                self.queries.append(_start(writer.trigger(**trigger), state or {}))
+                self.queries.append(_start(writer.trigger(**trigger) if trigger else writer, state or {}))
         except BaseException:
             self.stop()
             raise

@@ -8,6 +8,7 @@ much-answered post or a much-mentioned account is not pinned to one state partit
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from postpulse.functions.times import micros, utc_date
 from postpulse.operators.graph.network import handles_in_text, with_holders
 from postpulse.operators.graph.threads import QUICK_REPLY, quick_replies
-from postpulse.operators.joins import narrowed
+from postpulse.operators.joins import lookup_join, narrowed
 from postpulse.operators.merge import insert_unseen
 from postpulse.operators.messages import reply_links
 from postpulse.operators.posts import timed
-from postpulse.operators.profiles import possible_holders
+from postpulse.operators.profiles import current_profiles, with_handle
 from postpulse.schemas import DATE, LONG, TIMESTAMP, record
-from postpulse.sources.scratch import Scratch
+from postpulse.sources.scratch import Scratch, saved
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming.sinks import each_batch, upserter
 
@@ -36,12 +37,14 @@ class MentionGraph:
         self.edges = warehouse.keyed_table("gold.mention_edges", record(*ends, weight=LONG), ends)
 
     def mention_writer(self, posts: DataFrame, profiles: DataFrame) -> DataStreamWriter:
-        """Store each post's mention of each account once."""
+        """Store each post's mention of each account once. The current handles are worked out once per start."""
         keys = self.mentions.schema.names
+        handles = cache(lambda: saved(with_handle(current_profiles(profiles))))
 
         def store(named: DataFrame, _: int) -> None:
             with Scratch(named.sparkSession) as scratch:
-                mentions = with_holders(named, possible_holders(profiles, named)).select(keys).distinct()
+                holders = narrowed(handles(), named.select("handle").distinct())
+                mentions = with_holders(named, holders).select(keys).distinct()
                 insert_unseen(self.mentions, scratch.save(mentions), keys)
 
         named = handles_in_text(posts.select("id", "author_id", "text").dropna())
@@ -74,13 +77,23 @@ class ReplyCounts:
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch and count again for the posts it touches. Links stored twice count once."""
         self.links.append(batch.withColumn("created_date", utc_date("created_ts")))
-        oldest, newest = batch.agg(F.unix_micros(F.min("created_ts")), F.unix_micros(F.max("created_ts"))).first()
+        self.counts.upsert(quick_replies(*self.touched_by(batch), self._within), batch_id)
+
+    def touched_by(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored posts whose count a batch of links may change, and the stored replies that count for them.
+
+        Time is cut into slots one span long. A link touches its post, and its parent in the same slot
+        and the one before; a post's replies lie in its slot and the next. Only those days are read.
+        """
         span = micros(self._within)
-        touched = batch.select(F.explode(F.array("id", "parent_id")).alias("id")).dropna().distinct()
-        parents = narrowed(self._stored(oldest - span, newest), touched)
-        self.counts.upsert(quick_replies(parents, self._stored(oldest - span, newest + span), self._within), batch_id)
-
-    def _stored(self, first_micros: int, last_micros: int) -> DataFrame:
-        first, last = (F.timestamp_micros(F.lit(end)) for end in (first_micros, last_micros))
-        days = F.col("created_date").between(utc_date(first), utc_date(last))
-        return self.links.snapshot().where(days & F.col("created_ts").between(first, last))
+        slot = F.floor(F.unix_micros("created_ts") / span)
+        first, last = (utc_date(F.timestamp_micros((slot + shift) * span)) for shift in (-1, 2))
+        days = batch.select(F.explode(F.sequence(first, last).cast("array<string>"))).distinct().collect()
+        stored = self.links.days(day for (day,) in days).withColumn("slot", slot)
+        named = batch.select(F.explode(F.array("id", "parent_id")).alias("id"), "created_ts").dropna()
+
+        def matching(key: str, last_shift: int) -> DataFrame:
+            wanted = named.select("id", F.explode(F.sequence(slot - 1, slot + last_shift))).toDF(key, "slot")
+            return lookup_join(stored.dropna(subset=key), wanted.distinct(), [key, "slot"], "left_semi").drop("slot")
+
+        return matching("id", 0), matching("parent_id", 1)

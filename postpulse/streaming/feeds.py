@@ -13,6 +13,7 @@ from postpulse.operators.posts import by_author
 from postpulse.operators.trends import label_counts, posts_labelled
 from postpulse.schemas import EMOTION, LABELS, SENTIMENT, SENTIMENTS, TOPIC
 from postpulse.sources.senders import Sender
+from postpulse.sources.tables import Table
 from postpulse.streaming.control import every
 
 AUTHOR_FEED_TRIGGER = every(5)
@@ -26,9 +27,12 @@ def author_feed_name(author_id: str) -> str:
     return f"author_{str(author_id).encode().hex()}"
 
 
-def _push_id(name: str, batch_id: int) -> str:
-    """Ids sort in batch order, so that a receiver can tell the latest payload."""
-    return f"{name}-{batch_id:012d}"
+def _push_id(name: str, version: str, batch_id: int) -> str:
+    """Ids sort in the order of pushing, so that a receiver can tell the latest payload.
+
+    A feed counts its batches anew when its table is replaced, so the table's `version` goes first.
+    """
+    return f"{name}-{version}{batch_id:012d}"
 
 
 def author_payloads(counts: DataFrame, author_id: str, push_id: str) -> DataFrame:
@@ -50,24 +54,43 @@ def author_payloads(counts: DataFrame, author_id: str, push_id: str) -> DataFram
     return wide.unpivot([], list(bodies), "feed", "body").withColumn("payload_id", payload_id(push_id))
 
 
-def author_feed_writer(gold_rows: DataFrame, author_id: str, sender: Sender, progress: str) -> DataStreamWriter:
+def author_feed_writer(
+    gold_rows: DataFrame, author_id: str, sender: Sender, progress: str, version: str = ""
+) -> DataStreamWriter:
     """After each batch, push one author's all-time sentiment, emotion and topic counts."""
 
     def refresh(counts: DataFrame, batch_id: int) -> None:
-        send(author_payloads(counts, author_id, _push_id(author_feed_name(author_id), batch_id)), sender)
+        send(author_payloads(counts, author_id, _push_id(author_feed_name(author_id), version, batch_id)), sender)
 
     counts = label_counts(by_author(gold_rows, author_id), "author_id", LABELS)
     return counts.writeStream.outputMode("complete").foreachBatch(refresh).option("checkpointLocation", progress)
 
 
-def volume_feed_writer(posts: DataFrame, sender: Sender, progress: str) -> DataStreamWriter:
+def volume_feed_writer(posts: DataFrame, sender: Sender, progress: str, version: str = "") -> DataStreamWriter:
     """After each batch, push the running count of every minute that changed.
 
     There is no watermark, so a late post still counts; the state is one row per minute.
     """
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        push(changed, sender, VOLUME_FEED, _push_id(VOLUME_FEED, batch_id))
+        push(changed, sender, VOLUME_FEED, _push_id(VOLUME_FEED, version, batch_id))
 
     writer = minute_volume(posts).writeStream.outputMode("update")
     return writer.foreachBatch(refresh).option("checkpointLocation", progress)
+
+
+def author_feed_of(gold: Table, author_id: str, sender: Sender) -> DataStreamWriter:
+    """The author feed on a stored gold table. After a relabel it counts all posts again."""
+    progress = gold.progress(author_feed_name(author_id))
+    return author_feed_writer(gold.stream(), author_id, sender, progress, gold.location.name)
+
+
+def push_no_posts(gold: Table, author_id: str, sender: Sender) -> None:
+    """Push zeros for an empty gold table, on which the feed has no batch. Their id sorts before the feed's first."""
+    counts = label_counts(gold.snapshot().limit(0), "author_id", LABELS)
+    send(author_payloads(counts, author_id, f"{author_feed_name(author_id)}-{gold.location.name}"), sender)
+
+
+def volume_feed_of(silver: Table, sender: Sender) -> DataStreamWriter:
+    """The volume feed on a stored silver table."""
+    return volume_feed_writer(silver.stream(), sender, silver.progress("volume_feed"), silver.location.name)

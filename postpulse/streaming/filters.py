@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,20 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.functions.times import HOUR, floor_to, millis_between
 from postpulse.operators.posts import GOLD_LOOKBACK, arrived_late, timed, with_event_time
-from postpulse.operators.rules import subscribed_on_arrival, with_rule_lists
+from postpulse.operators.rules import matched_on_arrival, with_rule_lists
 from postpulse.sources.tables import Table
 from postpulse.streaming.sinks import inserter
+from postpulse.streaming.subscriptions import Followed
 
 _DEDUP_SALTS = 64
 
 
-def rule_match_writer(
-    posts: DataFrame, load_rules: Callable[[], DataFrame], profiles: DataFrame, table: Table
-) -> DataStreamWriter:
+def rule_match_writer(posts: DataFrame, followed: Followed, table: Table) -> DataStreamWriter:
     """Append the posts that matched a rule on arrival. Rules are read anew for each batch, so edits need no restart."""
 
     def matching(batch: DataFrame) -> DataFrame:
-        return with_rule_lists(subscribed_on_arrival(batch, load_rules(), profiles))
+        return with_rule_lists(matched_on_arrival(batch, followed(), "received_at"))
 
     return inserter(posts, table, ["message_id"], matching)
 

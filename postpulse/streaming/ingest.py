@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.operators import messages as message_ops
-from postpulse.operators.rules import subscribed
+from postpulse.operators.rules import matched_on_arrival
 from postpulse.schemas import ARCHIVED_MESSAGE
 from postpulse.sources.tables import Table, Warehouse
 from postpulse.sources.topics import Topic
+from postpulse.streaming.sinks import each_batch
+from postpulse.streaming.subscriptions import Followed
 
 
 def raw_table(warehouse: Warehouse, name: str) -> Table:
@@ -32,12 +34,27 @@ def rebuild_bronze(archive: Table, bronze: Table, days: Sequence[date | str] | N
     bronze.replace_partitions(message_ops.to_bronze(messages))
 
 
-def producer_writer(
-    frames: DataFrame, rules: DataFrame, profiles: DataFrame, topic: Topic, progress: str
-) -> DataStreamWriter:
-    """Publish the subscribed authors' posts as strict JSON, with repaired text and their matched rules."""
-    posts = subscribed(message_ops.frames_to_posts(frames), rules, profiles)
-    return topic.publisher(message_ops.subscribed_to_messages(posts)).option("checkpointLocation", progress)
+def producer_writer(frames: DataFrame, followed: Followed, topic: Topic, progress: str) -> DataStreamWriter:
+    """Publish the followed authors' posts as strict JSON, with repaired text and their matched rules.
+
+    A frame is matched by the rules in force when it was enqueued, so edits need no restart.
+    """
+
+    def to_messages(batch: DataFrame) -> DataFrame:
+        posts = matched_on_arrival(message_ops.frames_to_posts(batch), followed(), "enqueued_at")
+        return message_ops.subscribed_to_messages(posts)
+
+    return each_batch(frames, progress, lambda messages, _: topic.publish(messages), to_messages)
+
+
+def producer_writers(
+    frames: DataFrame, followed: Followed, topic: Topic, warehouse: Warehouse
+) -> list[DataStreamWriter]:
+    """The producer, and the stream that sets the frames it cannot read aside in `raw.unreadable`."""
+    return [
+        producer_writer(frames, followed, topic, warehouse.progress("producer")),
+        unreadable_writer(frames, raw_table(warehouse, "unreadable")),
+    ]
 
 
 def unreadable_writer(frames: DataFrame, table: Table) -> DataStreamWriter:

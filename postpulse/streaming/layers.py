@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.models.enrich import Enricher
 from postpulse.models.translate import Translator
-from postpulse.operators.merge import insert_unseen
+from postpulse.operators.merge import KeyRanges, insert_unseen
 from postpulse.operators.messages import to_bronze
 from postpulse.operators.posts import first_deliveries, with_layer_columns
 from postpulse.sources.layers import Layers
@@ -15,7 +15,7 @@ from postpulse.sources.tables import Table, Warehouse
 from postpulse.streaming.control import Streams, Trigger, every
 from postpulse.streaming.sinks import inserter
 
-LAYER_TRIGGER = every(5)
+GOLD_TRIGGER = every(5)
 
 
 def bronze_writer(messages: DataFrame, bronze: Table) -> DataStreamWriter:
@@ -40,29 +40,37 @@ def gold_writer(posts: DataFrame, gold: Table, enrich: Enricher, stable_times: b
     """Label and insert the first delivery of each post that gold lacks, however late it comes.
 
     Gold itself is the record of what was seen, so the stream keeps no state, and each post is
-    classified once. If every delivery of a post has the same `created_at`, set `stable_times`:
-    a batch is then checked against its own days of gold only.
+    classified once. A batch is checked against the days of gold whose ids reach into its own. If every
+    delivery of a post has the same `created_at`, set `stable_times` to narrow that to the batch's own days.
     """
+    ranges, implied = KeyRanges(gold, "id"), ["created_date"] if stable_times else []
 
     def merge(batch: DataFrame, _: int) -> None:
-        rows, implied = (with_layer_columns(batch), ["created_date"]) if stable_times else (batch, [])
-        insert_unseen(gold, rows, ["id"], lambda new: enrich(with_layer_columns(new)), first_deliveries, implied)
+        rows = with_layer_columns(batch)
+        insert_unseen(gold, rows, ["id"], enrich, first_deliveries, implied, among=ranges.admit(rows))
 
-    return posts.dropna(subset="id").writeStream.foreachBatch(merge).option("checkpointLocation", gold.progress())
+    writer = posts.dropna(subset="id").writeStream.foreachBatch(merge)
+    return writer.option("checkpointLocation", gold.lasting_progress())
+
+
+def layer_writers(
+    messages: DataFrame, layers: Layers, enrich: Enricher, gold_trigger: Trigger, stable_times: bool = False
+) -> list[DataStreamWriter]:
+    """The three writers, each reading what the one before stored. Bronze and silver follow their input at once."""
+    return [
+        bronze_writer(messages, layers.bronze),
+        silver_writer(layers.bronze.stream(), layers.silver, enrich.translator),
+        gold_writer(layers.silver.stream(), layers.gold, enrich, stable_times).trigger(**gold_trigger),
+    ]
 
 
 def start_layers(
     messages: DataFrame,
     warehouse: Warehouse,
     enrich: Enricher,
-    trigger: Trigger = LAYER_TRIGGER,
+    gold_trigger: Trigger = GOLD_TRIGGER,
     stable_times: bool = False,
 ) -> tuple[Layers, Streams]:
-    """Create the missing layer tables and start all three streams, each reading what the one before stored."""
+    """Create the missing layer tables and start all three streams."""
     layers = Layers.create(warehouse, enrich.classifiers)
-    return layers, Streams(
-        bronze_writer(messages, layers.bronze),
-        silver_writer(layers.bronze.stream(), layers.silver, enrich.translator),
-        gold_writer(layers.silver.stream(), layers.gold, enrich, stable_times),
-        trigger=trigger,
-    )
+    return layers, Streams(*layer_writers(messages, layers, enrich, gold_trigger, stable_times))

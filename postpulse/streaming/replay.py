@@ -1,32 +1,92 @@
-"""Replaying a stored table as a stream, in the order in which its rows arrived."""
+"""Playing a stored backlog to streams in the order of delivery, in batches of bounded size."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from postpulse.operators.joins import input_bytes
+from postpulse.schemas import LANDED
 from postpulse.sources.folders import Folder
-from postpulse.sources.landed import stream_files
+from postpulse.sources.landed import landed_path, read_landed, spread_out, stream_files
+from postpulse.streaming.control import catch_up
 
+BATCH_BYTES = 64 << 30
 _FILE_BYTES = 32 << 20
+_SORTED = "_SORTED"
 
 
-def replay(rows: DataFrame, arrival: str, folder: Folder, batches: int) -> DataFrame:
-    """A stream that delivers `rows` by ascending `arrival` and `message_id`, in about `batches` batches.
+class Replay:
+    """The input table `name` as a stream by ascending `order`, however its files are laid out.
 
-    A file stream takes files by modification time, so the rows are cut into ranges of arrival and
-    the files are dated in that order. Replaying from the same `folder` again reuses them.
+    Rows that have landed since the last run are sorted into files under `folder`. Those are then moved,
+    lowest first, into the folder that the stream reads. So whenever the stream looks, it sees a prefix of
+    the order, and neither file times nor atomic renames matter. The next batch is released only once the
+    last is absorbed, so a stop loses one batch of work at most.
     """
-    files_per_batch = max(1, min(math.ceil(input_bytes(rows) / batches / _FILE_BYTES), 10_000))
-    staged = next((folder / name for name in folder.names() if (folder / name / "_DATED").exists()), None)
-    if staged is None:
-        staged = (folder / str(len(folder.names()))).make()
-        ranges = rows.repartitionByRange(batches * files_per_batch, arrival, "message_id")
-        ranges.write.mode("append").option("maxRecordsPerFile", 0).parquet(staged.path)
-        parts = [name for name in staged.names() if name.startswith("part-")]
-        parts.sort(key=lambda name: int(name.split("-")[1]))
-        staged.date_in_order(parts)
-        staged.mark("_DATED")
-    return stream_files(rows.sparkSession, staged.path, rows.schema, maxFilesPerTrigger=files_per_batch)
+
+    def __init__(self, data: str, name: str, order: Sequence[str], folder: Folder):
+        self._data, self._name, self._order, self._folder = data, name, list(order), folder
+        self._released = (folder / "released").ensure()
+
+    def stream(self, *, spread: bool = False) -> DataFrame:
+        """The rows as `play` releases them. Ask for `spread` ahead of costly per-row work."""
+        rows = stream_files(self._folder.spark, self._released.path, LANDED[self._name])
+        return spread_out(rows, landed_path(self._data, self._name)) if spread else rows
+
+    def play(
+        self,
+        absorb: Callable[[], None],
+        *,
+        least_batches: int = 1,
+        leg: Column | None = None,
+        enter: Callable[[int], None] = lambda _: None,
+    ) -> None:
+        """Release all that has landed, calling `absorb` to let the streams work through each batch.
+
+        `leg` is a number that rises along the order. No batch spans two legs, and `enter` is told a
+        batch's leg before the batch is released.
+        """
+        resumed = bool(self._released.names())
+        self._sort_new_rows(least_batches, F.lit(0) if leg is None else leg)
+        batches = list(self._waiting(least_batches))
+        if resumed or not batches:
+            absorb()
+        for number, files in batches:
+            enter(number)
+            for file in files:
+                file.move_to(self._released / f"{number}-{file.name}")
+            absorb()
+
+    def _sort_new_rows(self, least_files: int, leg: Column) -> None:
+        spark = self._folder.spark
+        table_bytes = input_bytes(read_landed(spark, self._data, self._name))
+
+        def sort(rows: DataFrame, intake: int) -> None:
+            attempts = self._folder / f"waiting/{intake:012d}"
+            if _finished(attempts) is None:
+                target = (attempts / str(len(attempts.names()))).make()
+                files = max(least_files, math.ceil(min(table_bytes, input_bytes(rows)) / min(_FILE_BYTES, BATCH_BYTES)))
+                ranges = rows.repartitionByRange(files, *self._order).withColumn("leg", leg)
+                ranges.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("leg").parquet(target.path)
+                target.mark(_SORTED)
+
+        landing = stream_files(spark, landed_path(self._data, self._name), LANDED[self._name])
+        catch_up(landing.writeStream.foreachBatch(sort).option("checkpointLocation", f"{self._folder.path}/_progress"))
+
+    def _waiting(self, least_batches: int) -> Iterator[tuple[int, tuple[Folder, ...]]]:
+        """The leg and the files of each batch that is not released yet."""
+        waiting = self._folder / "waiting"
+        for intake in filter(None, (_finished(waiting / name) for name in waiting.names())):
+            for leg in sorted(int(name.removeprefix("leg=")) for name in intake.names() if name.startswith("leg=")):
+                files = (intake / f"leg={leg}").parts()
+                for batch in batched(files, max(1, min(BATCH_BYTES // _FILE_BYTES, len(files) // least_batches))):
+                    yield leg, batch
+
+
+def _finished(attempts: Folder) -> Folder | None:
+    return next((attempts / name for name in attempts.names() if (attempts / name / _SORTED).exists()), None)

@@ -10,6 +10,8 @@ from postpulse.plans import (
     crawl_sql,
     dashboards,
     dashboards_sql,
+    deployment,
+    deployment_sql,
     ingest,
     ingest_sql,
     labels,
@@ -44,6 +46,9 @@ STATEMENTS = {
     subscriptions.filter_stream_rules: subscriptions_sql.SUBSCRIBED_POSTS,
     subscriptions.list_rules_with_volume: subscriptions_sql.RULE_VOLUMES,
     subscriptions.stream_changing_rules: subscriptions_sql.SUBSCRIBED_ON_ARRIVAL,
+    subscriptions.publish_under_rule_edits: subscriptions_sql.PUBLISHED_UNDER_EDITS,
+    deployment.stream_frames_to_feeds: deployment_sql.LAST_PUSHED_VALUES,
+    deployment.query_stored_tables: deployment_sql.STORED_ROWS,
     layers.stream_all_layers: layers_sql.GOLD_FROM_MESSAGES,
     layers.stream_bronze: layers_sql.BRONZE_FROM_MESSAGES,
     layers.stream_silver: layers_sql.SILVER_FROM_BRONZE,

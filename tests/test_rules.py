@@ -1,19 +1,27 @@
-"""Editing subscription rules, also under a running stream."""
+"""Editing subscription rules, also under running streams."""
 
-from postpulse.operators.rules import add_rule, delete_rules, in_force
+import json
+
+from postpulse.plans import live
+from postpulse.plans.common import post_topic
 from postpulse.schemas import LANDED, extend
 from postpulse.sources.landed import stream_landed
 from postpulse.streaming.control import Streams, every
 from postpulse.streaming.filters import rule_match_writer
+from postpulse.streaming.subscriptions import Followed, RuleSet
 from tests.helpers import at, frame, land, tuples
 
+PROFILES = [{"id": "1", "username": "Ana"}, {"id": "2", "username": "Bo"}]
+
 
-def test_deleting_a_rule_twice_keeps_the_first_time(spark):
-    rules = add_rule(frame(spark, "stream_rules", []), "r1", ["ana", "bo"], at("2024-01-01"), "teams")
-    rules = add_rule(rules, "r2", ["bo"], at("2024-01-01"))
-    rules = delete_rules(delete_rules(rules, ["r1"], at("2024-01-02")), ["r1", "unknown"], at("2024-01-03"))
-    assert tuples(in_force(rules).select("rule_id", "username")) == [("r2", "bo")]
-    assert tuples(rules.select("deleted_at").dropna().distinct()) == [(at("2024-01-02"),)]
+def test_deleting_a_rule_twice_keeps_the_first_time(warehouse):
+    rules = RuleSet(warehouse)
+    rules.add("r1", ["ana", "bo"], "teams", at("2024-01-01"))
+    rules.add("r2", ["bo"])
+    for rule_id, day in (("r1", "2024-01-02"), ("r1", "2024-01-03"), ("unknown", "2024-01-03")):
+        rules.delete(rule_id, at(day))
+    assert tuples(RuleSet(warehouse).in_force()) == [("r2", ["bo"])]
+    assert tuples(rules.history().select("deleted_at").dropna().distinct()) == [(at("2024-01-02"),)]
 
 
 def test_a_running_stream_follows_rule_edits(spark, warehouse, tmp_path):
@@ -22,15 +30,35 @@ def test_a_running_stream_follows_rule_edits(spark, warehouse, tmp_path):
         posts = [{"message_id": day * 10 + n, "received_at": arrival, "author_id": str(n)} for n in (1, 2)]
         land(tmp_path, "bronze_posts", posts)
 
-    profiles = frame(spark, "user_profiles", [{"id": "1", "username": "Ana"}, {"id": "2", "username": "Bo"}])
-    rules = warehouse.table("config.rules", LANDED["stream_rules"])
+    rules, profiles = RuleSet(warehouse), frame(spark, "user_profiles", PROFILES)
+    followed = Followed(rules.history, lambda: profiles)
     matches = warehouse.table("silver.matches", extend(LANDED["bronze_posts"], "rule_ids"))
-    rules.replace(add_rule(rules.read(), "r1", ["ana"], at("2024-01-01")))
+    rules.add("r1", ["ana"], at=at("2024-01-01"))
     arrive(1)
-    writer = rule_match_writer(stream_landed(spark, str(tmp_path), "bronze_posts"), rules.read, profiles, matches)
+    writer = rule_match_writer(stream_landed(spark, str(tmp_path), "bronze_posts"), followed, matches)
     with Streams(writer, trigger=every(0)) as streams:
         streams.drain()
-        rules.replace(add_rule(delete_rules(rules.read(), ["r1"], at("2024-01-02")), "r2", ["BO"], at("2024-01-02")))
+        rules.delete("r1", at("2024-01-02"))
+        rules.add("r2", ["BO"], at=at("2024-01-02"))
         arrive(2)
         streams.drain()
     assert tuples(matches.read().select("message_id", "rule_ids")) == [(11, "r1"), (22, "r2")]
+    assert followed() is followed()
+
+
+def test_the_live_producer_follows_an_added_and_a_deleted_rule(spark, warehouse, tmp_path):
+    def arrive(day):
+        bodies = {day * 10 + n: json.dumps({"data": {"author_id": str(n)}}).encode() for n in (1, 2)}
+        frames = [{"message_id": n, "enqueued_at": at(f"2024-01-0{day}"), "body": body} for n, body in bodies.items()]
+        land(tmp_path, "broker_messages", frames)
+
+    land(tmp_path, "user_profiles", PROFILES)
+    land(tmp_path, "stream_rules", [{"rule_id": "landed", "username": "ANA"}])
+    arrive(1)
+    with live.producer(warehouse, str(tmp_path)) as producer:
+        producer.drain()
+        RuleSet(warehouse).delete("landed", at("2024-01-02"))
+        RuleSet(warehouse).add("new", ["bo"], at=at("2024-01-02"))
+        arrive(2)
+        producer.drain()
+    assert tuples(post_topic(warehouse).read(spark).select("message_id")) == [(11,), (22,)]

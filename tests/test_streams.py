@@ -1,6 +1,7 @@
 """Streams across batch boundaries, restarts and failures."""
 
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,20 +10,24 @@ from pyspark.errors import StreamingQueryException
 
 from postpulse.models.classify import PluginModel
 from postpulse.models.enrich import Enricher
-from postpulse.plans import common_sql, dashboards, ingest, layers, layers_sql, live, network, subscriptions
+from postpulse.operators.merge import KeyRanges
+from postpulse.operators.posts import with_layer_columns
+from postpulse.plans import common_sql, dashboards, deployment, ingest, layers, layers_sql, live, network, subscriptions
 from postpulse.plans.common import DEFAULT_AUTHOR, default_translator
 from postpulse.sources import landed
 from postpulse.sources.folders import Folder
-from postpulse.sources.landed import read_landed, stream_landed
+from postpulse.sources.landed import stream_landed
 from postpulse.sources.layers import Layers
 from postpulse.sources.tables import Warehouse
+from postpulse.streaming import replay
 from postpulse.streaming.control import CATCH_UP, Streams, catch_up
+from postpulse.streaming.conversations import ReplyCounts
 from postpulse.streaming.filters import without_redeliveries
 from postpulse.streaming.ingest import raw_table, unreadable_writer
 from postpulse.streaming.layers import gold_writer
-from postpulse.streaming.replay import replay
+from postpulse.streaming.replay import Replay
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, at, land, run_sql, tuples
+from tests.helpers import assert_same_rows, at, frame, land, run_sql, tuples
 from tests.test_jobs_against_sql import STATEMENTS
 
 STREAMED_TABLE = {
@@ -30,6 +35,8 @@ STREAMED_TABLE = {
     ingest.archive_raw_messages: "broker_messages",
     ingest.replay_archive_files: "broker_messages",
     layers.stream_all_layers: "broker_messages",
+    deployment.stream_frames_to_feeds: "broker_messages",
+    subscriptions.publish_under_rule_edits: "broker_messages",
     layers.stream_bronze: "broker_messages",
     layers.stream_silver: "bronze_posts",
     layers.stream_gold: "bronze_posts",
@@ -92,6 +99,7 @@ def test_a_restart_with_a_replayed_batch_loses_and_repeats_nothing(spark, folder
 )
 def test_a_large_backlog_of_files_in_the_wrong_order_gives_the_same_result(spark, folders, monkeypatch, job):
     monkeypatch.setattr(landed, "_BATCH_BYTES", 1)
+    monkeypatch.setattr(replay, "BATCH_BYTES", 20_000)
     data, _ = folders
     rows = land_all_but(data, STREAMED_TABLE[job])
     for part in (rows[250:], rows[100:250], rows[:100]):
@@ -220,13 +228,59 @@ def test_bounded_deduplication_keeps_every_timely_post_once(spark, data, folders
     assert {row[:2] for row in kept} >= {(row["id"], row["created_ts"]) for row in rows if row["timely"]}
 
 
-def test_bounded_deduplication_forgets_old_posts(spark, sample_data, tmp_path):
-    posts = read_landed(spark, sample_data, "bronze_posts")
-    arriving = replay(posts, "received_at", Folder(spark, tmp_path / "replay"), batches=4)
-    unique = without_redeliveries(arriving, timedelta(seconds=60))
-    writer = unique.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "progress"))
-    with Streams(writer, trigger=CATCH_UP) as run:
-        run.wait()
+def test_bounded_deduplication_forgets_old_posts_in_every_batch_whatever_the_file_times(spark, folders, monkeypatch):
+    data, output = folders
+    times = [at("2024-01-01") + timedelta(seconds=10 * n) for n in range(3_000)]
+    rows = [{"message_id": n, "id": str(n), "received_at": t, "created_at": t.isoformat()} for n, t in enumerate(times)]
+    land(data, "bronze_posts", reversed(rows))
+    monkeypatch.setattr(replay, "BATCH_BYTES", next(Path(data).rglob("part-*")).stat().st_size // 6 + 1)
+    posts = Replay(data, "bronze_posts", ["received_at"], Folder(spark, output))
+    unique = without_redeliveries(posts.stream(), timedelta(seconds=60))
+
+    def date_backwards(_):
+        for file in Path(output, "waiting").rglob("part-*"):
+            os.utime(file, (0, 1_700_000_000 - int(file.name.split("-")[1])))
+
+    with Streams(unique.writeStream.format("noop").option("checkpointLocation", f"{output}/progress")) as run:
+        posts.play(run.drain, enter=date_backwards)
     progress = run.queries[0].recentProgress
-    assert sum(batch.numInputRows > 0 for batch in progress) == 4
-    assert all(state.numRowsTotal < posts.count() / 20 for state in progress[-1].stateOperators)
+    assert sum(batch.numInputRows > 0 for batch in progress) == 6
+    assert sum(batch.sink.numOutputRows for batch in progress) == len(rows)
+    assert all(state.numRowsTotal < len(rows) / 4 for batch in progress for state in batch.stateOperators)
+    assert all(state.numRowsTotal < len(rows) / 20 for state in progress[-1].stateOperators)
+
+
+def test_a_batch_with_a_late_post_reads_only_the_days_of_gold_that_its_ids_reach(spark, warehouse):
+    def posts(*days_and_numbers):
+        rows = [{"id": f"{day}0{n}", "created_at": f"2024-01-{day}T12:00:00Z"} for day, n in days_and_numbers]
+        return with_layer_columns(frame(spark, "bronze_posts", rows))
+
+    def days_read(batch):
+        return sorted(file.split("=")[-1][:10] for file in ranges.admit(batch).inputFiles())
+
+    gold = Layers.create(warehouse).gold
+    gold.append(posts(*((day, n) for day in range(10, 30) for n in (1, 5))))
+    ranges = KeyRanges(gold, "id")
+    assert days_read(posts((11, 3), (29, 5), (30, 1))) == ["2024-01-11", "2024-01-29"]
+    gold.append(posts((30, 1)))
+    assert days_read(posts((30, 1))) == ["2024-01-30"]
+
+
+def test_the_gold_stream_keeps_its_progress_when_gold_is_replaced_but_not_when_it_is_reset(warehouse):
+    gold = Layers.create(warehouse).gold
+    progress = gold.lasting_progress()
+    gold.replace(gold.snapshot())
+    assert gold.lasting_progress() == progress
+    assert gold.reset() == []
+    assert gold.lasting_progress() != progress and not Folder(gold.spark, progress).exists()
+
+
+def test_a_batch_of_replies_touches_only_its_own_threads(spark, warehouse, folders):
+    data, _ = folders
+    posts = [("a", "00:00", None), ("b", "00:01", None)]
+    posts += [("a1", "00:02", "a"), ("b1", "00:03", "b"), ("a2", "09:00", "a")]
+    land(data, "broker_messages", [post_message(0, name, f"2024-01-01T{time}:00", up) for name, time, up in posts])
+    counts = ReplyCounts(warehouse)
+    catch_up(counts.writer(stream_landed(spark, data, "broker_messages")))
+    parents, replies = counts.touched_by(counts.links.snapshot().where("id = 'a1'"))
+    assert (tuples(parents.select("id")), tuples(replies.select("id"))) == ([("a",), ("a1",)], [("a1",)])

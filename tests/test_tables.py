@@ -131,7 +131,7 @@ def test_a_reset_empties_an_older_table_but_leaves_its_files(spark, warehouse, m
     table.append(notes(spark, ("a", "1")))
     written = files_in(table.home)
     monkeypatch.setattr(folders, "_made_here", set())
-    table.reset()
+    assert table.reset() == [f"{table.home.path}/v00000001"]
     assert tuples(table.read()) == []
     assert files_in(table.home) == written
 
