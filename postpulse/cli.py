@@ -138,7 +138,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "live":
         with function(Warehouse.at(spark, arguments.warehouse), arguments.data, **parameters) as streams:
             streams.wait()
-    elif arguments.save:
-        function(spark, arguments.data, **parameters).write.parquet(arguments.save)
-    else:
-        function(spark, arguments.data, **parameters).show(truncate=40)
+        return
+    with cleaning_up():
+        result = function(spark, arguments.data, **parameters)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(truncate=40)

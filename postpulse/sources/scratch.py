@@ -5,7 +5,9 @@ A written table cuts lineage, outlives any executor, and tells the planner its t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +19,8 @@ from postpulse.sources.folders import fresh_folder
 # look smaller than its rows are when its size decides on a broadcast.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 class Scratch:
     """The intermediate tables of one job. Used in a `with` block, it removes them at the end."""
@@ -60,5 +64,19 @@ class Scratch:
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them, for a result that is read more than once or later."""
-    return Scratch(rows.sparkSession).save(rows)
+    """Compute `rows` now and keep them, for a result that is read more than once or later.
+
+    The copy lasts until the end of the surrounding `cleaning_up` block, if there is one.
+    """
+    scratch = Scratch(rows.sparkSession)
+    if cleanup := _cleanup.get():
+        cleanup.push(scratch)
+    return scratch.save(rows)
+
+
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """Remove at the end what was `saved` inside. Build a job and store its result within the block."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

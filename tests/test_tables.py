@@ -18,6 +18,7 @@ from postpulse.sources import folders
 from postpulse.sources.folders import Folder, fresh_folder, shared_folder
 from postpulse.sources.landed import read_landed
 from postpulse.sources.layers import dim_users_table, user_mentions_table
+from postpulse.sources.scratch import cleaning_up, saved
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming.control import catch_up
 from tests.helpers import at, tuples
@@ -150,6 +151,14 @@ def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert fresh_folder(spark).path.startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
 
+def test_saved_tables_go_with_their_block_and_others_stay(spark):
+    lasting = saved(spark.range(3))
+    with cleaning_up():
+        passing = saved(lasting).inputFiles()
+    assert passing and not any(Folder(spark, file).exists() for file in passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
