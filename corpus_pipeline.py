@@ -17,7 +17,7 @@ from postpulse.llm.repeats import remove_repeats
 from postpulse.llm.simhash import drop_near_duplicates
 from postpulse.llm.tokenization import Tokenizer
 from postpulse.operators.rows import with_computed
-from postpulse.sources.scratch import Scratch
+from postpulse.sources.scratch import Scratch, cleaning_up
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = Scratch(spark)
     docs = read_corpus(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        before, docs = docs, scratch.save(stage(spark, docs, sf_dir))
+        with cleaning_up():
+            before, docs = docs, scratch.save(stage(spark, docs, sf_dir))
         if number:
             scratch.release(before)
     return docs

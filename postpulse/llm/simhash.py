@@ -12,8 +12,8 @@ from postpulse.llm.hamming import BITS, spanning_links
 from postpulse.llm.hashing import shingle_hashes
 from postpulse.operators.graph.components import contractions
 from postpulse.operators.graph.groups import flattened
-from postpulse.operators.joins import lookup_join, salted_join
-from postpulse.operators.rows import spare_name, top_per_key
+from postpulse.operators.joins import hot_keys, salted_join
+from postpulse.operators.rows import spare_name
 from postpulse.sources.scratch import Scratch, saved
 
 # Votes are summed in 16 bits, so many shingles at a time.
@@ -42,7 +42,7 @@ def near_duplicate_groups(
     A null key never names a group; a group with no other key has a null `component_id`.
     """
     prints = saved(docs.select(F.col(key).alias("key"), simhash(text, shingle_words).alias("fingerprint")))
-    grouped = lookup_join(prints, _groups(prints, max_distance).drop("group"), ["fingerprint"], "left")
+    grouped = _with_leaders(prints, max_distance)
     return grouped.select(F.col("key").alias(key), "fingerprint", F.coalesce("leader", "key").alias("component_id"))
 
 
@@ -53,17 +53,27 @@ def drop_near_duplicates(
 
     Null keys come last. Of rows that tie, such as repeated ones, a single one stays.
     """
-    fingerprint, group, leader, rank = (spare_name(docs, name) for name in ("fingerprint", "group", "leader", "rank"))
-    printed = saved(docs.withColumn(fingerprint, simhash(text, shingle_words)))
-    groups = _groups(printed.select(key, fingerprint).toDF("key", "fingerprint"), max_distance)
-    grouped = lookup_join(printed, groups.toDF(fingerprint, group, leader), [fingerprint], "left")
-    leaders = grouped.where(F.col(group).isNotNull() & F.col(key).eqNullSafe(F.col(leader)))
-    one_each = top_per_key(leaders, [group], [F.xxhash64(text)], 1, rank).drop(rank)
-    return grouped.where(F.col(group).isNull()).union(one_each).drop(fingerprint, group, leader)
+    fingerprint, digest, row = (spare_name(docs, name) for name in ("fingerprint", "digest", "row"))
+    printed = docs.withColumns({fingerprint: simhash(text, shingle_words), digest: F.xxhash64(text)})
+    # The rows are numbered as they are stored, so a retried task cannot number them differently.
+    printed = saved(printed.withColumn(row, F.monotonically_increasing_id()))
+    precedence = F.struct(F.isnull(key), key, digest, row)
+    grouped = _with_leaders(printed.select(precedence, fingerprint).toDF("key", "fingerprint"), max_distance)
+    followers = grouped.where(F.col("key")[row] != F.col("leader")[row]).select(F.col("key")[row].alias(row))
+    return printed.join(followers.hint("shuffle_hash"), row, "left_anti").drop(fingerprint, digest, row)
 
 
-def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    """`fingerprint, group, leader` for the groups of several rows. Copies enter the search as one fingerprint."""
+def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """`key, fingerprint` with `leader`: the lowest key of the row's group, or null if the row is alone."""
+    return _joined(prints, _leaders(prints, max_distance), "fingerprint")
+
+
+def _joined(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    return salted_join(many, few, [key], "left", hot_keys(many, [key], however_small=True))
+
+
+def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """`fingerprint, leader` for the groups of several rows. Copies enter the search as one fingerprint."""
     with Scratch(prints.sparkSession) as scratch:
         distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         distinct, count = scratch.save_counted(distinct)
@@ -73,7 +83,7 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
         members = members.where(F.col("group").isNotNull() | (F.col("copies") > 1))
         members = scratch.save(members.withColumn("group", F.coalesce("group", "fingerprint")))
         leaders = members.groupBy("group").agg(F.min("key").alias("leader"))
-        return saved(salted_join(members, leaders, ["group"]).select("fingerprint", "group", "leader"))
+        return saved(_joined(members, leaders, "group").select("fingerprint", "leader"))
 
 
 def _majority(hashes: np.ndarray) -> np.ndarray:
