@@ -25,6 +25,7 @@ from postpulse.plans import (
 from postpulse.plans.common import standing_rules
 from postpulse.session import build_session
 from postpulse.sources.layers import Layers
+from postpulse.sources.scratch import cleaning_up
 from postpulse.sources.tables import Warehouse
 from postpulse.streaming.subscriptions import RuleSet
 
