@@ -16,7 +16,6 @@ from postpulse.llm.language import LanguageIdentifier
 from postpulse.llm.repeats import remove_repeats
 from postpulse.llm.simhash import drop_near_duplicates
 from postpulse.llm.tokenization import Tokenizer
-from postpulse.operators.rows import with_computed
 from postpulse.sources.scratch import Scratch, cleaning_up
 
 
@@ -44,9 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece `ids` and their number `n_tokens`, in place of columns so named; null for null."""
-    encoded = with_computed(docs, "ids", Tokenizer(spark).encode("text"))
-    return encoded.withColumn("n_tokens", F.array_size("ids"))
+    """Add each text's SentencePiece `ids`, `n_tokens`, and `round_trip` from decoding them again; null for null."""
+    return Tokenizer(spark).with_ids(docs)
 
 
 STAGES = [

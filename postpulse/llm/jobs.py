@@ -17,7 +17,6 @@ from postpulse.llm.tokenization import Tokenizer
 from postpulse.llm.toxicity import ToxicityModel
 from postpulse.llm.warc import Archive
 from postpulse.llm.word_counts import WordCounts
-from postpulse.operators.rows import with_computed
 from postpulse.sources.folders import output_folder
 
 
@@ -37,10 +36,7 @@ def benchmark_leaks(spark: SparkSession, data: str, error_rate: float = 0.1) ->
 
 def piece_encodings(spark: SparkSession, data: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
-    tokenizer = Tokenizer(spark, model_path)
-    encoded = with_computed(_texts(spark, data), "ids", tokenizer.encode("text"))
-    round_trip = tokenizer.decode("ids").eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), round_trip.alias("round_trip"))
+    return Tokenizer(spark, model_path).with_ids(_texts(spark, data)).drop("text")
 
 
 def document_shards(spark: SparkSession, data: str, shards: int = 16) -> DataFrame:

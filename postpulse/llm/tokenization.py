@@ -7,10 +7,11 @@ from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.batches import SLICE_BYTES, as_strings, per_text, slices
+from postpulse.llm.batches import SLICE_BYTES, as_strings, per_text, slices, with_fields
 from postpulse.llm.transducer import Transducer
 from postpulse.operators.joins import BROADCAST_BYTES
 
@@ -54,6 +55,20 @@ class Tokenizer:
 
         return F.when(F.isnotnull(ids), F.arrow_udf(decode_all, "string")(ids))
 
+    def with_ids(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """`docs` with `ids`, their number `n_tokens`, and `round_trip`: whether they decode to the text.
+
+        These replace columns so named, and are null for a null text. Both directions run in one pass.
+        """
+
+        def there_and_back(texts: pa.Array, missing: pa.Array) -> pa.Array:
+            ids = self._transducer.encode(as_strings(texts))
+            fields = [ids, ids.value_lengths(), pc.equal(self._transducer.decode(ids), texts)]
+            return pa.StructArray.from_arrays(fields, ["ids", "n_tokens", "round_trip"], mask=missing)
+
+        outcome = per_text(there_and_back, "ids array<int>, n_tokens int, round_trip boolean", text, F.isnull(text))
+        return with_fields(docs, outcome)
+
     @cached_property
     def _transducer(self) -> Transducer:
         return Transducer(**self._tables.value)

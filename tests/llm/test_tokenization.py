@@ -62,6 +62,12 @@ def test_odd_rows_are_encoded_whole_and_decoded_back(spark):
     assert columns_of(encoded.withColumn("back", tokenizer.decode("ids")), "text", "ids", "back") == in_order(expected)
 
 
+def test_the_round_trip_flags_a_text_that_decoding_cannot_give_back(spark):
+    docs = documents(spark, [(1, "a b"), (2, "a▁b"), (3, ""), (4, None)])
+    found = columns_of(Tokenizer(spark).with_ids(docs), "doc_id", "n_tokens", "round_trip", "ids")
+    assert [row[:3] for row in found] == [(1, 2, True), (2, 2, False), (3, 0, True), (4, None, None)]
+
+
 def test_control_pieces_null_ids_and_stray_bytes_decode_as_documented(spark):
     library = both()[1]
     ids = [library.bos_id(), *library.encode("Hi"), None, library.piece_to_id("<0xFF>"), library.eos_id()]
