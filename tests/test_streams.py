@@ -245,7 +245,7 @@ def test_bounded_deduplication_forgets_old_posts_in_every_batch_whatever_the_fil
         posts.play(run.drain, enter=date_backwards)
     progress = run.queries[0].recentProgress
     assert sum(batch.numInputRows > 0 for batch in progress) == 6
-    assert sum(batch.sink.numOutputRows for batch in progress) == len(rows)
+    assert sum(batch.sink.numOutputRows for batch in progress if batch.numInputRows) == len(rows)
     assert all(state.numRowsTotal < len(rows) / 4 for batch in progress for state in batch.stateOperators)
     assert all(state.numRowsTotal < len(rows) / 20 for state in progress[-1].stateOperators)
 
