@@ -113,10 +113,12 @@ class _Search:
         """`owner, content, first, size`: in that text, the `size` windows from `first` on all repeat."""
         segments = scratch.save(texts.mapInArrow(self._segments, _SEGMENTS))
         shared = segments.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-        candidates = scratch.save(salted_join(segments, shared, ["anchor"], "left_semi"))
+        hot_anchors = hot_keys(segments, ["anchor"], however_small=True)
+        candidates = scratch.save(salted_join(segments, shared, ["anchor"], "left_semi", hot_anchors))
         scratch.release(segments)
         distinct = scratch.save(self._fetched(candidates, texts, hot_texts))
-        placed = salted_join(candidates, scratch.save(self._runs_in(distinct, scratch)), _SEGMENT)
+        hot_segments = hot_keys(candidates, _SEGMENT, however_small=bool(hot_anchors))
+        placed = salted_join(candidates, scratch.save(self._runs_in(distinct, scratch)), _SEGMENT, hot=hot_segments)
         scratch.release(distinct)
         return placed.select(*_TEXT, (F.col("start") + F.col("first")).alias("first"), "size")
 
