@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.batches import offsets_of, per_text, record, text_slices, utf8, with_fields
@@ -29,10 +30,12 @@ _HISTORY = 8
 _STEP = 1 / 12
 _PSEUDO_COUNT = 0.3
 _BYTES_BETWEEN_UPDATES = 128
-_TEXTS_SIDE_BY_SIDE = 48
+_TEXTS_SIDE_BY_SIDE = 96
 _CONFIDENCE_LEVELS = 12
-_MIXER_RATE, _REFINEMENT_RATE = 0.002, 0.0005
-_MOST_LOG_ODDS = 20
+_MIXER_RATE, _REFINEMENT_RATE = 0.002, 0.0015
+_GAIN_RANGE = 0.25, 2.0
+# Every bit is refined, but the few gains need to learn from only one bit in so many.
+_REFINEMENT_STRIDE = 5
 _COUNTED_AT_ONCE = 1 << 14
 _TUNING_PASSES, _TUNING_TEXT_BYTES, _TUNING_SHARE = 8, 8192, 8
 
@@ -64,17 +67,24 @@ class Contexts:
 
     def cells(self, stretches: np.ndarray) -> np.ndarray:
         """`[predictor, ..., byte, half]`: the counter of each half-byte after the first eight bytes of each stretch."""
-        history, value = eight_bytes_at(stretches)[..., :-1].copy(), stretches[..., _HISTORY:].astype(np.uint64)
-        high, low = value >> np.uint64(4), value & np.uint64(15)
-        after_high = (high + np.uint64(1)) * np.uint64(GOLDEN**2 % 2**64)
-        shift, slot = np.uint64(60 - self.slot_bits), np.uint64(((1 << self.slot_bits) - 1) << 4)
-        cells = np.empty((len(self.orders), *value.shape, 2), np.uint64)
-        for number, order in enumerate(self.orders):
-            context = (history >> np.uint64(64 - 8 * order)) * np.uint64(GOLDEN)
-            first = np.uint64(16 * number << self.slot_bits)
-            cells[number, ..., 0] = (context >> shift) & slot | high | first
-            cells[number, ..., 1] = ((context + after_high) >> shift) & slot | low | first
-        return cells.view(np.int64)
+        history = eight_bytes_at(stretches)[..., :-1].copy()
+        spread = self._spread_bytes.take(stretches[..., _HISTORY:])
+        # Both counters of a byte are worked out at once, in the two halves of a 64-bit word.
+        cells = np.empty((len(self.orders), *history.shape), np.uint64)
+        for number, (order, both) in enumerate(zip(self.orders, cells)):
+            np.right_shift(history, np.uint64(64 - 8 * order), out=both)
+            both *= np.uint64(GOLDEN)
+            both >>= np.uint64(64 - self.slot_bits)
+            both |= np.uint64(number << self.slot_bits)
+            both *= np.uint64(16 + (16 << 32))
+            both ^= spread
+        return cells[..., None].view(np.int32)
+
+    @cached_property
+    def _spread_bytes(self) -> np.ndarray:
+        """For each byte: its high half, and 32 bits up its low half in a slot that the high half displaces."""
+        slots = [pow(GOLDEN, high + 2, 2**64) >> (64 - self.slot_bits) for high in range(16)]
+        return np.array([high | (16 * slots[high] + low) << 32 for high in range(16) for low in range(16)], np.uint64)
 
     def count(self, texts: list[bytes], counters: np.ndarray, times: int = 1) -> None:
         """Add every half-byte of the spelled-out `texts` to `counters`."""
@@ -128,14 +138,18 @@ def code_lengths(
         inputs = steps.astype(np.float32)
         chosen = (weights * np.float32(_STEP)).reshape(predictors, -1, 8).take(gate + gates * lane[:busy], axis=1)
         mixed = np.einsum("pn,pn->n", chosen.reshape(predictors, -1), inputs.reshape(predictors, -1)).reshape(busy, -1)
-        level = np.minimum(np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.int32) + _CONFIDENCE_LEVELS * lane[:busy]
-        surprise = 1 + np.exp(np.clip(-mixed * gains.take(level), -_MOST_LOG_ODDS, _MOST_LOG_ODDS))
+        np.clip(mixed, 0.5 - _CONFIDENCE_LEVELS, _CONFIDENCE_LEVELS - 0.5, out=mixed)
+        level = np.abs(mixed).astype(np.int64)
+        level += _CONFIDENCE_LEVELS * lane[:busy]
+        surprise = 1 + np.exp(mixed * (-gains).take(level))
         # Past the end of a text all inputs are zero, which teaches nothing and costs exactly one bit.
         nats[:busy] += np.log(surprise).sum(axis=1) - 8 * math.log(2) * (width - inside.sum(axis=1))
         error = 1 - 1 / surprise
         inputs *= error.reshape(busy, width, 8)
         weights[:, :busy] += np.float32(_MIXER_RATE * _STEP) * (one_hot.take(gate, axis=0).swapaxes(1, 2) @ inputs)
-        gains += _REFINEMENT_RATE * np.bincount(level.ravel(), (error * mixed).ravel(), len(gains))
+        taught = slice(None, None, _REFINEMENT_STRIDE)
+        pull = np.bincount(level[:, taught].ravel(), (error * mixed)[:, taught].ravel(), len(gains))
+        np.clip(gains + _REFINEMENT_RATE * pull, *_GAIN_RANGE, out=gains)
     return nats / math.log(2), MixerState(weights.mean(axis=1), gains.reshape(lanes, -1).mean(axis=0))
 
 
@@ -179,7 +193,11 @@ class ContextMixer:
 
         Both replace columns so named. A null or blank text is just the end mark. Equal texts score the same.
         """
-        table, contexts, start = docs.sparkSession.sparkContext.broadcast(self.table), self.contexts, self.start
+        return with_fields(docs, self.figures(docs.sparkSession, text))
+
+    def figures(self, spark: SparkSession, text: str = "text") -> Column:
+        """The two figures of `score` as a struct, which can share a Python worker with other columns."""
+        table, contexts, start = spark.sparkContext.broadcast(self.table), self.contexts, self.start
 
         def score_all(contents: pa.Array) -> pa.Array:
             texts = [spelled_out(content) for content in contents.to_pylist()]
@@ -191,7 +209,7 @@ class ContextMixer:
             bits = np.maximum(bits, 0)
             return record(score=-bits * math.log10(2), bits_per_byte=bits / sizes)
 
-        return with_fields(docs, per_text(score_all, "score double, bits_per_byte double", text, slice_bytes=16 << 20))
+        return per_text(score_all, "score double, bits_per_byte double", text, slice_bytes=16 << 20)
 
 
 def _laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
