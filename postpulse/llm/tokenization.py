@@ -36,7 +36,7 @@ class Tokenizer:
         """The piece ids of a whole text, without start or end markers: null for null, none for an empty text.
 
         Of equally cheap paths, the one with the longest last piece wins. Bytes that are not UTF-8 are
-        read as U+FFFD.
+        read as U+FFFD. A text that the model's character map erases counts as empty.
         """
         ids = per_text(lambda texts: self._transducer.encode(as_strings(texts)), "array<int>", text)
         return F.when(F.isnotnull(text), ids)

@@ -1,6 +1,7 @@
 """A SentencePiece model as a cascade of weighted finite-state transducers over the tropical semiring.
 
-- The *normaliser* rewrites white space and adds the word mark in front of a text.
+- The *normaliser* applies the model's character map, rewrites white space and adds the word mark in
+  front of a text.
 - The *lexicon* is a trie that reads bytes and writes a piece at the cost of minus its score. A character
   that is no piece is read by the *byte fallback* instead, which writes one piece per byte.
 - The *grammar* remembers the last piece. For a unigram model it allows any piece next. For a BPE model
@@ -25,6 +26,7 @@ import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from postpulse.llm.batches import flat_bytes, lists, offsets_of, text_slices
+from postpulse.llm.character_map import CharacterMap
 
 # Inside the cascade a space stands for the word mark.
 _MARK, _SPACE = "▁", ord(" ")
@@ -40,6 +42,7 @@ _GRAMMAR_ARCS_KEPT = 1 << 20
 class Transducer:
     """The compiled cascade. Arc `n` of the lexicon leads to state `n + 1`; state 0 is the root."""
 
+    character_map: bytes  # normaliser: as the model stores it; empty if it has none
     marks: np.ndarray  # normaliser: [state, whether a space is read] -> word marks written first
     skips_leading_spaces: bool
     arcs: np.ndarray  # lexicon: 256 * state + byte
@@ -71,6 +74,7 @@ class Transducer:
         prefix, squeezes = int(spec.add_dummy_prefix), spec.remove_extra_whitespaces
         is_bpe = model.trainer_spec.model_type == model_format.TrainerSpec.BPE
         return cls(
+            spec.precompiled_charsmap,
             np.array([[prefix, 0], [0, 0], [1, 0]] if squeezes else [[prefix, prefix + 1], [0, 1], [0, 1]], np.uint8),
             squeezes,
             *_trie((number, surfaces[number]) for number in pieces),
@@ -99,6 +103,8 @@ class Transducer:
 
     def _normalised_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normaliser's output cut into words, and the number of words before each text."""
+        if self.character_map:
+            texts = self._character_map.apply(texts)
         if self.skips_leading_spaces:
             texts = pc.ascii_ltrim(texts, " ")
         data, offsets = flat_bytes(pc.replace_substring(texts, _MARK, " "))
@@ -177,6 +183,10 @@ class Transducer:
                 best_at[target], arrival_at[target] = cost, piece
         return arrivals
 
+    @cached_property
+    def _character_map(self) -> CharacterMap:
+        return CharacterMap(self.character_map)
+
     @cached_property
     def _arc_numbers(self) -> pd.Index:
         return pd.Index(self.arcs)
@@ -240,7 +250,6 @@ def _check_supported(model: model_format.ModelProto) -> None:
         "has no byte fallback": not trainer.byte_fallback,
         "marks the ends of words": trainer.treat_whitespace_as_suffix,
         "does not mark words": not model.normalizer_spec.escape_whitespaces,
-        "has a character map": bool(model.normalizer_spec.precompiled_charsmap),
         "has user-defined or unused pieces": any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces),
     }
     if found := [obstacle for obstacle, present in obstacles.items() if present]:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from postpulse.llm import jobs
@@ -17,6 +17,8 @@ from tests.llm.corpora import columns_of, documents, in_order, odd_rows, stored
 
 FRAGMENTS = [*"aet -=\n\t1é▁\x00東😀\U000f0001", "   ", "the", "ing", "<s>", "<0x41>", "http://", "Привет"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text(), min_size=1, max_size=30)
+# Characters that the standard maps fold, expand, erase or compose with their neighbours.
+REWRITTEN = "aeA \t\x00\x01\xa0\u200b\u0301\u0302\u0323\u1100\u1161\u11a8\uff76\uff9e\ufdfa´ﬁ①Ａß▁😀"
 
 
 def model():
@@ -24,10 +26,13 @@ def model():
 
 
 @cache
-def both(prefix=True, squeeze=False, unigram=False):
+def both(prefix=True, squeeze=False, unigram=False, rule=None):
     """The transducer and the SentencePiece library on one variant of the model."""
     variant = model()
     variant.normalizer_spec.add_dummy_prefix, variant.normalizer_spec.remove_extra_whitespaces = prefix, squeeze
+    if rule:
+        mapped = model_format.ModelProto.FromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+        variant.normalizer_spec.precompiled_charsmap = mapped.normalizer_spec.precompiled_charsmap
     if unigram:
         variant.trainer_spec.model_type = model_format.TrainerSpec.UNIGRAM
         for number, piece in enumerate(variant.pieces):
@@ -48,6 +53,20 @@ def test_the_shortest_path_is_what_the_library_encodes(variant, texts):
     assert transducer.decode(ids).cast(pa.string()).to_pylist() == [library.decode(row) for row in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nmt_nfkc_cf"])
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.text(REWRITTEN, max_size=40) | st.text(), min_size=1, max_size=30))
+def test_a_character_map_rewrites_texts_as_the_library_does(rule, texts):
+    transducer, library = both(squeeze=True, rule=rule)
+    assert transducer.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
+
+
+def test_a_character_map_joins_marks_within_a_text_but_not_across_texts():
+    transducer, _ = both(squeeze=True, rule="nmt_nfkc")
+    ids = transducer.encode(pa.array(["ﬁance\u0301", "e", "\u0301", "", "\x01", "Ａ" * 100_000]))
+    assert transducer.decode(ids).cast(pa.string()).to_pylist() == ["fianc\xe9", "e", "\u0301", "", "", "A" * 100_000]
+
+
 def test_a_model_that_cannot_be_compiled_is_refused():
     variant = model()
     variant.trainer_spec.byte_fallback = False
