@@ -18,6 +18,8 @@ from postpulse.operators.rows import spare_name, with_computed
 
 UNDETERMINED = "und"
 _STRETCH_CHARS = 1 << 15
+# The odds of a text being in none of the learned languages, and the most that one n-gram multiplies them by.
+_FOREIGN_ODDS, _MOST_FOREIGN_EVIDENCE = 0.01, 100.0
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,11 @@ class Ngrams:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model. `log_likelihoods` has a row per bucket and a column per language."""
+    """A fitted model. `log_likelihoods` has a row per bucket and a column per class.
+
+    The classes are the languages and, last, one for all other text, to which every bucket is alike.
+    Without it, naive Bayes would be certain of some language even for a script that it has never seen.
+    """
 
     ngrams: Ngrams
     languages: list[str]
@@ -88,24 +94,34 @@ class LanguageIdentifier:
 
         counts = summed_counts(examples, len(languages) << ngrams.bits, count).reshape(-1, 1 << ngrams.bits).T
         counts[0] = 0
-        # A bucket that no language has used is no evidence, so its row stays zero.
+        # A bucket that no language has used favours none of them, so its row stays zero.
         used = counts.any(axis=1)
         smoothed = counts[used] + smoothing
         log_likelihoods = np.zeros(counts.shape, np.float32)
         log_likelihoods[used] = np.log(smoothed / smoothed.sum(axis=0))
+        foreign = log_likelihoods.max(axis=1, initial=-np.inf) + np.float32(np.log(_MOST_FOREIGN_EVIDENCE))
+        foreign[used] = np.minimum(foreign[used], -np.log(len(counts)))
+        # Digits and punctuation, which fill bucket 0, are at home in every language.
+        foreign[0] = 0
         shares = np.array(list(sizes.values())) / max(1, sum(sizes.values()))
-        return cls(ngrams, languages, np.log(shares), log_likelihoods)
+        return cls(ngrams, languages, np.log([*shares, _FOREIGN_ODDS]), np.column_stack([log_likelihoods, foreign]))
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """`docs` with `lang_pred` and its posterior probability `score`, which replace columns so named.
 
         Every text is read whole. A null text, one without a letter, and any text if nothing was
-        learned get `und` with the score 0. A tie goes to the first language by name.
+        learned get `und` with the score 0. A text unlike all learned languages gets the nearest of
+        them with a score near 0. A tie goes to the first language by name.
         """
         return with_fields(docs, self._prediction(docs, text))
 
     def accepted(self, docs: DataFrame, text: str = "text", min_score: float = 0.5) -> DataFrame:
-        """The rows of `docs`, unchanged, whose language is determined with at least `min_score`."""
+        """The rows of `docs`, unchanged, whose language is determined with at least `min_score`.
+
+        A model that has learned nothing has no ground to reject a text, so it keeps all that have a letter.
+        """
+        if not self.languages:
+            return docs.where(F.col(text).rlike(r"\p{L}"))
         name = spare_name(docs, "language")
         sure = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
         return with_computed(docs, name, self._prediction(docs, text)).where(sure).drop(name)
@@ -122,10 +138,12 @@ class LanguageIdentifier:
             for rows, bounds, buckets in ngrams.of(texts):
                 per_character = sum(matrix.value.take(of_length, axis=0) for of_length in buckets)
                 joint[rows] += np.add.reduceat(per_character, bounds[:-1], dtype=np.float64)
-            posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            learned = joint[:, :-1]
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            posterior = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
             lettered = pc.match_substring_regex(texts, r"\pL")
             return record(
-                lang_pred=pc.if_else(lettered, pa.array(languages).take(joint.argmax(axis=1)), UNDETERMINED),
+                lang_pred=pc.if_else(lettered, pa.array(languages).take(learned.argmax(axis=1)), UNDETERMINED),
                 score=pc.if_else(lettered, posterior, 0.0),
             )
 

@@ -35,7 +35,23 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0.0) for doc_id in (900, 901, 902, 903, None)]
     assert {(1, "bb", 1.0), (905, "aa", 1.0), (907, "aa", 1.0), (None, "aa", 1.0)} <= set(found)
     lettered = [row for row in rows if any(map(str.isalpha, row[1] or ""))]
-    assert columns_of(model.accepted(documents(spark, rows)), "doc_id", "text") == in_order(lettered)
+    familiar = [row for row in lettered if row[0] not in (904, 906, -(2**63))]
+    assert columns_of(model.accepted(documents(spark, rows)), "doc_id", "text") == in_order(familiar)
+
+
+def test_a_text_unlike_every_learned_language_is_rejected_but_figures_and_quotations_are_not(spark):
+    model = LanguageIdentifier.fit(documents(spark, [(1, prose(1, 900), "aa")]))
+    foreign = prose(2, 30, OTHER_SYLLABLES)
+    familiar = [prose(3, 5) + " 12.5% (+3)" * 100, prose(4, 2), f"{prose(5, 100)} {foreign}"]
+    docs = documents(spark, enumerate([*familiar, foreign, "x" * 500]))
+    found = columns_of(model.identify(docs), "doc_id", "lang_pred", "score")
+    assert [(lang, round(score, 3)) for _, lang, score in found] == [("aa", 1)] * 3 + [("aa", 0)] * 2
+    assert columns_of(model.accepted(docs), "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_an_untaught_model_keeps_every_text_with_a_letter(spark):
+    docs = documents(spark, [(1, "words"), (2, "東京"), (3, "12 !"), (4, ""), (5, None)])
+    assert columns_of(LanguageIdentifier.fit(docs).accepted(docs), "doc_id") == [(1,), (2,)]
 
 
 def test_a_tie_goes_to_the_first_language_and_an_untaught_model_determines_none(spark):
@@ -49,3 +65,4 @@ def test_the_job_identifies_held_out_documents(spark, sample_data):
     found = tuples(jobs.document_languages(spark, sample_data))
     assert [row[:2] for row in found] == in_order((n, zlib.crc32(b"%d" % n) % 4 == 2) for n in truth)
     assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, _ in found if held_out]) >= 0.98
+    assert min(score for *_, score in found) >= 0.5

@@ -33,7 +33,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         5: f"{passage}>{prose(5, 50)}",
         6: f"{prose(6, 50)} {question}",
     }
-    docs = documents(spark, [(*row, "xx") for row in texts.items()] + odd_rows())
+    odd = [(doc_id, text, {904: "yy", 906: "zz"}.get(doc_id)) for doc_id, text in odd_rows()]
+    docs = documents(spark, [(*row, "xx") for row in texts.items()] + odd + [(8, "язык без примеров")])
     columns, ids = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = saved(stage(spark, docs, str(tmp_path)))
