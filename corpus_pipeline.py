@@ -22,7 +22,8 @@ from postpulse.sources.scratch import Scratch, cleaning_up
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop texts that are more likely than not in none.
 
-    So null texts and those without a letter go. A document without a label stays if its text is recognised.
+    So null texts go, those without a letter, and those unlike every learned language. A document without
+    a label stays if its text is recognised. With no labels to learn from, every text with a letter stays.
     """
     return LanguageIdentifier.fit(docs.where(~held_out_from_classifiers())).accepted(docs)
 
