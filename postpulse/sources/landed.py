@@ -34,10 +34,15 @@ def stream_landed(spark: SparkSession, folder: str, name: str, *, spread: bool =
     the rows in the order of their delivery reads them through `streaming.replay` instead.
     """
     path = landed_path(folder, name)
-    rows = stream_files(spark, path, LANDED[name], maxBytesPerTrigger=_BATCH_BYTES)
+    rows = stream_files(spark, path, LANDED[name], **bounded_batches())
     return spread_out(rows, path) if spread else rows
 
 
+def bounded_batches() -> dict[str, object]:
+    """The options with which a file stream takes a large backlog in several batches."""
+    return {"maxBytesPerTrigger": _BATCH_BYTES}
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
     """A stream over a Parquet folder or a single Parquet file."""
     if Folder(spark, path).file_size() is not None:

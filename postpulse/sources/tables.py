@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from postpulse.operators.joins import input_bytes
 from postpulse.schemas import LONG, conform, extend
 from postpulse.sources.folders import Folder, isolated, output_folder
-from postpulse.sources.landed import stream_files
+from postpulse.sources.landed import bounded_batches, stream_files
 
 log = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Opening a file costs a reader about as much as scanning this many bytes.
+_FILE_COST_BYTES = 4 << 20
 
 
 class Table:
@@ -81,6 +84,10 @@ class Table:
         """The rows as they are appended. Purged files neither fail the stream nor retract rows."""
         return stream_files(self.spark, self.location.path, self.schema, ignoreMissingFiles=True, **options)
 
+    def bounded_stream(self) -> DataFrame:
+        """A `stream` that takes a backlog in several batches. It may split an append, so it suits counts."""
+        return self.stream(**bounded_batches())
+
     def progress(self, stream_name: str = "writer") -> str:
         """The checkpoint folder of a stream that only makes sense with the current contents."""
         return f"{self.location.path}/_progress/{stream_name}"
@@ -235,14 +242,15 @@ class KeyedTable:
     """A table with one row per key that a stream upserts into at the cost of the changed rows.
 
     Changes are appended to `<name>_changes` with their batch number, and the view `<name>` shows
-    each key's newest row. Every `compact_every` batches the superseded rows are dropped.
+    each key's newest row. Every `compact_every` batches the superseded rows are dropped, provided that
+    reading has become twice as dear since the last time. So rewriting a large table waits for large changes.
     """
 
     def __init__(self, name: str, home: Folder, schema: StructType, keys: Sequence[str], compact_every: int = 100):
         self.name = name
         self.progress = f"{home.path}/_progress"
         self._changes = Table(f"{name}_changes", home, extend(schema, batch_id=LONG)).create()
-        self._compact_every = compact_every
+        self._compact_every, self._compacted_bytes = compact_every, 0
         columns = [key if key in keys else f"max_by({key}, batch_id) AS {key}" for key in schema.names]
         home.spark.sql(
             f"CREATE OR REPLACE VIEW {name} AS "
@@ -252,13 +260,18 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. Replaying a batch changes nothing."""
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id)))
-        if (batch_id + 1) % self._compact_every == 0:
+        if (batch_id + 1) % self._compact_every == 0 and self._reading_cost() >= 2 * self._compacted_bytes:
             self._changes.replace(self.read().withColumn("batch_id", F.lit(batch_id)))
+            self._compacted_bytes = input_bytes(self._changes.snapshot())
 
     def read(self) -> DataFrame:
         """Each key's newest row."""
         return self._changes.spark.table(self.name)
 
+    def _reading_cost(self) -> int:
+        changes = self._changes.snapshot()
+        return input_bytes(changes) + _FILE_COST_BYTES * len(changes.inputFiles())
+
 
 class Warehouse:
     """Tables under one folder: `gold.posts` lies in `<root>/gold/posts`.

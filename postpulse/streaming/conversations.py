@@ -18,9 +18,9 @@ from postpulse.functions.times import micros, utc_date
 from postpulse.operators.graph.network import handles_in_text, with_holders
 from postpulse.operators.graph.threads import QUICK_REPLY, quick_replies
 from postpulse.operators.joins import lookup_join, narrowed
-from postpulse.operators.merge import insert_unseen
+from postpulse.operators.merge import KeyRanges, insert_unseen
 from postpulse.operators.messages import reply_links
-from postpulse.operators.posts import timed
+from postpulse.operators.posts import timed, with_layer_columns
 from postpulse.operators.profiles import current_profiles, with_handle
 from postpulse.schemas import DATE, LONG, TIMESTAMP, record
 from postpulse.sources.scratch import Scratch, saved
@@ -32,22 +32,29 @@ class MentionGraph:
     """A weighted mention graph, built from the handles in arriving posts."""
 
     def __init__(self, warehouse: Warehouse):
-        self.mentions = warehouse.table("silver.post_mentions", record("id", "author_id", "target_id"))
         ends = ["author_id", "target_id"]
+        self.mentions = warehouse.table("silver.post_mentions", record("id", *ends, post_date=DATE), ["post_date"])
         self.edges = warehouse.keyed_table("gold.mention_edges", record(*ends, weight=LONG), ends)
 
     def mention_writer(self, posts: DataFrame, profiles: DataFrame) -> DataStreamWriter:
-        """Store each post's mention of each account once. The current handles are worked out once per start."""
-        keys = self.mentions.schema.names
+        """Store each post's mention of each account once, under the day of its creation or else of its arrival.
+
+        The current handles are worked out once per start, and a batch is checked only against the days
+        whose post ids reach into its own.
+        """
+        keys, ranges = ["id", "author_id", "target_id"], KeyRanges(self.mentions, "id")
         handles = cache(lambda: saved(with_handle(current_profiles(profiles))))
 
         def store(named: DataFrame, _: int) -> None:
             with Scratch(named.sparkSession) as scratch:
                 holders = narrowed(handles(), named.select("handle").distinct())
-                mentions = with_holders(named, holders).select(keys).distinct()
-                insert_unseen(self.mentions, scratch.save(mentions), keys)
+                mentions = with_holders(named, holders).groupBy(keys).agg(F.min("post_date").alias("post_date"))
+                mentions = scratch.save(mentions)
+                insert_unseen(self.mentions, mentions, keys, among=ranges.admit(mentions))
 
-        named = handles_in_text(posts.select("id", "author_id", "text").dropna())
+        dated = with_layer_columns(posts.dropna(subset=["id", "author_id", "text"]))
+        post_date = F.coalesce("created_date", "ingest_date").alias("post_date")
+        named = handles_in_text(dated.select("id", "author_id", "text", post_date))
         return each_batch(named, self.mentions.progress(), store)
 
     def edge_writer(self) -> DataStreamWriter:
@@ -55,7 +62,7 @@ class MentionGraph:
 
         The state has one entry per edge, so start this writer with `LARGE_STATE`.
         """
-        weights = self.mentions.stream().groupBy("author_id", "target_id").agg(F.count("*").alias("weight"))
+        weights = self.mentions.bounded_stream().groupBy("author_id", "target_id").agg(F.count("*").alias("weight"))
         return upserter(weights, self.edges)
 
 

@@ -82,7 +82,7 @@ def volume_feed_writer(posts: DataFrame, sender: Sender, progress: str, version:
 def author_feed_of(gold: Table, author_id: str, sender: Sender) -> DataStreamWriter:
     """The author feed on a stored gold table. After a relabel it counts all posts again."""
     progress = gold.progress(author_feed_name(author_id))
-    return author_feed_writer(gold.stream(), author_id, sender, progress, gold.location.name)
+    return author_feed_writer(gold.bounded_stream(), author_id, sender, progress, gold.location.name)
 
 
 def push_no_posts(gold: Table, author_id: str, sender: Sender) -> None:
@@ -93,4 +93,4 @@ def push_no_posts(gold: Table, author_id: str, sender: Sender) -> None:
 
 def volume_feed_of(silver: Table, sender: Sender) -> DataStreamWriter:
     """The volume feed on a stored silver table."""
-    return volume_feed_writer(silver.stream(), sender, silver.progress("volume_feed"), silver.location.name)
+    return volume_feed_writer(silver.bounded_stream(), sender, silver.progress("volume_feed"), silver.location.name)

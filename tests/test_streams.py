@@ -4,6 +4,7 @@ import json
 import os
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,10 +19,11 @@ from postpulse.sources import landed
 from postpulse.sources.folders import Folder
 from postpulse.sources.landed import stream_landed
 from postpulse.sources.layers import Layers
+from postpulse.sources.senders import FolderSender
 from postpulse.sources.tables import Warehouse
-from postpulse.streaming import replay
+from postpulse.streaming import feeds, replay
 from postpulse.streaming.control import CATCH_UP, Streams, catch_up
-from postpulse.streaming.conversations import ReplyCounts
+from postpulse.streaming.conversations import MentionGraph, ReplyCounts
 from postpulse.streaming.filters import without_redeliveries
 from postpulse.streaming.ingest import raw_table, unreadable_writer
 from postpulse.streaming.layers import gold_writer
@@ -284,3 +286,30 @@ def test_a_batch_of_replies_touches_only_its_own_threads(spark, warehouse, folde
     catch_up(counts.writer(stream_landed(spark, data, "broker_messages")))
     parents, replies = counts.touched_by(counts.links.snapshot().where("id = 'a1'"))
     assert (tuples(parents.select("id")), tuples(replies.select("id"))) == ([("a",), ("a1",)], [("a1",)])
+
+
+def test_a_batch_of_mentions_is_checked_only_against_the_days_that_its_ids_reach(spark, warehouse, folders):
+    def deliver(*ids_and_days):
+        common = {"author_id": "a", "text": "@bo", "received_at": at("2024-01-20")}
+        rows = [common | {"id": post_id, "created_at": f"2024-01-{day}T12:00:00Z"} for post_id, day in ids_and_days]
+        land(data, "bronze_posts", rows)
+        catch_up(graph.mention_writer(stream_landed(spark, data, "bronze_posts"), profiles))
+
+    (data, _), graph = folders, MentionGraph(warehouse)
+    profiles = frame(spark, "user_profiles", [{"id": "b", "username": "bo", "fetched_at": at("2024-01-01")}])
+    deliver(("1", 11), ("2", 12), ("3", 13))
+    with patch.object(graph.mentions, "days", wraps=graph.mentions.days) as days:
+        deliver(("2", 19), ("4", "unknown"))
+    days.assert_called_once_with(["2024-01-12"])
+    stored = graph.mentions.read().selectExpr("id", "day(post_date)")
+    assert tuples(stored) == [("1", 11), ("2", 12), ("3", 13), ("4", 20)]
+
+
+def test_a_feed_counts_a_large_stored_table_in_several_batches(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "_BATCH_BYTES", 1)
+    gold = Layers.create(warehouse).gold
+    posts = [{"author_id": "a", "sentiment_analysis": "POS", "created_at": f"2024-01-0{n}T12:00:00Z"} for n in (1, 2)]
+    gold.append(with_layer_columns(frame(spark, "labeled_posts", posts)))
+    catch_up(feeds.author_feed_of(gold, "a", FolderSender(str(tmp_path / "remote"))))
+    pushed = [json.loads(file.read_text()) for file in sorted((tmp_path / "remote/sentiment").glob("*.json"))]
+    assert [body[0]["Positive"] for body in pushed] == ["1", "2"]

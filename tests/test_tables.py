@@ -14,7 +14,7 @@ from postpulse.operators.merge import insert_unseen
 from postpulse.plans import crawl, layers
 from postpulse.plans.common import default_enricher, seeded_gold
 from postpulse.schemas import DATE, GOLD, conform, record
-from postpulse.sources import folders
+from postpulse.sources import folders, tables
 from postpulse.sources.folders import Folder, fresh_folder, shared_folder
 from postpulse.sources.landed import read_landed
 from postpulse.sources.layers import dim_users_table, user_mentions_table
@@ -187,6 +187,17 @@ def test_upserts_survive_replays_null_keys_and_compaction(spark, warehouse):
     assert spark.table(f"{table.name}_changes").count() == 4
 
 
+def test_a_large_keyed_table_is_rewritten_only_once_its_changes_are_large(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "_FILE_COST_BYTES", 0)
+    table = warehouse.keyed_table("db.latest", NOTES, ["key"], compact_every=1)
+    stored = []
+    for batch_id, keys in enumerate([2_000, 1, 3_000]):
+        rows = spark.range(keys, numPartitions=1).selectExpr("string(id) AS key", "md5(string(id)) AS note")
+        table.upsert(rows, batch_id)
+        stored.append(spark.table(f"{table.name}_changes").count())
+    assert stored == [2_000, 2_001, 3_000]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_an_insert_only_merge_never_matches_nulls_and_never_updates(spark, warehouse, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
