@@ -27,6 +27,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from postpulse.llm.batches import flat_bytes, lists, offsets_of, text_slices
 from postpulse.llm.character_map import CharacterMap
+from postpulse.llm.merge_grammar import Grammar, histories
 
 # Inside the cascade a space stands for the word mark.
 _MARK, _SPACE = "▁", ord(" ")
@@ -35,7 +36,6 @@ _AT_START, _IN_WORD, _IN_GAP = range(3)
 _UNKNOWN_PENALTY = 10.0
 _LATTICE_BYTES = 1 << 18
 _ARCS_WORTH_A_VECTOR = 32
-_GRAMMAR_ARCS_KEPT = 1 << 20
 
 
 @dataclass
@@ -50,7 +50,9 @@ class Transducer:
     fallback: np.ndarray  # byte -> piece
     costs: np.ndarray  # piece -> weight
     surfaces: list[bytes]  # piece -> the bytes that it stands for
-    merges: dict[str, float] | None  # grammar: each piece's cost as a BPE merge
+    merged_pieces: list[str]  # grammar: piece -> its text, or "" if BPE merges do not make it
+    merges: dict[str, float]  # grammar: each piece's cost as a BPE merge
+    history: dict[str, np.ndarray]  # grammar: the merges that make each piece
     spans_words: bool
 
     @classmethod
@@ -73,6 +75,8 @@ class Transducer:
         costs[fallback] = starts_character * (costs[list(pieces)].max() + _UNKNOWN_PENALTY)
         prefix, squeezes = int(spec.add_dummy_prefix), spec.remove_extra_whitespaces
         is_bpe = model.trainer_spec.model_type == model_format.TrainerSpec.BPE
+        merged_pieces = [pieces.get(number, "") if is_bpe else "" for number in range(len(costs))]
+        merges = {piece: cost for piece, cost in zip(merged_pieces, costs.tolist()) if piece}
         return cls(
             spec.precompiled_charsmap,
             np.array([[prefix, 0], [0, 0], [1, 0]] if squeezes else [[prefix, prefix + 1], [0, 1], [0, 1]], np.uint8),
@@ -81,7 +85,9 @@ class Transducer:
             fallback,
             costs,
             surfaces,
-            {piece: float(costs[number]) for number, piece in pieces.items()} if is_bpe else None,
+            merged_pieces,
+            merges,
+            histories(merged_pieces, merges),
             any(" " in piece.lstrip(" ") for piece in pieces.values()),
         )
 
@@ -196,40 +202,8 @@ class Transducer:
         return np.array([len(surface) for surface in self.surfaces])
 
     @cached_property
-    def _grammar(self) -> _Grammar:
-        of_bytes = set(self.fallback.tolist())
-        pieces = ["" if n in of_bytes else surface.decode() for n, surface in enumerate(self.surfaces)]
-        return _Grammar(pieces, self.merges)
-
-
-class _Grammar(dict[int, float]):
-    """The weight, 0 or infinite, of the arc `size * last piece + next piece`. Before a word the last piece is -1."""
-
-    def __init__(self, pieces: list[str], merges: dict[str, float] | None):
-        super().__init__()
-        self.size, self._pieces, self._merges = len(pieces), [*pieces, ""], merges
-
-    def weights(self, arcs: np.ndarray) -> np.ndarray:
-        places, distinct = pd.factorize(arcs)
-        return np.fromiter(map(self.__getitem__, distinct.tolist()), np.float64, len(distinct))[places]
-
-    def __missing__(self, arc: int) -> float:
-        if len(self) >= _GRAMMAR_ARCS_KEPT:
-            self.clear()
-        pair = [piece for number in divmod(arc, self.size) if (piece := self._pieces[number])]
-        self[arc] = 0.0 if self._merges is None or self._stays_apart(pair) else math.inf
-        return self[arc]
-
-    def _stays_apart(self, pair: list[str]) -> bool:
-        """Whether merging the pieces' characters, cheapest and then leftmost first, gives these pieces back."""
-        symbols, cost_of = list("".join(pair)), self._merges.get
-        while len(symbols) > 1:
-            costs = [cost_of(left + right, math.inf) for left, right in pairwise(symbols)]
-            place = costs.index(min(costs))
-            if costs[place] == math.inf:
-                break
-            symbols[place] += symbols.pop(place + 1)
-        return symbols == pair
+    def _grammar(self) -> Grammar:
+        return Grammar(self.merged_pieces, self.merges, self.history)
 
 
 def _trie(pieces: Iterable[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@ import os
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from postpulse.llm import jobs
+from postpulse.llm.merge_grammar import Grammar, histories
 from postpulse.llm.tokenization import DEFAULT_MODEL, Tokenizer
 from postpulse.llm.transducer import Transducer
 from tests.helpers import tuples
@@ -67,6 +69,15 @@ def test_a_character_map_joins_marks_within_a_text_but_not_across_texts():
     assert transducer.decode(ids).cast(pa.string()).to_pylist() == ["fianc\xe9", "e", "\u0301", "", "", "A" * 100_000]
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.dictionaries(st.text("ab", min_size=1, max_size=5), st.sampled_from([1.0, 2.0, 3.0]), min_size=8))
+def test_playing_two_histories_agrees_with_merging_the_pair_even_when_costs_tie(merges):
+    pieces = [*merges, ""]
+    grammar = Grammar(pieces, merges, histories(pieces, merges))
+    arcs = np.arange(-len(pieces), len(pieces) ** 2)
+    assert grammar.weights(arcs).tolist() == grammar.weights(arcs).tolist() == [grammar[arc] for arc in arcs.tolist()]
+
+
 def test_a_model_that_cannot_be_compiled_is_refused():
     variant = model()
     variant.trainer_spec.byte_fallback = False
