@@ -35,7 +35,7 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0.0) for doc_id in (900, 901, 902, 903, None)]
     assert {(1, "bb", 1.0), (905, "aa", 1.0), (907, "aa", 1.0), (None, "aa", 1.0)} <= set(found)
     lettered = [row for row in rows if any(map(str.isalpha, row[1] or ""))]
-    familiar = [row for row in lettered if row[0] not in (904, 906, -(2**63))]
+    familiar = [row for row in lettered if row[0] not in (904, 906)]
     assert columns_of(model.accepted(documents(spark, rows)), "doc_id", "text") == in_order(familiar)
 
 
