@@ -1,6 +1,6 @@
 """Scoring texts by online logistic context mixing, as in the PAQ compressors (Mahoney, 2005).
 
-Each of several predictors hashes the last few bytes and looks up how the next bit fell there in the
+Each of several predictors takes the last few bytes and looks up how the next bit fell there in the
 training corpus. A mixer adds their log-odds with weights from a set picked by a *gate*: the bit's place
 in its byte and the number of predictors that know their context. A last stage refines the sum by its
 confidence. Mixer and refinement start every text from the same state and keep learning while they read
@@ -10,22 +10,28 @@ it, always after the bits have been priced. So a score depends on no other text
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postpulse.llm.batches import offsets_of, per_text, record, text_slices, utf8, with_fields
-from postpulse.llm.counting import summed_counts
-from postpulse.llm.hashing import GOLDEN, eight_bytes_at
+from postpulse.llm.batches import offsets_of, text_slices, utf8
+from postpulse.llm.context_counts import BLOCKS, ContextCounts, Counts, distinct
+from postpulse.llm.hashing import eight_bytes_at, scrambled
+from postpulse.operators.rows import spare_name
+from postpulse.sources.scratch import cleaning_up
 
 _END = b"\n"
 _HISTORY = 8
+# A context's other three bits hold its order.
+_CONTEXT_BITS = 53
 # Log-odds are stored in a byte, in steps of one twelfth.
 _STEP = 1 / 12
 _PSEUDO_COUNT = 0.3
@@ -36,7 +42,7 @@ _MIXER_RATE, _REFINEMENT_RATE = 0.002, 0.0015
 _GAIN_RANGE = 0.25, 2.0
 # Every bit is refined, but the few gains need to learn from only one bit in so many.
 _REFINEMENT_STRIDE = 5
-_COUNTED_AT_ONCE = 1 << 14
+_KEYS_AT_ONCE = 1 << 15
 _TUNING_PASSES, _TUNING_TEXT_BYTES, _TUNING_SHARE = 8, 8192, 8
 
 
@@ -47,53 +53,57 @@ class MixerState(NamedTuple):
     gains: np.ndarray
 
 
+class Predictions(NamedTuple):
+    """Packed `odds[kind, predictor]`, the kind of every byte of some texts, and the `offsets` of those texts."""
+
+    odds: np.ndarray
+    kinds: np.ndarray
+    offsets: np.ndarray
+
+    def groups(self) -> list[np.ndarray]:
+        """The texts' numbers, longest first, in groups to be read side by side."""
+        order = np.argsort(-np.diff(self.offsets), kind="stable")
+        return np.split(order, range(_TEXTS_SIDE_BY_SIDE, len(order), _TEXTS_SIDE_BY_SIDE))
+
+
 @dataclass(frozen=True)
 class Contexts:
-    """The predictors: how many bytes each looks back, and its `2 ** slot_bits` slots.
+    """The predictors: how many bytes each looks back.
 
-    A slot belongs to one context and half a byte, and counts the 16 values that followed.
+    A context of up to six bytes is told from others by those bytes, a longer one by a 53-bit hash.
     """
 
     orders: tuple[int, ...] = (1, 2, 4, 6)
-    slot_bits: int = 17
 
     def __post_init__(self) -> None:
         if not self.orders or not all(1 <= order <= _HISTORY for order in self.orders):
             raise ValueError(f"Every order must be from 1 to {_HISTORY}")
 
-    @property
-    def size(self) -> int:
-        return 16 * len(self.orders) << self.slot_bits
-
-    def cells(self, stretches: np.ndarray) -> np.ndarray:
-        """`[predictor, ..., byte, half]`: the counter of each half-byte after the first eight bytes of each stretch."""
-        history = eight_bytes_at(stretches)[..., :-1].copy()
-        spread = self._spread_bytes.take(stretches[..., _HISTORY:])
-        # Both counters of a byte are worked out at once, in the two halves of a 64-bit word.
-        cells = np.empty((len(self.orders), *history.shape), np.uint64)
-        for number, (order, both) in enumerate(zip(self.orders, cells)):
-            np.right_shift(history, np.uint64(64 - 8 * order), out=both)
-            both *= np.uint64(GOLDEN)
-            both >>= np.uint64(64 - self.slot_bits)
-            both |= np.uint64(number << self.slot_bits)
-            both *= np.uint64(16 + (16 << 32))
-            both ^= spread
-        return cells[..., None].view(np.int32)
-
-    @cached_property
-    def _spread_bytes(self) -> np.ndarray:
-        """For each byte: its high half, and 32 bits up its low half in a slot that the high half displaces."""
-        slots = [pow(GOLDEN, high + 2, 2**64) >> (64 - self.slot_bits) for high in range(16)]
-        return np.array([high | (16 * slots[high] + low) << 32 for high in range(16) for low in range(16)], np.uint64)
-
-    def count(self, texts: list[bytes], counters: np.ndarray, times: int = 1) -> None:
-        """Add every half-byte of the spelled-out `texts` to `counters`."""
-        data, begins = _laid_out(texts)
-        real = np.ones(len(data), bool)
-        real[begins[:, None] + np.arange(_HISTORY)] = real[-_BYTES_BETWEEN_UPDATES:] = False
-        for at in range(0, len(data) - _HISTORY, _COUNTED_AT_ONCE):
-            stretch = slice(at, at + _HISTORY + _COUNTED_AT_ONCE)
-            np.add.at(counters, self.cells(data[stretch]).compress(real[stretch][_HISTORY:], axis=1).ravel(), times)
+    def count(self, texts: list[bytes]) -> Counts:
+        """Every byte of the spelled-out `texts`, after each of its contexts."""
+        histories, following = _histories(texts)
+        keys = (_contexts(histories, order) << 8 | following for order in set(self.orders))
+        return Counts.summed(Counts(*np.unique(of_order, return_counts=True)) for of_order in keys)
+
+    def within(self, texts: list[bytes]) -> np.ndarray:
+        """The distinct contexts of the spelled-out `texts`, in ascending order."""
+        unread = 64 - 8 * max(self.orders)
+        histories = distinct(_histories(texts)[0] >> unread) << unread
+        return np.concatenate([distinct(_contexts(histories, order)) for order in sorted(set(self.orders))])
+
+    def predict(self, texts: list[bytes], tables: Sequence[Counts]) -> Predictions:
+        """What the sum of `tables` says of the spelled-out `texts`. Each distinct key is looked up once."""
+        histories, following = _histories(texts)
+        kinds, longest = pd.factorize(scrambled(_contexts(histories, max(self.orders)) << 8 | following))
+        examples = np.empty(len(longest), np.int64)
+        examples[kinds] = np.arange(len(kinds))
+        histories, following = histories[examples], following[examples]
+        odds = np.empty((len(examples), len(self.orders)), np.int64)
+        for number, order in enumerate(self.orders):
+            places, keys = pd.factorize(_contexts(histories, order) << 8 | following, sort=True)
+            contexts = distinct(keys >> 8)
+            odds[:, number] = log_odds(Counts.summed(table.of(contexts) for table in tables), keys)[places]
+        return Predictions(odds, np.pad(kinds, (0, _BYTES_BETWEEN_UPDATES)), offsets_of([len(text) for text in texts]))
 
 
 def spelled_out(text: bytes) -> bytes:
@@ -101,36 +111,41 @@ def spelled_out(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + _END
 
 
-def log_odds_table(counters: np.ndarray) -> np.ndarray:
-    """For each counter, the log-odds that its slot gives to each of its four bits, packed into 32 bits."""
-    table = np.zeros((len(counters) // 16, 16, 4), np.int8)
-    for begin in range(0, len(table), _COUNTED_AT_ONCE):
-        counts = counters.reshape(-1, 16)[begin : begin + _COUNTED_AT_ONCE].astype(np.float32)
-        for bit in reversed(range(4)):
-            zeros, ones = counts[:, ::2], counts[:, 1::2]
-            for_one = np.rint(np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)) / _STEP).clip(-127, 127)
-            both = np.stack([-for_one, for_one], axis=2).reshape(len(counts), -1).astype(np.int8)
-            table[begin : begin + len(counts), :, bit] = np.repeat(both, 8 >> bit, axis=1)
-            counts = zeros + ones
-    return table.view(np.int32).ravel()
+def log_odds(counts: Counts, keys: np.ndarray) -> np.ndarray:
+    """For each key, the log-odds that its context gives to each of its eight bits, packed into 64 bits."""
+    steps = np.empty((len(keys), 8), np.int8)
+    for begin in range(0, len(keys), _KEYS_AT_ONCE):
+        part = keys[begin : begin + _KEYS_AT_ONCE]
+        lowest, highest = part.min() >> 8 << 8, part.max() | 255
+        near = slice(counts.keys.searchsorted(lowest), counts.keys.searchsorted(highest, "right"))
+        for bit, (same, other) in enumerate(counts.take(near).of_bits(part)):
+            ratio = (same.astype(np.float32) + _PSEUDO_COUNT) / (other.astype(np.float32) + _PSEUDO_COUNT)
+            steps[begin : begin + len(part), bit] = np.rint(np.log(ratio) / _STEP).clip(-127, 127)
+    return steps.view(np.int64).ravel()
 
 
-def code_lengths(
-    texts: list[bytes], contexts: Contexts, table: np.ndarray, start: MixerState
-) -> tuple[np.ndarray, MixerState]:
-    """The bits that each spelled-out text takes, and the mean state after them. Longer texts must come first.
+def code_lengths(texts: list[bytes], contexts: Contexts, tables: Sequence[Counts], start: MixerState) -> np.ndarray:
+    """The bits that each spelled-out text takes under the sum of `tables`."""
+    predictions, bits = contexts.predict(texts, tables), np.empty(len(texts))
+    for group in predictions.groups():
+        bits[group] = _mix(predictions, group, start)[0]
+    return np.maximum(bits, 0)
+
+
+def _mix(predictions: Predictions, texts: np.ndarray, start: MixerState) -> tuple[np.ndarray, MixerState]:
+    """The bits that the texts with these numbers take, and the mean state after them. Longer texts must come first.
 
     The texts are read side by side, each with its own state. All log-odds are those of the bit that
     really follows; the model is symmetric, so that gives away nothing about it.
     """
     lanes, width, (predictors, gates, _) = len(texts), _BYTES_BETWEEN_UPDATES, start.weights.shape
-    (data, begins), sizes = _laid_out(texts), np.array([len(text) for text in texts])
-    stretches = sliding_window_view(data, _HISTORY + width)
+    begins = predictions.offsets[texts]
+    sizes, stretches = predictions.offsets[texts + 1] - begins, sliding_window_view(predictions.kinds, width)
     weights, gains = np.repeat(start.weights[:, None], lanes, axis=1), np.tile(start.gains, lanes)
     lane, one_hot, nats = np.arange(lanes)[:, None], np.eye(gates, dtype=np.float32), np.zeros(lanes)
     for at in range(0, sizes[0], width):
         busy = np.count_nonzero(sizes > at)
-        packed = table.take(contexts.cells(stretches[begins[:busy] + at])).view(np.int64)[..., 0]
+        packed = predictions.odds.take(stretches[begins[:busy] + at], axis=0).transpose(2, 0, 1).copy()
         inside = at + np.arange(width) < sizes[:busy, None]
         packed *= inside
         steps = packed.view(np.int8).reshape(predictors, busy, width, 8)
@@ -155,71 +170,116 @@ def code_lengths(
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A fitted model: the predictors' log-odds and the state from which every text starts."""
+    """A fitted model: the predictors' counts and the state from which every text starts."""
 
     contexts: Contexts
-    table: np.ndarray
+    counts: ContextCounts
     start: MixerState
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, text: str = "text", contexts: Contexts = Contexts(), tuning_texts: int = 96
+        cls,
+        docs: DataFrame,
+        text: str = "text",
+        contexts: Contexts = Contexts(),
+        tuning_texts: int = 96,
+        *,
+        common_keys: int = 1 << 21,
     ) -> ContextMixer:
         """Count every bit of every text; null is empty and repeated rows count each time.
 
         Only the mixer's starting weights come from a sample, of at most `tuning_texts` texts of up to
         8 KB. They are fitted against counts that leave those texts out, as unseen texts will be.
         Without any text, the model spends eight bits on every byte.
+
+        At most `common_keys` counts, those of the most frequent contexts, are broadcast. All the others
+        are joined to the texts, so their number is unbounded and the bound changes no result.
         """
         texts = docs.select(utf8(text).alias("text"))
+        size = texts.agg(F.sum(F.octet_length("text") + 1)).collect()[0][0] or 0
+
+        def count(batch: pa.RecordBatch) -> Iterator[Counts]:
+            return (contexts.count(_all_spelled_out(batch["text"][part])) for part in text_slices(batch["text"]))
 
-        def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
-            for part in text_slices(batch["text"]):
-                contexts.count([spelled_out(content) for content in batch["text"][part].to_pylist()], counters)
-
-        counters = summed_counts(texts, contexts.size, count)
-        table, predictors = log_odds_table(counters), len(contexts.orders)
-        even = np.full((predictors, predictors + 1, 8), 1 / predictors, np.float32)
-        state = MixerState(even, np.ones(_CONFIDENCE_LEVELS, np.float32))
-        if sample := _tuning_sample(texts, tuning_texts):
-            contexts.count(sample, counters, times=-1)
-            unseen = log_odds_table(counters)
-            for _ in range(_TUNING_PASSES):
-                state = code_lengths(sample, contexts, unseen, state)[1]
-        return cls(contexts, table, state)
+        counts = ContextCounts.gather(texts, count, size, common_keys)
+        return cls(contexts, counts, _starting_state(texts, tuning_texts, contexts, counts))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """`docs` with `score`, the log10 probability of the whole text, and `bits_per_byte`; lower is more usual.
 
         Both replace columns so named. A null or blank text is just the end mark. Equal texts score the same.
         """
-        return with_fields(docs, self.figures(docs.sparkSession, text))
-
-    def figures(self, spark: SparkSession, text: str = "text") -> Column:
-        """The two figures of `score` as a struct, which can share a Python worker with other columns."""
-        table, contexts, start = spark.sparkContext.broadcast(self.table), self.contexts, self.start
-
-        def score_all(contents: pa.Array) -> pa.Array:
-            texts = [spelled_out(content) for content in contents.to_pylist()]
-            sizes, bits = np.array([len(content) for content in texts]), np.empty(len(texts))
-            order = np.argsort(-sizes)
-            for begin in range(0, len(order), _TEXTS_SIDE_BY_SIDE):
-                rows = order[begin : begin + _TEXTS_SIDE_BY_SIDE]
-                bits[rows] = code_lengths([texts[row] for row in rows], contexts, table.value, start)[0]
-            bits = np.maximum(bits, 0)
-            return record(score=-bits * math.log10(2), bits_per_byte=bits / sizes)
-
-        return per_text(score_all, "score double, bits_per_byte double", text, slice_bytes=16 << 20)
-
-
-def _laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts end to end, each behind a history of end marks, and where those histories begin."""
-    data = (_END * _HISTORY).join([b"", *texts]) + bytes(_BYTES_BETWEEN_UPDATES)
-    return np.frombuffer(data, np.uint8), offsets_of([_HISTORY + len(text) for text in texts])[:-1]
-
-
-def _tuning_sample(texts: DataFrame, size: int) -> list[bytes]:
-    """The lowest-hashed texts, longest first. They come from a fixed share, so most of a small corpus stays counted."""
-    draw = F.xxhash64("text")
+        contexts, start, block_of = self.contexts, self.start, self.counts.block_maker
+        # A text that is not simply one of the columns, such as a nested field, travels behind them.
+        width, is_column = len(docs.columns), text in docs.columns
+        place, carried = (docs.columns.index(text), docs) if is_column else (width, docs.select("*", utf8(text)))
+        plain = carried.toDF(*(f"column_{number}" for number in range(len(carried.columns))))
+
+        def contents(rows: pa.RecordBatch | pa.Table) -> pa.Array:
+            return rows[place].cast(pa.large_binary()).fill_null(b"")
+
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = contents(batch)
+                for part in text_slices(texts):
+                    yield block_of(batch[part], contexts.within(_all_spelled_out(texts[part])))
+
+        def score_all(rows: pa.Table, tables: list[Counts]) -> pa.Table:
+            texts = _all_spelled_out(contents(rows))
+            bits = code_lengths(texts, contexts, tables, start)
+            rows = rows.select(range(width)).append_column("score", [-bits * math.log10(2)])
+            return rows.append_column("bits_per_byte", [bits / [len(content) for content in texts]])
+
+        result = StructType(plain.schema.fields[:width]).add("score", "double").add("bits_per_byte", "double")
+        spare = {name: spare_name(docs, name) for name in result.names[width:]}
+        scored = self.counts.read(plain.mapInArrow(blocks, BLOCKS), score_all, result)
+        figures = {name: F.col(column) for name, column in spare.items()}
+        return scored.toDF(*docs.columns, *spare.values()).withColumns(figures).drop(*spare.values())
+
+
+def _all_spelled_out(contents: pa.Array) -> list[bytes]:
+    return [spelled_out(content) for content in contents.to_pylist()]
+
+
+def _histories(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts, the eight before it as a word, and itself. End marks stand before each text."""
+    data = np.frombuffer((_END * _HISTORY).join([b"", *texts, b""]), np.uint8)
+    real = np.ones(len(data), bool)
+    real[offsets_of([_HISTORY + len(text) for text in texts])[:, None] + np.arange(_HISTORY)] = False
+    return eight_bytes_at(data)[:-1][real[_HISTORY:]], data[real]
+
+
+def _contexts(histories: np.ndarray, order: int) -> np.ndarray:
+    contexts = histories >> 64 - 8 * order
+    if 8 * order > _CONTEXT_BITS:
+        contexts = scrambled(scrambled(contexts)) >> 64 - _CONTEXT_BITS
+    contexts |= order - 1 << _CONTEXT_BITS
+    return contexts
+
+
+def _starting_state(texts: DataFrame, size: int, contexts: Contexts, counts: ContextCounts) -> MixerState:
+    """Tuned on the lowest-hashed texts. They come from a fixed share, so most of a small corpus stays counted."""
+    predictors, block_of, draw = len(contexts.orders), counts.block_maker, F.xxhash64("text")
+    even = np.full((predictors, predictors + 1, 8), 1 / predictors, np.float32)
+    untaught = MixerState(even, np.ones(_CONFIDENCE_LEVELS, np.float32))
     eligible = texts.where((F.octet_length("text") <= _TUNING_TEXT_BYTES) & (F.pmod(draw, _TUNING_SHARE) == 0))
-    return sorted((spelled_out(bytes(row.text)) for row in eligible.orderBy(draw).take(size)), key=len, reverse=True)
+
+    def block(sample: pa.Table) -> pa.Table:
+        spelled = _all_spelled_out(sample["text"])
+        return pa.table(block_of(pa.record_batch({"text": spelled}), contexts.within(spelled)))
+
+    def learn(sample: pa.Table, tables: list[Counts]) -> pa.Table:
+        spelled, state = sample["text"].to_pylist(), untaught
+        own = contexts.count(spelled)
+        predictions = contexts.predict(spelled, [*tables, Counts(own.keys, -own.times)])
+        for group in predictions.groups() * _TUNING_PASSES:
+            state = _mix(predictions, group, state)[1]
+        return pa.table({"state": [np.append(*state).tolist()]})
+
+    with cleaning_up():
+        blocks = eligible.orderBy(draw).limit(size).groupBy().applyInArrow(block, BLOCKS)
+        learned = counts.read(blocks, learn, "state array<double>").collect()
+    if not learned:
+        return untaught
+    weights, gains = np.split(np.array(learned[0].state, np.float32), [even.size])
+    return MixerState(weights.reshape(even.shape), gains)

@@ -1,5 +1,6 @@
 import math
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -7,25 +8,22 @@ import pyarrow as pa
 import pytest
 
 from postpulse.llm import jobs, jobs_sql
-from postpulse.llm.context_mixing import ContextMixer, Contexts, MixerState, code_lengths, log_odds_table, spelled_out
+from postpulse.llm.context_mixing import ContextMixer, Contexts, MixerState, code_lengths, spelled_out
 from postpulse.llm.word_counts import WordCounts
 from tests.helpers import records
 from tests.llm.corpora import columns_of, documents, in_order, odd_rows, prose, stored
 
-SMALL = Contexts(slot_bits=12)
 WORD_FIGURES = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 
 
 @pytest.fixture(scope="module")
 def table():
-    counters = np.zeros(SMALL.size, np.int64)
-    SMALL.count([spelled_out(prose(seed, 300).encode()) for seed in range(20)], counters)
-    return log_odds_table(counters)
+    return Contexts().count([spelled_out(prose(seed, 300).encode()) for seed in range(20)])
 
 
 def bits(texts, table, weight=0.25):
     start = MixerState(np.full((4, 5, 8), weight, np.float32), np.ones(12, np.float32))
-    return code_lengths(texts, SMALL, table, start)[0]
+    return code_lengths(texts, Contexts(), [table], start)
 
 
 def assert_word_figures(found, docs, training_ids):
@@ -52,7 +50,7 @@ def test_the_mixer_learns_while_it_reads_but_not_from_its_neighbours(table):
 
 
 def test_familiar_text_is_cheap_and_odd_rows_have_scores(spark):
-    model = ContextMixer.fit(documents(spark, [(n, prose(n, 200)) for n in range(60)] + odd_rows()[:5]), contexts=SMALL)
+    model = ContextMixer.fit(documents(spark, [(n, prose(n, 200)) for n in range(60)] + odd_rows()[:5]))
     found = columns_of(model.score(documents(spark, odd_rows())), "doc_id", "score", "bits_per_byte")
     scores = {doc_id: figures for doc_id, *figures in found}
     assert len(found) == len(odd_rows()) and all(-math.inf < score < 0 for _, score, _ in found)
@@ -60,9 +58,44 @@ def test_familiar_text_is_cheap_and_odd_rows_have_scores(spark):
     assert scores[905][1] < 2.5 and scores[904][1] > 2.5
 
 
+@pytest.mark.parametrize("orders", [(1, 2, 4, 6), (8, 3, 7)])
+def test_every_prediction_comes_from_the_counts_of_its_own_context(orders):
+    def events(texts):
+        for text in texts:
+            for at, byte in enumerate(text):
+                for order in orders:
+                    context = (b"\n" * order + text)[at : at + order]
+                    yield from ((context, bit, byte >> bit) for bit in reversed(range(8)))
+
+    texts = [spelled_out(f"{prose(n, 150)} {prose(n, 20, 'aé東😀')}".encode()) for n in range(12)] + [b"\n"]
+    seen, contexts = Counter(events(texts[:9])), Contexts(orders)
+    ratios = [(seen[c, bit, bits] + 0.3) / (seen[c, bit, bits ^ 1] + 0.3) for c, bit, bits in events(texts[7:])]
+    odds, kinds, offsets = contexts.predict(texts[7:], [contexts.count(texts[:4]), contexts.count(texts[4:9])])
+    assert np.abs(odds[kinds[: offsets[-1]]].view(np.int8).ravel() - 12 * np.log(ratios)).max() < 0.501
+
+
+def test_unseen_contexts_borrow_no_counts_however_many_others_were_seen(spark):
+    training = documents(spark, [(n, prose(n, 500, "abcdefghijklmnopqrstuvwxyz")) for n in range(200)])
+    # After their first digit, these texts have no context that training saw.
+    docs = documents(spark, [(1, "0"), (2, "0" + "".join(map(str, range(100, 140))))])
+    (_, short), (_, long) = columns_of(ContextMixer.fit(training).score(docs), "doc_id", "score")
+    assert (short - long) / math.log10(2) == pytest.approx(8 * 120, rel=1e-5)
+
+
+def test_scores_equal_those_of_one_whole_table_when_contexts_are_joined(spark, monkeypatch):
+    monkeypatch.setattr("postpulse.llm.context_counts._TEXT_BYTES_PER_SHARD", 10_000)
+    rows = [(n, prose(n, 200)) for n in range(50)]
+    docs, texts = documents(spark, rows), [spelled_out(text.encode()) for _, text in rows]
+    whole = Contexts().count(texts[:40])
+    model = ContextMixer.fit(docs.where("doc_id < 40"), common_keys=3_000)
+    assert 0 < len(model.counts.common.value.keys) <= 3_000 < len(whole.keys) and model.counts.shards > 1
+    found = [score for _, score in sorted(columns_of(model.score(docs), "doc_id", "score"))]
+    assert found == pytest.approx(-math.log10(2) * code_lengths(texts, Contexts(), [whole], model.start), rel=1e-6)
+
+
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
     docs = documents(spark, [(1, "Any  text")])
-    (figures,) = columns_of(ContextMixer.fit(docs.limit(0), contexts=SMALL).score(docs), "score", "bits_per_byte")
+    (figures,) = columns_of(ContextMixer.fit(docs.limit(0)).score(docs), "score", "bits_per_byte")
     assert figures == pytest.approx((9 * math.log10(1 / 256), 8), rel=1e-4)
 
 
