@@ -10,6 +10,7 @@ it, always after the bits have been priced. So a score depends on no other text
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.llm.batches import offsets_of, text_slices, utf8
+from postpulse.llm.batches import SLICE_BYTES, offsets_of, text_slices, utf8
 from postpulse.llm.context_counts import BLOCKS, ContextCounts, Counts, distinct
 from postpulse.llm.hashing import eight_bytes_at, scrambled
 from postpulse.operators.rows import spare_name
@@ -38,12 +39,11 @@ _PSEUDO_COUNT = 0.3
 _BYTES_BETWEEN_UPDATES = 128
 _TEXTS_SIDE_BY_SIDE = 96
 _CONFIDENCE_LEVELS = 12
-_MIXER_RATE, _REFINEMENT_RATE = 0.002, 0.0015
+_MIXER_RATE, _REFINEMENT_RATE = 0.002, 0.0005
 _GAIN_RANGE = 0.25, 2.0
-# Every bit is refined, but the few gains need to learn from only one bit in so many.
-_REFINEMENT_STRIDE = 5
 _KEYS_AT_ONCE = 1 << 15
-_TUNING_PASSES, _TUNING_TEXT_BYTES, _TUNING_SHARE = 8, 8192, 8
+# Most of even a small corpus stays counted when a fold is left out, and a small fold is read repeatedly.
+_FEWEST_FOLDS, _FEWEST_TUNING_STEPS = 8, 8
 
 
 class MixerState(NamedTuple):
@@ -162,8 +162,7 @@ def _mix(predictions: Predictions, texts: np.ndarray, start: MixerState) -> tupl
         error = 1 - 1 / surprise
         inputs *= error.reshape(busy, width, 8)
         weights[:, :busy] += np.float32(_MIXER_RATE * _STEP) * (one_hot.take(gate, axis=0).swapaxes(1, 2) @ inputs)
-        taught = slice(None, None, _REFINEMENT_STRIDE)
-        pull = np.bincount(level[:, taught].ravel(), (error * mixed)[:, taught].ravel(), len(gains))
+        pull = np.bincount(level.ravel(), (error * mixed).ravel(), len(gains))
         np.clip(gains + _REFINEMENT_RATE * pull, *_GAIN_RANGE, out=gains)
     return nats / math.log(2), MixerState(weights.mean(axis=1), gains.reshape(lanes, -1).mean(axis=0))
 
@@ -178,18 +177,12 @@ class ContextMixer:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        text: str = "text",
-        contexts: Contexts = Contexts(),
-        tuning_texts: int = 96,
-        *,
-        common_keys: int = 1 << 21,
+        cls, docs: DataFrame, text: str = "text", contexts: Contexts = Contexts(), *, common_keys: int = 1 << 21
     ) -> ContextMixer:
         """Count every bit of every text; null is empty and repeated rows count each time.
 
-        Only the mixer's starting weights come from a sample, of at most `tuning_texts` texts of up to
-        8 KB. They are fitted against counts that leave those texts out, as unseen texts will be.
+        The starting state is learned from the whole of every distinct text, against counts that leave
+        out that text and all its copies, as unseen texts will be.
         Without any text, the model spends eight bits on every byte.
 
         At most `common_keys` counts, those of the most frequent contexts, are broadcast. All the others
@@ -202,7 +195,7 @@ class ContextMixer:
             return (contexts.count(_all_spelled_out(batch["text"][part])) for part in text_slices(batch["text"]))
 
         counts = ContextCounts.gather(texts, count, size, common_keys)
-        return cls(contexts, counts, _starting_state(texts, tuning_texts, contexts, counts))
+        return cls(contexts, counts, _starting_state(texts, size, contexts, counts))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """`docs` with `score`, the log10 probability of the whole text, and `bits_per_byte`; lower is more usual.
@@ -257,29 +250,51 @@ def _contexts(histories: np.ndarray, order: int) -> np.ndarray:
     return contexts
 
 
-def _starting_state(texts: DataFrame, size: int, contexts: Contexts, counts: ContextCounts) -> MixerState:
-    """Tuned on the lowest-hashed texts. They come from a fixed share, so most of a small corpus stays counted."""
-    predictors, block_of, draw = len(contexts.orders), counts.block_maker, F.xxhash64("text")
+def _starting_state(texts: DataFrame, text_bytes: int, contexts: Contexts, counts: ContextCounts) -> MixerState:
+    """The mean of the states that the folds of distinct texts teach, weighted by their numbers of texts.
+
+    A text's hash picks its fold, so the state does not depend on how the rows were partitioned.
+    """
+    predictors, block_of = len(contexts.orders), counts.block_maker
     even = np.full((predictors, predictors + 1, 8), 1 / predictors, np.float32)
     untaught = MixerState(even, np.ones(_CONFIDENCE_LEVELS, np.float32))
-    eligible = texts.where((F.octet_length("text") <= _TUNING_TEXT_BYTES) & (F.pmod(draw, _TUNING_SHARE) == 0))
 
-    def block(sample: pa.Table) -> pa.Table:
-        spelled = _all_spelled_out(sample["text"])
-        return pa.table(block_of(pa.record_batch({"text": spelled}), contexts.within(spelled)))
+    def block(fold: pa.Table) -> pa.Table:
+        copies = fold.group_by("text", use_threads=False).aggregate([("copies", "sum")]).sort_by("text")
+        rows = pa.concat_batches(copies.rename_columns({"copies_sum": "copies"}).to_batches())
+        return pa.table(block_of(rows, contexts.within(rows["text"].to_pylist())))
 
-    def learn(sample: pa.Table, tables: list[Counts]) -> pa.Table:
-        spelled, state = sample["text"].to_pylist(), untaught
-        own = contexts.count(spelled)
-        predictions = contexts.predict(spelled, [*tables, Counts(own.keys, -own.times)])
-        for group in predictions.groups() * _TUNING_PASSES:
+    def learn(fold: pa.Table, tables: list[Counts]) -> pa.Table:
+        predictions = contexts.predict(fold["text"].to_pylist(), [*tables, _negated_counts(fold, contexts)])
+        groups, state = predictions.groups(), untaught
+        for group in groups * math.ceil(_FEWEST_TUNING_STEPS / len(groups)):
             state = _mix(predictions, group, state)[1]
-        return pa.table({"state": [np.append(*state).tolist()]})
+        return pa.table({"texts": [len(fold)], "state": [np.append(*state).tolist()]})
 
+    fold = F.pmod(F.xxhash64("text"), max(_FEWEST_FOLDS, math.ceil(text_bytes / SLICE_BYTES)))
+    folds = texts.mapInArrow(_with_copies, "text binary, copies long").withColumn("fold", fold).groupBy("fold")
     with cleaning_up():
-        blocks = eligible.orderBy(draw).limit(size).groupBy().applyInArrow(block, BLOCKS)
-        learned = counts.read(blocks, learn, "state array<double>").collect()
-    if not learned:
+        states = counts.read(folds.applyInArrow(block, BLOCKS), learn, "texts long, state array<double>")
+        values = states.select("texts", F.posexplode("state").alias("place", "value")).groupBy("place")
+        means = sorted(values.agg(F.sum(F.col("value") * F.col("texts")) / F.sum("texts")).collect())
+    if not means:
         return untaught
-    weights, gains = np.split(np.array(learned[0].state, np.float32), [even.size])
+    weights, gains = np.split(np.array([mean for _, mean in means], np.float32), [even.size])
     return MixerState(weights.reshape(even.shape), gains)
+
+
+def _with_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spelled-out texts with their numbers of copies, so that a large group of copies is small when shuffled."""
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            copies = Counter(_all_spelled_out(batch["text"][part]))
+            yield pa.record_batch({"text": list(copies), "copies": list(copies.values())})
+
+
+def _negated_counts(fold: pa.Table, contexts: Contexts) -> Counts:
+    """What takes all copies of a fold's texts out of the counts."""
+    by_copies = defaultdict(list)
+    for text, copies in zip(fold["text"].to_pylist(), fold["copies"].to_pylist()):
+        by_copies[copies].append(text)
+    counted = ((contexts.count(texts), copies) for copies, texts in by_copies.items())
+    return Counts.summed(Counts(keys, -copies * times) for (keys, times), copies in counted)

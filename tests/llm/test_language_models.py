@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postpulse.llm import jobs, jobs_sql
-from postpulse.llm.context_mixing import ContextMixer, Contexts, MixerState, code_lengths, spelled_out
+from postpulse.llm import context_mixing, jobs, jobs_sql
+from postpulse.llm.context_mixing import ContextMixer, Contexts, MixerState, Predictions, code_lengths, spelled_out
 from postpulse.llm.word_counts import WordCounts
 from tests.helpers import records
 from tests.llm.corpora import columns_of, documents, in_order, odd_rows, prose, stored
@@ -93,6 +93,26 @@ def test_scores_equal_those_of_one_whole_table_when_contexts_are_joined(spark, m
     assert found == pytest.approx(-math.log10(2) * code_lengths(texts, Contexts(), [whole], model.start), rel=1e-6)
 
 
+def test_long_texts_teach_the_starting_state_however_they_are_partitioned(spark):
+    docs = documents(spark, [(n, prose(n, 2_000)) for n in range(12)])
+    start, again = (ContextMixer.fit(docs.repartition(tasks)).start for tasks in (1, 5))
+    assert np.abs(start.weights - 0.25).max() > 0.1
+    assert again.weights == pytest.approx(start.weights) and again.gains == pytest.approx(start.gains)
+
+
+def test_copies_do_not_teach_the_mixer_to_trust_memorised_text(spark):
+    text = prose("copied", 200)
+    start = ContextMixer.fit(documents(spark, [(n, text + " " * (n % 50)) for n in range(1_000)])).start
+    assert (start.weights == 0.25).all() and (start.gains == 1).all()
+
+
+@pytest.mark.parametrize("bit", range(8))
+def test_every_bit_teaches_the_gains(bit):
+    predictions = Predictions(np.full((1, 4), 24 << 8 * bit), np.zeros(129, np.int64), np.array([0, 1]))
+    start = MixerState(np.full((4, 5, 8), 0.25, np.float32), np.ones(12, np.float32))
+    assert context_mixing._mix(predictions, np.array([0]), start)[1].gains.max() > 1
+
+
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
     docs = documents(spark, [(1, "Any  text")])
     (figures,) = columns_of(ContextMixer.fit(docs.limit(0)).score(docs), "score", "bits_per_byte")
