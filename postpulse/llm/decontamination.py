@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import string
+import unicodedata
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -35,6 +36,8 @@ _PIECES_PER_RUN = 4
 # Runs compare code points modulo this. That keeps their masks small and can only let more hits through.
 _SYMBOLS = 64
 _HITS_AT_ONCE = 1 << 14
+# How the names of characters begin in scripts that put no spaces between words.
+_UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
 
 def with_matches(
@@ -53,9 +56,12 @@ def with_matches(
     space and ASCII punctuation as one space. An item is found if at most `error_rate` times its length
     in edits turn it into a part of the whole text; `distance` is the fewest that do.
 
-    Null and empty texts match nothing. Null items, and those under `shortest_item` characters, which
-    any text may hold by chance, are never found. A repeated item counts once; repeated documents each
-    get their matches. Documents are never shuffled. A benchmark over `block_bytes` takes several passes.
+    Any text may come close by chance to an item under `shortest_item` characters. So such an item has
+    a budget of 0, and must not begin or end inside a word. Scripts without spaces may be parted anywhere.
+
+    Texts and items that are null, or empty in that form, match nothing. A repeated item counts once;
+    repeated documents each get their matches. Documents are never shuffled. A benchmark over
+    `block_bytes` takes several passes.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
@@ -91,11 +97,24 @@ def _matches(items: DataFrame, text: str, error_rate: float, shortest_item: int)
     if block is None:
         raise ValueError("A block of the benchmark is too large to broadcast; lower block_bytes or split its items")
     shared = items.sparkSession.sparkContext.broadcast(block)
-    matcher = _Matcher(shared, error_rate, max(1, shortest_item))
+    matcher = _Matcher(shared, error_rate, shortest_item)
     item_id = items.schema["item_id"].dataType.simpleString()
     return per_text(matcher.find, f"array<struct<item_id:{item_id},distance:int,budget:int>>", text)
 
 
+def _is_quoted(item: str, text: str, begin: int) -> bool:
+    """Whether `item` stands unchanged at `begin`, and neither begins nor ends inside a word."""
+    edges = begin, begin + len(item)
+    return text.startswith(item, begin) and not any(_is_inside_word(text, edge) for edge in edges)
+
+
+def _is_inside_word(text: str, at: int) -> bool:
+    return 0 < at < len(text) and all(
+        unicodedata.category(character)[0] in "LMN" and not unicodedata.name(character, "").startswith(_UNSPACED)
+        for character in text[at - 1 : at + 1]
+    )
+
+
 class _Piece(NamedTuple):
     content: str
     item: int
@@ -109,10 +128,10 @@ class _Piece(NamedTuple):
 class _Index:
     """The pieces of some items: an automaton over their distinct contents, and where each content stands."""
 
-    def __init__(self, items: list[str], budgets: list[int], shortest_item: int):
+    def __init__(self, items: list[str], budgets: list[int]):
         pieces, runs = [], []
         for number, (item, budget) in enumerate(zip(items, budgets)):
-            if len(item) < shortest_item:
+            if not item:
                 continue
             cuts = [len(item) * piece // (budget + 1) for piece in range(budget + 2)]
             for first in range(0, budget + 1, _PIECES_PER_RUN):
@@ -169,11 +188,11 @@ class _Matcher:
 
     @cached_property
     def _budgets(self) -> list[int]:
-        return [int(len(item) * self._error_rate) for item in self._items]
+        return [int(len(item) * self._error_rate) if len(item) >= self._shortest_item else 0 for item in self._items]
 
     @cached_property
     def _index(self) -> _Index:
-        return _Index(self._items, self._budgets, self._shortest_item)
+        return _Index(self._items, self._budgets)
 
     def find(self, contents: pa.Array) -> pa.Array:
         texts = [normalised(content) for content in contents.to_pylist()]
@@ -195,6 +214,8 @@ class _Matcher:
     def _distance(self, item: int, text: str, begins: set[int]) -> int:
         """The least distance around the places where the item would begin. Overlapping stretches are read once."""
         pattern, budget = self._items[item], self._budgets[item]
+        if len(pattern) < self._shortest_item:
+            return 0 if any(_is_quoted(pattern, text, begin) for begin in begins) else budget + 1
         stretches: list[list[int]] = []
         for begin in sorted(begins):
             if not stretches or begin - budget > stretches[-1][1]:

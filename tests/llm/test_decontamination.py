@@ -50,12 +50,36 @@ def test_exactly_the_items_within_their_budget_are_found(spark, error_rate, bloc
         plain = normalised((text or "").encode())
         distances = {number: brute_force.substring_distance(item, plain) for number, item in ITEMS.items()}
         close = [{"item_id": n, "distance": d, "budget": budgets[n]} for n, d in distances.items() if d <= budgets[n]]
+        if "ba" in plain.split():
+            close.append({"item_id": 9, "distance": 0, "budget": 0})
         expected.append((doc_id, close))
     items = benchmark(spark, [*ITEMS.items(), (0, ITEMS[0]), (7, None), (8, ""), (9, "ba")])
     found = with_matches(documents(spark, rows), items, error_rate=error_rate, block_bytes=block_bytes)
     assert columns_of(found, "doc_id", "matches") == in_order(expected)
 
 
+def test_short_items_are_found_where_they_are_quoted_as_whole_words(spark):
+    # These questions and documents are made up for the test.
+    items = benchmark(spark, [(1, "Who is Bako?"), (2, "東京はどこですか"), (3, "?!"), (4, "कम")])
+    cases = [
+        ("who is bako", [1]),
+        ("Q: WHO is\nBako? A: nobody", [1]),
+        ("Who is Bakoni, and “who is Bako”", [1]),
+        ("Who is Bakoni?", []),
+        ("Sowho is Bako?", []),
+        ("Who is Beko?", []),
+        ("Who is", []),
+        ("Bako?!", []),
+        ("質問は東京はどこですかとwho is Bakoです", [1, 2]),
+        ("बहुत कम है", [4]),
+        ("कमी", []),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    expected = [(n, [{"item_id": i, "distance": 0, "budget": 0} for i in ids]) for n, (_, ids) in enumerate(cases)]
+    assert columns_of(with_matches(docs, items), "doc_id", "matches") == in_order(expected)
+    assert columns_of(decontaminate(docs, items), "doc_id") == in_order((n,) for n, found in expected if not found)
+
+
 def test_only_contaminated_rows_are_dropped_and_none_without_items(spark):
     rows = [*odd_rows(), (1, f"Q: {ITEMS[1]}?")]
     docs = documents(spark, rows)
