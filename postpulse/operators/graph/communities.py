@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.graph.groups import flattened, named_groups, renamed, with_nodes
+from postpulse.operators.graph.moves import Neighbours
 from postpulse.operators.graph.network import accounts_on, both_ways, weighted_edges
-from postpulse.operators.joins import hot_keys, salted_join
+from postpulse.operators.joins import salted_join
 from postpulse.operators.rows import numbered
 from postpulse.sources.scratch import Scratch
 
 # One node in this many rests in each sweep; if all moved at once, neighbours would swap for ever.
 _RESTING_ONE_IN = 4
-# A node stays where it is unless a move gains more than this.
-_INERTIA = 1e-9
 
 
 def communities(mentions: DataFrame, resolution: float = 1.0, tolerance: float = 0.005) -> DataFrame:
@@ -78,36 +77,26 @@ class _Search:
 
     def _settle(self, links: DataFrame, grouping: DataFrame) -> tuple[DataFrame, float]:
         """Sweep until that stops paying. Returns the best grouping and the modularity that it gained."""
-        popular = hot_keys(links, ["other"])
-        proposal, first = self._sweep(links, grouping, popular)
-        best, gain, setbacks = first, math.inf, 0
-        # Nodes that move at once can undo each other's gain, so one setback is not yet the end.
-        while gain >= self._tolerance or (gain < 0 and setbacks == 1):
-            following, reached = self._sweep(links, proposal, popular)
-            gain = reached - best
-            setbacks += gain < 0
-            if gain > 0:
-                grouping, best = proposal, reached
-            proposal = following
+        with Neighbours(links, grouping) as neighbours:
+            proposal, first = self._sweep(neighbours, grouping)
+            best, gain, setbacks = first, math.inf, 0
+            # Nodes that move at once can undo each other's gain, so one setback is not yet the end.
+            while gain >= self._tolerance or (gain < 0 and setbacks == 1):
+                following, reached = self._sweep(neighbours, proposal)
+                gain = reached - best
+                setbacks += gain < 0
+                if gain > 0:
+                    grouping, best = proposal, reached
+                proposal = following
         return grouping, best - first
 
-    def _sweep(self, links: DataFrame, grouping: DataFrame, popular: list[int]) -> tuple[DataFrame, float]:
+    def _sweep(self, neighbours: Neighbours, grouping: DataFrame) -> tuple[DataFrame, float]:
         """Move nodes to the group where their links most exceed chance. Also returns the modularity before."""
         self._seed += 1
         masses = grouping.groupBy("group").agg(F.sum("strength").alias("mass"))
-        placed = salted_join(grouping, masses, ["group"])
-        moves = salted_join(links, placed.selectExpr("node AS other", "group", "mass"), ["other"], hot=popular)
-        options = moves.unionByName(placed.withColumn("own", F.lit(True)), allowMissingColumns=True)
-        options = options.groupBy(*placed.columns).agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
-        own, by_chance = F.col("own"), F.col("strength") * (self._resolution / self._total)
-        surplus = F.zeroifnull("weight") - by_chance * F.col("mass")
-        # A node's own strength is part of its group's mass, and must not count against staying.
-        gain = surplus + F.when(own, by_chance * F.col("strength") + _INERTIA).otherwise(0)
+        placed = salted_join(grouping, masses.hint("shuffle_hash"), ["group"])
         awake = F.pmod(F.xxhash64(F.lit(self._seed), "node"), F.lit(_RESTING_ONE_IN)) != 0
-        chosen = options.where(own | awake).groupBy("node", "strength").agg(
-            F.max_by("group", F.struct(gain, F.xxhash64("group"))).alias("group"),
-            F.max(F.when(own, surplus)).alias("surplus"),
-        )
-        chosen, before = self._scratch.save_measured(chosen, F.sum("surplus"))
+        candidates = neighbours.candidates(placed, awake, self._resolution / self._total)
+        candidates, before = self._scratch.save_measured(candidates, F.sum("surplus"))
         # Rounding hides the order in which the sum was taken.
-        return chosen.drop("surplus"), round(before / self._total, 9)
+        return neighbours.grouping(candidates), round(before / self._total, 9)

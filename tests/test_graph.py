@@ -7,8 +7,10 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from postpulse.operators.graph.communities import communities, modularity
+from postpulse.operators.graph import moves
+from postpulse.operators.graph.communities import _Search, communities, modularity
 from postpulse.operators.graph.components import components
 from postpulse.operators.graph.crawl import crawl, endpoint_profiles, log_lookup
 from postpulse.operators.graph.influence import influence
@@ -186,6 +188,63 @@ def test_communities_do_not_depend_on_the_join_strategy(spark, awkward_data, req
     assert tuples(network.graph_communities(spark, awkward_data)) == broadcast
 
 
+@pytest.mark.parametrize("heaviest", [2, 1 << 33])
+def test_a_sweep_over_many_blocks_makes_the_best_move_of_every_node(spark, monkeypatch, inputs_are_large, heaviest):
+    monkeypatch.setattr(moves, "_BYTES_PER_BLOCK", 1_000)
+    draw, weights, strength, mass = random.Random(5), Counter(), Counter(), Counter()
+    pairs = [(hub, node) for hub in (1, 4) for node in range(5, 80)] + [draw.sample(range(80), 2) for _ in range(90)]
+    for first, second in [*pairs, (1, 4)]:
+        weight = draw.choice([1] * 30 + [heaviest])
+        weights.update({(first, second): weight, (second, first): weight})
+        strength.update({first: weight, second: weight})
+    group, chance = {node: draw.randrange(50) for node in range(82)}, 1 / strength.total()
+    for node, home in group.items():
+        mass[home] += strength[node]
+    lot, expected, surplus = dict(spark.range(50).select("id", F.xxhash64("id")).collect()), [], 0
+    for node, home in group.items():
+        into, by_chance = Counter({home: 0}), strength[node] * chance
+        for other in (other for near, other in weights if near == node):
+            into[group[other]] += weights[node, other]
+        gains = {option: weight - by_chance * mass[option] for option, weight in into.items()}
+        surplus += gains[home]
+        gains[home] += by_chance * strength[node] + 1e-9
+        best = max((gain, lot[option], option) for option, gain in gains.items())[2]
+        expected.append((node, strength[node], best if node % 4 else home))
+    links = [(node, other, weight, strength[node]) for (node, other), weight in weights.items()]
+    placed = [(node, strength[node], home, mass[home]) for node, home in group.items()]
+    with Scratch(spark) as scratch:
+        links = scratch.save(spark.createDataFrame(links, "node long, other long, weight long, strength long"))
+        placed = scratch.save(spark.createDataFrame(placed, "node long, strength long, group long, mass long"))
+        with moves.Neighbours(links, placed) as neighbours:
+            candidates = scratch.save(neighbours.candidates(placed, F.col("node") % 4 != 0, chance))
+        assert candidates.where("node = 1").count() > 5
+        assert sorted(tuples(neighbours.grouping(candidates))) == expected
+        assert candidates.agg(F.sum("surplus")).first()[0] == pytest.approx(surplus)
+
+
+def test_sweeps_shuffle_far_fewer_rows_than_there_are_links(spark, monkeypatch):
+    context, sweep, shuffled = spark.sparkContext, _Search._sweep, []
+    tracker, jvm_context = context.statusTracker(), context._jsc.sc()
+
+    def measured(*arguments):
+        name = f"sweep-{len(shuffled)}"
+        context.setLocalProperty("spark.jobGroup.id", name)
+        try:
+            result = sweep(*arguments)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jvm_context.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds}
+        attempts = [jvm_context.statusStore().lastStageAttempt(n) for n in stages if tracker.getStageInfo(n)]
+        shuffled.append(sum(attempt.shuffleWriteRecords() for attempt in attempts))
+        return result
+
+    monkeypatch.setattr(_Search, "_sweep", measured)
+    pairs = list(combinations(map(str, range(60)), 2))
+    communities(mention_log(spark, pairs))
+    assert 0 < max(shuffled) < len(pairs) / 4
+
+
 def test_a_graph_without_edges_between_accounts(spark):
     lonely = mention_log(spark, [("a", "a"), (None, "b")])
     assert tuples(components(lonely)) == tuples(communities(lonely)) == [("a", "a", 1), ("b", "b", 1)]
