@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,14 @@ from postpulse.operators.rows import spare_name, with_computed
 SLICE_BYTES = 4 << 20
 
 
+class TextColumn(NamedTuple):
+    """A column to be computed in another operator's pass: `kernel` gets a slice of the texts as bytes."""
+
+    name: str
+    kernel: Callable[[pa.Array], pa.Array]
+    result: DataType
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))

@@ -26,6 +26,7 @@ from postpulse.sources.scratch import saved
 BLOCKS = "rows binary, questions array<struct<shard:long,contexts:binary>>"
 _QUESTIONS = pa.list_(pa.struct({"shard": pa.int64(), "contexts": pa.binary()}))
 _TEXT_BYTES_PER_SHARD = 8 << 20
+_KEYS_PER_MERGE = 1 << 18
 
 
 class Counts(NamedTuple):
@@ -36,21 +37,42 @@ class Counts(NamedTuple):
 
     @classmethod
     def summed(cls, parts: Iterable[Counts]) -> Counts:
-        keys, times = map(np.concatenate, zip(cls(np.empty(0, np.uint64), np.empty(0, np.int64)), *parts))
+        """The sum of `parts`. They are merged a few at a time, so only the sum has to fit in memory."""
+        total, waiting, size = _merged([]), [], 0
+        for part in parts:
+            waiting.append(part)
+            size += len(part.keys)
+            if size >= max(_KEYS_PER_MERGE, len(total.keys) // 8):
+                total, waiting, size = _added(total, _merged(waiting)), [], 0
+        return _added(total, _merged(waiting))
+
+    @classmethod
+    def tallied(cls, keys: np.ndarray, times: np.ndarray) -> Counts:
+        """The sum of `times` for each of the `keys`, which may repeat and come in any order."""
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         firsts = _run_starts(keys)
         return cls(keys[firsts], np.add.reduceat(times[order], firsts))
 
+    @classmethod
+    def of_ascending(cls, keys: np.ndarray) -> Counts:
+        """How often each of the ascending `keys` occurs among them."""
+        firsts = _run_starts(keys)
+        return cls(keys[firsts], np.diff(firsts, append=len(keys)))
+
     @classmethod
     def unpacked(cls, column: pa.ChunkedArray) -> Counts:
         """The sum of a column of `packed` counts."""
-        halves = (_unpacked(part).reshape(2, -1) for part in column.to_pylist())
+        halves = (_unpacked(part.as_py()).reshape(2, -1) for part in column)
         return cls.summed(cls(gaps.cumsum(), times.view(np.int64)) for gaps, times in halves)
 
     def packed(self) -> bytes:
         return _packed(np.concatenate([_gaps(self.keys), self.times.astype(np.uint64)]))
 
+    def compact(self) -> Counts:
+        """For lookups only: these positive counts in the narrowest type that holds them."""
+        return Counts(self.keys, self.times.astype(np.min_scalar_type(-1 - self.times.max(initial=0))))
+
     def take(self, places: np.ndarray | slice) -> Counts:
         return Counts(self.keys[places], self.times[places])
 
@@ -131,7 +153,7 @@ class ContextCounts:
             keys += size
             lowest = magnitude if keys <= common_keys else lowest
         is_common = F.col("magnitude") >= lowest
-        common = Counts.unpacked(table.where(is_common).toArrow()["counts"])
+        common = Counts.unpacked(table.where(is_common).toArrow()["counts"]).compact()
         return cls(rows.sparkSession.sparkContext.broadcast(common), table.where(~is_common), shards)
 
     @property
@@ -148,7 +170,7 @@ class ContextCounts:
 
         def apply(block: pa.Table, answered: pa.Table) -> pa.Table:
             rows = pa.ipc.open_stream(zstandard.decompress(block["rows"][0].as_py())).read_all()
-            return kernel(rows, [common.value, Counts.unpacked(answered["counts"])])
+            return kernel(rows, [common.value, Counts.unpacked(answered["counts"]).compact()])
 
         return stored.drop("questions").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, result)
 
@@ -159,6 +181,22 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[_run_starts(values)]
 
 
+def _merged(parts: list[Counts]) -> Counts:
+    return Counts.tallied(*map(np.concatenate, zip(Counts(np.empty(0, np.uint64), np.empty(0, np.int64)), *parts)))
+
+
+def _added(total: Counts, more: Counts) -> Counts:
+    """The sum of both, without sorting either again. It uses up `total`."""
+    if not len(total.keys):
+        return more
+    places = total.keys.searchsorted(more.keys)
+    is_known = total.keys.take(places, mode="clip") == more.keys
+    total.times[places[is_known]] += more.times[is_known]
+    if is_known.all():
+        return total
+    return Counts(*(np.insert(old, places[~is_known], new) for old, new in zip(total, more.take(~is_known))))
+
+
 def _by_magnitude(shard: pa.Table) -> pa.Table:
     """A shard's sums, parted by the binary magnitude of how often their context was seen."""
     number, counts = shard["shard"][0].as_py(), Counts.unpacked(shard["counts"])

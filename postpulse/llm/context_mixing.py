@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.llm.batches import SLICE_BYTES, offsets_of, text_slices, utf8
+from postpulse.llm.batches import SLICE_BYTES, TextColumn, offsets_of, text_slices, utf8
 from postpulse.llm.context_counts import BLOCKS, ContextCounts, Counts, distinct
 from postpulse.llm.hashing import eight_bytes_at, scrambled
 from postpulse.operators.rows import spare_name
@@ -42,6 +43,7 @@ _CONFIDENCE_LEVELS = 12
 _MIXER_RATE, _REFINEMENT_RATE = 0.002, 0.0005
 _GAIN_RANGE = 0.25, 2.0
 _KEYS_AT_ONCE = 1 << 15
+_BYTES_AT_ONCE = 1 << 17
 # Most of even a small corpus stays counted when a fold is left out, and a small fold is read repeatedly.
 _FEWEST_FOLDS, _FEWEST_TUNING_STEPS = 8, 8
 
@@ -81,29 +83,33 @@ class Contexts:
 
     def count(self, texts: list[bytes]) -> Counts:
         """Every byte of the spelled-out `texts`, after each of its contexts."""
-        histories, following = _histories(texts)
-        keys = (_contexts(histories, order) << 8 | following for order in set(self.orders))
-        return Counts.summed(Counts(*np.unique(of_order, return_counts=True)) for of_order in keys)
+        parts, longer = [], _HISTORY
+        for order in sorted(set(self.orders), reverse=True):
+            if 8 * longer > _CONTEXT_BITS:
+                parts.append(_counted(texts, order))
+            else:
+                # The keys of a longer order spell its contexts out, and are far fewer than the bytes.
+                keys, times = parts[-1]
+                parts.append(Counts.tallied(_keys(keys >> 8 << 64 - 8 * longer, keys.astype(np.uint8), order), times))
+            longer = order
+        return Counts(*map(np.concatenate, zip(*reversed(parts))))
 
     def within(self, texts: list[bytes]) -> np.ndarray:
         """The distinct contexts of the spelled-out `texts`, in ascending order."""
         unread = 64 - 8 * max(self.orders)
-        histories = distinct(_histories(texts)[0] >> unread) << unread
+        histories = Counts.of_ascending(_sorted_per_byte(texts, lambda before, _: before >> unread)).keys << unread
         return np.concatenate([distinct(_contexts(histories, order)) for order in sorted(set(self.orders))])
 
     def predict(self, texts: list[bytes], tables: Sequence[Counts]) -> Predictions:
-        """What the sum of `tables` says of the spelled-out `texts`. Each distinct key is looked up once."""
-        histories, following = _histories(texts)
-        kinds, longest = pd.factorize(scrambled(_contexts(histories, max(self.orders)) << 8 | following))
-        examples = np.empty(len(longest), np.int64)
-        examples[kinds] = np.arange(len(kinds))
-        histories, following = histories[examples], following[examples]
-        odds = np.empty((len(examples), len(self.orders)), np.int64)
-        for number, order in enumerate(self.orders):
-            places, keys = pd.factorize(_contexts(histories, order) << 8 | following, sort=True)
-            contexts = distinct(keys >> 8)
-            odds[:, number] = log_odds(Counts.summed(table.of(contexts) for table in tables), keys)[places]
-        return Predictions(odds, np.pad(kinds, (0, _BYTES_BETWEEN_UPDATES)), offsets_of([len(text) for text in texts]))
+        """What the sum of `tables` says of the spelled-out `texts`."""
+        kinds, histories, following = _kinds(texts, max(self.orders))
+        odds = np.empty((len(histories), len(self.orders)), np.int64)
+        for begin in range(0, len(odds), _KEYS_AT_ONCE):
+            part = slice(begin, begin + _KEYS_AT_ONCE)
+            for number, order in enumerate(self.orders):
+                keys, places = np.unique(_keys(histories[part], following[part], order), return_inverse=True)
+                odds[part, number] = log_odds(tables, keys)[places]
+        return Predictions(odds, kinds, offsets_of([len(text) for text in texts]))
 
 
 def spelled_out(text: bytes) -> bytes:
@@ -111,16 +117,12 @@ def spelled_out(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + _END
 
 
-def log_odds(counts: Counts, keys: np.ndarray) -> np.ndarray:
-    """For each key, the log-odds that its context gives to each of its eight bits, packed into 64 bits."""
-    steps = np.empty((len(keys), 8), np.int8)
-    for begin in range(0, len(keys), _KEYS_AT_ONCE):
-        part = keys[begin : begin + _KEYS_AT_ONCE]
-        lowest, highest = part.min() >> 8 << 8, part.max() | 255
-        near = slice(counts.keys.searchsorted(lowest), counts.keys.searchsorted(highest, "right"))
-        for bit, (same, other) in enumerate(counts.take(near).of_bits(part)):
-            ratio = (same.astype(np.float32) + _PSEUDO_COUNT) / (other.astype(np.float32) + _PSEUDO_COUNT)
-            steps[begin : begin + len(part), bit] = np.rint(np.log(ratio) / _STEP).clip(-127, 127)
+def log_odds(tables: Sequence[Counts], keys: np.ndarray) -> np.ndarray:
+    """For each key, the log-odds that its context in `tables` gives to each of its eight bits, packed into 64 bits."""
+    contexts, steps = distinct(keys >> 8), np.empty((len(keys), 8), np.int8)
+    for bit, (same, other) in enumerate(Counts.summed(table.of(contexts) for table in tables).of_bits(keys)):
+        ratio = (same.astype(np.float32) + _PSEUDO_COUNT) / (other.astype(np.float32) + _PSEUDO_COUNT)
+        steps[:, bit] = np.rint(np.log(ratio) / _STEP).clip(-127, 127)
     return steps.view(np.int64).ravel()
 
 
@@ -197,10 +199,11 @@ class ContextMixer:
         counts = ContextCounts.gather(texts, count, size, common_keys)
         return cls(contexts, counts, _starting_state(texts, size, contexts, counts))
 
-    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def score(self, docs: DataFrame, text: str = "text", also: Sequence[TextColumn] = ()) -> DataFrame:
         """`docs` with `score`, the log10 probability of the whole text, and `bits_per_byte`; lower is more usual.
 
         Both replace columns so named. A null or blank text is just the end mark. Equal texts score the same.
+        The columns in `also` are computed by the same Python workers, which spares each task a second one.
         """
         contexts, start, block_of = self.contexts, self.start, self.counts.block_maker
         # A text that is not simply one of the columns, such as a nested field, travels behind them.
@@ -218,12 +221,18 @@ class ContextMixer:
                     yield block_of(batch[part], contexts.within(_all_spelled_out(texts[part])))
 
         def score_all(rows: pa.Table, tables: list[Counts]) -> pa.Table:
-            texts = _all_spelled_out(contents(rows))
+            raw = contents(rows).combine_chunks()
+            texts = _all_spelled_out(raw)
             bits = code_lengths(texts, contexts, tables, start)
             rows = rows.select(range(width)).append_column("score", [-bits * math.log10(2)])
-            return rows.append_column("bits_per_byte", [bits / [len(content) for content in texts]])
+            rows = rows.append_column("bits_per_byte", [bits / [len(content) for content in texts]])
+            for column in also:
+                rows = rows.append_column(column.name, column.kernel(raw))
+            return rows
 
         result = StructType(plain.schema.fields[:width]).add("score", "double").add("bits_per_byte", "double")
+        for column in also:
+            result.add(column.name, column.result)
         spare = {name: spare_name(docs, name) for name in result.names[width:]}
         scored = self.counts.read(plain.mapInArrow(blocks, BLOCKS), score_all, result)
         figures = {name: F.col(column) for name, column in spare.items()}
@@ -234,12 +243,48 @@ def _all_spelled_out(contents: pa.Array) -> list[bytes]:
     return [spelled_out(content) for content in contents.to_pylist()]
 
 
-def _histories(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts, the eight before it as a word, and itself. End marks stand before each text."""
+def _histories(texts: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The bytes of the texts, a stretch at a time: their places, the eight before each as a word, and themselves.
+
+    End marks stand before each text.
+    """
     data = np.frombuffer((_END * _HISTORY).join([b"", *texts, b""]), np.uint8)
     real = np.ones(len(data), bool)
     real[offsets_of([_HISTORY + len(text) for text in texts])[:, None] + np.arange(_HISTORY)] = False
-    return eight_bytes_at(data)[:-1][real[_HISTORY:]], data[real]
+    histories, following, real, done = eight_bytes_at(data)[:-1], data[_HISTORY:], real[_HISTORY:], 0
+    for begin in range(0, len(real), _BYTES_AT_ONCE):
+        part = slice(begin, begin + _BYTES_AT_ONCE)
+        places = slice(done, done + np.count_nonzero(real[part]))
+        yield places, histories[part].copy()[real[part]], following[part][real[part]]
+        done = places.stop
+
+
+def _sorted_per_byte(texts: list[bytes], word_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """A word made from each byte's history and the byte, in ascending order. No second copy of them is held."""
+    words = np.empty(sum(map(len, texts)), np.uint64)
+    for places, histories, following in _histories(texts):
+        words[places] = word_of(histories, following)
+    words.sort()
+    return words
+
+
+def _counted(texts: list[bytes], order: int) -> Counts:
+    return Counts.of_ascending(_sorted_per_byte(texts, partial(_keys, order=order)))
+
+
+def _kinds(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each byte's key among the distinct ones, then padding; and a history and the byte of each key."""
+    known = _counted(texts, order).keys
+    kinds = np.zeros(sum(map(len, texts)) + _BYTES_BETWEEN_UPDATES, np.min_scalar_type(len(known)))
+    index, examples = pd.Index(scrambled(known)), np.empty(len(known), np.uint64)
+    for places, histories, following in _histories(texts):
+        kinds[places] = numbers = index.get_indexer(scrambled(_keys(histories, following, order)))
+        examples[numbers] = histories
+    return kinds, examples, known.astype(np.uint8)
+
+
+def _keys(histories: np.ndarray, following: np.ndarray, order: int) -> np.ndarray:
+    return _contexts(histories, order) << 8 | following
 
 
 def _contexts(histories: np.ndarray, order: int) -> np.ndarray:
@@ -265,7 +310,7 @@ def _starting_state(texts: DataFrame, text_bytes: int, contexts: Contexts, count
         return pa.table(block_of(rows, contexts.within(rows["text"].to_pylist())))
 
     def learn(fold: pa.Table, tables: list[Counts]) -> pa.Table:
-        predictions = contexts.predict(fold["text"].to_pylist(), [*tables, _negated_counts(fold, contexts)])
+        predictions = contexts.predict(fold["text"].to_pylist(), [*tables, *_negated_counts(fold, contexts)])
         groups, state = predictions.groups(), untaught
         for group in groups * math.ceil(_FEWEST_TUNING_STEPS / len(groups)):
             state = _mix(predictions, group, state)[1]
@@ -291,10 +336,14 @@ def _with_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"text": list(copies), "copies": list(copies.values())})
 
 
-def _negated_counts(fold: pa.Table, contexts: Contexts) -> Counts:
-    """What takes all copies of a fold's texts out of the counts."""
+def _negated_counts(fold: pa.Table, contexts: Contexts) -> list[Counts]:
+    """What takes all copies of a fold's texts out of the counts. The many texts without copies need no merging."""
     by_copies = defaultdict(list)
     for text, copies in zip(fold["text"].to_pylist(), fold["copies"].to_pylist()):
         by_copies[copies].append(text)
-    counted = ((contexts.count(texts), copies) for copies, texts in by_copies.items())
-    return Counts.summed(Counts(keys, -copies * times) for (keys, times), copies in counted)
+
+    def negated(copies: int) -> Counts:
+        keys, times = contexts.count(by_copies[copies])
+        return Counts(keys, -copies * times)
+
+    return [negated(1), Counts.summed(negated(copies) for copies in by_copies if copies > 1)]

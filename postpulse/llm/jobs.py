@@ -71,7 +71,7 @@ def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's log10 probability under a context-mixing model, beside that under plain word counts."""
     docs, held_out = _texts(spark, data), held_out_from_language_models()
     training = docs.where(~held_out)
-    scored = WordCounts.fit(training).score(ContextMixer.fit(training).score(docs))
+    scored = WordCounts.fit(training).score(docs, beside=ContextMixer.fit(training).score)
     figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     return scored.select("doc_id", held_out.alias("held_out"), *figures)
 

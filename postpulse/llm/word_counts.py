@@ -6,7 +6,7 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and one en
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,14 +14,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from postpulse.llm.batches import as_strings, lists, offsets_of, per_text, record, text_slices, utf8
+from postpulse.llm.batches import TextColumn, as_strings, lists, offsets_of, per_text, record, text_slices, utf8
 from postpulse.operators.joins import salted_join
 from postpulse.operators.rows import spare_name
 from postpulse.sources.scratch import saved
 
 _SMOOTHING = 0.5
-_SLICE_BYTES = 8 << 20
+# Splitting takes several times the size of the texts, and Arrow keeps that memory in the worker afterwards.
+_SLICE_BYTES = 1 << 20
+_LOOKUP_BYTES = 8 << 20
 _LONGEST_COMMON_WORD = 64
 _TALLY = "words long, known long, weight double, rare array<string>"
 
@@ -39,13 +42,21 @@ class WordCounts:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in text_slices(batch[0], _SLICE_BYTES):
-                    yield pa.record_batch(_split(batch[0][part]).flatten().value_counts().flatten(), ["word", "count"])
+                for part in text_slices(batch[0], _LOOKUP_BYTES):
+                    yield pa.record_batch(_words(batch[0][part])[0].value_counts().flatten(), ["word", "count"])
+            pa.default_memory_pool().release_unused()
 
         partial = docs.select(utf8(text)).mapInArrow(count, "word string, count long").where("word != ''")
         return cls(saved(partial.groupBy("word").agg(F.sum("count").alias("count"))), docs.count())
 
-    def score(self, docs: DataFrame, text: str = "text", common_words: int = 400_000) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        text: str = "text",
+        common_words: int = 400_000,
+        *,
+        beside: Callable[[DataFrame, str, Sequence[TextColumn]], DataFrame] | None = None,
+    ) -> DataFrame:
         """`docs` with the text replaced by `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
         They replace columns so named. `base_score` sums log10((c + 0.5) / (N + 0.5 * (V + 1))) over the
@@ -53,12 +64,19 @@ class WordCounts:
 
         At most `common_words` short, frequent words are broadcast and looked up in place. All the other
         words are joined to the vocabulary, so its size is unbounded and the bound changes no result.
+
+        `beside` is another scorer, such as `ContextMixer.score`. Its columns are added too, and the words are
+        looked up within its pass, which takes less memory than one scorer after the other.
         """
         tokens, kinds, common = self._summary(common_words)
         shared = docs.sparkSession.sparkContext.broadcast(common)
         row, tally, rare = (spare_name(docs, name) for name in ("row", "tally", "rare"))
-        tallied = per_text(lambda texts: _tally(texts, shared.value), _TALLY, text, slice_bytes=_SLICE_BYTES)
-        stored = saved(docs.withColumn(tally, tallied).drop(text).withColumn(row, F.monotonically_increasing_id()))
+        column = TextColumn(tally, lambda texts: _tally(texts, shared.value), DataType.fromDDL(_TALLY))
+        if beside:
+            tallied = beside(docs, text, [column])
+        else:
+            tallied = docs.withColumn(tally, per_text(column.kernel, column.result, text, slice_bytes=_LOOKUP_BYTES))
+        stored = saved(tallied.drop(text).withColumn(row, F.monotonically_increasing_id()))
         words = stored.select(F.col(row).alias("row"), F.explode(F.col(tally)["rare"]).alias("word"))
         sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") / _SMOOTHING + 1)).alias("weight"))
         rare_sums = salted_join(words, self.counts, ["word"]).groupBy("row").agg(sums).toDF(row, rare)
@@ -85,22 +103,29 @@ class WordCounts:
         return tokens, words + (self.texts > 0), common.toArrow().combine_chunks()
 
 
-def _split(texts: pa.Array) -> pa.ListArray:
-    """The words of each text, and an empty string for white space at either end."""
-    return pc.ascii_split_whitespace(pc.ascii_lower(as_strings(texts)))
+def _words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The words of all texts and how many each has. White space at either end of a text gives an empty word."""
+    # Arrow garbles a slice of large binaries when it casts it, so the cast comes first.
+    strings = as_strings(texts)
+    parts = (strings[part] for part in text_slices(strings, _SLICE_BYTES))
+    split = pa.chunked_array([pc.ascii_split_whitespace(pc.ascii_lower(part)) for part in parts])
+    return pc.list_flatten(split), pc.list_value_length(split).to_numpy()
 
 
 def _tally(texts: pa.Array, common: pa.Table) -> pa.Array:
     """Per text: its words, the common ones, their log10 weight above that of unknown words, and the others."""
-    split = _split(texts)
-    words, rows = split.flatten(), split.value_parent_indices().to_numpy()
+    words, sizes = _words(texts)
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     places = pc.index_in(words, common["word"]).fill_null(-1).to_numpy()
     is_common, is_rare = places >= 0, (places < 0) & (pc.binary_length(words).to_numpy() > 0)
+    rare = words.filter(is_rare).combine_chunks()
+    del words
+    pa.default_memory_pool().release_unused()
     known, others = (np.bincount(rows[chosen], minlength=len(texts)) for chosen in (is_common, is_rare))
     weights = np.log10(common["count"].to_numpy() / _SMOOTHING + 1)
     return record(
         words=known + others,
         known=known,
         weight=np.bincount(rows[is_common], weights[places[is_common]], len(texts)).astype(np.float64),
-        rare=lists(offsets_of(others), words.filter(is_rare)),
+        rare=lists(offsets_of(others), rare),
     )

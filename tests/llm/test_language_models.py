@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -7,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postpulse.llm import context_mixing, jobs, jobs_sql
+from postpulse.llm import context_mixing, jobs, jobs_sql, word_counts
+from postpulse.llm.context_counts import Counts
 from postpulse.llm.context_mixing import ContextMixer, Contexts, MixerState, Predictions, code_lengths, spelled_out
 from postpulse.llm.word_counts import WordCounts
-from tests.helpers import records
+from postpulse.sources.scratch import saved
+from tests.helpers import physical_plan, records
 from tests.llm.corpora import columns_of, documents, in_order, odd_rows, prose, stored
 
 WORD_FIGURES = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
@@ -26,6 +29,14 @@ def bits(texts, table, weight=0.25):
     return code_lengths(texts, Contexts(), [table], start)
 
 
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def assert_word_figures(found, docs, training_ids):
     with duckdb.connect() as database:
         database.register("documents", docs)
@@ -93,6 +104,29 @@ def test_scores_equal_those_of_one_whole_table_when_contexts_are_joined(spark, m
     assert found == pytest.approx(-math.log10(2) * code_lengths(texts, Contexts(), [whole], model.start), rel=1e-6)
 
 
+def test_summing_counts_holds_the_sum_but_not_all_its_parts():
+    keys = np.arange(50_000, dtype=np.uint64)
+    parts = (Counts(keys + 100 * number, np.ones(len(keys), np.int64)) for number in range(100))
+    total, peak = with_peak_bytes(lambda: Counts.summed(parts))
+    expected = np.unique([keys + 100 * number for number in range(100)], return_counts=True)
+    assert np.array_equal(total, expected)
+    assert peak < 32 << 20
+
+
+def test_counting_and_predicting_take_few_bytes_for_each_byte_of_text():
+    texts = [spelled_out(prose(seed, 300).encode()) for seed in range(1_200)]
+    counts, counting = with_peak_bytes(lambda: Contexts().count(texts))
+    predictions, predicting = with_peak_bytes(lambda: Contexts().predict(texts, [counts]))
+    assert max(counting, predicting) < 16 * sum(map(len, texts))
+    pieces = [texts[begin : begin + 50] for begin in range(0, len(texts), 50)]
+    assert np.array_equal(counts.times, Counts.summed(map(Contexts().count, pieces)).times)
+    whole, *apart = (
+        odds[kinds[: offsets[-1]]]
+        for odds, kinds, offsets in [predictions, *(Contexts().predict(piece, [counts]) for piece in pieces)]
+    )
+    assert np.array_equal(whole, np.concatenate(apart))
+
+
 def test_long_texts_teach_the_starting_state_however_they_are_partitioned(spark):
     docs = documents(spark, [(n, prose(n, 2_000)) for n in range(12)])
     start, again = (ContextMixer.fit(docs.repartition(tasks)).start for tasks in (1, 5))
@@ -126,6 +160,18 @@ def test_word_counts_equal_their_statement_when_most_words_are_joined(spark, not
     assert_word_figures(found, pa.table(list(zip(*rows)), ["doc_id", "text"]), range(1, len(rows), 2))
 
 
+def test_both_scores_come_from_one_pass_and_equal_those_of_two(spark, monkeypatch):
+    docs, training, plans = documents(spark, odd_rows()), documents(spark, [(n, prose(n, 99)) for n in range(9)]), []
+    monkeypatch.setattr(word_counts, "_SLICE_BYTES", 500)
+    words, mixer = WordCounts.fit(training), ContextMixer.fit(training)
+    monkeypatch.setattr(word_counts, "saved", lambda rows: plans.append(physical_plan(rows)) or saved(rows))
+    apart = words.score(mixer.score(docs), common_words=30)
+    together = words.score(docs, common_words=30, beside=mixer.score)
+    assert ["ArrowEvalPython" in plan for plan in plans] == [True, False]
+    assert together.dtypes == apart.dtypes
+    assert columns_of(together, *apart.columns) == [pytest.approx(row) for row in columns_of(apart, *apart.columns)]
+
+
 def test_the_job_scores_held_out_documents_about_as_well_as_the_others(spark, sample_data):
     found = records(jobs.language_model_scores(spark, sample_data))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 1) for row in found)
