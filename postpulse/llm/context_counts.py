@@ -7,8 +7,9 @@ frequent contexts are broadcast; a block of texts asks the shards for each of it
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ BLOCKS = "rows binary, questions array<struct<shard:long,contexts:binary>>"
 _QUESTIONS = pa.list_(pa.struct({"shard": pa.int64(), "contexts": pa.binary()}))
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _KEYS_PER_MERGE = 1 << 18
+# Reading past so many keys takes about as long as searching for one.
+_KEYS_PER_SEARCH = 4
 
 
 class Counts(NamedTuple):
@@ -63,11 +66,11 @@ class Counts(NamedTuple):
     @classmethod
     def unpacked(cls, column: pa.ChunkedArray) -> Counts:
         """The sum of a column of `packed` counts."""
-        halves = (_unpacked(part.as_py()).reshape(2, -1) for part in column)
+        halves = (_unpacked(part.as_py()) for part in column)
         return cls.summed(cls(gaps.cumsum(), times.view(np.int64)) for gaps, times in halves)
 
     def packed(self) -> bytes:
-        return _packed(np.concatenate([_gaps(self.keys), self.times.astype(np.uint64)]))
+        return _packed(_gaps(self.keys), self.times.astype(np.uint64))
 
     def compact(self) -> Counts:
         """For lookups only: these positive counts in the narrowest type that holds them."""
@@ -81,27 +84,21 @@ class Counts(NamedTuple):
         begins, ends = self._bounds(contexts)
         return self.take(ranges(begins, ends - begins))
 
+    def around(self, keys: np.ndarray) -> Counts:
+        """All counts of the contexts of some ascending keys, with those between them if that is cheaper."""
+        (begin, _), (_, end) = self._bounds(keys[[0, -1]] >> 8)
+        span = self.take(slice(begin, end))
+        return span if end - begin <= _KEYS_PER_SEARCH * len(keys) else span.of(distinct(keys >> 8))
+
     def lacks(self, contexts: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.ones(len(contexts), bool)
         return self.keys.take(self.keys.searchsorted(contexts << 8), mode="clip") >> 8 != contexts
 
-    def of_bits(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each bit of the keys' bytes, highest first: how often it followed the bits above, and how often not."""
-        before, padded = offsets_of(self.times), np.append(self.keys, np.uint64(0))
-        begins, ends = self._bounds(keys >> 8)
-        total, first, last = before[ends] - before[begins], padded[begins].astype("u1"), padded[ends - 1].astype("u1")
-        byte = keys.astype(np.uint8)
-        for bit in reversed(range(8)):
-            # Most ranges agree on the bit. Only those whose first and last byte differ need a search.
-            same = total * ((first ^ byte) >> bit == 0)
-            forks = np.flatnonzero(((first ^ last) >> bit != 0) & (total > 0))
-            middles, is_one = self.keys.searchsorted((keys[forks] >> bit | 1) << bit), byte[forks] >> bit & 1 == 1
-            low, high = np.where(is_one, middles, begins[forks]), np.where(is_one, ends[forks], middles)
-            begins[forks], ends[forks], first[forks], last[forks] = low, high, padded[low], padded[high - 1]
-            same[forks] = before[high] - before[low]
-            yield same, total - same
-            total = same
+    def whole_contexts(self, keys: int) -> Iterator[slice]:
+        """Consecutive ranges of about so many keys that part no context."""
+        begins = distinct(self._bounds(self.keys[::keys] >> 8)[0])
+        return starmap(slice, pairwise([*begins, len(self.keys)]))
 
     def _bounds(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.keys.searchsorted(contexts << 8), self.keys.searchsorted(contexts << 8 | 255, "right")
@@ -175,9 +172,25 @@ class ContextCounts:
         return stored.drop("questions").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, result)
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
+def prefix_counts(tables: Sequence[Counts], asked: Counts) -> Iterator[np.ndarray]:
+    """How often each asked key occurs in the sum of `tables` and `asked`, with its last 0, 1, ..., 8 bits ignored."""
+    keys, times = map(np.concatenate, zip(asked, *(table.around(asked.keys) for table in tables)))
+    order = np.argsort(keys, kind="stable")
+    keys, before, runs = keys.take(order), offsets_of(times.take(order)), np.flatnonzero(order < len(asked.keys))
+    # Keys that agree form a run. A border between two runs goes once all bits that differ across it are ignored.
+    borders = np.full(len(before), 256, np.uint16)
+    borders[1:-1] = np.minimum(keys[1:] ^ keys[:-1], 256)
+    for ignored in range(9):
+        stays = borders >= 1 << ignored
+        kept = np.flatnonzero(stays)
+        runs = stays.cumsum().take(runs) - 1
+        borders, before = borders.take(kept), before.take(kept)
+        yield np.diff(before).take(runs)
+
+
+def distinct(values: np.ndarray, *, mostly_sorted: bool = False) -> np.ndarray:
     """The distinct values in ascending order. Sorting finds them faster than the hashing of `np.unique`."""
-    values = np.sort(values)
+    values = np.sort(values, stable=mostly_sorted)
     return values[_run_starts(values)]
 
 
@@ -235,10 +248,22 @@ def _gaps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
-def _packed(words: np.ndarray) -> bytes:
-    """Mostly small 64-bit words, compressed with their bytes of equal rank together."""
-    return zstandard.compress(words.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _packed(*columns: np.ndarray) -> bytes:
+    """Equally long columns of mostly small 64-bit words, compressed with their bytes of equal rank together.
+
+    Ranks that are zero throughout are left out. A header tells the number of columns and the ranks of each.
+    """
+    ranks = [math.ceil(int(column.max(initial=1)).bit_length() / 8) for column in columns]
+    planes = (column.view(np.uint8).reshape(-1, 8).T[:used].copy() for column, used in zip(columns, ranks))
+    return zstandard.compress(b"".join([bytes([len(ranks), *ranks]), *planes]), 1)
 
 
 def _unpacked(content: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    data = np.frombuffer(zstandard.decompress(content), np.uint8)
+    ranks = data[1 : 1 + data[0]].tolist()
+    planes = data[1 + len(ranks) :].reshape(sum(ranks), -1)
+    columns = np.zeros((len(ranks), planes.shape[1], 8), np.uint8)
+    targets = (column[:, rank] for column, used in zip(columns, ranks) for rank in range(used))
+    for target, plane in zip(targets, planes):
+        target[:] = plane
+    return columns.view(np.uint64)[..., 0]

@@ -10,14 +10,14 @@ it, always after the bits have been priced. So a score depends on no other text
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.llm.batches import SLICE_BYTES, TextColumn, offsets_of, text_slices, utf8
-from postpulse.llm.context_counts import BLOCKS, ContextCounts, Counts, distinct
-from postpulse.llm.hashing import eight_bytes_at, scrambled
+from postpulse.llm.context_counts import BLOCKS, ContextCounts, Counts, distinct, prefix_counts
+from postpulse.llm.hashing import Numbering, eight_bytes_at, scrambled, slots_of
 from postpulse.operators.rows import spare_name
 from postpulse.sources.scratch import cleaning_up
 
 _END = b"\n"
+_PLAIN_BYTES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _HISTORY = 8
 # A context's other three bits hold its order.
 _CONTEXT_BITS = 53
@@ -97,32 +98,42 @@ class Contexts:
     def within(self, texts: list[bytes]) -> np.ndarray:
         """The distinct contexts of the spelled-out `texts`, in ascending order."""
         unread = 64 - 8 * max(self.orders)
-        histories = Counts.of_ascending(_sorted_per_byte(texts, lambda before, _: before >> unread)).keys << unread
-        return np.concatenate([distinct(_contexts(histories, order)) for order in sorted(set(self.orders))])
-
-    def predict(self, texts: list[bytes], tables: Sequence[Counts]) -> Predictions:
-        """What the sum of `tables` says of the spelled-out `texts`."""
-        kinds, histories, following = _kinds(texts, max(self.orders))
-        odds = np.empty((len(histories), len(self.orders)), np.int64)
-        for begin in range(0, len(odds), _KEYS_AT_ONCE):
-            part = slice(begin, begin + _KEYS_AT_ONCE)
-            for number, order in enumerate(self.orders):
-                keys, places = np.unique(_keys(histories[part], following[part], order), return_inverse=True)
-                odds[part, number] = log_odds(tables, keys)[places]
-        return Predictions(odds, kinds, offsets_of([len(text) for text in texts]))
+        histories = _distinct_per_byte(texts, lambda before, _: before >> unread) << unread
+        orders = sorted(set(self.orders))
+        return np.concatenate([distinct(_contexts(histories, order), mostly_sorted=True) for order in orders])
+
+    def predict(self, texts: list[bytes], tables: Sequence[Counts], left_out: np.ndarray | None = None) -> Predictions:
+        """What the sum of `tables` says of the spelled-out `texts`, without the counts of `left_out` copies of each."""
+        longest, *shorter = sorted(set(self.orders), reverse=True)
+        kinds, asked, histories = _kinds(texts, longest, left_out)
+        odds, places = {longest: log_odds(tables, asked)}, slice(None)
+        for order in shorter:
+            numbers, asked, histories = _shortened(asked, histories, order)
+            places = numbers[places]
+            odds[order] = log_odds(tables, asked).take(places)
+        del asked, histories, places
+        offsets = offsets_of([len(text) for text in texts])
+        return Predictions(np.stack([odds[order] for order in self.orders], axis=1), kinds, offsets)
 
 
 def spelled_out(text: bytes) -> bytes:
     """What the model reads: the words, with A-Z lower-cased and single spaces between, then an end mark."""
-    return b" ".join(text.lower().split()) + _END
+    text = text.translate(_PLAIN_BYTES).strip()
+    while len(shorter := text.replace(b"  ", b" ")) < len(text):
+        text = shorter
+    return text + _END
+
 
+def log_odds(tables: Sequence[Counts], asked: Counts) -> np.ndarray:
+    """For each asked key, the log-odds that its context gives to each of its eight bits, packed into 64 bits.
 
-def log_odds(tables: Sequence[Counts], keys: np.ndarray) -> np.ndarray:
-    """For each key, the log-odds that its context in `tables` gives to each of its eight bits, packed into 64 bits."""
-    contexts, steps = distinct(keys >> 8), np.empty((len(keys), 8), np.int8)
-    for bit, (same, other) in enumerate(Counts.summed(table.of(contexts) for table in tables).of_bits(keys)):
-        ratio = (same.astype(np.float32) + _PSEUDO_COUNT) / (other.astype(np.float32) + _PSEUDO_COUNT)
-        steps[:, bit] = np.rint(np.log(ratio) / _STEP).clip(-127, 127)
+    The counts are the sum of `tables` and `asked`, whose own can be negative to leave something out.
+    """
+    steps = np.empty((len(asked.keys), 8), np.int8)
+    for part in asked.whole_contexts(_KEYS_AT_ONCE):
+        for bit, (same, both) in zip(reversed(range(8)), pairwise(prefix_counts(tables, asked.take(part)))):
+            ratio = (same.astype(np.float32) + _PSEUDO_COUNT) / ((both - same).astype(np.float32) + _PSEUDO_COUNT)
+            steps[part, bit] = np.rint(np.log(ratio) / _STEP).clip(-127, 127)
     return steps.view(np.int64).ravel()
 
 
@@ -134,38 +145,51 @@ def code_lengths(texts: list[bytes], contexts: Contexts, tables: Sequence[Counts
     return np.maximum(bits, 0)
 
 
-def _mix(predictions: Predictions, texts: np.ndarray, start: MixerState) -> tuple[np.ndarray, MixerState]:
+def _mix(
+    predictions: Predictions, texts: np.ndarray, start: MixerState, *, priced: bool = True
+) -> tuple[np.ndarray, MixerState]:
     """The bits that the texts with these numbers take, and the mean state after them. Longer texts must come first.
 
     The texts are read side by side, each with its own state. All log-odds are those of the bit that
     really follows; the model is symmetric, so that gives away nothing about it.
+    Unless they are `priced`, the texts only teach, and their bits are not added up.
     """
     lanes, width, (predictors, gates, _) = len(texts), _BYTES_BETWEEN_UPDATES, start.weights.shape
     begins = predictions.offsets[texts]
     sizes, stretches = predictions.offsets[texts + 1] - begins, sliding_window_view(predictions.kinds, width)
     weights, gains = np.repeat(start.weights[:, None], lanes, axis=1), np.tile(start.gains, lanes)
-    lane, one_hot, nats = np.arange(lanes)[:, None], np.eye(gates, dtype=np.float32), np.zeros(lanes)
+    lane, nats = np.arange(lanes)[:, None], np.zeros(lanes)
+    each_gate = np.arange(gates, dtype=np.min_scalar_type(gates))[:, None]
+    first_gate, first_level = gates * lane, (_CONFIDENCE_LEVELS * lane).astype(np.int32)
+    # The large arrays are reused and worked on in place, so that they stay in the processor's cache.
+    space = np.empty((2, predictors * lanes * width * 8), np.float32)
+    scratch = np.empty((2, lanes, width * 8), np.float32)
     for at in range(0, sizes[0], width):
         busy = np.count_nonzero(sizes > at)
-        packed = predictions.odds.take(stretches[begins[:busy] + at], axis=0).transpose(2, 0, 1).copy()
-        inside = at + np.arange(width) < sizes[:busy, None]
-        packed *= inside
-        steps = packed.view(np.int8).reshape(predictors, busy, width, 8)
-        gate = np.count_nonzero(steps[..., 0], axis=0)
-        inputs = steps.astype(np.float32)
-        chosen = (weights * np.float32(_STEP)).reshape(predictors, -1, 8).take(gate + gates * lane[:busy], axis=1)
+        packed = predictions.odds.take(stretches[begins[:busy] + at], axis=0, mode="clip").transpose(2, 0, 1).copy()
+        padding = np.maximum(at + width - sizes[:busy], 0)
+        if padding[-1]:
+            np.copyto(packed, 0, where=np.arange(width) >= width - padding[:, None])
+        gate = (packed.astype(np.uint8) != 0).view(np.uint8).sum(axis=0, dtype=each_gate.dtype)
+        inputs, chosen = space[:, : 8 * packed.size].reshape(2, predictors, busy, width, 8)
+        inputs[:] = packed.view(np.int8).reshape(inputs.shape)
+        scaled = (weights[:, :busy] * np.float32(_STEP)).reshape(predictors, -1, 8)
+        scaled.take(gate + first_gate[:busy], axis=1, out=chosen, mode="clip")
         mixed = np.einsum("pn,pn->n", chosen.reshape(predictors, -1), inputs.reshape(predictors, -1)).reshape(busy, -1)
-        np.clip(mixed, 0.5 - _CONFIDENCE_LEVELS, _CONFIDENCE_LEVELS - 0.5, out=mixed)
-        level = np.abs(mixed).astype(np.int64)
-        level += _CONFIDENCE_LEVELS * lane[:busy]
-        surprise = 1 + np.exp(mixed * (-gains).take(level))
-        # Past the end of a text all inputs are zero, which teaches nothing and costs exactly one bit.
-        nats[:busy] += np.log(surprise).sum(axis=1) - 8 * math.log(2) * (width - inside.sum(axis=1))
-        error = 1 - 1 / surprise
+        mixed.clip(0.5 - _CONFIDENCE_LEVELS, _CONFIDENCE_LEVELS - 0.5, out=mixed)
+        work, spare = scratch[:, :busy]
+        level = (np.abs(mixed, out=work).astype(np.int32) + first_level[:busy]).astype(np.int64)
+        np.multiply((-gains).take(level, out=work, mode="clip"), mixed, out=work)
+        surprise = np.add(np.exp(work, out=spare), 1, out=work)
+        if priced:
+            # Past the end of a text all inputs are zero, which teaches nothing and costs exactly one bit.
+            nats[:busy] += np.log(surprise, out=spare).sum(axis=1) - 8 * math.log(2) * padding
+        error = np.subtract(1, np.divide(1, surprise, out=work), out=work)
         inputs *= error.reshape(busy, width, 8)
-        weights[:, :busy] += np.float32(_MIXER_RATE * _STEP) * (one_hot.take(gate, axis=0).swapaxes(1, 2) @ inputs)
-        pull = np.bincount(level.ravel(), (error * mixed).ravel(), len(gains))
-        np.clip(gains + _REFINEMENT_RATE * pull, *_GAIN_RANGE, out=gains)
+        one_hot = (gate[:, None] == each_gate).view(np.uint8).astype(np.float32)
+        weights[:, :busy] += np.float32(_MIXER_RATE * _STEP) * (one_hot @ inputs)
+        pull = np.bincount(level.ravel(), np.multiply(error, mixed, out=work).ravel(), len(gains))
+        (gains + _REFINEMENT_RATE * pull).clip(*_GAIN_RANGE, out=gains)
     return nats / math.log(2), MixerState(weights.mean(axis=1), gains.reshape(lanes, -1).mean(axis=0))
 
 
@@ -259,28 +283,64 @@ def _histories(texts: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarr
         done = places.stop
 
 
-def _sorted_per_byte(texts: list[bytes], word_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """A word made from each byte's history and the byte, in ascending order. No second copy of them is held."""
-    words = np.empty(sum(map(len, texts)), np.uint64)
+def _counted(texts: list[bytes], order: int) -> Counts:
+    keys = np.empty(sum(map(len, texts)), np.uint64)
     for places, histories, following in _histories(texts):
-        words[places] = word_of(histories, following)
-    words.sort()
-    return words
+        keys[places] = _keys(histories, following, order)
+    keys.sort()
+    return Counts.of_ascending(keys)
 
 
-def _counted(texts: list[bytes], order: int) -> Counts:
-    return Counts.of_ascending(_sorted_per_byte(texts, partial(_keys, order=order)))
-
+def _distinct_per_byte(texts: list[bytes], word_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The distinct words made from each byte's history and the byte, in ascending order.
 
-def _kinds(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each byte's key among the distinct ones, then padding; and a history and the byte of each key."""
-    known = _counted(texts, order).keys
-    kinds = np.zeros(sum(map(len, texts)) + _BYTES_BETWEEN_UPDATES, np.min_scalar_type(len(known)))
-    index, examples = pd.Index(scrambled(known)), np.empty(len(known), np.uint64)
+    Most repeats are spotted in a table of recent words, which is cheaper than sorting them out.
+    """
+    bits = (sum(map(len, texts)) // 8 + 1).bit_length()
+    recent, fresh = np.zeros(1 << bits, np.uint64), [np.empty(0, np.uint64)]
+    # No slot may begin with a word that belongs in it, as zero does in the first.
+    recent[0] = 1
+    for _, histories, following in _histories(texts):
+        words = word_of(histories, following)
+        slots = slots_of(words, bits)
+        missed = np.flatnonzero(recent.take(slots) != words)
+        fresh.append(words.take(missed))
+        recent[slots.take(missed)] = fresh[-1]
+    return distinct(np.concatenate(fresh))
+
+
+def _kinds(texts: list[bytes], order: int, left_out: np.ndarray | None) -> tuple[np.ndarray, Counts, np.ndarray]:
+    """The number of each byte's key among the distinct ones, then padding; those keys; and a history for each.
+
+    The keys have the negative counts that take `left_out` copies of each text out of a table.
+    """
+    if left_out is None:
+        known = _distinct_per_byte(texts, partial(_keys, order=order))
+        times = np.zeros(len(known), np.int64)
+    else:
+        known, times = _counted(texts, order)
+    offsets = offsets_of([len(text) for text in texts])
+    kinds = np.zeros(offsets[-1] + _BYTES_BETWEEN_UPDATES, np.min_scalar_type(len(known)))
+    # A key spells its history out, unless its context is hashed.
+    numbering, examples = Numbering(known), known >> 8 << 64 - 8 * order
     for places, histories, following in _histories(texts):
-        kinds[places] = numbers = index.get_indexer(scrambled(_keys(histories, following, order)))
-        examples[numbers] = histories
-    return kinds, examples, known.astype(np.uint8)
+        kinds[places] = numbers = numbering.of(_keys(histories, following, order))
+        if 8 * order > _CONTEXT_BITS:
+            examples[numbers] = histories
+    if left_out is not None:
+        for text in np.flatnonzero(left_out != 1):
+            np.add.at(times, kinds[offsets[text] : offsets[text + 1]], left_out[text] - 1)
+    return kinds, Counts(known, -times), examples
+
+
+def _shortened(counts: Counts, histories: np.ndarray, order: int) -> tuple[np.ndarray, Counts, np.ndarray]:
+    """The number of each key among those of a lower `order`; the counts of those; and a history for each."""
+    shorter = _keys(histories, counts.keys.astype(np.uint8), order)
+    keys = distinct(shorter)
+    numbers, times, examples = Numbering(keys).of(shorter), np.zeros(len(keys), np.int64), np.empty_like(keys)
+    np.add.at(times, numbers, counts.times)
+    examples[numbers] = histories
+    return numbers, Counts(keys, times), examples
 
 
 def _keys(histories: np.ndarray, following: np.ndarray, order: int) -> np.ndarray:
@@ -310,10 +370,10 @@ def _starting_state(texts: DataFrame, text_bytes: int, contexts: Contexts, count
         return pa.table(block_of(rows, contexts.within(rows["text"].to_pylist())))
 
     def learn(fold: pa.Table, tables: list[Counts]) -> pa.Table:
-        predictions = contexts.predict(fold["text"].to_pylist(), [*tables, *_negated_counts(fold, contexts)])
+        predictions = contexts.predict(fold["text"].to_pylist(), tables, fold["copies"].to_numpy())
         groups, state = predictions.groups(), untaught
         for group in groups * math.ceil(_FEWEST_TUNING_STEPS / len(groups)):
-            state = _mix(predictions, group, state)[1]
+            state = _mix(predictions, group, state, priced=False)[1]
         return pa.table({"texts": [len(fold)], "state": [np.append(*state).tolist()]})
 
     fold = F.pmod(F.xxhash64("text"), max(_FEWEST_FOLDS, math.ceil(text_bytes / SLICE_BYTES)))
@@ -334,16 +394,3 @@ def _with_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch["text"]):
             copies = Counter(_all_spelled_out(batch["text"][part]))
             yield pa.record_batch({"text": list(copies), "copies": list(copies.values())})
-
-
-def _negated_counts(fold: pa.Table, contexts: Contexts) -> list[Counts]:
-    """What takes all copies of a fold's texts out of the counts. The many texts without copies need no merging."""
-    by_copies = defaultdict(list)
-    for text, copies in zip(fold["text"].to_pylist(), fold["copies"].to_pylist()):
-        by_copies[copies].append(text)
-
-    def negated(copies: int) -> Counts:
-        keys, times = contexts.count(by_copies[copies])
-        return Counts(keys, -copies * times)
-
-    return [negated(1), Counts.summed(negated(copies) for copies in by_copies if copies > 1)]

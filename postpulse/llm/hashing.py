@@ -1,4 +1,4 @@
-"""Hashes of word shingles and of byte windows."""
+"""Hashes of word shingles and of byte windows, and lookups by hash."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import xxhash
 GOLDEN = 0x9E3779B97F4A7C15
 # The seed of Spark's `xxhash64`, so that SQL can reproduce a shingle's hash.
 _SEED = 42
+_SHARED_SLOT = -1
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
@@ -31,6 +32,41 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def slots_of(values: np.ndarray, bits: int, attempt: int = 0) -> np.ndarray:
+    """One of 2^`bits` slots for each unsigned 64-bit value. Every `attempt` deals the values anew."""
+    slots = values * np.uint64(pow(GOLDEN, attempt + 1, 1 << 64))
+    slots >>= 64 - bits
+    return slots.view(np.int64)
+
+
+class Numbering:
+    """The places of distinct, ascending unsigned 64-bit values. Those that share a slot move on to a further table."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        if (values[1:] <= values[:-1]).any():
+            raise ValueError("The values must be distinct and ascending")
+        self._tables: list[tuple[int, np.ndarray]] = []
+        places = np.arange(len(values), dtype=np.min_scalar_type(-1 - len(values)))
+        while len(values):
+            bits = len(values).bit_length() + 2
+            table, slots = np.zeros(1 << bits, places.dtype), slots_of(values, bits, len(self._tables))
+            table[slots] = places
+            table[slots[table.take(slots) != places]] = _SHARED_SLOT
+            self._tables.append((bits, table))
+            shared = np.flatnonzero(table.take(slots) == _SHARED_SLOT)
+            values, places = values.take(shared), places.take(shared)
+
+    def of(self, values: np.ndarray, attempt: int = 0) -> np.ndarray:
+        """The place of each of `values`, which must all be among the numbered ones."""
+        if not len(values):
+            return np.empty(0, np.int64)
+        bits, table = self._tables[attempt]
+        places = table.take(slots_of(values, bits, attempt))
+        shared = np.flatnonzero(places == _SHARED_SLOT)
+        places[shared] = self.of(values.take(shared), attempt + 1)
+        return places
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """A view of contiguous bytes as the little-endian 64-bit word at every position of the last axis."""
     return np.ndarray((*data.shape[:-1], data.shape[-1] - 7), "<u8", data, strides=data.strides)

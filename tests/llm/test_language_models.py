@@ -11,6 +11,7 @@ import pytest
 from postpulse.llm import context_mixing, jobs, jobs_sql, word_counts
 from postpulse.llm.context_counts import Counts
 from postpulse.llm.context_mixing import ContextMixer, Contexts, MixerState, Predictions, code_lengths, spelled_out
+from postpulse.llm.hashing import Numbering
 from postpulse.llm.word_counts import WordCounts
 from postpulse.sources.scratch import saved
 from tests.helpers import physical_plan, records
@@ -85,6 +86,60 @@ def test_every_prediction_comes_from_the_counts_of_its_own_context(orders):
     assert np.abs(odds[kinds[: offsets[-1]]].view(np.int8).ravel() - 12 * np.log(ratios)).max() < 0.501
 
 
+@pytest.mark.parametrize("orders", [(1, 2, 4, 6), (8, 3, 7), (2, 2)])
+def test_texts_and_their_copies_are_left_out_in_a_single_count(orders, monkeypatch):
+    texts = [spelled_out(f"{prose(n, 150)} {prose(n, 20, 'aé東😀')}".encode()) for n in range(9)] + [b"\n"]
+    contexts, others, fold, copies = Contexts(orders), texts[:6], texts[6:], np.array([1, 300, 0, 2])
+    whole = contexts.count(others + [text for text, times in zip(fold, copies) for _ in range(times)]).compact()
+    expected, counted, passes = contexts.predict(fold, [contexts.count(others)]), context_mixing._counted, []
+    monkeypatch.setattr(context_mixing, "_counted", lambda *given: passes.append(given) or counted(*given))
+    monkeypatch.setattr(context_mixing, "_KEYS_AT_ONCE", 7)
+    assert all(map(np.array_equal, contexts.predict(fold, [whole], left_out=copies), expected))
+    assert len(passes) == 1
+
+
+def test_texts_that_only_teach_are_not_priced_and_teach_the_same(table, monkeypatch):
+    predictions = Contexts().predict([spelled_out(prose(seed, seed).encode()) for seed in range(30, 90)], [table])
+    (group,), start = predictions.groups(), MixerState(np.full((4, 5, 8), 0.25, np.float32), np.ones(12, np.float32))
+    expected = context_mixing._mix(predictions, group, start)[1]
+    monkeypatch.setattr(np, "log", lambda *_, **__: pytest.fail("Teaching needs no logarithms"))
+    assert all(map(np.array_equal, context_mixing._mix(predictions, group, start, priced=False)[1], expected))
+
+
+@pytest.mark.parametrize("orders", [(1, 2, 4, 6), (8, 3, 7)])
+@pytest.mark.parametrize("words", [0, 40_000])
+def test_a_block_asks_for_exactly_the_contexts_that_it_holds(orders, words):
+    # Bytes made up for the test: they give the lowest and the highest history.
+    texts = [b"\x00" * 9 + b"\xff" * 9 + b"\n", spelled_out(prose("block", words).encode())]
+    assert np.array_equal(Contexts(orders).within(texts), np.unique(Contexts(orders).count(texts).keys >> 8))
+
+
+def test_spelling_out_changes_only_capitals_and_white_space():
+    # Bytes made up for the test, most of them not text.
+    for run in (bytes([byte]) * times for byte in range(256) for times in (0, 1, 2, 37)):
+        for text in (run, run + b"One" + run + b" \tTWO" + run):
+            assert spelled_out(text) == b" ".join(text.lower().split()) + b"\n"
+
+
+@pytest.mark.parametrize("size", [0, 1, 127, 128, 129, 50_000])
+def test_every_numbered_value_is_found_at_its_place(size):
+    random = np.random.default_rng(size)
+    values = np.unique(random.integers(0, 1 << 64, size, np.uint64))
+    places = random.permutation(np.repeat(np.arange(size), 2))
+    assert np.array_equal(Numbering(values).of(values[places]), places)
+
+
+def test_repeated_values_cannot_be_numbered():
+    with pytest.raises(ValueError, match="distinct"):
+        Numbering(np.array([3, 3], np.uint64))
+
+
+@pytest.mark.parametrize("keys, times", [([], []), ([0], [0]), ([255, 511], [256, 1]), ([1, 2**64 - 1], [2**40, -3])])
+def test_counts_of_any_width_survive_packing(keys, times):
+    packed = Counts(np.array(keys, np.uint64), np.array(times, np.int64)).packed()
+    assert [column.tolist() for column in Counts.unpacked(pa.chunked_array([[packed]]))] == [keys, times]
+
+
 def test_unseen_contexts_borrow_no_counts_however_many_others_were_seen(spark):
     training = documents(spark, [(n, prose(n, 500, "abcdefghijklmnopqrstuvwxyz")) for n in range(200)])
     # After their first digit, these texts have no context that training saw.
