@@ -22,11 +22,14 @@ from pyspark.sql.types import StructType
 
 from postpulse.llm.batches import offsets_of, ranges
 from postpulse.llm.hashing import scrambled
-from postpulse.sources.scratch import saved
+from postpulse.sources.scratch import releasing_shuffles, saved
 
 BLOCKS = "rows binary, questions array<struct<shard:long,contexts:binary>>"
 _QUESTIONS = pa.list_(pa.struct({"shard": pa.int64(), "contexts": pa.binary()}))
 _TEXT_BYTES_PER_SHARD = 8 << 20
+# Contexts that differ only in so many low bits share a shard. The gaps between their keys then stay small,
+# and take few bytes when packed, however many shards there are.
+_NEIGHBOUR_BITS = 16
 _KEYS_PER_MERGE = 1 << 18
 # Reading past so many keys takes about as long as searching for one.
 _KEYS_PER_SEARCH = 4
@@ -161,7 +164,8 @@ class ContextCounts:
         self, blocks: DataFrame, kernel: Callable[[pa.Table, list[Counts]], pa.Table], result: StructType | str
     ) -> DataFrame:
         """Apply `kernel` to each block's rows and to tables that together hold all counts of its contexts."""
-        common, stored = self.common, saved(blocks.withColumn("block", F.monotonically_increasing_id()))
+        with releasing_shuffles(blocks.sparkSession):
+            common, stored = self.common, saved(blocks.withColumn("block", F.monotonically_increasing_id()))
         questions = stored.select("block", F.inline("questions")).groupBy("shard")
         answers = questions.cogroup(self.rare.groupBy("shard")).applyInArrow(_answers, "block long, counts binary")
 
@@ -228,7 +232,8 @@ def _answers(questions: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _by_shard(contexts: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    return _places(((scrambled(scrambled(contexts)) >> 32) % shards).astype(np.min_scalar_type(shards)))
+    hashes = scrambled(scrambled(contexts >> _NEIGHBOUR_BITS)) >> 32
+    return _places((hashes * shards >> 32).astype(np.min_scalar_type(shards)))
 
 
 def _places(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -28,13 +28,15 @@ from postpulse.llm.batches import SLICE_BYTES, TextColumn, offsets_of, text_slic
 from postpulse.llm.context_counts import BLOCKS, ContextCounts, Counts, distinct, prefix_counts
 from postpulse.llm.hashing import Numbering, eight_bytes_at, scrambled, slots_of
 from postpulse.operators.rows import spare_name
-from postpulse.sources.scratch import cleaning_up
+from postpulse.sources.scratch import cleaning_up, releasing_shuffles
 
 _END = b"\n"
 _PLAIN_BYTES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _HISTORY = 8
 # A context's other three bits hold its order.
 _CONTEXT_BITS = 53
+# Contexts that are not hashed have their latest byte at the top of so many bits, so those that end alike lie close.
+_SPELLED_BITS = 48
 # Log-odds are stored in a byte, in steps of one twelfth.
 _STEP = 1 / 12
 _PSEUDO_COUNT = 0.3
@@ -91,7 +93,7 @@ class Contexts:
             else:
                 # The keys of a longer order spell its contexts out, and are far fewer than the bytes.
                 keys, times = parts[-1]
-                parts.append(Counts.tallied(_keys(keys >> 8 << 64 - 8 * longer, keys.astype(np.uint8), order), times))
+                parts.append(Counts.tallied(_keys(_spelled_histories(keys), keys.astype(np.uint8), order), times))
             longer = order
         return Counts(*map(np.concatenate, zip(*reversed(parts))))
 
@@ -215,13 +217,14 @@ class ContextMixer:
         are joined to the texts, so their number is unbounded and the bound changes no result.
         """
         texts = docs.select(utf8(text).alias("text"))
-        size = texts.agg(F.sum(F.octet_length("text") + 1)).collect()[0][0] or 0
 
         def count(batch: pa.RecordBatch) -> Iterator[Counts]:
             return (contexts.count(_all_spelled_out(batch["text"][part])) for part in text_slices(batch["text"]))
 
-        counts = ContextCounts.gather(texts, count, size, common_keys)
-        return cls(contexts, counts, _starting_state(texts, size, contexts, counts))
+        with releasing_shuffles(docs.sparkSession):
+            size = texts.agg(F.sum(F.octet_length("text") + 1)).collect()[0][0] or 0
+            counts = ContextCounts.gather(texts, count, size, common_keys)
+            return cls(contexts, counts, _starting_state(texts, size, contexts, counts))
 
     def score(self, docs: DataFrame, text: str = "text", also: Sequence[TextColumn] = ()) -> DataFrame:
         """`docs` with `score`, the log10 probability of the whole text, and `bits_per_byte`; lower is more usual.
@@ -322,7 +325,7 @@ def _kinds(texts: list[bytes], order: int, left_out: np.ndarray | None) -> tuple
     offsets = offsets_of([len(text) for text in texts])
     kinds = np.zeros(offsets[-1] + _BYTES_BETWEEN_UPDATES, np.min_scalar_type(len(known)))
     # A key spells its history out, unless its context is hashed.
-    numbering, examples = Numbering(known), known >> 8 << 64 - 8 * order
+    numbering, examples = Numbering(known), _spelled_histories(known)
     for places, histories, following in _histories(texts):
         kinds[places] = numbers = numbering.of(_keys(histories, following, order))
         if 8 * order > _CONTEXT_BITS:
@@ -351,10 +354,16 @@ def _contexts(histories: np.ndarray, order: int) -> np.ndarray:
     contexts = histories >> 64 - 8 * order
     if 8 * order > _CONTEXT_BITS:
         contexts = scrambled(scrambled(contexts)) >> 64 - _CONTEXT_BITS
+    elif 8 * order < _SPELLED_BITS:
+        contexts <<= _SPELLED_BITS - 8 * order
     contexts |= order - 1 << _CONTEXT_BITS
     return contexts
 
 
+def _spelled_histories(keys: np.ndarray) -> np.ndarray:
+    return keys >> 8 << 64 - _SPELLED_BITS
+
+
 def _starting_state(texts: DataFrame, text_bytes: int, contexts: Contexts, counts: ContextCounts) -> MixerState:
     """The mean of the states that the folds of distinct texts teach, weighted by their numbers of texts.
 

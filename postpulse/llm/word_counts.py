@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 from postpulse.llm.batches import TextColumn, as_strings, lists, offsets_of, per_text, record, text_slices, utf8
 from postpulse.operators.joins import salted_join
 from postpulse.operators.rows import spare_name
-from postpulse.sources.scratch import saved
+from postpulse.sources.scratch import releasing_shuffles, saved
 
 _SMOOTHING = 0.5
 # Splitting takes several times the size of the texts, and Arrow keeps that memory in the worker afterwards.
@@ -47,7 +47,8 @@ class WordCounts:
             pa.default_memory_pool().release_unused()
 
         partial = docs.select(utf8(text)).mapInArrow(count, "word string, count long").where("word != ''")
-        return cls(saved(partial.groupBy("word").agg(F.sum("count").alias("count"))), docs.count())
+        with releasing_shuffles(docs.sparkSession):
+            return cls(saved(partial.groupBy("word").agg(F.sum("count").alias("count"))), docs.count())
 
     def score(
         self,
@@ -76,7 +77,8 @@ class WordCounts:
             tallied = beside(docs, text, [column])
         else:
             tallied = docs.withColumn(tally, per_text(column.kernel, column.result, text, slice_bytes=_LOOKUP_BYTES))
-        stored = saved(tallied.drop(text).withColumn(row, F.monotonically_increasing_id()))
+        with releasing_shuffles(docs.sparkSession):
+            stored = saved(tallied.drop(text).withColumn(row, F.monotonically_increasing_id()))
         words = stored.select(F.col(row).alias("row"), F.explode(F.col(tally)["rare"]).alias("word"))
         sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") / _SMOOTHING + 1)).alias("weight"))
         rare_sums = salted_join(words, self.counts, ["word"]).groupBy("row").agg(sums).toDF(row, rare)

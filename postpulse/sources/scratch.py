@@ -18,6 +18,7 @@ from postpulse.sources.folders import fresh_folder
 # These tables are mostly keys and live briefly. Dictionaries would slow the write, and make a file
 # look smaller than its rows are when its size decides on a broadcast.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -80,3 +81,18 @@ def cleaning_up() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action inside as soon as that action ends.
+
+    Otherwise they stay until a garbage collection happens to find them, and those of successive passes add up.
+    The setting holds for the whole session until the block is left.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -1,19 +1,22 @@
 import math
+import time
 import tracemalloc
 import zlib
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from postpulse.llm import context_mixing, jobs, jobs_sql, word_counts
+from postpulse.llm import context_counts, context_mixing, jobs, jobs_sql, word_counts
 from postpulse.llm.context_counts import Counts
 from postpulse.llm.context_mixing import ContextMixer, Contexts, MixerState, Predictions, code_lengths, spelled_out
 from postpulse.llm.hashing import Numbering
 from postpulse.llm.word_counts import WordCounts
-from postpulse.sources.scratch import saved
+from postpulse.sources.scratch import releasing_shuffles, saved
 from tests.helpers import physical_plan, records
 from tests.llm.corpora import columns_of, documents, in_order, odd_rows, prose, stored
 
@@ -38,6 +41,15 @@ def with_peak_bytes(work):
         tracemalloc.stop()
 
 
+def shuffle_file_sizes(spark):
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 def assert_word_figures(found, docs, training_ids):
     with duckdb.connect() as database:
         database.register("documents", docs)
@@ -159,6 +171,42 @@ def test_scores_equal_those_of_one_whole_table_when_contexts_are_joined(spark, m
     assert found == pytest.approx(-math.log10(2) * code_lengths(texts, Contexts(), [whole], model.start), rel=1e-6)
 
 
+def test_counts_stay_compact_and_evenly_dealt_when_there_are_many_shards():
+    counts = Contexts().count([spelled_out(prose(seed, 300).encode()) for seed in range(600)])
+    sizes = [len(counts.take(places).packed()) for _, places in context_counts._by_shard(counts.keys >> 8, 64)]
+    assert sum(sizes) < 1.5 * len(counts.packed())
+    assert len(sizes) == 64 and max(sizes) < 2 * np.mean(sizes)
+
+
+@pytest.mark.parametrize("work", ["counting words", "fitting the mixer", "scoring"])
+def test_finished_passes_leave_no_large_shuffle_files(spark, work):
+    docs, earlier = documents(spark, [(n, prose(n, 500)) for n in range(100)]), shuffle_file_sizes(spark)
+
+    def left_over():
+        return sum(size for path, size in shuffle_file_sizes(spark).items() if path not in earlier)
+
+    model = (ContextMixer if work == "fitting the mixer" else WordCounts).fit(docs)
+    if work == "scoring":
+        model.score(docs, beside=ContextMixer.fit(docs).score)
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while left_over() >= 10_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left_over() < 10_000
+
+
+@pytest.mark.parametrize("chosen", ["true", "false"])
+def test_releasing_shuffles_restores_the_setting_even_after_an_error(spark, chosen):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    spark.conf.set(name, chosen)
+    try:
+        with pytest.raises(RuntimeError), releasing_shuffles(spark):
+            raise RuntimeError
+        assert spark.conf.get(name) == chosen
+    finally:
+        spark.conf.unset(name)
+
+
 def test_summing_counts_holds_the_sum_but_not_all_its_parts():
     keys = np.arange(50_000, dtype=np.uint64)
     parts = (Counts(keys + 100 * number, np.ones(len(keys), np.int64)) for number in range(100))
